@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from streamtables.functions.binding import bind
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ERROR = "_error"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _ERROR,
+}
 _QUOTED_DECIMAL = r'\A"([+-]?\d+)(\.\d*)?"\z'
 
 
@@ -19,12 +24,19 @@ def strict_object(text: Column, fields: Sequence[str] = ()) -> Column:
     parsed as the first item of a list whose second item must be a checksum of that text.
     """
     checksum = F.xxhash64(text).cast("string")
-    framed = F.concat(F.lit("["), text, F.lit(',{"_end":"'), checksum, F.lit('"}]'))
+    framed = F.concat(F.lit('{"items":['), text, F.lit(',{"_end":"'), checksum, F.lit('"}]}'))
     layout = ", ".join([*(f"`{name}`: variant" for name in fields), "_end: string"])
-    return bind(
-        F.from_json(framed, f"array<struct<{layout}>>", _STRICT),
-        lambda items: F.when(F.get(items, 1)["_end"] == checksum, F.get(items, 0)),
-    )
+
+    def first_item(parsed: Column) -> Column:
+        whole = F.get(parsed["items"], 1)["_end"] == checksum
+        sound = parsed[_ERROR].isNull()
+        if fields:
+            # A field's object that repeats a name is valid JSON, but fails as a variant.
+            sound = sound | strict_object(text).isNotNull()
+        return F.when(whole & sound, F.get(parsed["items"], 0))
+
+    schema = f"items array<struct<{layout}>>, {_ERROR} string"
+    return bind(F.from_json(framed, schema, _STRICT), first_item)
 
 
 def as_text(field: Column) -> Column:

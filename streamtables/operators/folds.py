@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StructField, StructType
 
-from streamtables.operators.slices import SLICE, KeySlices, plan_slices
+from streamtables.operators.slices import SLICE, KeySlices
 from streamtables.session import cached
 
 STATE_BEFORE = "state_before"
@@ -27,7 +27,9 @@ STATE_AFTER = "state_after"
 MIN_FOLD_SLICE_ROWS = 50_000
 
 _OPENING = "_opening"
-_SliceId = tuple[Hashable, int]
+
+# A slice's number, followed by the values of its key.
+_SliceId = tuple[Any, ...]
 
 
 @dataclass(frozen=True)
@@ -43,88 +45,84 @@ class Fold:
 
 
 def scan_in_order(
-    rows: DataFrame,
-    key: str,
-    order: str,
-    value: str,
-    fold: Fold,
-    slices: KeySlices | None = None,
-    resume: DataFrame | None = None,
+    rows: DataFrame, slices: KeySlices, value: str, fold: Fold, resume: DataFrame | None = None
 ) -> DataFrame:
     """Add `STATE_BEFORE` and `STATE_AFTER`: the key's state on either side of each row.
 
-    `key` is a text or integer column, and `order` is unique within a key. A key that is listed
-    in `resume`, a table of `key` and `STATE_AFTER`, starts from there. Rows pass through the
-    step in Arrow batches, so memory does not depend on the size of a key.
+    `slices` names the keys, which are text or integer columns, and one order column. Rows that are
+    equal in both count once. A key that is listed in `resume`, a table of the keys and
+    `STATE_AFTER`, starts from there. Rows pass through the step in Arrow batches, so memory does
+    not depend on the size of a slice.
     """
-    slices = slices or plan_slices(rows, [key], [order], MIN_FOLD_SLICE_ROWS)
-    slices.require([key], [order])
 
     def in_order(part: DataFrame) -> DataFrame:
-        sliced = slices.assign(part).repartition(key, SLICE)
+        sliced = slices.assign_distinct(part)
         opening = F.lit(fold.initial).cast(fold.state_type)
         if resume is not None:
-            sliced = sliced.join(slices.replicate(resume), [key, SLICE], "left")
+            sliced = sliced.join(slices.replicate(resume), [*slices.keys, SLICE], "left")
             opening = F.coalesce(STATE_AFTER, opening)
-        opened = sliced.select(*part.columns, SLICE, opening.alias(_OPENING))
-        return opened.sortWithinPartitions(key, SLICE, order)
+        opens_slice = F.row_number().over(slices.window()) == 1
+        opened = sliced.select(*part.columns, SLICE, F.when(opens_slice, opening).alias(_OPENING))
+        return opened.sortWithinPartitions(*slices.keys, SLICE, *slices.order)
 
     entries: Mapping[_SliceId, Hashable] = {}
     if slices.cuts:
-        hot_rows = rows.where(slices.is_split()).select(key, order, value)
+        hot_rows = rows.where(slices.is_split()).select(*slices.keys, *slices.order, value)
         with cached(in_order(hot_rows)) as ordered:
-            entries = _settle_entries(ordered, key, order, value, fold)
-    return _scan_slices(in_order(rows), key, value, fold, entries).drop(SLICE, _OPENING)
-
+            entries = _settle_entries(ordered, slices, value, fold)
+    return _scan_slices(in_order(rows), slices, value, fold, entries).drop(SLICE, _OPENING)
 
-def fold_by_key(rows: DataFrame, key: str, order: str, value: str, fold: Fold) -> DataFrame:
-    """Each key with its final state in `STATE_AFTER`."""
-    return final_states(scan_in_order(rows, key, order, value, fold), key, order)
 
-
-def final_states(steps: DataFrame, key: str, order: str) -> DataFrame:
-    """Each key's state after the last of its scanned rows."""
-    return steps.groupBy(key).agg(F.max_by(STATE_AFTER, order).alias(STATE_AFTER))
+def final_states(steps: DataFrame, slices: KeySlices) -> DataFrame:
+    """Each key with its `STATE_AFTER` the last of the rows that `scan_in_order` gave."""
+    return steps.groupBy(*slices.keys).agg(F.max_by(STATE_AFTER, *slices.order).alias(STATE_AFTER))
 
 
 def _scan_slices(
-    ordered: DataFrame, key: str, value: str, fold: Fold, entries: Mapping[_SliceId, Hashable]
+    ordered: DataFrame,
+    slices: KeySlices,
+    value: str,
+    fold: Fold,
+    entries: Mapping[_SliceId, Hashable],
 ) -> DataFrame:
     """Fold every slice from its entry state, which is its key's opening state unless listed."""
-    step = fold.step
+    step, id_columns = fold.step, [SLICE, *slices.keys]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current = state = None
+        state = None
         for batch in batches:
-            openings, before, after = batch[_OPENING], [], []
-            slice_ids = zip(batch[key].to_pylist(), batch[SLICE].to_numpy().tolist())
-            for row, (slice_id, item) in enumerate(zip(slice_ids, batch[value].to_pylist())):
-                if slice_id != current:
-                    current, state = slice_id, entries.get(slice_id, openings[row].as_py())
+            opens, state_type = batch[_OPENING].is_valid(), batch[_OPENING].type
+            firsts = batch.filter(opens)
+            slice_ids = zip(*(firsts[name].to_pylist() for name in id_columns))
+            entry_states = map(entries.get, slice_ids, firsts[_OPENING].to_pylist())
+            before, after = [], []
+            for is_first, item in zip(opens.to_numpy(False).tolist(), batch[value].to_pylist()):
+                state = next(entry_states) if is_first else state
                 before.append(state)
                 state = step(state, item)
                 after.append(state)
-            batch = batch.append_column(STATE_BEFORE, pa.array(before, openings.type))
-            yield batch.append_column(STATE_AFTER, pa.array(after, openings.type))
+            batch = batch.append_column(STATE_BEFORE, pa.array(before, state_type))
+            yield batch.append_column(STATE_AFTER, pa.array(after, state_type))
 
     states = [StructField(name, fold.state_type) for name in (STATE_BEFORE, STATE_AFTER)]
     return ordered.mapInArrow(scan, StructType([*ordered.schema.fields, *states]))
 
 
 def _settle_entries(
-    ordered: DataFrame, key: str, order: str, value: str, fold: Fold
+    ordered: DataFrame, slices: KeySlices, value: str, fold: Fold
 ) -> dict[_SliceId, Hashable]:
     """Find each hot slice's true entry state. A pass collects at most two rows per cut point."""
     trials: dict[_SliceId, dict[Hashable, Hashable]] = {}
     entries: dict[_SliceId, Hashable] = {}
     pending = ordered
+    (order,) = slices.order
     while True:
-        scanned = _scan_slices(pending, key, value, fold, entries).groupBy(key, SLICE)
+        scanned = _scan_slices(pending, slices, value, fold, entries).groupBy(SLICE, *slices.keys)
         ends = scanned.agg(F.min_by(STATE_BEFORE, order), F.max_by(STATE_AFTER, order))
-        for owner, number, entry, exit_state in ends.collect():
-            trials.setdefault((owner, number), {})[entry] = exit_state
+        for *slice_id, entry, exit_state in ends.collect():
+            trials.setdefault(tuple(slice_id), {})[entry] = exit_state
         entries = _chain_slices(trials)
-        untried = {part[1] for part, entry in entries.items() if entry not in trials[part]}
+        untried = {part[0] for part, entry in entries.items() if entry not in trials[part]}
         if not untried:
             return entries
         pending = ordered.where(F.col(SLICE).isin(sorted(untried)))
@@ -135,11 +133,11 @@ def _chain_slices(
 ) -> dict[_SliceId, Hashable]:
     """Hand each key's state from slice to slice, as far as the trials tell or suggest it."""
     entries, reached = {}, {}
-    for owner, number in sorted(trials, key=lambda slice_id: slice_id[1]):
-        exit_by_entry = trials[owner, number]
+    for slice_id in sorted(trials, key=lambda part: part[0]):
+        key, exit_by_entry = slice_id[1:], trials[slice_id]
         opening = next(iter(exit_by_entry))
-        entries[owner, number] = reached.get(owner, opening)
-        reached[owner] = _likely_exit(exit_by_entry, entries[owner, number])
+        entries[slice_id] = reached.get(key, opening)
+        reached[key] = _likely_exit(exit_by_entry, entries[slice_id])
     return entries
 
 

@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtables.operators.records import drop_resent
 from streamtables.operators.running import last_known, with_running
 from streamtables.operators.slices import SLICE, KeySlices, plan_slices
 
@@ -14,20 +13,23 @@ MAX_BROADCAST_ROWS = 100_000
 _FACT_SIDE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
-def lookup_join(facts: DataFrame, table: DataFrame, slices: KeySlices, how: str) -> DataFrame:
+def lookup_join(
+    facts: DataFrame, table: DataFrame, slices: KeySlices, how: str, *, resent: bool = False
+) -> DataFrame:
     """Join facts to a table of any size that has one row, or a few, per key.
 
     `slices` is planned on the facts and names the join keys. A hot key's facts are spread over
     its slices and its table row is repeated for each. Spark's own skew handling is no substitute,
     because it passes over joins whose table side comes straight from an aggregation. Nothing is
     hinted, so Spark broadcasts the table only if it finds it small.
+
+    With `resent`, facts that are equal in the keys and the order of `slices` count once. They are
+    found in the join's own shuffle.
     """
     if how not in _FACT_SIDE_JOINS:
         raise ValueError(f"A lookup join is one of {_FACT_SIDE_JOINS}, not {how!r}.")
-    if not slices.cuts:
-        return facts.join(table, list(slices.keys), how)
-    joined = slices.assign(facts).join(slices.replicate(table), [*slices.keys, SLICE], how)
-    return joined.drop(SLICE)
+    sliced = slices.assign_distinct(facts) if resent else slices.assign(facts)
+    return sliced.join(slices.replicate(table), [*slices.keys, SLICE], how).drop(SLICE)
 
 
 def small_table_join(
@@ -74,7 +76,7 @@ def asof_join(
     order = [name for name in ("_at", "_side", "_tie") if name in timeline.columns]
     slices = plan_slices(timeline, [key], order)
     matches = {name: last_known(F.col(name)) for name in tables}
-    joined = with_running(drop_resent(timeline, [*order, key]), [key], order, matches, slices)
+    joined = with_running(timeline, slices, matches, resent=True)
     return joined.where(F.col("_side") == len(tables)).select(key, "_fact.*", *tables)
 
 

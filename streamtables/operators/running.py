@@ -1,12 +1,12 @@
 """Running aggregates along each key's order, computed in parallel within hot keys."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamtables.operators.slices import SLICE, KeySlices, plan_slices
+from streamtables.operators.slices import IS_COPY, SLICE, KeySlices
 
 _CARRIED = "_carried"
 
@@ -16,18 +16,20 @@ class Running:
     """An associative aggregate of `value`.
 
     `accumulate(value)` is its window function, and `summarize(value, position)` reduces a slice
-    whose rows come in any order. `last_row` ends the frame: 0 is the current row.
+    whose rows come in any order. `last_row` ends the frame, 0 being the current row. It is
+    `idempotent` if a repeated row does not change it.
     """
 
     value: Column
     accumulate: Callable[[Column], Column]
     summarize: Callable[[Column, Column], Column]
     last_row: int = 0
+    idempotent: bool = True
 
 
 def running_sum(value: Column) -> Running:
     """The sum up to and including each row."""
-    return Running(value, F.sum, lambda item, _: F.sum(item))
+    return Running(value, F.sum, lambda item, _: F.sum(item), idempotent=False)
 
 
 def running_count() -> Running:
@@ -55,49 +57,50 @@ def previous(value: Column) -> Running:
 
 
 def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    columns: Mapping[str, Running],
-    slices: KeySlices | None = None,
+    rows: DataFrame, slices: KeySlices, columns: Mapping[str, Running], *, resent: bool = False
 ) -> DataFrame:
-    """Add running aggregates per key, as a window partitioned by `keys` would.
+    """Add running aggregates along the keys and the order of `slices`, as a window would.
 
-    The window runs per slice instead. Each slice of a hot key opens with one extra row that
-    carries the aggregate of all slices before it, and that row is dropped afterwards. Without
-    `keys` all rows form one sequence.
+    The window runs per slice rather than per key. Each slice of a hot key opens with one extra row
+    that carries the aggregates of all slices before it, and that row is dropped afterwards.
 
-    `order` must be unique within a key. `slices` must be planned on the same keys and on
-    `order` or its leading columns; by default it is planned on `rows`.
+    Within a key, the order columns must identify a row and not all be null. With `resent`, rows
+    that are equal in them are taken as copies and count once.
     """
-    slices = slices or plan_slices(rows, keys, order)
-    slices.require(keys, order)
-    sliced = slices.assign(rows).withColumns(
+    sliced = slices.assign(slices.thin_copies(rows) if resent else rows).withColumns(
         {_CARRIED: F.lit(False), **{name: column.value for name, column in columns.items()}}
     )
+    copies_matter = resent and not all(column.idempotent for column in columns.values())
     if slices.cuts:
-        openings = _carried_rows(sliced.where(slices.is_split()), keys, order, columns)
+        hot_rows = sliced.where(slices.is_split())
+        if copies_matter:
+            hot_rows = hot_rows.dropDuplicates([*slices.order, *slices.keys])
+        openings = _carried_rows(hot_rows, slices, columns)
         sliced = sliced.unionByName(openings, allowMissingColumns=True)
 
-    in_slice = Window.partitionBy(*keys, SLICE).orderBy(F.desc(_CARRIED), *order)
+    sliced = slices.mark_copies(sliced) if resent else sliced.withColumn(IS_COPY, F.lit(False))
+    if copies_matter:
+        sliced = sliced.where(~F.col(IS_COPY))
     results = {
         name: column.accumulate(F.col(name)).over(
-            in_slice.rowsBetween(Window.unboundedPreceding, column.last_row)
+            slices.window().rowsBetween(Window.unboundedPreceding, column.last_row)
         )
         for name, column in columns.items()
     }
-    return sliced.withColumns(results).where(~F.col(_CARRIED)).drop(_CARRIED, SLICE)
+    original = ~F.col(_CARRIED) & ~F.col(IS_COPY)
+    return sliced.withColumns(results).where(original).drop(_CARRIED, IS_COPY, SLICE)
 
 
 def _carried_rows(
-    hot_rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
+    hot_rows: DataFrame, slices: KeySlices, columns: Mapping[str, Running]
 ) -> DataFrame:
-    """One row per slice that holds the aggregates of its key's earlier slices."""
-    position = F.struct(*order)
-    summaries = hot_rows.groupBy(*keys, SLICE).agg(
+    """One row per slice, without order values, that sums up the earlier slices of its key."""
+    position = F.struct(*slices.order)
+    summaries = hot_rows.groupBy(*slices.keys, SLICE).agg(
         *(column.summarize(F.col(name), position).alias(name) for name, column in columns.items())
     )
-    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    by_slice = Window.partitionBy(*slices.keys).orderBy(SLICE)
+    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
     carried = {
         name: column.accumulate(F.col(name)).over(earlier) for name, column in columns.items()
     }

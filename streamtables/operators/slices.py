@@ -11,17 +11,19 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 SLICE = "_slice"
+IS_COPY = "_is_copy"
 MIN_SLICE_ROWS = 1000
 MIN_ROWS_SETTING = "spark.streamtables.minSliceRows"
 MAX_CUTS = 32_767
 
-_SLICES_PER_TASK = 4
-_SAMPLES_PER_SLICE = 50
+_MAX_PLANNED_SLICES = 30_000
+_SLICES_PER_TASK = 16
+_SAMPLES_PER_SLICE = 32
 _FULL_PRECISION = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
@@ -31,18 +33,15 @@ class KeySlices:
 
     keys: Sequence[str]
     order: Sequence[str]
-    cuts: Sequence[str]
-    cut_type: DataType
+    cuts: Sequence[str] = ()
+    cut_type: DataType | None = None
 
-    def require(self, keys: Sequence[str], order: Sequence[str]) -> None:
-        """Fail unless every slice is a consecutive run of one of these keys in this order."""
-        if list(self.keys) != list(keys) or list(self.order) != list(order[: len(self.order)]):
-            raise ValueError(
-                f"Slices of {self.keys} by {self.order} do not fit rows of {keys} by {order}."
-            )
+    def window(self) -> WindowSpec:
+        """Each slice's rows in order. Steps that use this window share one shuffle and one sort."""
+        return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
 
     def is_split(self) -> Column:
-        """Whether a row's key has several slices. As a filter this reaches the scan."""
+        """Whether a row's key has several slices. As a filter this is applied right at the scan."""
         hashes = {json.loads(cut)["key_hash"] for cut in self.cuts}
         return _key_hash(self.keys).isin(sorted(hashes))
 
@@ -53,11 +52,29 @@ class KeySlices:
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every slice of its key, which adds one row per cut point."""
+        if not self.cuts:
+            return self.assign(rows)
         key_hash = _key_hash(self.keys)
         spans = self._count_cuts(rows, "_first", lambda cut: cut["key_hash"] < key_hash)
         spans = self._count_cuts(spans, "_last", lambda cut: cut["key_hash"] <= key_hash)
         return spans.select(*rows.columns, F.explode(F.sequence("_first", "_last")).alias(SLICE))
 
+    def assign_distinct(self, rows: DataFrame) -> DataFrame:
+        """Like `assign`, but keep only one of the rows that are equal in keys and order."""
+        marked = self.mark_copies(self.assign(self.thin_copies(rows)))
+        return marked.where(~F.col(IS_COPY)).drop(IS_COPY)
+
+    def mark_copies(self, sliced: DataFrame) -> DataFrame:
+        """Add `IS_COPY`. Copies are neighbours in a sorted slice, so this needs no extra shuffle."""
+        position = F.struct(*self.order)
+        return sliced.withColumn(IS_COPY, F.lag(position).over(self.window()).eqNullSafe(position))
+
+    def thin_copies(self, rows: DataFrame) -> DataFrame:
+        """Drop copies map-side first if one record has enough of them to fill slices by itself."""
+        if len(set(self.cuts)) == len(self.cuts):
+            return rows
+        return rows.dropDuplicates([*self.order, *self.keys])
+
     def _count_cuts(
         self, rows: DataFrame, name: str, passed: Callable[[Column], Column]
     ) -> DataFrame:
@@ -75,35 +92,42 @@ def plan_slices(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    *,
     min_rows: int = MIN_SLICE_ROWS,
+    derive: Callable[[DataFrame], DataFrame] | None = None,
 ) -> KeySlices:
-    """Choose cut points that make a slice about a quarter of an average shuffle partition.
+    """Choose cut points that make a slice a small part of an average shuffle partition.
 
-    Only the key and order columns are read, twice. Where the rows to be sliced are costly to
-    compute, plan on something cheaper that is spread alike, such as the log before parsing.
-    Slices are not made smaller than `min_rows`, which the setting `MIN_ROWS_SETTING` overrides.
+    This counts the rows and samples their key and order columns. Without `keys` all rows form one
+    sequence. To slice costly rows such as parsed ones, pass their source as `rows` and the costly
+    step as `derive`, which then runs on the sample only. Slices are not made smaller than
+    `min_rows`, which the setting `MIN_ROWS_SETTING` overrides.
     """
     settings = rows.sparkSession.conf
     tasks = int(settings.get("spark.sql.shuffle.partitions"))
-    positions = rows.select(_position(keys, order).alias("position"))
-    cut_type = positions.schema["position"].dataType
+    wanted = min(_SLICES_PER_TASK * tasks, _MAX_PLANNED_SLICES)
+    min_rows = int(settings.get(MIN_ROWS_SETTING, str(min_rows)))
 
     total = rows.count()
-    even_share = math.ceil(total / min(_SLICES_PER_TASK * tasks, MAX_CUTS * 0.9))
-    slice_rows = max(even_share, int(settings.get(MIN_ROWS_SETTING, str(min_rows))))
-    if total <= slice_rows:
-        return KeySlices(keys, order, (), cut_type)
-
-    stride = min(_SAMPLES_PER_SLICE, slice_rows)
+    fraction = min(1.0, wanted * _SAMPLES_PER_SLICE / max(total, 1))
+    sample, sampled = rows.sample(fraction, seed=0), total * fraction
+    if derive:
+        sample = derive(sample)
+        sampled = sample.count()
+    stride = math.ceil(max(sampled / wanted, min_rows * fraction))
+    if sampled <= stride:
+        return KeySlices(keys, order)
+
+    positions = sample.select(_position(keys, order).alias("position"))
     within_key = Window.partitionBy("position.key_hash").orderBy("position")
     cuts = (
-        positions.sample(stride / slice_rows, seed=0)
-        .withColumn("place", F.row_number().over(within_key))
+        positions.withColumn("place", F.row_number().over(within_key))
         .where(F.col("place") % stride == 0)
         .orderBy("position")
         .limit(MAX_CUTS)
         .select(F.to_json("position", _FULL_PRECISION))
     )
+    cut_type = positions.schema["position"].dataType
     return KeySlices(keys, order, tuple(cut for (cut,) in cuts.collect()), cut_type)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from streamtables.functions.instants import HOUR_SECONDS, period_start
 from streamtables.operators.joins import lookup_join
 from streamtables.operators.records import sent_before, start_of_last_days
-from streamtables.operators.running import running_sum, with_running
+from streamtables.operators.running import running_count, with_running
 from streamtables.operators.slices import plan_slices
 from streamtables.plans.banking.transactions import valid_transactions
 from streamtables.session import cached
@@ -114,20 +114,19 @@ def stream_scores(
     hours = run.table("hours", "account string, hour_start timestamp, seen bigint", _ACCOUNT_HOUR)
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        # An hour's count from earlier batches has no seq, which puts it before this batch's rows.
-        seen_earlier = hours.read(batch_id - 1, among=batch.select(*_ACCOUNT_HOUR))
-        timeline = batch.unionByName(seen_earlier, allowMissingColumns=True)
-        place = {"place_in_hour": running_sum(F.col("seen"))}
-        placed = with_running(timeline, _ACCOUNT_HOUR, ["seq"], place).dropna(subset="seq")
+        in_batch = {"place_in_hour": running_count()}
+        slices = plan_slices(batch, _ACCOUNT_HOUR, ["seq"])
+        earlier = hours.read(batch_id - 1, among=batch.select(*_ACCOUNT_HOUR))
+        placed = lookup_join(with_running(batch, slices, in_batch), earlier, slices, "left")
+        placed = placed.withColumn("place_in_hour", F.col("place_in_hour") + F.zeroifnull("seen"))
         known = lookup_join(placed, habits, plan_slices(batch, ["account"], ["seq"]), "left")
         scores.append(batch_id, with_scores(known.fillna(notes["newcomer"]), threshold))
-        hours.add(batch_id, batch)
+        hours.add(batch_id, batch.withColumn("seen", F.lit(1)))
 
     with run:
         recent = run.read(source, in_seq_order=True).where(~sent_before(notes["cut"]))
-        arriving = valid_transactions(recent, "ts").withColumns(
-            {"hour_start": period_start("ts", HOUR_SECONDS), "seen": F.lit(1).cast("bigint")}
-        )
+        hour_start = period_start("ts", HOUR_SECONDS)
+        arriving = valid_transactions(recent, "ts").withColumn("hour_start", hour_start)
         run.each_batch("scores", arriving, score, [scores, hours.changes])
     return scores.read().drop(BATCH_ID)
 

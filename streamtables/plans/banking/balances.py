@@ -21,6 +21,7 @@ from streamtables.operators.running import (
 from streamtables.plans.banking.transactions import (
     account_slices,
     distinct_checked,
+    typed_records,
     valid_transactions,
 )
 from streamtables.session import cached
@@ -51,9 +52,8 @@ def running_totals() -> dict[str, Running]:
 
 def changelog(log: DataFrame) -> DataFrame:
     """Every transaction with its account's totals after it, in the order of arrival."""
-    transactions = valid_transactions(log, "made_at")
-    totals = with_running(transactions, ["account"], ["seq"], running_totals(), account_slices(log))
-    return totals.drop("made_at")
+    records = typed_records(log, "made_at")
+    return with_running(records, account_slices(log), running_totals(), resent=True).drop("made_at")
 
 
 def backfill_balances(

@@ -12,6 +12,7 @@ from streamtables.functions.instants import HOUR_SECONDS, format_instant, period
 from streamtables.functions.json_objects import json_object
 from streamtables.operators.records import sent_before, start_of_last_days
 from streamtables.operators.running import running_max, with_running
+from streamtables.operators.slices import plan_slices
 from streamtables.plans.banking.balances import account_totals, running_totals
 from streamtables.plans.banking.transactions import rejected_transactions, valid_transactions
 from streamtables.sources.outputs import Snapshot
@@ -155,7 +156,7 @@ def stream_coalesced_updates(
     }
 
     def publish(transactions: DataFrame, batch_id: int) -> None:
-        steps = with_running(transactions, ["account"], ["seq"], running)
+        steps = with_running(transactions, plan_slices(transactions, ["account"], ["seq"]), running)
         merged = steps.groupBy("account", "period_start").agg(
             F.count("*").alias("merged_count"),
             F.max_by("balance", "seq").alias("balance"),

@@ -11,7 +11,12 @@ from streamtables.operators.folds import (
     scan_in_order,
 )
 from streamtables.operators.running import running_max, running_sum, with_running
-from streamtables.plans.banking.transactions import account_slices, valid_transactions
+from streamtables.operators.slices import plan_slices
+from streamtables.plans.banking.transactions import (
+    account_slices,
+    typed_records,
+    valid_transactions,
+)
 from streamtables.session import materialize
 from streamtables.sources.outputs import BATCH_ID, BatchLog
 from streamtables.streaming.folds import fold_stream
@@ -23,15 +28,14 @@ def episodes(log: DataFrame) -> DataFrame:
 
     Gives `start_seq`, `txn_count`, `lowest_balance`, and `recovered_seq` unless it still lasts.
     """
-    keys, order = ["account"], ["seq"]
     totals = {"balance": running_sum(F.col("amount"))}
-    steps = with_running(valid_transactions(log), keys, order, totals, account_slices(log))
+    steps = with_running(typed_records(log), account_slices(log), totals, resent=True)
 
     overdrawn, was_overdrawn = F.col("balance") < 0, F.col("balance") - F.col("amount") < 0
     involved = materialize(steps.where(overdrawn | was_overdrawn), "overdrawn-transactions")
     start = {"start_seq": running_max(F.when(~was_overdrawn, F.col("seq")))}
     return (
-        with_running(involved, keys, order, start)
+        with_running(involved, plan_slices(involved, ["account"], ["seq"]), start)
         .groupBy("account", "start_seq")
         .agg(
             F.count_if(overdrawn).alias("txn_count"),
@@ -56,7 +60,7 @@ NO_OVERDRAFT = decline_below(0)
 def guarded_balances(log: DataFrame, rule: Fold = NO_OVERDRAFT) -> DataFrame:
     """Each account's final balance and declined transactions when `rule` is applied in order."""
     slices = account_slices(log, MIN_FOLD_SLICE_ROWS)
-    steps = scan_in_order(valid_transactions(log), "account", "seq", "amount", rule, slices)
+    steps = scan_in_order(typed_records(log), slices, "amount", rule)
     return steps.groupBy("account").agg(
         F.max_by(STATE_AFTER, "seq").alias("balance"),
         F.count_if(~_declined()).alias("accepted_count"),

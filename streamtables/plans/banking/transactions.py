@@ -43,19 +43,25 @@ def check_transactions(log: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
-def valid_transactions(log: DataFrame, *columns: str, strict: bool = False) -> DataFrame:
-    """Each transaction that counts, once: `seq`, `account`, `amount` and any further `columns`.
+def typed_records(log: DataFrame, *columns: str, strict: bool = False) -> DataFrame:
+    """The records that can count, re-sent ones too: `seq`, `account`, `amount` and `columns`.
 
-    Those may be `ts`, `made_at` and `payer`. A stored log is parsed first, so that only typed
-    columns cross the shuffle that drops re-sent records. A micro-batch is often just a few files,
-    so a stream lets that shuffle spread its records over the cluster before they are parsed.
+    Those may be `ts`, `made_at` and `payer`.
     """
+    valid = accepted(check_transactions(spread(log), strict))
+    return valid.select("seq", F.col("rec_key").alias("account"), "amount", *columns)
+
 
-    def typed(records: DataFrame) -> DataFrame:
-        valid = accepted(check_transactions(records, strict))
-        return valid.select("seq", F.col("rec_key").alias("account"), "amount", *columns)
+def valid_transactions(log: DataFrame, *columns: str, strict: bool = False) -> DataFrame:
+    """Each of the `typed_records` once, over a batch or a stream.
 
-    return typed(drop_resent(log)) if log.isStreaming else drop_resent(typed(spread(log)))
+    A stored log is parsed first, so that only typed columns cross the shuffle that drops re-sent
+    records. A micro-batch is often just a few files, so a stream lets that shuffle spread its
+    records over the cluster before they are parsed.
+    """
+    if log.isStreaming:
+        return typed_records(drop_resent(log), *columns, strict=strict)
+    return drop_resent(typed_records(log, *columns, strict=strict))
 
 
 def rejected_transactions(log: DataFrame, strict: bool = False) -> DataFrame:
@@ -66,7 +72,7 @@ def rejected_transactions(log: DataFrame, strict: bool = False) -> DataFrame:
 def account_slices(log: DataFrame, min_rows: int = MIN_SLICE_ROWS) -> KeySlices:
     """Slices of hot accounts by `seq`, planned on the raw log so that no JSON is parsed for it."""
     positions = keyed(log).select(F.col("rec_key").alias("account"), "seq")
-    return plan_slices(positions, ["account"], ["seq"], min_rows)
+    return plan_slices(positions, ["account"], ["seq"], min_rows=min_rows)
 
 
 def write_typed_table(

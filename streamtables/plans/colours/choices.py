@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtables.functions.binding import with_fields_of
 from streamtables.operators.quarantine import REASON, fail_on, rejected
 from streamtables.operators.records import live_records
 from streamtables.sources.outputs import Snapshot
@@ -18,7 +17,9 @@ from streamtables.sources.readers import read_log
 # The colours that users can choose unless a job is given others.
 COLOURS = ("red", "green", "blue")
 
+_ONLY_COMMAS_FOLLOW = r"\A[^,]*+,++\z"
 _UNREADABLE = ("null_line", "missing_field")
+_WITH_BOTH_FIELDS = ("accepted", "other_colour")
 
 
 def check_lines(
@@ -26,30 +27,24 @@ def check_lines(
 ) -> DataFrame:
     """Add `status`, the fields `user_name` and `colour`, and a `reason` for unreadable lines.
 
-    The status is the first that applies of null_line, no_comma, missing_field (only commas follow
-    the first field), other_colour and accepted. The first and third are unreadable, which fails
-    the job with `strict`; no_comma and other_colour are merely filtered out.
+    A line is accepted, or filtered out as no_comma or other_colour, or unreadable as null_line or
+    missing_field, where only commas follow its first field. With `strict`, an unreadable line
+    fails the job. The two fields have a meaning only for accepted and other_colour.
     """
-    line = F.lower("rec_value")
-    after_user = F.substr(line, F.instr(line, ",") + 1)
-    colour = F.substring_index(after_user, ",", 1)
-    flaw = (
-        F.when(line.isNull(), "null_line")
+    line = F.col("rec_value")
+    colour = F.lower(F.substring_index(F.substring_index(line, ",", 2), ",", -1))
+    status = (
+        F.when(line.contains(",") & colour.isin([name.lower() for name in colours]), "accepted")
+        .when(line.isNull(), "null_line")
         .when(~line.contains(","), "no_comma")
-        .when(F.ltrim(after_user, F.lit(",")) == "", "missing_field")
+        .when(line.rlike(_ONLY_COMMAS_FOLLOW), "missing_field")
+        .otherwise("other_colour")
     )
-    fields = F.struct(
-        flaw.alias("status"),
-        F.substring_index(line, ",", 1).alias("user_name"),
-        colour.alias("colour"),
-    )
-    status, has_fields = F.col("status"), F.col("status").isNull()
-    allowed = F.col("colour").isin([name.lower() for name in colours])
-    checked = with_fields_of(lines, fields).withColumns(
+    checked = lines.withColumns(
         {
-            "status": F.coalesce(status, F.when(allowed, "accepted"), F.lit("other_colour")),
-            "user_name": F.when(has_fields, F.col("user_name")),
-            "colour": F.when(has_fields, F.col("colour")),
+            "status": status,
+            "user_name": F.lower(F.substring_index(line, ",", 1)),
+            "colour": colour,
             REASON: F.when(status.isin(*_UNREADABLE), status),
         }
     )
@@ -90,4 +85,6 @@ def write_choice_log(
     checked = check_lines(read_log(spark, source), colours, strict)
     Snapshot(spark, quarantine).publish(rejected(checked))
     Snapshot(spark, output).publish(choice_log(checked))
-    return checked.select("seq", "status", "user_name", "colour")
+    has_fields = F.col("status").isin(*_WITH_BOTH_FIELDS)
+    fields = (F.when(has_fields, F.col(name)).alias(name) for name in ("user_name", "colour"))
+    return checked.select("seq", "status", *fields)

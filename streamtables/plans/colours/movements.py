@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from streamtables.functions.instants import utc_day
 from streamtables.operators.regroup import DELTA, retract_and_add
-from streamtables.plans.colours.choices import COLOURS
-from streamtables.plans.colours.tallies import with_previous_colour
+from streamtables.plans.colours.choices import COLOURS, read_choices
+from streamtables.plans.colours.tallies import choices_with_previous
 
 NO_COLOUR = "none"
 
 
-def transitions(choices: DataFrame) -> DataFrame:
+def transitions(lines: DataFrame, colours: Sequence[str] = COLOURS) -> DataFrame:
     """The moves, the users who made them and their share, per pair of old and new colour."""
-    moves = with_previous_colour(choices).select(
+    moves = choices_with_previous(lines, colours).select(
         F.coalesce("previous_colour", F.lit(NO_COLOUR)).alias("from_colour"),
         F.col("colour").alias("to_colour"),
         "user_name",
@@ -27,13 +27,13 @@ def transitions(choices: DataFrame) -> DataFrame:
     return pairs.withColumn("move_share", F.col("move_count") / all_from)
 
 
-def daily_standings(choices: DataFrame, colours: Sequence[str] = COLOURS) -> DataFrame:
+def daily_standings(lines: DataFrame, colours: Sequence[str] = COLOURS) -> DataFrame:
     """The users who hold each colour at the end of each day from the first choice to the last.
 
     On a day, a user holds the choice with the highest `seq` among those dated up to that day.
     Choices are first reduced to one per user and day, so no window is longer than the calendar.
     """
-    by_day = choices.groupBy("user_name", utc_day("ts").alias("utc_day"))
+    by_day = read_choices(lines, colours).groupBy("user_name", utc_day("ts").alias("utc_day"))
     daily = by_day.agg(F.max(F.struct("seq", "colour")).alias("choice"))
     user_days = Window.partitionBy("user_name").orderBy("utc_day")
     days_before = user_days.rowsBetween(Window.unboundedPreceding, -1)
@@ -65,7 +65,7 @@ def daily_standings(choices: DataFrame, colours: Sequence[str] = COLOURS) -> Dat
 
 
 def share_forecast(
-    choices: DataFrame, colours: Sequence[str] = COLOURS, horizon: int = 10
+    lines: DataFrame, colours: Sequence[str] = COLOURS, horizon: int = 10
 ) -> DataFrame:
     """Each colour's share of users now and after every user has chosen up to `horizon` more times.
 
@@ -91,7 +91,7 @@ def share_forecast(
         return F.transform("rates_into", inflow)
 
     rates_into = [F.array(*(rate(source, target) for source in colours)) for target in colours]
-    chain = with_previous_colour(choices).agg(
+    chain = choices_with_previous(lines, colours).agg(
         F.count("*").alias("choices"),
         F.array(*map(holder_share, colours)).alias("shares"),
         F.array(*rates_into).alias("rates_into"),

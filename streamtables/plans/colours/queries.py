@@ -47,28 +47,24 @@ def current_user_colours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def colour_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each choice as a retraction from the old colour and an addition to the new one."""
-    return tallies.choice_deltas(_choices(spark, data_dir))
+    return tallies.choice_deltas(read_table(spark, data_dir, LINES))
 
 
 def colour_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """A colour's user count after each addition and retraction."""
-    return tallies.count_changelog(_choices(spark, data_dir))
+    return tallies.count_changelog(read_table(spark, data_dir, LINES))
 
 
 def colour_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, and by how many users, each move between colours was made."""
-    return movements.transitions(_choices(spark, data_dir))
+    return movements.transitions(read_table(spark, data_dir, LINES))
 
 
 def daily_colour_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users per colour at the end of every day."""
-    return movements.daily_standings(_choices(spark, data_dir))
+    return movements.daily_standings(read_table(spark, data_dir, LINES))
 
 
 def colour_share_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The colours' shares over ten further choices per user."""
-    return movements.share_forecast(_choices(spark, data_dir))
-
-
-def _choices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return choices.read_choices(read_table(spark, data_dir, LINES))
+    return movements.share_forecast(read_table(spark, data_dir, LINES))

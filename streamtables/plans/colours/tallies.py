@@ -9,7 +9,14 @@ from streamtables.operators.quarantine import rejected
 from streamtables.operators.records import latest_per_key
 from streamtables.operators.regroup import DELTA, retract_and_add
 from streamtables.operators.running import previous, running_sum, with_running
-from streamtables.plans.colours.choices import COLOURS, as_choices, check_lines, choice_log
+from streamtables.operators.slices import plan_slices
+from streamtables.plans.colours.choices import (
+    COLOURS,
+    as_choices,
+    check_lines,
+    choice_log,
+    read_choices,
+)
 from streamtables.session import cached, materialize
 from streamtables.sources.outputs import Snapshot
 from streamtables.sources.readers import read_log
@@ -18,24 +25,27 @@ from streamtables.streaming.runs import DRAIN, Pace, StreamRun
 from streamtables.streaming.tables import UpsertTable
 
 
-def with_previous_colour(choices: DataFrame) -> DataFrame:
-    """Each choice with `previous_colour`, which is null for a user's first."""
-    earlier = {"previous_colour": previous(F.col("colour"))}
-    narrow = choices.select("seq", "user_name", "colour")
-    return with_running(narrow, ["user_name"], ["seq"], earlier)
+def choices_with_previous(lines: DataFrame, colours: Sequence[str] = COLOURS) -> DataFrame:
+    """Each choice in `lines` with `previous_colour`, which is null for a user's first."""
 
+    def choices_in(some_lines: DataFrame) -> DataFrame:
+        return read_choices(some_lines, colours).drop("ts")
 
-def choice_deltas(choices: DataFrame) -> DataFrame:
-    """Each choice as -1 for the user's previous colour and +1 for the new, even if they are equal."""
-    signed = retract_and_add(with_previous_colour(choices), "previous_colour", "colour")
+    slices = plan_slices(lines, ["user_name"], ["seq"], derive=choices_in)
+    return with_running(choices_in(lines), slices, {"previous_colour": previous(F.col("colour"))})
+
+
+def choice_deltas(lines: DataFrame, colours: Sequence[str] = COLOURS) -> DataFrame:
+    """Each choice as -1 for the user's previous colour and +1 for the new, even the same one."""
+    signed = retract_and_add(choices_with_previous(lines, colours), "previous_colour", "colour")
     return signed.select("seq", DELTA, "user_name", "colour")
 
 
-def count_changelog(choices: DataFrame) -> DataFrame:
+def count_changelog(lines: DataFrame, colours: Sequence[str] = COLOURS) -> DataFrame:
     """A colour's `user_count` after each of its deltas, a retraction coming before its addition."""
-    deltas = materialize(choice_deltas(choices).drop("user_name"), "colour-deltas")
+    deltas = materialize(choice_deltas(lines, colours).drop("user_name"), "colour-deltas")
     totals = {"user_count": running_sum(F.col(DELTA).cast("bigint"))}
-    return with_running(deltas, ["colour"], ["seq", DELTA], totals)
+    return with_running(deltas, plan_slices(deltas, ["colour"], ["seq", DELTA]), totals)
 
 
 def count_table(spark: SparkSession, location: str) -> UpsertTable:
@@ -64,7 +74,7 @@ def stream_counts(
         checked = check_lines(run.read(source), colours, strict)
         run.append("choices", choice_log(checked), choices)
         run.append("quarantine", rejected(checked), quarantine)
-        run.catch_up()
+        run.finish_stage()
         count_by_current_group(run, run.read(choices), counts)
     return counts.read()
 

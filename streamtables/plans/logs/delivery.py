@@ -42,8 +42,7 @@ def assign_shards(log: DataFrame, shards: int) -> DataFrame:
     route = F.when(key.isNull(), F.xxhash64("seq")).otherwise(F.xxhash64(key))
     routed = log.withColumn("shard", F.pmod(route, shards).cast("int"))
     slices = plan_slices(routed, ["shard"], ["seq"])
-    place = {"place": running_count()}
-    numbered = with_running(drop_resent(routed), ["shard"], ["seq"], place, slices)
+    numbered = with_running(routed, slices, {"place": running_count()}, resent=True)
     return numbered.withColumn("log_offset", F.col("place") - 1).drop("place")
 
 

@@ -13,7 +13,6 @@ from streamtables.functions.instants import (
     MINUTE_SECONDS,
     micros_between,
 )
-from streamtables.operators.records import drop_resent
 from streamtables.operators.running import running_max, with_running
 from streamtables.operators.slices import plan_slices
 
@@ -60,9 +59,7 @@ def lateness(logs: Mapping[str, DataFrame]) -> DataFrame:
     """Per named log and band: how many records arrived that far behind the newest time before them."""
     times = _stacked(logs).select("log_name", "seq", "ts")
     slices = plan_slices(times, ["log_name"], ["seq"])
-    distinct = drop_resent(times, ["log_name", "seq"])
-    newest = {"newest": running_max(F.col("ts"))}
-    records = with_running(distinct, ["log_name"], ["seq"], newest, slices)
+    records = with_running(times, slices, {"newest": running_max(F.col("ts"))}, resent=True)
 
     late = micros_between("ts", "newest")
     bands = (F.when(late <= most * MICROS_PER_SECOND, band) for band, most in _LATENESS_BANDS.items())

@@ -104,7 +104,8 @@ def in_common_order(records: DataFrame) -> DataFrame:
     """
     newest = {"stream_time": running_max(F.col("ts"))}
     timed = materialize(_along_shards(records, newest), "timed-records")
-    return with_running(timed, [], ["stream_time", *IDENTITY], {"seq": running_count()})
+    slices = plan_slices(timed, [], ["stream_time", *IDENTITY])
+    return with_running(timed, slices, {"seq": running_count()})
 
 
 def sequence_dump(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -165,8 +166,7 @@ def _compacted() -> Column:
 
 
 def _along_shards(records: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
-    slices = plan_slices(records, SHARD, ["log_offset"])
-    return with_running(drop_resent(records, IDENTITY), SHARD, ["log_offset"], columns, slices)
+    return with_running(records, plan_slices(records, SHARD, ["log_offset"]), columns, resent=True)
 
 
 def _with_topic_restored(stored: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtables.functions.profile_fields import profile_fields
-from streamtables.operators.records import drop_resent, keyed
+from streamtables.operators.records import keyed
 from streamtables.operators.running import previous, running_sum, with_running
 from streamtables.operators.slices import plan_slices
 from streamtables.session import materialize
@@ -17,7 +17,7 @@ def changes(log: DataFrame) -> DataFrame:
     records = keyed(log).select("rec_key", "seq", "rec_value")
     slices = plan_slices(records, ["rec_key"], ["seq"])
     earlier = {"old_value": previous(F.col("rec_value"))}
-    paired = with_running(drop_resent(records), ["rec_key"], ["seq"], earlier, slices)
+    paired = with_running(records, slices, earlier, resent=True)
     return paired.where(~F.col("rec_value").eqNullSafe(F.col("old_value")))
 
 
@@ -27,19 +27,17 @@ def versions(log: DataFrame) -> DataFrame:
     A version is emitted at the change that ends it. Every key gets one closing row after its last
     change, which emits the version that is still open.
     """
-    changed = materialize(changes(log).drop("old_value"), "profile-changes")
-    closing = changed.groupBy("rec_key").agg(F.max("seq").alias("seq"), F.lit(True).alias("closing"))
-    timeline = changed.withColumn("closing", F.lit(False)).unionByName(
-        closing, allowMissingColumns=True
-    )
+    stored = materialize(changes(log).drop("old_value"), "profile-changes")
+    changed = stored.withColumn("closing", F.lit(False))
+    closing = stored.groupBy("rec_key").agg(F.max("seq").alias("seq"), F.lit(True).alias("closing"))
+    timeline = changed.unionByName(closing, allowMissingColumns=True)
     is_change, is_version = ~F.col("closing"), F.col("rec_value").isNotNull()
     running = {
         "versions": running_sum(is_version.cast("bigint")),
         "profile": previous(F.col("rec_value")),
         "from_seq": previous(F.col("seq")),
     }
-    slices = plan_slices(changed, ["rec_key"], ["seq"])
-    ends = with_running(timeline, ["rec_key"], ["seq", "closing"], running, slices)
+    ends = with_running(timeline, plan_slices(changed, ["rec_key"], ["seq", "closing"]), running)
     return ends.where(F.col("profile").isNotNull()).select(
         "rec_key",
         (F.col("versions") - is_version.cast("bigint")).alias("version_no"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtables.operators.joins import asof_join, lookup_join
-from streamtables.operators.records import complete, drop_resent, keyed, latest_per_key
+from streamtables.operators.records import complete, keyed, latest_per_key
 from streamtables.operators.slices import plan_slices
 from streamtables.sources.outputs import Snapshot
 from streamtables.sources.readers import read_log
@@ -44,7 +44,7 @@ def without_deleted_users(log: DataFrame, profile_log: DataFrame) -> DataFrame:
     last_state = _liveness(profile_log).groupBy("rec_key").agg(F.max_by("live", "seq").alias("live"))
     deleted = last_state.where(~F.col("live")).select("rec_key")
     slices = plan_slices(log, ["rec_key"], ["seq"])
-    return lookup_join(drop_resent(log), deleted, slices, "left_anti").select(*log.columns)
+    return lookup_join(log, deleted, slices, "left_anti", resent=True).select(*log.columns)
 
 
 def purge_log(spark: SparkSession, purchases: str, profiles: str, output: str) -> DataFrame:

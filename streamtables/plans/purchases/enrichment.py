@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtables.operators.joins import asof_join, lookup_join
-from streamtables.operators.records import complete, drop_resent
+from streamtables.operators.records import complete
 from streamtables.operators.slices import plan_slices
 from streamtables.plans.profiles.current import live_profiles
 from streamtables.sources.outputs import Snapshot
@@ -72,9 +72,8 @@ def with_profile_now(
         F.col("rec_key").alias("lookup_key"), "profile", F.col("seq").alias("profile_seq")
     )
     slices = plan_slices(records, ["lookup_key"], ["seq"])
-    return lookup_join(drop_resent(records), table, slices, how).select(
-        *records.columns, "profile", "profile_seq"
-    )
+    joined = lookup_join(records, table, slices, how, resent=True)
+    return joined.select(*records.columns, "profile", "profile_seq")
 
 
 def backfill_logs(

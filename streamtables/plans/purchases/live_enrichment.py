@@ -4,6 +4,8 @@ Which profile a purchase gets depends on how the two logs are read, and there ar
 in step, profiles first, or each at its own speed. Output is never revised in any of them.
 """
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +30,9 @@ from streamtables.sources.schemas import RECORDS
 from streamtables.streaming.joins import (
     VERSION,
     follow_table,
-    join_as_of,
+    follow_versions,
     join_current,
     version_table,
-    versions_for,
 )
 from streamtables.streaming.runs import DRAIN, Pace, StreamRun
 from streamtables.streaming.tables import UpsertTable
@@ -72,11 +73,12 @@ def stream_in_step(
     """
     logs = EnrichedLogs(spark, inner_output, left_output)
 
-    def enrich(facts: DataFrame, table: UpsertTable, batch_id: int) -> None:
-        logs.append(batch_id, join_as_of(facts, table, batch_id))
+    def enrich(facts: DataFrame, versions: DataFrame, batch_id: int) -> None:
+        logs.append(batch_id, asof_join(facts, {VERSION: versions}))
 
     with StreamRun(spark, state, pace) as run:
-        follow_table(run, *_read_in_step(run, purchases, profiles), enrich, [logs.inner, logs.left])
+        sources = _read_in_step(run, purchases, profiles)
+        follow_versions(run, *sources, enrich, [logs.inner, logs.left])
     return logs.read()
 
 
@@ -96,16 +98,21 @@ def stream_after_catch_up(
     run = StreamRun(spark, state, pace)
     logs, table = EnrichedLogs(spark, inner_output, left_output), version_table(run)
 
-    def load(records: DataFrame, batch_id: int) -> None:
+    def store(records: DataFrame, batch_id: int) -> None:
         table.upsert(batch_id, latest_per_key(records, ["rec_key"]))
 
+    def follow_profiles(within: StreamRun) -> None:
+        profile_log = keyed(within.read(profiles))
+        within.each_batch("profiles", profile_log, store, [table.changes], cache=False)
+
     def enrich(facts: DataFrame, batch_id: int) -> None:
         logs.append(batch_id, join_current(facts, table))
 
+    with StreamRun(spark, state, dataclasses.replace(pace, trigger_every=None)) as backlog:
+        follow_profiles(backlog)
     with run:
-        profile_log = keyed(run.read(profiles, paced=False))
-        run.each_batch("profiles", profile_log, load, [table.changes], cache=False)
-        run.catch_up()
+        if pace.trigger_every:
+            follow_profiles(run)
         facts = drop_resent(complete(run.read(purchases)))
         run.each_batch("purchases", facts, enrich, [logs.inner, logs.left])
     return logs.read()
@@ -152,16 +159,18 @@ def stream_repairs(
     """
     run = StreamRun(spark, state, pace)
     corrections = BatchLog(spark, output, _ENRICHED)
-    waiting = run.table("waiting", f"{RECORDS}, settled boolean", ["seq"], removed=F.col("settled"))
+    waiting = run.table(
+        "waiting", f"{RECORDS}, settled boolean", ["rec_key", "seq"], removed=F.col("settled")
+    )
     settled = F.col("next").isNotNull()
     in_time = micros_between("ts", "next.ts") <= grace_seconds * MICROS_PER_SECOND
 
-    def repair(facts: DataFrame, table: UpsertTable, batch_id: int) -> None:
-        versions = versions_for(facts, table, batch_id)
+    def repair(facts: DataFrame, versions: DataFrame, batch_id: int) -> None:
         joined = asof_join(facts.withColumn("is_new", F.lit(True)), {VERSION: versions})
         missed = joined.where(F.col(VERSION)["rec_value"].isNull()).drop(VERSION)
-        held = waiting.read(batch_id - 1).drop("settled").withColumn("is_new", F.lit(False))
-        candidates = complete(versions.unionByName(table.changes.batch(batch_id)))
+        candidates = complete(versions)
+        woken = waiting.read(batch_id - 1, among=candidates.select("rec_key"))
+        held = woken.drop("settled").withColumn("is_new", F.lit(False))
         with (
             cached(missed.unionByName(held)) as unmatched,
             cached(asof_join(unmatched, {"next": candidates}, forward=True)) as followed,
@@ -172,8 +181,8 @@ def stream_repairs(
             waiting.upsert(batch_id, starts_or_ends_waiting.withColumn("settled", settled))
 
     with run:
-        logs = _read_in_step(run, purchases, profiles)
-        follow_table(run, *logs, repair, [corrections, waiting.changes])
+        sources = _read_in_step(run, purchases, profiles)
+        follow_versions(run, *sources, repair, [corrections, waiting.changes])
     return corrections.read().drop(BATCH_ID)
 
 
@@ -192,8 +201,8 @@ def stream_domain_counts(
     """
     counts = domain_count_table(spark, output)
 
-    def count(facts: DataFrame, domains: UpsertTable, batch_id: int) -> None:
-        regrouped = join_as_of(facts.drop("rec_value"), domains, batch_id).select(
+    def count(facts: DataFrame, domains: DataFrame, batch_id: int) -> None:
+        regrouped = asof_join(facts.drop("rec_value"), {VERSION: domains}).select(
             F.coalesce(F.col(VERSION)["rec_value"], F.lit(NO_DOMAIN)).alias("mail_domain"),
             utc_day("ts").alias("utc_day"),
             F.lit(1).alias("purchase_count"),
@@ -203,7 +212,7 @@ def stream_domain_counts(
     with StreamRun(spark, state, pace) as run:
         purchase_log, profile_log = _read_in_step(run, purchases, profiles)
         domain_log = profile_log.withColumn("rec_value", mail_domain(F.col("rec_value")))
-        follow_table(run, purchase_log, domain_log, count, [counts.changes])
+        follow_versions(run, purchase_log, domain_log, count, [counts.changes])
     return counts.read()
 
 

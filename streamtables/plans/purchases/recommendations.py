@@ -14,7 +14,7 @@ from streamtables.operators.ranking import top_per_group
 from streamtables.operators.records import complete, sent_before, start_of_last_days
 from streamtables.operators.running import running_count, with_running
 from streamtables.operators.slices import plan_slices
-from streamtables.session import materialize
+from streamtables.session import cached, materialize
 from streamtables.sources.outputs import Snapshot
 from streamtables.sources.readers import read_log
 
@@ -32,7 +32,7 @@ def suggest(purchases: DataFrame, places: int = 5) -> DataFrame:
     """For each buyer in a purchase log, the best products by `place` that only others bought."""
     pairs = complete(purchases).groupBy("rec_key", F.col("rec_value").alias("product"))
     bought = materialize(pairs.agg(F.min("seq").alias("seq")), "bought-products")
-    catalogue = materialize(_by_popularity(bought), "catalogue")
+    catalogue = _by_popularity(bought)
     owned = materialize(_in_discovery_order(bought, catalogue), "owned-products")
 
     scores = _scores(owned, places).where(F.col("rank") <= catalogue.count())
@@ -57,13 +57,16 @@ def write_suggestions(
 def _by_popularity(bought: DataFrame) -> DataFrame:
     """Rank the products from 1 by their number of buyers, equal ones in code point order."""
     products = bought.groupBy("product").agg((-F.count("*")).alias("fewer_buyers"))
-    ranked = with_running(products, [], ["fewer_buyers", "product"], {"rank": running_count()})
-    return ranked.select("product", "rank")
+    with cached(products):
+        slices = plan_slices(products, [], ["fewer_buyers", "product"])
+        ranked = with_running(products, slices, {"rank": running_count()})
+        return materialize(ranked.select("product", "rank"), "catalogue")
 
 
 def _in_discovery_order(bought: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each buyer's product ranks, numbered from 1 in `nth` by their first purchase."""
-    numbered = with_running(bought, ["rec_key"], ["seq"], {"nth": running_count()})
+    by_buyer = plan_slices(bought, ["rec_key"], ["seq"])
+    numbered = with_running(bought, by_buyer, {"nth": running_count()})
     ranked = lookup_join(numbered, catalogue, plan_slices(bought, ["product"], ["seq"]), "inner")
     return ranked.select("rec_key", "nth", "rank")
 

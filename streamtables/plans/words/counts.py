@@ -17,9 +17,6 @@ from streamtables.sources.readers import data_files, read_log
 from streamtables.streaming.runs import DRAIN, Pace, StreamRun
 from streamtables.streaming.tables import UpsertTable
 
-# Hot words are looked for in about this many lines, which spares tokenizing all of them for it.
-_PLANNING_LINES = 2_000_000
-
 
 def tokenize(lines: DataFrame) -> DataFrame:
     """One row per token: the line's `seq`, the token's place `pos` from 0, and `word`."""
@@ -34,11 +31,8 @@ def count_words(lines: DataFrame, text_column: str = "rec_value") -> DataFrame:
 
 def count_changelog(lines: DataFrame) -> DataFrame:
     """Every token with `running_count`: how often its word has come so far, itself included."""
-    keys, order = ["word"], ["seq", "pos"]
-    share = min(1.0, _PLANNING_LINES / max(lines.count(), 1))
-    slices = plan_slices(tokenize(spread(lines).sample(share, seed=0)), keys, order)
-    counts = {"running_count": running_count()}
-    return with_running(tokenize(spread(lines)), keys, order, counts, slices)
+    slices = plan_slices(lines, ["word"], ["seq", "pos"], derive=tokenize)
+    return with_running(tokenize(spread(lines)), slices, {"running_count": running_count()})
 
 
 def count_table(spark: SparkSession, location: str) -> UpsertTable:

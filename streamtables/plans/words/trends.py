@@ -40,8 +40,8 @@ def vocabulary_by_day(lines: DataFrame) -> DataFrame:
         "daily-vocabulary",
     )
     so_far = Running(F.col("words"), merge_sketches, lambda sketch, _: merge_sketches(sketch))
-    slices = plan_slices(days, [], ["utc_day"], _SKETCHES_PER_SLICE)
-    return with_running(days, [], ["utc_day"], {"so_far": so_far}, slices).select(
+    slices = plan_slices(days, [], ["utc_day"], min_rows=_SKETCHES_PER_SLICE)
+    return with_running(days, slices, {"so_far": so_far}).select(
         "utc_day",
         "token_count",
         distinct_estimate("words").alias("day_words"),

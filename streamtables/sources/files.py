@@ -23,9 +23,6 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._handle)
 
-    def make_folder(self) -> None:
-        self._files.mkdirs(self._handle)
-
     def names(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         if not self.exists():

@@ -1,6 +1,7 @@
 """Read stored logs and tables with a declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from streamtables.sources.outputs import Snapshot
 from streamtables.sources.schemas import RECORDS
@@ -14,7 +15,8 @@ def data_files(spark: SparkSession, location: str) -> str:
 
 def read_log(spark: SparkSession, location: str, schema: str = RECORDS) -> DataFrame:
     """Read a Parquet file, a folder of them or a published snapshot."""
-    return spark.read.schema(schema).parquet(data_files(spark, location))
+    declared = StructType.fromDDL(schema)
+    return spark.read.schema(declared).parquet(data_files(spark, location)).select(*declared.names)
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -4,7 +4,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from streamtables.operators.folds import STATE_AFTER, Fold, final_states, scan_in_order
+from streamtables.operators.folds import (
+    MIN_FOLD_SLICE_ROWS,
+    STATE_AFTER,
+    Fold,
+    final_states,
+    scan_in_order,
+)
+from streamtables.operators.slices import plan_slices
 from streamtables.session import cached
 from streamtables.sources.outputs import BatchLog
 from streamtables.streaming.runs import StreamRun
@@ -30,8 +37,9 @@ def fold_stream(
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         carried = states.read(batch_id - 1, among=batch.select(key))
-        with cached(scan_in_order(batch, key, "seq", value, fold, resume=carried)) as steps:
+        slices = plan_slices(batch, [key], ["seq"], min_rows=MIN_FOLD_SLICE_ROWS)
+        with cached(scan_in_order(batch, slices, value, fold, resume=carried)) as steps:
             publish(steps, batch_id)
-            states.upsert(batch_id, final_states(steps, key, "seq"))
+            states.upsert(batch_id, final_states(steps, slices))
 
     run.each_batch("fold", rows, advance, [states.changes, *writes])

@@ -5,9 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtables.operators.joins import asof_join, lookup_join
+from streamtables.operators.joins import lookup_join
 from streamtables.operators.records import complete, drop_resent, keyed
 from streamtables.operators.slices import plan_slices
+from streamtables.session import cached
 from streamtables.sources.outputs import BatchLog
 from streamtables.sources.schemas import RECORDS
 from streamtables.streaming.runs import StreamRun
@@ -17,7 +18,7 @@ VERSION = "version"
 
 
 def version_table(run: StreamRun) -> UpsertTable:
-    """The job's copy of a record log that is read as a table, earlier versions included."""
+    """The job's own copy of a record log that is read as a table."""
     return run.table("versions", RECORDS, ["rec_key"], version_by="seq")
 
 
@@ -45,20 +46,30 @@ def follow_table(
     run.each_batch("join", both, advance, [table.changes, *writes])
 
 
-def join_as_of(facts: DataFrame, table: UpsertTable, batch_id: int) -> DataFrame:
-    """Add `VERSION`: the record of the fact's key that held at the fact's `seq`, or null.
+def follow_versions(
+    run: StreamRun,
+    fact_log: DataFrame,
+    table_log: DataFrame,
+    handle: Callable[[DataFrame, DataFrame, int], None],
+    writes: Sequence[BatchLog],
+) -> None:
+    """Like `follow_table`, but call `handle(facts, versions, batch_id)` for an as-of join.
 
-    The table may be any distance ahead of the facts, as it still has the superseded versions.
+    The versions are the batch's own table records, and those earlier ones that were not yet
+    superseded at the batch's first fact. So the table may run any distance ahead of the facts.
     """
-    return asof_join(facts, {VERSION: versions_for(facts, table, batch_id)})
-
 
-def versions_for(facts: DataFrame, table: UpsertTable, batch_id: int) -> DataFrame:
-    """The table's records that can matter to these facts: all but those superseded before them."""
-    (earliest,) = facts.agg(F.min("seq")).first()
-    if earliest is None:
-        return table.changes.batch(batch_id).limit(0)
-    return table.versions_since(earliest, batch_id, among=facts.select("rec_key"))
+    def with_versions(facts: DataFrame, table: UpsertTable, batch_id: int) -> None:
+        arrived = table.changes.batch(batch_id)
+        earliest = facts.agg(F.min("seq")).first()[0] if batch_id > 0 else None
+        if earliest is None:
+            handle(facts, arrived, batch_id)
+            return
+        keys = facts.select("rec_key")
+        with cached(table.versions_since(earliest, batch_id - 1, among=keys)) as earlier:
+            handle(facts, arrived.unionByName(earlier), batch_id)
+
+    follow_table(run, fact_log, table_log, with_versions, writes)
 
 
 def join_current(facts: DataFrame, table: UpsertTable, batch_id: int | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Start the streaming queries of one job, wait for them, and stop them together."""
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -33,11 +34,16 @@ class Pace:
     """How a job consumes its input.
 
     Without `trigger_every` it works through what has arrived and then ends; with an interval
-    such as "30 seconds" it runs until it is stopped. `files_per_batch` limits each micro-batch.
+    such as "30 seconds" it runs on. `files_per_batch` limits each micro-batch. Setting the event
+    `stop` ends the job early, and a later run resumes it.
     """
 
     trigger_every: str | None = None
     files_per_batch: int | None = None
+    stop: threading.Event | None = None
+
+    def is_stopped(self) -> bool:
+        return self.stop is not None and self.stop.is_set()
 
 
 DRAIN = Pace()
@@ -149,13 +155,13 @@ class StreamRun:
 
         self._start_batches(name, rows, handle_cached if cache else handle, writes)
 
-    def catch_up(self) -> None:
-        """Wait until the queries started so far have handled the input that was there for them."""
+    def finish_stage(self) -> None:
+        """Let the queries started so far end before later ones look for their output.
+
+        In a job that runs on, the stages simply run side by side.
+        """
         if self._pace.trigger_every is None:
             self._await_all()
-        for query in self._queries:
-            while query.lastProgress is None and not query.awaitTermination(_POLL_SECONDS):
-                pass
 
     def _start_batches(
         self,
@@ -169,6 +175,8 @@ class StreamRun:
         self._start(name, rows.writeStream.outputMode("update").foreachBatch(handle))
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
+        if self._pace.is_stopped():
+            return
         if self._pace.trigger_every is None:
             writer = writer.trigger(availableNow=True)
         else:
@@ -179,7 +187,7 @@ class StreamRun:
             self._queries.append(writer.start())
 
     def _await_all(self) -> None:
-        while self._queries:
+        while self._queries and not self._pace.is_stopped():
             self._queries = [
                 query for query in self._queries if not query.awaitTermination(_POLL_SECONDS)
             ]

@@ -11,14 +11,15 @@ from streamtables.operators.regroup import retract_and_add
 from streamtables.sources.outputs import BATCH_ID, BatchLog
 
 SEED_BATCH = -1
+COMPACT_EVERY_SETTING = "spark.streamtables.compactEvery"
 
 
 class UpsertTable:
     """A log of changed rows, read as the latest row of each key.
 
-    A micro-batch writes only what it changes. Every `compact_every` batches the whole table is
-    written as well, so a read never covers more than one full copy and that many batches. The
-    table can be read as of any batch, which lets a replayed batch start from the same rows as
+    A micro-batch writes only what it changes. Every 16 batches (`COMPACT_EVERY_SETTING`) the whole
+    table is written as well, so a read never covers more than one full copy and that many batches.
+    The table can be read as of any batch, which lets a replayed batch start from the same rows as
     its first attempt.
 
     By default the latest batch wins, and a batch holds one row per key. With `version_by` the
@@ -35,14 +36,13 @@ class UpsertTable:
         *,
         version_by: str = BATCH_ID,
         removed: Column | None = None,
-        compact_every: int = 16,
     ):
         self.keys = list(keys)
         self.changes = BatchLog(spark, f"{root}/changes", schema)
         self._copies = BatchLog(spark, f"{root}/compacted", schema)
         self._version_by = version_by
         self._removed = F.lit(False) if removed is None else removed
-        self._compact_every = compact_every
+        self._compact_every = int(spark.conf.get(COMPACT_EVERY_SETTING, "16"))
 
     def seed(self, rows: DataFrame, **notes: Any) -> dict[str, Any]:
         """Give the table its contents as of `SEED_BATCH`, once, and return that first call's notes."""
@@ -72,7 +72,7 @@ class UpsertTable:
         single_write = as_of == copy or (copy is None and as_of == 0)
         if not (single_write and self._version_by == BATCH_ID):
             rows = latest_per_key(rows, self.keys, self._version_by)
-        return _among(rows, among).where(~self._removed).select(*self.changes.columns)
+        return self._among(rows, among).where(~self._removed).select(*self.changes.columns)
 
     def changed_keys(self, batch_id: int) -> DataFrame:
         """The key columns of the rows that a batch wrote."""
@@ -90,7 +90,7 @@ class UpsertTable:
             F.max_by(value, F.when(F.col(BATCH_ID) < batch_id, version)).alias("_before"),
             F.max_by(value, version).alias("_after"),
         )
-        touched = _among(states, self.changed_keys(batch_id) if among is None else among)
+        touched = self._among(states, self.changed_keys(batch_id) if among is None else among)
         signed = retract_and_add(touched, "_before", "_after")
         return signed.select("*", "_after.*").drop("_after")
 
@@ -108,7 +108,7 @@ class UpsertTable:
         )
         rows = self._rows(next(usable, None), as_of).drop(BATCH_ID)
         held = latest_per_key(rows.where(version <= floor), self.keys, self._version_by)
-        return _among(held, among).unionByName(rows.where(version > floor))
+        return self._among(held, among).unionByName(rows.where(version > floor))
 
     def _copies_up_to(self, as_of: int) -> Iterator[int]:
         return (batch for batch in range(as_of, SEED_BATCH - 1, -1) if self._copies.has(batch))
@@ -118,11 +118,16 @@ class UpsertTable:
             return self.changes.read(range(as_of + 1))
         return self._copies.read([copy]).unionByName(self.changes.read(range(copy + 1, as_of + 1)))
 
+    def _among(self, rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
+        """Keep the rows whose key, or part of a key, is wanted.
 
-def _among(rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
-    """Keep the rows whose key is wanted.
-
-    Where Spark finds `wanted` small enough to broadcast, it moves this filter below the
-    aggregation by key, so the rest of the table is never shuffled.
-    """
-    return rows if wanted is None else rows.join(wanted.distinct(), wanted.columns, "left_semi")
+        Where Spark finds `wanted` small enough to broadcast, it moves this filter below the
+        aggregation by key, so the rest of the table is never shuffled.
+        """
+        if wanted is None:
+            return rows
+        distinct = wanted.distinct()
+        if set(wanted.columns) != set(self.keys):
+            # Part of a key can be hot. Spark splits a skewed join only between fresh shuffles.
+            distinct = distinct.hint("rebalance")
+        return rows.join(distinct, wanted.columns, "left_semi")
