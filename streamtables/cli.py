@@ -44,7 +44,8 @@ def run_job(
     settings = dict(vars(options))
     job, show = JOBS[settings.pop("job")], settings.pop("show")
     if "trigger_every" in settings:
-        settings["pace"] = Pace(settings.pop("trigger_every"), settings.pop("files_per_batch"), stop)
+        interval, files = settings.pop("trigger_every"), settings.pop("files_per_batch")
+        settings["pace"] = Pace(interval, files, stop)
     result = job(spark, **settings)
     if show:
         result.show(show, truncate=100)

@@ -1,4 +1,4 @@
-"""Separate usable rows from rejected ones, going by a `reason` column that is null if all is well."""
+"""Separate usable rows from rejected ones, by a `reason` column that is null if all is well."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,6 @@ def null_rows(rows: DataFrame, column: str, reason: str) -> DataFrame:
 
 
 def fail_on(checked: DataFrame, fatal: Column) -> DataFrame:
-    """Pass all rows on, but fail the job with the seq and reason of a row for which `fatal` holds."""
+    """Pass all rows on, but fail the job at a `fatal` one, naming its seq and reason."""
     message = F.format_string("Unreadable record at seq %d: %s", "seq", REASON)
     return checked.where(F.when(fatal, F.raise_error(message)).otherwise(True))

@@ -33,9 +33,14 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str = "seq") ->
     return winners.select(*keys, "_winner.*")
 
 
+def compacted(log: DataFrame) -> DataFrame:
+    """Each key's last record, even if it is a delete marker. Records without a key are dropped."""
+    return latest_per_key(keyed(log), ["rec_key"])
+
+
 def live_records(log: DataFrame) -> DataFrame:
     """A log read as a table: each key's last record, unless its null value deletes the key."""
-    return latest_per_key(keyed(log), ["rec_key"]).where(F.col("rec_value").isNotNull())
+    return compacted(log).where(F.col("rec_value").isNotNull())
 
 
 def start_of_last_days(log: DataFrame, days: int) -> int:

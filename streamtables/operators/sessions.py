@@ -18,7 +18,8 @@ def merge_spans(spans: DataFrame, key: str, count: str, gap_seconds: int) -> Dat
         F.max("last_ts").alias("last_ts"),
         F.sum(count).alias(count),
     ]
-    periods = spans.groupBy(key, period_start("first_ts", gap_seconds).alias("_period")).agg(*merged)
+    period = period_start("first_ts", gap_seconds).alias("_period")
+    periods = spans.groupBy(key, period).agg(*merged)
 
     in_time = Window.partitionBy(key).orderBy("first_ts")
     active_until = F.max("last_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))

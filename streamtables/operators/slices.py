@@ -6,6 +6,7 @@ Any cut points give exact results; the sample only decides how even the slices a
 few rows is a single slice.
 """
 
+import contextlib
 import json
 import math
 from collections.abc import Callable, Sequence
@@ -15,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from streamtables.session import cached
+
 SLICE = "_slice"
 IS_COPY = "_is_copy"
 MIN_SLICE_ROWS = 1000
@@ -33,8 +36,8 @@ class KeySlices:
 
     keys: Sequence[str]
     order: Sequence[str]
-    cuts: Sequence[str] = ()
-    cut_type: DataType | None = None
+    cuts: Sequence[str]
+    cut_type: DataType
 
     def window(self) -> WindowSpec:
         """Each slice's rows in order. Steps that use this window share one shuffle and one sort."""
@@ -65,7 +68,7 @@ class KeySlices:
         return marked.where(~F.col(IS_COPY)).drop(IS_COPY)
 
     def mark_copies(self, sliced: DataFrame) -> DataFrame:
-        """Add `IS_COPY`. Copies are neighbours in a sorted slice, so this needs no extra shuffle."""
+        """Add `IS_COPY`. Copies are neighbours in a sorted slice, so it takes no new shuffle."""
         position = F.struct(*self.order)
         return sliced.withColumn(IS_COPY, F.lag(position).over(self.window()).eqNullSafe(position))
 
@@ -110,25 +113,25 @@ def plan_slices(
 
     total = rows.count()
     fraction = min(1.0, wanted * _SAMPLES_PER_SLICE / max(total, 1))
-    sample, sampled = rows.sample(fraction, seed=0), total * fraction
-    if derive:
-        sample = derive(sample)
-        sampled = sample.count()
-    stride = math.ceil(max(sampled / wanted, min_rows * fraction))
-    if sampled <= stride:
-        return KeySlices(keys, order)
-
-    positions = sample.select(_position(keys, order).alias("position"))
-    within_key = Window.partitionBy("position.key_hash").orderBy("position")
+    sample = rows.sample(fraction, seed=0)
+    positions = (derive(sample) if derive else sample).select(_position(keys, order).alias("at"))
+    with cached(positions) if derive else contextlib.nullcontext():
+        sampled = positions.count() if derive else total * fraction
+        stride = math.ceil(max(sampled / wanted, min_rows * fraction))
+        cuts = _every_nth_of_key(positions, stride) if sampled > stride else ()
+    return KeySlices(keys, order, cuts, positions.schema["at"].dataType)
+
+
+def _every_nth_of_key(positions: DataFrame, stride: int) -> tuple[str, ...]:
+    within_key = Window.partitionBy("at.key_hash").orderBy("at")
     cuts = (
         positions.withColumn("place", F.row_number().over(within_key))
         .where(F.col("place") % stride == 0)
-        .orderBy("position")
+        .orderBy("at")
         .limit(MAX_CUTS)
-        .select(F.to_json("position", _FULL_PRECISION))
+        .select(F.to_json("at", _FULL_PRECISION))
     )
-    cut_type = positions.schema["position"].dataType
-    return KeySlices(keys, order, tuple(cut for (cut,) in cuts.collect()), cut_type)
+    return tuple(cut for (cut,) in cuts.collect())
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

@@ -3,7 +3,7 @@
 Size is ln(1 + |amount|) and is taken as normal within an account. Pace is the number of the
 account's transactions within the clock hour and is taken as Poisson. An account with little
 history borrows from the population, as if it had made `_PRIOR_WEIGHT` typical transactions, and
-an account with none is judged as a typical one.
+an account with none is treated as a typical one.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -157,6 +157,27 @@ SELECT account, min(seq) AS start_seq, count(*) AS txn_count, min(balance) AS lo
 FROM steps WHERE balance < 0 GROUP BY account, episode
 """
 
+OVERCOUNTS_FROM_COPIES = f"""
+WITH {_CHECKED},
+with_copies AS (
+    SELECT account, count(*) AS row_count, sum(amount) AS total
+    FROM transaction_log JOIN valid USING (seq) GROUP BY account
+)
+SELECT account, row_count - txn_count AS extra_copies, balance,
+       (total - balance)::BIGINT AS overcount
+FROM with_copies JOIN ({ACCOUNT_TOTALS}) USING (account) WHERE row_count > txn_count
+"""
+
+OVERFLOWED_BALANCES = f"""
+WITH overflows AS (
+    SELECT account, min(seq) AS first_overflow_seq FROM ({RUNNING_BALANCES})
+    WHERE try_cast(balance AS INTEGER) IS NULL GROUP BY account
+)
+SELECT account, first_overflow_seq, balance,
+       (balance & 4294967295)::UINTEGER::BIT::INTEGER AS wrapped_balance
+FROM overflows JOIN ({ACCOUNT_TOTALS}) USING (account)
+"""
+
 GUARDED_BALANCES = f"""
 SELECT account, coalesce(sum(amount) FILTER (NOT declined), 0)::BIGINT AS balance,
        count(*) FILTER (NOT declined) AS accepted_count,

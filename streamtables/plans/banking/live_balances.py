@@ -23,7 +23,9 @@ from streamtables.streaming.tables import SEED_BATCH, UpsertTable
 
 def balance_table(spark: SparkSession, location: str) -> UpsertTable:
     """The output of `stream_balances`: every published update, read as each account's last."""
-    schema = "account string, txn_count bigint, balance bigint, last_time string, balance_json string"
+    schema = (
+        "account string, txn_count bigint, balance bigint, last_time string, balance_json string"
+    )
     return UpsertTable(spark, location, schema, ["account"])
 
 
@@ -38,7 +40,9 @@ def stream_balances(
 ) -> DataFrame:
     """Keep each account's count, balance and latest time, and publish the changes as JSON."""
     balances = balance_table(spark, output)
-    as_json = json_object(count=F.col("txn_count"), balance=F.col("balance"), time=F.col("last_time"))
+    as_json = json_object(
+        count=F.col("txn_count"), balance=F.col("balance"), time=F.col("last_time")
+    )
     with StreamRun(spark, state, pace) as run:
         log = run.read(source)
         totals = account_totals(valid_transactions(log, "made_at", strict=strict))
@@ -167,6 +171,6 @@ def stream_coalesced_updates(
         updates.upsert(batch_id, merged.join(earlier, "account", "left").withColumns(continued))
 
     with StreamRun(spark, state, pace) as run:
-        log = run.read(source, in_seq_order=True)
-        run.each_batch("updates", valid_transactions(log, "ts", "made_at"), publish, [updates.changes])
+        arriving = valid_transactions(run.read(source, in_seq_order=True), "ts", "made_at")
+        run.each_batch("updates", arriving, publish, [updates.changes])
     return updates.changes.read()

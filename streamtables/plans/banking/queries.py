@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streamtables.plans.banking import (
     anomalies,
+    audits,
     balance_groups,
     balances,
     live_balances,
@@ -129,6 +130,16 @@ def stream_declined_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame
     return overdrafts.stream_declines(spark, source, f"{work}/declined", f"{work}/state")
 
 
+def balance_resend_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much each balance would be off if re-sent transactions counted again."""
+    return audits.resend_exposure(read_table(spark, data_dir, LOG))
+
+
+def balance_wraparounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts whose balance has overflowed 32 bits, with the wrapped value."""
+    return audits.wraparounds(read_table(spark, data_dir, LOG))
+
+
 def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's features and its segment out of five."""
     work = work_folder(spark, "account-segments")

@@ -42,7 +42,8 @@ def fit_segments(features: DataFrame, model: Snapshot, segments: int = 5, seed:
     centres = [[0.0] * len(FEATURES)]
     if accounts:
         points = features.select(array_to_vector(F.array(*_scaled(scaling))).alias("features"))
-        fitted = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01).fit(points)
+        # Only the row solver copes with fewer distinct points than segments.
+        fitted = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, solver="row").fit(points)
         centres = [centre.tolist() for centre in fitted.clusterCenters()]
     numbered = F.posexplode(F.lit(sorted(centres))).alias("segment", "centre")
     model.publish(features.sparkSession.range(0, 1, 1, 1).select(numbered), scaling=scaling)

@@ -13,7 +13,7 @@ from streamtables.functions.binding import bind, with_fields_of
 from streamtables.functions.instants import format_instant, parse_instant
 from streamtables.functions.json_objects import as_text, as_whole_number, strict_object
 from streamtables.operators.quarantine import REASON, accepted, fail_on, rejected
-from streamtables.operators.records import drop_resent, keyed
+from streamtables.operators.records import drop_resent
 from streamtables.operators.slices import MIN_SLICE_ROWS, KeySlices, plan_slices
 from streamtables.session import cached, spread
 from streamtables.sources.outputs import Snapshot
@@ -71,7 +71,7 @@ def rejected_transactions(log: DataFrame, strict: bool = False) -> DataFrame:
 
 def account_slices(log: DataFrame, min_rows: int = MIN_SLICE_ROWS) -> KeySlices:
     """Slices of hot accounts by `seq`, planned on the raw log so that no JSON is parsed for it."""
-    positions = keyed(log).select(F.col("rec_key").alias("account"), "seq")
+    positions = log.select(F.col("rec_key").alias("account"), "seq")
     return plan_slices(positions, ["account"], ["seq"], min_rows=min_rows)
 
 

@@ -104,9 +104,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "log-dedup-stream": delivery.stream_first_copies,
     "log-compact": current.compact_log,
     "log-shard": delivery.write_shards,
+    "log-relay": delivery.relay_to_topic,
     "dump-decode": wire.decode_dump,
     "dump-compact": wire.compact_dump,
     "dump-sequence": wire.sequence_dump,
+    "dump-unpack": wire.unpack_dump,
     "dump-archive-stream": wire.stream_archive,
     "query": run_query,
 }

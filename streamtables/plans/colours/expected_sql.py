@@ -8,7 +8,7 @@ WHERE fields[2] IN ('red', 'green', 'blue')
 """
 
 LINE_STATUSES = """
-WITH judged AS (
+WITH classified AS (
     SELECT seq, string_split(lower(rec_value), ',') AS fields,
            CASE WHEN rec_value IS NULL THEN 'null_line'
                 WHEN len(fields) < 2 THEN 'no_comma'
@@ -20,7 +20,7 @@ WITH judged AS (
 SELECT seq, status,
        CASE WHEN status IN ('accepted', 'other_colour') THEN fields[1] END AS user_name,
        CASE WHEN status IN ('accepted', 'other_colour') THEN fields[2] END AS colour
-FROM judged
+FROM classified
 """
 
 USER_COLOURS = f"""

@@ -1,12 +1,15 @@
-"""Get records into logs: from text files, without re-sent copies, and in keyed shards."""
+"""Get records into logs: from text files, without copies, in keyed shards, or on a broker."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtables.functions.wire_bytes import encode_long, encode_text
 from streamtables.operators.records import drop_resent
 from streamtables.operators.running import running_count, with_running
 from streamtables.operators.slices import plan_slices
-from streamtables.sources.outputs import Snapshot
+from streamtables.sources.broker import Topic
+from streamtables.sources.files import Location
+from streamtables.sources.outputs import BatchLog, Snapshot
 from streamtables.sources.readers import read_log
 from streamtables.streaming.runs import DRAIN, Pace, StreamRun
 
@@ -50,3 +53,33 @@ def write_shards(spark: SparkSession, source: str, output: str, shards: int = 3)
     """Write a log as one folder per shard, each key's records together and in offset order."""
     records = assign_shards(read_log(spark, source), shards)
     return Snapshot(spark, output).publish_sorted(records, ["shard"], ["log_offset"])
+
+
+def relay_to_topic(
+    spark: SparkSession,
+    source: str,
+    topic: str,
+    state: str,
+    key_column: str,
+    value_column: str,
+    long_values: bool = False,
+) -> DataFrame:
+    """Send the new batches of a streaming job's output log to a broker topic, in their order.
+
+    Keys go as UTF-8, and so do values unless they are `long_values`. A batch that was under way
+    during a crash is sent again; the jobs publish totals rather than differences, so that does not
+    harm a reader who keeps each key's last value.
+    """
+    schema = f"{key_column} string, {value_column} {'bigint' if long_values else 'string'}"
+    log, sent, target = BatchLog(spark, source, schema), Location(spark, state), Topic.at(topic)
+    encode_value = encode_long if long_values else encode_text
+    done = set(sent.names())
+    waiting = [batch_id for batch_id in log.batch_ids() if f"{batch_id}.sent" not in done]
+    for batch_id in waiting:
+        records = log.batch(batch_id).select(
+            encode_text(F.col(key_column)).alias("key_bytes"),
+            encode_value(F.col(value_column)).alias("value_bytes"),
+        )
+        target.send(records)
+        sent.add_file(f"{batch_id}.sent", topic)
+    return log.read(waiting)

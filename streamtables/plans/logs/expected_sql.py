@@ -17,7 +17,7 @@ DECODED_RECORDS = f"""
 WITH decoded AS (
     SELECT *, try(decode(key_bytes)) AS rec_key, try(decode(value_bytes)) AS text FROM ({_DUMP})
 ),
-judged AS (
+classified AS (
     SELECT *,
            CASE WHEN coalesce(value_format, '') NOT IN ('string', 'long', 'json')
                     THEN 'unknown_format'
@@ -33,7 +33,7 @@ SELECT topic, shard, log_offset, status, rec_key,
        CASE WHEN status = 'ok' AND value_format <> 'long' THEN text END AS text_value,
        CASE WHEN status = 'ok' AND value_format = 'long' THEN value_bytes::BIT::BIGINT END
            AS long_value
-FROM judged
+FROM classified
 """
 
 CLEANED_TOPICS = f"""
@@ -56,6 +56,21 @@ FROM (
 )
 """
 
+TOPIC_LOGS = f"""
+SELECT topic, seq, timezone('UTC', ts) AS ts, rec_key,
+       coalesce(text_value, long_value::VARCHAR) AS rec_value
+FROM ({DECODED_RECORDS})
+JOIN ({COMMON_ORDER}) USING (topic, shard, log_offset)
+JOIN ({_DUMP}) USING (topic, shard, log_offset)
+WHERE status IN ('ok', 'tombstone')
+"""
+
+KEYS_IN_SEVERAL_SHARDS = f"""
+SELECT topic, hex(key_bytes) AS key_hex, count(DISTINCT shard) AS shard_count,
+       last(shard ORDER BY ts, shard) AS newest_shard, compacted
+FROM ({_DUMP}) WHERE key_bytes IS NOT NULL GROUP BY ALL HAVING shard_count > 1
+"""
+
 OFFSET_GAPS = f"""
 SELECT topic, shard, log_offset + 1 AS first_missing,
        lead(log_offset) OVER (PARTITION BY topic, shard ORDER BY log_offset) - 1 AS last_missing,
@@ -82,12 +97,14 @@ hottest AS (
     FROM logs WHERE rec_key IS NOT NULL GROUP BY log_name, rec_key
     QUALIFY row_number() OVER (PARTITION BY log_name ORDER BY records DESC, rec_key) = 1
 )
-SELECT log_name, count(*) AS row_count, count(DISTINCT seq) AS record_count,
+SELECT log_name, count(seq) AS row_count, count(DISTINCT seq) AS record_count,
        count(DISTINCT seq) FILTER (rec_key IS NULL) AS null_keys,
        count(DISTINCT seq) FILTER (rec_value IS NULL) AS null_values,
        count(DISTINCT rec_key) AS distinct_keys, top_key, coalesce(records, 0) AS top_key_records,
        max(strlen(rec_value)) AS max_value_bytes
-FROM logs LEFT JOIN hottest USING (log_name) GROUP BY ALL
+FROM unnest(['text_lines', 'colour_lines', 'transaction_log', 'profile_log', 'purchase_log'])
+    AS names (log_name)
+LEFT JOIN logs USING (log_name) LEFT JOIN hottest USING (log_name) GROUP BY ALL
 """
 
 LOG_LATENESS = f"""

@@ -35,6 +35,18 @@ def sequence_wire_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select(*wire.IDENTITY, "stream_time", "seq")
 
 
+def unpack_wire_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dump as one record log per topic, all numbered on a common scale."""
+    sources = table_path(data_dir, DUMP), table_path(data_dir, SETTINGS)
+    return wire.unpack_dump(spark, *sources, work_folder(spark, "topic-logs"))
+
+
+def wire_split_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that occur in more than one shard of their topic."""
+    records = read_table(spark, data_dir, DUMP, WIRE_RECORDS)
+    return wire.split_keys(records, read_table(spark, data_dir, SETTINGS, TOPIC_SETTINGS))
+
+
 def wire_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of offsets that are missing from each shard."""
     records = read_table(spark, data_dir, DUMP, WIRE_RECORDS)

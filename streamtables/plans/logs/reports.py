@@ -56,13 +56,15 @@ def health(logs: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def lateness(logs: Mapping[str, DataFrame]) -> DataFrame:
-    """Per named log and band: how many records arrived that far behind the newest time before them."""
+    """Per named log and band: the records that came that far behind the newest time before them."""
     times = _stacked(logs).select("log_name", "seq", "ts")
     slices = plan_slices(times, ["log_name"], ["seq"])
     records = with_running(times, slices, {"newest": running_max(F.col("ts"))}, resent=True)
 
     late = micros_between("ts", "newest")
-    bands = (F.when(late <= most * MICROS_PER_SECOND, band) for band, most in _LATENESS_BANDS.items())
+    bands = [
+        F.when(late <= most * MICROS_PER_SECOND, band) for band, most in _LATENESS_BANDS.items()
+    ]
     return records.groupBy("log_name", F.coalesce(*bands, F.lit("longer")).alias("band")).agg(
         F.count("*").alias("record_count"),
         F.call_function("div", F.max(late), F.lit(1000)).alias("max_lateness_ms"),

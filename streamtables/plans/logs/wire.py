@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtables.functions.binding import with_fields_of
 from streamtables.functions.instants import utc_day
 from streamtables.functions.json_objects import strict_object
 from streamtables.functions.wire_bytes import decode_long, decode_text
@@ -34,40 +35,16 @@ def decode(records: DataFrame, settings: DataFrame) -> DataFrame:
     The status is the first that applies of unknown_format, bad_key, tombstone, bad_value and ok.
     Only an ok record has a decoded value.
     """
-    value_format, value = F.col("value_format"), F.col("value_bytes")
-    text = decode_text(value)
-    is_text = (value_format == "string") | (
-        (value_format == "json") & strict_object(text).isNotNull()
-    )
-    decoded = _with_settings(drop_resent(records, IDENTITY), settings).withColumns(
-        {
-            "rec_key": decode_text(F.col("key_bytes")),
-            "text_value": F.when(is_text, text),
-            "long_value": F.when(value_format == "long", decode_long(value)),
-        }
-    )
-    bad_key = F.col("key_bytes").isNotNull() & F.col("rec_key").isNull()
-    known_format = value_format.isin("string", "long", "json").eqNullSafe(True)
-    status = (
-        F.when(~known_format, "unknown_format")
-        .when(bad_key, "bad_key")
-        .when(value.isNull(), "tombstone")
-        .when(F.col("text_value").isNull() & F.col("long_value").isNull(), "bad_value")
-        .otherwise("ok")
-    )
-    values = {name: F.when(~bad_key, F.col(name)) for name in ("text_value", "long_value")}
-    return decoded.withColumns({"status": status, **values}).drop("value_format", "cleanup_policy")
+    return _decode_each(drop_resent(records, IDENTITY), settings)
 
 
 def decode_dump(
     spark: SparkSession, source: str, settings: str, output: str, quarantine: str
 ) -> DataFrame:
     """Convert a dump to a typed log, quarantine what cannot be read, and report on each record."""
-    decoded = decode(*_read_dump(spark, source, settings))
-    readable = F.col("status").isin("ok", "tombstone")
-    with cached(decoded):
-        typed = decoded.where(readable).drop("key_bytes", "value_bytes")
-        unreadable = decoded.where(~readable).drop("text_value", "long_value")
+    with cached(decode(*_read_dump(spark, source, settings))) as decoded:
+        typed = decoded.where(_readable()).drop("key_bytes", "value_bytes")
+        unreadable = decoded.where(~_readable()).drop("text_value", "long_value")
         set_aside = Snapshot(spark, quarantine).publish(unreadable)
         written = Snapshot(spark, output).publish(typed)
     report = written.unionByName(set_aside, allowMissingColumns=True)
@@ -113,6 +90,35 @@ def sequence_dump(spark: SparkSession, source: str, output: str) -> DataFrame:
     return Snapshot(spark, output).publish(in_common_order(read_log(spark, source, WIRE_RECORDS)))
 
 
+def as_record_logs(records: DataFrame, settings: DataFrame) -> DataFrame:
+    """The readable records of a dump as record logs, with a `seq` that compares across topics.
+
+    A topic of numbers gets their decimal text as its values.
+    """
+    decoded = _decode_each(in_common_order(records), settings).where(_readable())
+    value = F.coalesce("text_value", F.col("long_value").cast("string"))
+    return decoded.select("topic", "seq", "ts", "rec_key", value.alias("rec_value"))
+
+
+def unpack_dump(spark: SparkSession, source: str, settings: str, output: str) -> DataFrame:
+    """Turn a dump into one record log per topic, which any of the other jobs can take as input."""
+    logs = as_record_logs(*_read_dump(spark, source, settings))
+    return _with_topic_restored(Snapshot(spark, output).publish(logs, ["topic"]))
+
+
+def split_keys(records: DataFrame, settings: DataFrame) -> DataFrame:
+    """The keys that a topic holds in several shards, so that their order and deletes are unsafe."""
+    with_key = records.where(F.col("key_bytes").isNotNull())
+    in_shard = with_key.groupBy(*SHARD, "key_bytes").agg(F.max("ts").alias("last_ts"))
+    keys = in_shard.groupBy("topic", F.hex("key_bytes").alias("key_hex")).agg(
+        F.count("*").alias("shard_count"), F.max(F.struct("last_ts", "shard")).alias("newest")
+    )
+    split = keys.where(F.col("shard_count") > 1)
+    return small_table_join(split, settings, "topic", ["key_hex"]).select(
+        "topic", "key_hex", "shard_count", F.col("newest.shard").alias("newest_shard"), _compacted()
+    )
+
+
 def offset_gaps(records: DataFrame, settings: DataFrame) -> DataFrame:
     """Each run of offsets that a shard lacks, and whether compaction of its topic explains that."""
     offset, before = F.col("log_offset"), F.col("offset_before")
@@ -134,10 +140,10 @@ def stream_archive(
     Each task writes a range of the records, so a busy topic is shared between many tasks while a
     quiet day still gets a single file per batch.
     """
-    folders = ["topic", "utc_day"]
+    folders, cores = ["topic", "utc_day"], spark.sparkContext.defaultParallelism
     with StreamRun(spark, state, pace) as run:
         dated = run.read(source, WIRE_RECORDS).withColumn("utc_day", utc_day("ts"))
-        ranges = dated.repartitionByRange(*folders, "shard", "log_offset")
+        ranges = dated.repartitionByRange(cores, *folders, "shard", "log_offset")
         run.append("archive", ranges, output, folders)
     return _with_topic_restored(read_log(spark, output, f"{WIRE_RECORDS}, utc_day date"))
 
@@ -153,6 +159,35 @@ def archive_contents(archive: DataFrame) -> DataFrame:
     )
 
 
+def _decode_each(records: DataFrame, settings: DataFrame) -> DataFrame:
+    value_format, value = F.col("value_format"), F.col("value_bytes")
+    text = decode_text(value)
+    is_text = (value_format == "string") | (
+        (value_format == "json") & strict_object(text).isNotNull()
+    )
+    contents = F.struct(
+        decode_text(F.col("key_bytes")).alias("rec_key"),
+        F.when(is_text, text).alias("text_value"),
+        F.when(value_format == "long", decode_long(value)).alias("long_value"),
+    )
+    decoded = with_fields_of(_with_settings(records, settings), contents)
+    bad_key = F.col("key_bytes").isNotNull() & F.col("rec_key").isNull()
+    known_format = value_format.isin("string", "long", "json").eqNullSafe(True)
+    status = (
+        F.when(~known_format, "unknown_format")
+        .when(bad_key, "bad_key")
+        .when(value.isNull(), "tombstone")
+        .when(F.col("text_value").isNull() & F.col("long_value").isNull(), "bad_value")
+        .otherwise("ok")
+    )
+    values = {name: F.when(~bad_key, F.col(name)) for name in ("text_value", "long_value")}
+    return decoded.withColumns({"status": status, **values}).drop("value_format", "cleanup_policy")
+
+
+def _readable() -> Column:
+    return F.col("status").isin("ok", "tombstone")
+
+
 def _read_dump(spark: SparkSession, source: str, settings: str) -> tuple[DataFrame, DataFrame]:
     return read_log(spark, source, WIRE_RECORDS), read_log(spark, settings, TOPIC_SETTINGS)
 

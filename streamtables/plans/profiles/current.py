@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtables.functions.profile_fields import mail_domain, profile_field
-from streamtables.operators.records import keyed, latest_per_key, live_records
+from streamtables.operators.records import compacted, keyed, live_records
 from streamtables.sources.outputs import Snapshot
 from streamtables.sources.readers import read_log
 from streamtables.streaming.regroup import count_by_current_group
@@ -35,7 +35,7 @@ def compact_log(
 ) -> DataFrame:
     """Write a keyed log without its superseded records; delete markers stay unless purged."""
     log = read_log(spark, source)
-    kept = live_records(log) if purge_deletes else latest_per_key(keyed(log), ["rec_key"])
+    kept = live_records(log) if purge_deletes else compacted(log)
     return Snapshot(spark, output).publish(kept)
 
 
@@ -47,7 +47,7 @@ def merge_records(table: Snapshot, load: DataFrame) -> DataFrame:
     updated, deleted or absent, going by whether the user was live before and is live now.
     """
     stored = table.read() if table.exists() else load.limit(0)
-    merged = table.publish(latest_per_key(stored.unionByName(keyed(load)), ["rec_key"]))
+    merged = table.publish(compacted(stored.unionByName(load)))
 
     is_live, was_live = F.col("rec_value").isNotNull(), F.col("was_live")
     before = stored.select("rec_key", F.col("seq").alias("stored_seq"), is_live.alias("was_live"))
@@ -82,13 +82,9 @@ def stream_table(
     The table itself prefers the higher `seq`, so the stream needs neither state nor lookups.
     """
     table = profile_table(spark, output)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch_id, latest_per_key(batch, ["rec_key"]))
-
     with StreamRun(spark, state, pace) as run:
-        log = keyed(run.read(source)).select("rec_key", "seq", F.col("rec_value").alias("profile"))
-        run.each_batch("profiles", log, apply, [table.changes], cache=False)
+        log = run.read(source).select("rec_key", "seq", F.col("rec_value").alias("profile"))
+        run.upsert("profiles", log, table, reduce=compacted)
     return table.read().where(F.col("profile").isNotNull())
 
 

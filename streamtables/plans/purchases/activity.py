@@ -16,7 +16,7 @@ from streamtables.streaming.tables import UpsertTable
 
 
 def session_table(spark: SparkSession, location: str) -> UpsertTable:
-    """The output of `stream_sessions`. A session that is replaced is published with a count of 0."""
+    """The output of `stream_sessions`. A replaced session is published with a count of 0."""
     schema = "rec_key string, first_ts timestamp, last_ts timestamp, purchase_count bigint"
     replaced = F.col("purchase_count") == 0
     return UpsertTable(spark, location, schema, ["rec_key", "first_ts"], removed=replaced)
@@ -39,7 +39,8 @@ def stream_sessions(
 
     def merge(purchases: DataFrame, batch_id: int) -> None:
         stored = sessions.read(batch_id - 1, among=purchases.select("rec_key"))
-        merged = merge_spans(purchases.unionByName(stored), "rec_key", "purchase_count", gap_seconds)
+        old_and_new = stored.unionByName(purchases)
+        merged = merge_spans(old_and_new, "rec_key", "purchase_count", gap_seconds)
         earlier = stored.select(*sessions.keys, F.col("purchase_count").alias("stored_count"))
         compared = merged.join(earlier, sessions.keys, "full").fillna(0)
         sessions.upsert(batch_id, compared.where(F.col("purchase_count") != F.col("stored_count")))
@@ -58,7 +59,8 @@ def stream_sessions(
 def daily_summaries(log: DataFrame) -> DataFrame:
     """Each UTC day's `purchase_count`, and a sketch of its `buyers` of at most 128 KiB."""
     days = _purchase_times(log).groupBy(utc_day("ts").alias("utc_day"))
-    return days.agg(F.count("*").alias("purchase_count"), distinct_sketch("rec_key").alias("buyers"))
+    buyers = distinct_sketch("rec_key").alias("buyers")
+    return days.agg(F.count("*").alias("purchase_count"), buyers)
 
 
 def rolling_buyers(summaries: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtables.operators.joins import asof_join, lookup_join
-from streamtables.operators.records import complete, keyed, latest_per_key
+from streamtables.operators.joins import lookup_join
+from streamtables.operators.records import compacted, keyed
 from streamtables.operators.slices import plan_slices
+from streamtables.plans.purchases.enrichment import purchases_as_of
 from streamtables.sources.outputs import Snapshot
 from streamtables.sources.readers import read_log
 
@@ -13,8 +14,9 @@ from streamtables.sources.readers import read_log
 def drift(purchase_log: DataFrame, profile_log: DataFrame) -> DataFrame:
     """The purchases whose buyer's profile has been created, deleted or changed since."""
     versions = profile_log.drop("ts")
-    tables = {"then": versions, "now": _for_all_time(latest_per_key(versions, ["rec_key"]))}
-    joined = asof_join(complete(purchase_log).select("seq", "rec_key"), tables)
+    without_text = purchase_log.drop("ts").withColumn("rec_value", F.octet_length("rec_value"))
+    tables = {"then": versions, "now": _for_all_time(compacted(versions))}
+    joined = purchases_as_of(without_text, tables)
     then, now = F.col("then.rec_value"), F.col("now.rec_value")
     kind = F.when(then.isNull(), "created").when(now.isNull(), "deleted").otherwise("changed")
     return joined.where(~then.eqNullSafe(now)).select(
@@ -27,7 +29,7 @@ def unmatched(purchase_log: DataFrame, profile_log: DataFrame) -> DataFrame:
     versions = _liveness(profile_log)
     creations = versions.where("live").groupBy("rec_key").agg(F.min("seq").alias("first_seq"))
     tables = {"then": versions, "creation": _for_all_time(creations)}
-    joined = asof_join(complete(purchase_log).drop("ts"), tables)
+    joined = purchases_as_of(purchase_log.drop("ts"), tables)
     first_seq = F.col("creation.first_seq")
     reason = (
         F.when(first_seq.isNull(), "unknown")
@@ -41,8 +43,8 @@ def unmatched(purchase_log: DataFrame, profile_log: DataFrame) -> DataFrame:
 
 def without_deleted_users(log: DataFrame, profile_log: DataFrame) -> DataFrame:
     """Each record of `log` once, except those whose key's last profile record is a delete."""
-    last_state = _liveness(profile_log).groupBy("rec_key").agg(F.max_by("live", "seq").alias("live"))
-    deleted = last_state.where(~F.col("live")).select("rec_key")
+    users = _liveness(profile_log).groupBy("rec_key").agg(F.max_by("live", "seq").alias("live"))
+    deleted = users.where(~F.col("live")).select("rec_key")
     slices = plan_slices(log, ["rec_key"], ["seq"])
     return lookup_join(log, deleted, slices, "left_anti", resent=True).select(*log.columns)
 
@@ -58,5 +60,5 @@ def _liveness(profile_log: DataFrame) -> DataFrame:
 
 
 def _for_all_time(table: DataFrame) -> DataFrame:
-    """Make a table's rows hold from the start, so that its lookup shares an as-of join's shuffle."""
+    """Make a table's rows hold from the start, so its lookup shares an as-of join's shuffle."""
     return table.withColumn("seq", F.lit(None).cast("bigint"))

@@ -3,6 +3,8 @@
 Records without a key or without a value are no purchases, and even a left join skips them.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,11 +52,24 @@ def both_logs(inner: DataFrame, left: DataFrame) -> DataFrame:
     )
 
 
-def with_profile_then(purchase_log: DataFrame, profile_log: DataFrame, at: str = "seq") -> DataFrame:
+def purchases_as_of(
+    purchase_log: DataFrame, tables: Mapping[str, DataFrame], at: str = "seq"
+) -> DataFrame:
+    """The `asof_join` of a log's purchases to `tables`.
+
+    The few incomplete records are dropped afterwards, which lets the passes that look for hot
+    buyers skip the purchases' text.
+    """
+    return complete(asof_join(purchase_log, tables, at=at))
+
+
+def with_profile_then(
+    purchase_log: DataFrame, profile_log: DataFrame, at: str = "seq"
+) -> DataFrame:
     """Each purchase with the profile that held when it arrived or, at "ts", when it was sent."""
     needed = list(dict.fromkeys(["seq", "rec_key", at, "rec_value"]))
     versions = {"version": profile_log.select(needed)}
-    joined = asof_join(complete(purchase_log).select(needed), versions, at=at)
+    joined = purchases_as_of(purchase_log.select(needed), versions, at)
     return unpack_profile(joined.select(*needed, "version"), "version")
 
 
@@ -67,12 +82,12 @@ def with_profile_now(
     "left", which keeps the records of unknown and deleted users.
     """
     derived = F.col("rec_key") if lookup_key is None else lookup_key
-    records = complete(log).drop("ts").withColumn("lookup_key", derived)
+    records = log.drop("ts").withColumn("lookup_key", derived)
     table = live_profiles(profile_log).select(
         F.col("rec_key").alias("lookup_key"), "profile", F.col("seq").alias("profile_seq")
     )
     slices = plan_slices(records, ["lookup_key"], ["seq"])
-    joined = lookup_join(records, table, slices, how, resent=True)
+    joined = lookup_join(complete(records), table, slices, how, resent=True)
     return joined.select(*records.columns, "profile", "profile_seq")
 
 

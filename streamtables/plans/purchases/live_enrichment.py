@@ -17,7 +17,7 @@ from streamtables.functions.instants import (
 )
 from streamtables.functions.profile_fields import NO_DOMAIN, mail_domain
 from streamtables.operators.joins import asof_join
-from streamtables.operators.records import complete, drop_resent, keyed, latest_per_key
+from streamtables.operators.records import compacted, complete, drop_resent
 from streamtables.plans.purchases.enrichment import (
     both_logs,
     enriched_records,
@@ -98,12 +98,8 @@ def stream_after_catch_up(
     run = StreamRun(spark, state, pace)
     logs, table = EnrichedLogs(spark, inner_output, left_output), version_table(run)
 
-    def store(records: DataFrame, batch_id: int) -> None:
-        table.upsert(batch_id, latest_per_key(records, ["rec_key"]))
-
     def follow_profiles(within: StreamRun) -> None:
-        profile_log = keyed(within.read(profiles))
-        within.each_batch("profiles", profile_log, store, [table.changes], cache=False)
+        within.upsert("profiles", within.read(profiles), table, reduce=compacted)
 
     def enrich(facts: DataFrame, batch_id: int) -> None:
         logs.append(batch_id, join_current(facts, table))

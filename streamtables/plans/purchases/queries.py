@@ -103,7 +103,7 @@ def approx_rolling_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each buyer's chance of buying in the last two weeks, learned without them, and the outcome."""
+    """Each buyer's chance of buying in the last two weeks, learned without those weeks."""
     work = work_folder(spark, "repeat-purchases")
     source = table_path(data_dir, PURCHASES)
     return repeat_model.score_buyers(

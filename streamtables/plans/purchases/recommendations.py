@@ -47,7 +47,7 @@ def write_suggestions(
 ) -> DataFrame:
     """Write product suggestions as a lookup table keyed by user.
 
-    The log's last `held_out_days` days are left out, so that the suggestions can be checked on them.
+    The log's last `held_out_days` days are left out, so the suggestions can be checked on them.
     """
     log = read_log(spark, source)
     known = log.where(sent_before(start_of_last_days(log, held_out_days)))

@@ -12,7 +12,7 @@ from streamtables.operators.frequent import shrink_counts
 from streamtables.operators.ranking import top_per_group
 from streamtables.operators.running import Running, with_running
 from streamtables.operators.slices import plan_slices
-from streamtables.session import cached, materialize, spread
+from streamtables.session import materialize, spread
 from streamtables.sources.outputs import BatchLog
 from streamtables.streaming.runs import DRAIN, Pace, StreamRun
 from streamtables.streaming.tables import UpsertTable
@@ -116,20 +116,23 @@ def stream_frequent_words(
     summaries = BatchLog(spark, f"{state}/summaries", "word string, estimate bigint")
     lists = frequent_word_lists(spark, output)
 
-    def advance(lines: DataFrame, batch_id: int) -> None:
+    def count_batch(lines: DataFrame) -> DataFrame:
         found = lines.select(F.explode(words("rec_value")).alias("word"))
-        with cached(found.groupBy("word").agg(F.count("*").alias("estimate"))) as counts:
-            (token_count,) = counts.agg(F.zeroifnull(F.sum("estimate"))).first()
-            if batch_id > 0:
-                token_count += summaries.notes(batch_id - 1)["token_count"]
-                counts = counts.unionByName(summaries.batch(batch_id - 1))
-            summary = shrink_counts(counts, "word", "estimate", counters)
-            summaries.append(batch_id, summary, token_count=token_count)
+        return found.groupBy("word").agg(F.count("*").alias("estimate"))
+
+    def advance(counts: DataFrame, batch_id: int) -> None:
+        (token_count,) = counts.agg(F.zeroifnull(F.sum("estimate"))).first()
+        if batch_id > 0:
+            token_count += summaries.notes(batch_id - 1)["token_count"]
+            counts = counts.unionByName(summaries.batch(batch_id - 1))
+        summary = shrink_counts(counts, "word", "estimate", counters)
+        summaries.append(batch_id, summary, token_count=token_count)
         frequent = summaries.batch(batch_id).where(F.col("estimate") >= min_share * token_count)
         lists.append(batch_id, frequent.withColumn("token_count", F.lit(token_count)))
 
     with StreamRun(spark, state, pace) as run:
-        run.each_batch("summary", run.read(source).select("rec_value"), advance, [summaries, lists])
+        texts = run.read(source).select("rec_value")
+        run.each_batch("summary", texts, advance, [summaries, lists], reduce=count_batch)
     return lists.last_batch()
 
 

@@ -5,6 +5,7 @@ folder. A failed attempt therefore stays invisible and a retry never overwrites
 output has one writer at a time.
 """
 
+import bisect
 import json
 import uuid
 from collections.abc import Iterable, Sequence
@@ -27,11 +28,6 @@ class _NumberedFolders:
         self._label = label
         self._markers = Location(spark, f"{self.root}/_committed_{label}")
 
-    def numbers(self) -> list[int]:
-        """The committed numbers, ascending."""
-        names = (name for name in self._markers.names() if name.endswith(".json"))
-        return sorted(int(name.removesuffix(".json")) for name in names)
-
     def has(self, number: int) -> bool:
         return (self._markers / f"{number}.json").exists()
 
@@ -57,19 +53,24 @@ class Snapshot(_NumberedFolders):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, "version")
 
+    def versions(self) -> list[int]:
+        """The numbers of all committed versions, ascending."""
+        names = (name for name in self._markers.names() if name.endswith(".json"))
+        return sorted(int(name.removesuffix(".json")) for name in names)
+
     def exists(self) -> bool:
-        return bool(self.numbers())
+        return bool(self.versions())
 
     def version(self) -> int:
         """The number of the current version."""
-        versions = self.numbers()
+        versions = self.versions()
         if not versions:
             raise FileNotFoundError(f"No table has been published at {self.root}.")
         return versions[-1]
 
     def publish(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
         """Make `rows` the current version, together with `notes`, and return it read back."""
-        version = max(self.numbers(), default=-1) + 1
+        version = max(self.versions(), default=-1) + 1
         self._commit(version, rows, partition_by, **notes)
         return self.read(version)
 
@@ -82,7 +83,8 @@ class Snapshot(_NumberedFolders):
         and a small one is not scattered over many files.
         """
         order = [*partition_by, *sort_by]
-        ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        ranges = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
         return self.publish(ranges, partition_by)
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -120,11 +122,18 @@ class BatchLog(_NumberedFolders):
 
     def last_batch(self) -> DataFrame:
         """The rows of the newest batch; none if the log is empty."""
-        return self.read(self.numbers()[-1:]).drop(BATCH_ID)
+        return self.read(self.batch_ids()[-1:]).drop(BATCH_ID)
+
+    def batch_ids(self) -> range:
+        """A stream's batches count from 0 without gaps, so a search spares listing them all."""
+        bound = 1
+        while self.has(bound):
+            bound *= 2
+        return range(bisect.bisect_left(range(bound), True, key=lambda n: not self.has(n)))
 
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with the column `BATCH_ID`."""
-        chosen = self.numbers() if batch_ids is None else batch_ids
+        chosen = self.batch_ids() if batch_ids is None else batch_ids
         folders = [self.folder(batch_id) for batch_id in chosen]
         schema = f"{self.schema}, {BATCH_ID} bigint"
         if not folders:

@@ -1,6 +1,6 @@
 """Run an order-dependent fold on a stream, carrying each key's state from batch to batch."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +14,7 @@ from streamtables.operators.folds import (
 from streamtables.operators.slices import plan_slices
 from streamtables.session import cached
 from streamtables.sources.outputs import BatchLog
-from streamtables.streaming.runs import StreamRun
+from streamtables.streaming.runs import BatchHandler, StreamRun
 
 
 def fold_stream(
@@ -23,7 +23,7 @@ def fold_stream(
     key: str,
     value: str,
     fold: Fold,
-    publish: Callable[[DataFrame, int], None],
+    publish: BatchHandler,
     writes: Sequence[BatchLog],
 ) -> None:
     """Fold `value` per key, and call `publish(steps, batch_id)` with each batch's scanned rows.

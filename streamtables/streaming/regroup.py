@@ -22,13 +22,16 @@ def count_by_current_group(run: StreamRun, log: DataFrame, counts: UpsertTable)
     schema = "rec_key string, rec_value string, seq bigint"
     members = run.table("members", schema, ["rec_key"], version_by="seq")
 
-    def recount(batch: DataFrame, batch_id: int) -> None:
-        reduced = batch.groupBy("rec_key", "rec_value").agg(F.max("seq").alias("seq"))
-        members.upsert(batch_id, reduced)
+    def last_per_group(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("rec_key", "rec_value").agg(F.max("seq").alias("seq"))
+
+    def recount(batch_id: int) -> None:
         named = members.changes.batch(batch_id).withColumn(DELTA, F.lit(0))
         deltas = members.before_and_after(batch_id).unionByName(named)
         in_group = deltas.where(F.col("rec_value").isNotNull())
         counts.add(batch_id, in_group.withColumnsRenamed({"rec_value": group, DELTA: count}))
 
-    memberships = log.select("rec_key", "rec_value", "seq")
-    run.each_batch("regroup", memberships, recount, [members.changes, counts.changes])
+    records = log.select("rec_key", "rec_value", "seq")
+    run.upsert(
+        "regroup", records, members, reduce=last_per_group, then=recount, writes=[counts.changes]
+    )

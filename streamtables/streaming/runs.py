@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from streamtables.session import cached, session_settings
+from streamtables.sources.broker import Topic, as_record_log, is_topic
 from streamtables.sources.files import Location
 from streamtables.sources.outputs import BatchLog
 from streamtables.sources.readers import data_files
-from streamtables.sources.schemas import RECORDS
+from streamtables.sources.schemas import RECORDS, WIRE_RECORDS
 from streamtables.streaming.tables import UpsertTable
 
+BatchStep = Callable[[DataFrame], DataFrame]
+BatchHandler = Callable[[DataFrame, int], None]
+
 # State never expires in these jobs, so it belongs on disk. The session's own choice comes first.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -83,12 +87,15 @@ class StreamRun:
         in_seq_order: bool = False,
         paced: bool = True,
     ) -> DataFrame:
-        """Stream the files at `location`, beginning with the earliest.
+        """Stream the files or the broker topic at `location`, beginning with the earliest record.
 
         A backlog is worked off in batches sized to the cluster. Stored files need not follow
         `seq`, though, so a job that needs `in_seq_order` takes its backlog as one batch and sorts
         that, unless its pace says otherwise. A source that is not `paced` never falls behind.
         """
+        if is_topic(location):
+            records = Topic.at(location).read_stream(self._spark)
+            return records if schema == WIRE_RECORDS else as_record_log(records)
         reader = self._spark.readStream.format(file_format).schema(schema)
         if paced and self._pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self._pace.files_per_batch)
@@ -108,7 +115,7 @@ class StreamRun:
     ) -> None:
         """Append a stream exactly once to a Parquet folder, which can feed another stream."""
         manifest = Location(self._spark, location) / "_spark_metadata"
-        self._require_own_output(name, location, bool(manifest.names()))
+        self._require_own_output(name, location, _lists_batches(manifest))
         writer = rows.writeStream.format("parquet").option("path", location)
         self._start(name, writer.partitionBy(*partition_by))
 
@@ -117,10 +124,12 @@ class StreamRun:
         name: str,
         rows: DataFrame,
         table: UpsertTable,
+        *,
+        reduce: BatchStep | None = None,
         then: Callable[[int], None] | None = None,
         writes: Sequence[BatchLog] = (),
     ) -> None:
-        """Keep `table` current with a stream's changed rows.
+        """Keep `table` current with each micro-batch's rows, or with what `reduce` makes of them.
 
         After each batch, `then(batch_id)` may derive further output into the logs in `writes`.
         """
@@ -128,7 +137,7 @@ class StreamRun:
         def store(batch: DataFrame, batch_id: int) -> None:
             if table.changes.has(batch_id):
                 _compute(batch)
-            table.upsert(batch_id, batch)
+            table.upsert(batch_id, reduce(batch) if reduce else batch)
             if then:
                 then(batch_id)
 
@@ -138,22 +147,23 @@ class StreamRun:
         self,
         name: str,
         rows: DataFrame,
-        handle: Callable[[DataFrame, int], None],
+        handle: BatchHandler,
         writes: Sequence[BatchLog],
-        cache: bool = True,
+        *,
+        reduce: BatchStep | None = None,
     ) -> None:
-        """Call `handle(batch, batch_id)` on each micro-batch, which is read only once.
+        """Call `handle(batch, batch_id)` on each micro-batch, or on what `reduce` makes of it.
 
-        A batch is replayed after a crash, so `handle` may write only to the logs in `writes`.
-        A stream without operator state whose handler uses the batch once needs no `cache`.
+        The batch is computed once, however often it is used. It is replayed after a crash, so
+        `handle` may write only to the logs in `writes`.
         """
 
         def handle_cached(batch: DataFrame, batch_id: int) -> None:
-            with session_settings(batch.sparkSession, _ADAPTIVE), cached(batch):
-                _compute(batch)
-                handle(batch, batch_id)
+            with cached(reduce(batch) if reduce else batch) as computed:
+                _compute(computed)
+                handle(computed, batch_id)
 
-        self._start_batches(name, rows, handle_cached if cache else handle, writes)
+        self._start_batches(name, rows, handle_cached, writes)
 
     def finish_stage(self) -> None:
         """Let the queries started so far end before later ones look for their output.
@@ -164,15 +174,15 @@ class StreamRun:
             self._await_all()
 
     def _start_batches(
-        self,
-        name: str,
-        rows: DataFrame,
-        handle: Callable[[DataFrame, int], None],
-        writes: Sequence[BatchLog],
+        self, name: str, rows: DataFrame, handle: BatchHandler, writes: Sequence[BatchLog]
     ) -> None:
+        def handle_adaptively(batch: DataFrame, batch_id: int) -> None:
+            with session_settings(batch.sparkSession, _ADAPTIVE):
+                handle(batch, batch_id)
+
         for log in writes:
             self._require_own_output(name, log.root, log.has(0))
-        self._start(name, rows.writeStream.outputMode("update").foreachBatch(handle))
+        self._start(name, rows.writeStream.outputMode("update").foreachBatch(handle_adaptively))
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         if self._pace.is_stopped():
@@ -193,11 +203,17 @@ class StreamRun:
             ]
 
     def _require_own_output(self, name: str, location: str, has_batches: bool) -> None:
-        """A new query numbers its batches from 0, and a used output would skip them as replays."""
-        if has_batches and not (self._checkpoints / name).exists():
+        """Refuse an output that does not go with the query's checkpoint.
+
+        A used output would skip a new query's batches as replays, and a new output would lack what
+        a resumed query has already written.
+        """
+        checkpoint = self._checkpoints / name
+        belongs = checkpoint.exists() if has_batches else not _lists_batches(checkpoint / "commits")
+        if not belongs:
             raise ValueError(
-                f"{location} was written with other restart state than {self._checkpoints.path}. "
-                "Use that state, or a new output location."
+                f"{location} and the restart state in {self._state.path} are not from the same "
+                "run. Use the pair that belongs together, or new locations for both."
             )
 
     def _as_source_path(self, path: str) -> str:
@@ -208,6 +224,11 @@ class StreamRun:
         return f"{folder}{separator}{{{name}}}"
 
 
+def _lists_batches(folder: Location) -> bool:
+    """Whether one of Spark's own logs, whose files are named by batch number, has an entry."""
+    return any(name[0].isdigit() for name in folder.names())
+
+
 def _compute(batch: DataFrame) -> None:
     """Run every partition of a batch: Spark saves operator state only for those that ran."""
     batch.write.format("noop").mode("append").save()

@@ -45,7 +45,7 @@ class UpsertTable:
         self._compact_every = int(spark.conf.get(COMPACT_EVERY_SETTING, "16"))
 
     def seed(self, rows: DataFrame, **notes: Any) -> dict[str, Any]:
-        """Give the table its contents as of `SEED_BATCH`, once, and return that first call's notes."""
+        """Set the contents as of `SEED_BATCH`. Only the first call counts; return its notes."""
         self._copies.append(SEED_BATCH, rows, **notes)
         return self._copies.notes(SEED_BATCH)
 
@@ -66,7 +66,7 @@ class UpsertTable:
     def read(self, as_of: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table now, or after batch `as_of`; only the keys found in `among`, if given."""
         if as_of is None:
-            as_of = max(self.changes.numbers(), default=SEED_BATCH)
+            as_of = len(self.changes.batch_ids()) - 1
         copy = next(self._copies_up_to(as_of), None)
         rows = self._rows(copy, as_of)
         single_write = as_of == copy or (copy is None and as_of == 0)

@@ -48,5 +48,5 @@ def sample_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    """Tables large enough to judge estimates and models."""
+    """Tables large enough to measure estimates and models."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))

@@ -105,4 +105,5 @@ def add_odd_rows(source: Path, target: Path) -> None:
     for name, rows in {**logs, **others}.items():
         table = pq.read_table(source / f"{name}.parquet")
         odd = record_table(rows) if name in logs else arrow_table(rows, table.schema)
-        pq.write_table(pa.concat_tables([table, odd.cast(table.schema)]), target / f"{name}.parquet")
+        both = pa.concat_tables([table, odd.cast(table.schema)])
+        pq.write_table(both, target / f"{name}.parquet")

@@ -51,13 +51,13 @@ def test_the_first_reason_that_applies_is_given(spark):
         ("", f'{{"amount":{{"x":1,"x":2}},{TIME}}}', None),
     ]
     records = log(spark, [(seq, key, value) for seq, (key, value, _) in enumerate(reasons)])
-    checked = transactions.check_transactions(records).select("seq", "rec_key", "rec_value", "reason")
+    checked = transactions.check_transactions(records).drop("ts", "payer", "amount", "made_at")
     assert [row[1:] for row in rows_of(checked)] == reasons
 
 
 def test_the_published_layout_and_any_other_give_the_same_fields(spark):
     names = ["A", "", "a,", "x:1", "é🌱", 'q"\\', "time"]
-    objects = [{"name": name, "amount": -(10**17), "time": "2024-03-04T00:00:00Z"} for name in names]
+    objects = [{"name": n, "amount": -(10**17), "time": "2024-03-04T00:00:00Z"} for n in names]
     texts = [json.dumps(fields, separators=",:", ensure_ascii=False) for fields in objects]
     texts += [json.dumps(dict(reversed(fields.items())), indent=1) for fields in objects]
     texts += ['{"amount":5,"name":5,' + text[1:] for text in texts[: len(names)]]
@@ -122,7 +122,8 @@ def test_each_update_is_published_once_whichever_side_of_the_commit_crashes(spar
 def test_an_emptied_band_is_published_with_zeros(spark, tmp_path):
     output, state = folders(tmp_path, "bands", "state")
     for record in ((1, "ADA", transaction(999)), (2, "ADA", transaction(-1000))):
-        bands = balance_groups.stream_bands(spark, deliver(tmp_path / "log", [record]), output, state)
+        source = deliver(tmp_path / "log", [record])
+        bands = balance_groups.stream_bands(spark, source, output, state)
 
     assert rows_of(bands) == [(-1000, 1, -1)]
     published = balance_groups.band_table(spark, output).changes
@@ -152,8 +153,8 @@ def test_a_stream_continues_from_a_snapshot_without_its_history(spark, tmp_path)
 
 def test_quick_changes_are_merged_into_updates_that_hold_true_totals(spark, tmp_path):
     output, state = folders(tmp_path, "updates", "state")
-    for minutes_by_seq in ({1: 0, 2: 9, 3: 10, 4: 3}, {4: 3, 5: 12, 6: 25, 7: 26}):
-        records = [(seq, "ADA", transaction(seq), at(minutes=m)) for seq, m in minutes_by_seq.items()]
+    for minutes in ({1: 0, 2: 9, 3: 10, 4: 3}, {4: 3, 5: 12, 6: 25, 7: 26}):
+        records = [(seq, "ADA", transaction(seq), at(minutes=m)) for seq, m in minutes.items()]
         source = deliver(tmp_path / "log", records)
         updates = live_balances.stream_coalesced_updates(spark, source, output, state)
 

@@ -41,14 +41,15 @@ def test_the_stream_publishes_falling_counts_from_its_intermediate_log(spark, tm
 def test_the_backfill_takes_other_colours_and_keeps_an_emptied_one(spark, tmp_path):
     source = deliver(tmp_path / "lines", [*LINES, (5, None, "ada,teal"), (6, None, ",")])
     output, users, quarantine = folders(tmp_path, "counts", "users", "quarantine")
-    result = tallies.backfill_counts(spark, source, output, users, quarantine, ["Teal", "red", "tan"])
+    allowed = ["Teal", "red", "tan"]
+    result = tallies.backfill_counts(spark, source, output, users, quarantine, allowed)
 
     assert rows_of(result) == [("red", 0), ("teal", 1)]
     assert rows_of(Snapshot(spark, users).read()) == [("ada", "teal", 5)]
     assert rows_of(Snapshot(spark, quarantine).read().select("seq")) == [(6,)]
 
 
-def test_strict_mode_fails_on_an_unreadable_line_but_not_on_a_filtered_one(spark, tmp_path):
+def test_strict_mode_fails_on_an_unreadable_line_but_not_on_a_filtered_one(spark):
     filtered = log(spark, [*LINES, (5, None, "no comma"), (6, None, "ada,yellow")])
     assert choices.choice_log(choices.check_lines(filtered, strict=True)).count() == 4
 
@@ -58,8 +59,8 @@ def test_strict_mode_fails_on_an_unreadable_line_but_not_on_a_filtered_one(spark
 
 
 def test_a_colour_that_nobody_has_left_keeps_its_users_in_the_forecast(spark):
-    forecast = rows_of(movements.share_forecast(log(spark, [*LINES, (5, None, "di,red")]), horizon=1))
-    assert forecast == [
+    lines = log(spark, [*LINES, (5, None, "di,red")])
+    assert rows_of(movements.share_forecast(lines, horizon=1)) == [
         (0, "blue", 0.25),
         (0, "green", 0.5),
         (0, "red", 0.25),

@@ -64,7 +64,8 @@ def test_catch_up_completes_both_logs_after_a_stop_between_the_two_writes(spark,
     logs = run(job, spark, tmp_path, PURCHASES, [(13, "bo", "First=Bo"), (14, "di", "")])
 
     assert profiles_used(logs, "inner") == [(2, 4), (5, 4), (12, 14)]
-    assert profiles_used(logs, "left") == [(2, 4), (3, None), (5, 4), (6, None), (8, None), (12, 14)]
+    left = profiles_used(logs, "left")
+    assert left == [(2, 4), (3, None), (5, 4), (6, None), (8, None), (12, 14)]
 
 
 def test_unsynchronised_purchases_take_whatever_profile_has_arrived(spark, tmp_path):

@@ -70,9 +70,9 @@ def test_only_real_instants_in_utc_are_parsed(spark, value):
 
 
 def test_instants_are_formatted_and_truncated_in_utc(spark, value):
-    draw = random.Random(1)
-    times = [datetime(1970, 1, 1) + timedelta(seconds=draw.uniform(-6e10, 2e11)) for _ in range(200)]
-    times += [datetime(1970, 1, 1), datetime(1969, 12, 31, 23, 59, 59, 999)]
+    draw, epoch = random.Random(1), datetime(1970, 1, 1)
+    times = [epoch + timedelta(seconds=draw.uniform(-6e10, 2e11)) for _ in range(200)]
+    times += [epoch, datetime(1969, 12, 31, 23, 59, 59, 999)]
     texts = [time.isoformat(timespec="milliseconds").removesuffix(".000") + "Z" for time in times]
     hours = [time.replace(minute=0, second=0, microsecond=0) for time in times]
     days = [time.date() for time in times]

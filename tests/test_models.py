@@ -1,4 +1,4 @@
-"""The learned models, judged on held-out data and against simple baselines."""
+"""The learned models, measured on held-out data and against simple baselines."""
 
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -29,7 +29,8 @@ def area_under_curve(scores, outcomes):
 
 def test_segments_are_tighter_than_cuts_along_any_one_feature(spark, medium_dir, tmp_path):
     output, model = folders(tmp_path, "segments", "model")
-    result = segments.segment_accounts(spark, table_path(medium_dir, "transaction_log"), output, model)
+    source = table_path(medium_dir, "transaction_log")
+    result = segments.segment_accounts(spark, source, output, model)
     features_sql = f"""
         SELECT account, ln(1 + count(*)), avg(ln(1 + abs(amount))), avg((amount < 0)::INTEGER)
         FROM ({expected_sql.VALID_TRANSACTIONS}) GROUP BY account
@@ -51,6 +52,12 @@ def test_segments_are_tighter_than_cuts_along_any_one_feature(spark, medium_dir,
     assert rows_of(segments.assign_segments(few, Snapshot(spark, model))) == rows[:5]
 
 
+def test_accounts_that_are_all_alike_share_one_segment(spark, tmp_path):
+    source = deliver(tmp_path / "log", [(seq, f"A{seq}", transaction(7)) for seq in range(3)])
+    result = segments.segment_accounts(spark, source, *folders(tmp_path, "segments", "model"))
+    assert rows_of(result.select("segment")) == [(0,)] * 3
+
+
 def test_the_repeat_model_beats_counting_and_never_sees_the_held_out_days(
     spark, medium_dir, purchases, tmp_path
 ):
@@ -81,13 +88,13 @@ def test_suggestions_are_new_to_the_buyer_and_beat_popularity(spark, medium_dir,
         assert product in buyers and product not in {*owned[buyer], *suggested[buyer]}
         suggested[buyer].append(product)
         assert place == len(suggested[buyer])
-    assert {buyer: len(products) for buyer, products in suggested.items()} == dict.fromkeys(owned, 5)
+    assert {buyer: len(offer) for buyer, offer in suggested.items()} == dict.fromkeys(owned, 5)
 
     def hits(offers):
         return sum(not bought_later[buyer].isdisjoint(offer) for buyer, offer in offers.items())
 
-    by_popularity = sorted(buyers, key=lambda product: (-buyers[product], product))
-    popular = {buyer: [p for p in by_popularity if p not in own][:5] for buyer, own in owned.items()}
+    ranking = sorted(buyers, key=lambda product: (-buyers[product], product))
+    popular = {buyer: [p for p in ranking if p not in own][:5] for buyer, own in owned.items()}
     assert hits(suggested) >= 1.5 * hits(popular)
 
 

@@ -1,7 +1,9 @@
 """Sliced operators give exactly what a plain loop over each key gives, and spread hot keys."""
 
+import operator
 import random
 from collections import defaultdict
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -134,7 +136,8 @@ def test_asof_join_matches_a_search(spark, by, forward):
     def match(fact):
         own = [version for version in versions if fact[1] is not None and version[1] == fact[1]]
         ordered = sorted(own, key=lambda version: (version[place], version[0]))[::sign]
-        passed = [v for v in ordered if v[place] == fact[place] or (v[place] > fact[place]) == forward]
+        reached = operator.ge if forward else operator.le
+        passed = [version for version in ordered if reached(version[place], fact[place])]
         return passed[-1][0] if passed else None
 
     tables = {"version": log(spark, shuffled_with_copies(versions))}
@@ -153,23 +156,25 @@ def scanned_by_loop(rows, fold, states=()):
 
 def scanned_by_spark(spark, rows, fold, resume=None):
     source = frame(spark, shuffled_with_copies(rows), ROWS)
-    steps = folds.scan_in_order(source, plan_slices(source, ["key"], ["seq"]), "value", fold, resume)
+    slices = plan_slices(source, ["key"], ["seq"])
+    steps = folds.scan_in_order(source, slices, "value", fold, resume)
     return rows_of(steps.select("seq", folds.STATE_BEFORE, folds.STATE_AFTER))
 
 
 @pytest.mark.parametrize("amounts", [range(-5, 12), range(-12, 5)], ids=["rising", "draining"])
 def test_a_hot_balance_settles_in_far_fewer_passes_than_it_has_slices(spark, monkeypatch, amounts):
-    passes, chain = [], folds._chain_slices
-    monkeypatch.setattr(folds, "_chain_slices", lambda trials: passes.append(trials) or chain(trials))
+    after_pass = mock.Mock(wraps=folds._chain_slices)
+    monkeypatch.setattr(folds, "_chain_slices", after_pass)
     rows = skewed_rows(20_000, amounts, keys=["hot"] * 5)
 
     assert scanned_by_spark(spark, rows, NO_OVERDRAFT) == scanned_by_loop(rows, NO_OVERDRAFT)
-    assert len(passes[-1]) > 20
-    assert len(passes) <= 6
+    (hot_slices,) = after_pass.call_args.args
+    assert len(hot_slices) > 20
+    assert after_pass.call_count <= 6
 
 
 def test_a_fold_is_exact_even_if_no_state_can_be_guessed(spark):
-    scramble = folds.Fold("1", lambda state, item: str((int(state) * 31 + item) % 9973), StringType())
+    scramble = folds.Fold("1", lambda state, n: str((int(state) * 31 + n) % 9973), StringType())
     rows = skewed_rows(120, range(10), keys=["hot", None, *"abcdef"])
     stored = [("hot", "77"), ("a", "5"), ("absent", "9")]
     resume = frame(spark, stored, f"key string, {folds.STATE_AFTER} string")

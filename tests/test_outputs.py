@@ -106,8 +106,16 @@ def test_a_live_job_follows_new_files_until_it_is_stopped(spark, tmp_path):
     assert rows_of(job.result()) == [("tick", 2), ("tock", 1)]
     assert spark.streams.active == []
     assert spark.conf.getAll == settings
-    with pytest.raises(ValueError, match="other restart state"):
-        counts.stream_counts(spark, source, output, quarantine, str(tmp_path / "new-state"))
+
+
+def test_output_and_restart_state_must_belong_together(spark, tmp_path):
+    source = deliver(tmp_path / "lines", [(1, None, "tick")])
+    output, quarantine, state, new = folders(tmp_path, "counts", "quarantine", "state", "new")
+    counts.stream_counts(spark, source, output, quarantine, state)
+
+    for mixed in ((new, quarantine, state), (output, new, state), (output, quarantine, new)):
+        with pytest.raises(ValueError, match="not from the same run"):
+            counts.stream_counts(spark, source, *mixed)
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):

@@ -20,7 +20,13 @@ def test_compacting_twice_equals_compacting_once_and_keeps_the_table(spark, tmp_
 def test_a_merge_ignores_stale_records_and_can_be_repeated(spark, tmp_path):
     table = Snapshot(spark, str(tmp_path))
     current.merge_records(table, log(spark, [*RECORDS, (8, "cy", "c1"), (9, "di", None)]))
-    load = [(4, "bo", "stale"), (10, "ada", "a2"), (11, "cy", None), (12, "di", ""), (13, "ed", None)]
+    load = [
+        (4, "bo", "stale"),
+        (10, "ada", "a2"),
+        (11, "cy", None),
+        (12, "di", ""),
+        (13, "ed", None),
+    ]
 
     assert rows_of(current.merge_records(table, log(spark, load))) == [
         ("ada", 10, "a2", "updated"),

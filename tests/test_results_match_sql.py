@@ -38,6 +38,8 @@ EXPECTED = {
     "balance_resume_from_snapshot": banking.RESUMED_BALANCES,
     "overdraft_episodes": banking.OVERDRAFT_EPISODES,
     "ordered_balance_fold": banking.GUARDED_BALANCES,
+    "balance_resend_exposure": banking.OVERCOUNTS_FROM_COPIES,
+    "balance_wraparounds": banking.OVERFLOWED_BALANCES,
     "current_profiles": profiles.LIVE_PROFILES_WITH_FIELDS,
     "compact_profile_log": profiles.COMPACTED_LOG,
     "merge_profile_load": profiles.MERGE_OUTCOMES,
@@ -56,6 +58,8 @@ EXPECTED = {
     "decode_wire_records": logs.DECODED_RECORDS,
     "compact_wire_topics": logs.CLEANED_TOPICS,
     "sequence_wire_records": logs.COMMON_ORDER,
+    "unpack_wire_topics": logs.TOPIC_LOGS,
+    "wire_split_keys": logs.KEYS_IN_SEVERAL_SHARDS,
     "wire_offset_gaps": logs.OFFSET_GAPS,
     "log_health_report": logs.LOG_HEALTH,
     "log_lateness_report": logs.LOG_LATENESS,
