@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from streamtables.session import cached
+from streamtables.session import cached, shuffle_tasks
 
 SLICE = "_slice"
 IS_COPY = "_is_copy"
@@ -106,10 +106,9 @@ def plan_slices(
     step as `derive`, which then runs on the sample only. Slices are not made smaller than
     `min_rows`, which the setting `MIN_ROWS_SETTING` overrides.
     """
-    settings = rows.sparkSession.conf
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
-    wanted = min(_SLICES_PER_TASK * tasks, _MAX_PLANNED_SLICES)
-    min_rows = int(settings.get(MIN_ROWS_SETTING, str(min_rows)))
+    spark = rows.sparkSession
+    wanted = min(_SLICES_PER_TASK * shuffle_tasks(spark), _MAX_PLANNED_SLICES)
+    min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(min_rows)))
 
     total = rows.count()
     fraction = min(1.0, wanted * _SAMPLES_PER_SLICE / max(total, 1))

@@ -1,9 +1,9 @@
 """Score arriving transactions against what is usual for their account.
 
-Size is ln(1 + |amount|) and is taken as normal within an account. Pace is the number of the
-account's transactions within the clock hour and is taken as Poisson. An account with little
-history borrows from the population, as if it had made `_PRIOR_WEIGHT` typical transactions, and
-an account with none is treated as a typical one.
+Size is ln(1 + |amount|) and is taken as normal within an account. Pace is the chance that one of
+the account's transactions follows another within the same clock hour, so bursts count as ordinary
+where they have been common. An account with little history borrows from the population, as if it
+had also made `_PRIOR_WEIGHT` typical transactions, and one with none is treated as typical.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +22,9 @@ from streamtables.streaming.runs import DRAIN, Pace, StreamRun
 
 _PRIOR_WEIGHT = 3.0
 _MIN_SIZE_SPREAD = 0.1
+_MIN_FOLLOW_CHANCE = 0.001
+# Habits so loose that little stands out, for a log that has no history at all.
+_WITHOUT_HISTORY = {"usual_size": 5.0, "size_variance": 9.0, "follow_chance": 0.5}
 _ACCOUNT_HOUR = ["account", "hour_start"]
 
 
@@ -30,50 +33,38 @@ def learn_habits(spark: SparkSession, source: str, model: str, open_days: int =
     log = read_log(spark, source)
     cut = start_of_last_days(log, open_days)
     by_account = valid_transactions(log.where(sent_before(cut)), "ts").groupBy("account")
+    active_hours = F.count_distinct(period_start("ts", HOUR_SECONDS))
     observed = by_account.agg(
         F.count("*").alias("history_count"),
-        F.avg(_size()).alias("mean"),
-        F.var_pop(_size()).alias("variance"),
-        F.unix_seconds(F.min("ts")).alias("since"),
+        F.avg(_size()).alias("usual_size"),
+        F.var_pop(_size()).alias("size_variance"),
+        (1 - active_hours / F.count("*")).alias("follow_chance"),
     )
-    count, mean, variance = F.col("history_count"), F.col("mean"), F.col("variance")
     with cached(observed):
-        typical = observed.agg(
-            F.zeroifnull(F.avg(mean)).alias("mean"),
-            F.coalesce(F.avg(variance) + F.var_pop(mean), F.lit(1.0)).alias("variance"),
-            F.coalesce(F.exp(F.avg(F.log(count))), F.lit(1.0)).alias("transactions"),
-            F.greatest((cut - F.min("since")) / HOUR_SECONDS, F.lit(1.0)).alias("hours"),
-        ).first()
-
-        own = count / (count + _PRIOR_WEIGHT)
-        spread = F.sqrt(own * variance + (1 - own) * typical.variance)
-        habits = observed.select(
-            "account",
-            count,
-            (own * mean + (1 - own) * typical.mean).alias("usual_size"),
-            F.greatest(spread, F.lit(_MIN_SIZE_SPREAD)).alias("size_spread"),
-            ((own * count + (1 - own) * typical.transactions) / typical.hours).alias("hourly_rate"),
+        population = observed.agg(
+            F.avg("usual_size").alias("usual_size"),
+            (F.avg("size_variance") + F.var_pop("usual_size")).alias("size_variance"),
+            F.avg("follow_chance").alias("follow_chance"),
         )
-        newcomer = {
-            "history_count": 0,
-            "usual_size": typical.mean,
-            "size_spread": max(typical.variance**0.5, _MIN_SIZE_SPREAD),
-            "hourly_rate": typical.transactions / typical.hours,
-        }
+        typical = population.fillna(_WITHOUT_HISTORY).first().asDict()
+        own = F.col("history_count") / (F.col("history_count") + _PRIOR_WEIGHT)
+        blended = {name: own * F.col(name) + (1 - own) * usual for name, usual in typical.items()}
+        newcomer = {**typical, "history_count": 0}
+        habits = observed.withColumns(blended)
         return Snapshot(spark, model).publish(habits, cut=cut, newcomer=newcomer)
 
 
 def with_scores(transactions: DataFrame, threshold: float) -> DataFrame:
     """Score transactions that carry their account's habits and their `place_in_hour`.
 
-    `size_score` is a z-score. `pace_score` is the deviance residual of the hour's earlier
-    transactions, which is on the same scale, or 0 if they are no more than usual. `score` is the
-    length of the two together, and `unusual` says whether that reaches `threshold`.
+    `size_score` is a z-score. `pace_score` puts the chance of reaching that place on the same
+    scale, and is 0 for an hour's first transaction. `score` is the length of the two together,
+    and `unusual` says whether that reaches `threshold`.
     """
-    earlier, expected = F.col("place_in_hour") - 1, F.col("hourly_rate")
-    deviance = 2 * (earlier * F.log(earlier / expected) - earlier + expected)
-    size_score = (_size() - F.col("usual_size")) / F.col("size_spread")
-    pace_score = F.when(earlier > expected, F.sqrt(F.greatest(deviance, F.lit(0.0)))).otherwise(0.0)
+    size_spread = F.greatest(F.sqrt("size_variance"), F.lit(_MIN_SIZE_SPREAD))
+    follow_chance = F.greatest("follow_chance", F.lit(_MIN_FOLLOW_CHANCE))
+    size_score = (_size() - F.col("usual_size")) / size_spread
+    pace_score = F.sqrt(2 * (F.col("place_in_hour") - 1) * F.log(1 / follow_chance))
     score = F.hypot(size_score, pace_score)
     return transactions.withColumns(
         {

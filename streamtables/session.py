@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -30,7 +32,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if context.master.split("[")[0] != "local":
+        if not _is_local(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="streamtables-"))
         shared = context.getCheckpointDir()
@@ -45,6 +47,19 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks to plan a shuffle for.
+
+    That is the session's setting. Without one it is a task per core, and on a cluster, whose
+    executors may still be starting, no fewer than Spark's default.
+    """
+    chosen = spark.conf.get(SHUFFLE_PARTITIONS, None)
+    if chosen:
+        return int(chosen)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Before costly per-row work, deal out a scan that has fewer splits than there are cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -77,3 +92,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"

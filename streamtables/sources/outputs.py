@@ -14,6 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from streamtables.session import shuffle_tasks
 from streamtables.sources.files import Location
 
 BATCH_ID = "batch_id"
@@ -83,7 +84,7 @@ class Snapshot(_NumberedFolders):
         and a small one is not scattered over many files.
         """
         order = [*partition_by, *sort_by]
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_tasks(self.spark)
         ranges = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
         return self.publish(ranges, partition_by)
 

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from streamtables.session import cached, session_settings
+from streamtables.session import SHUFFLE_PARTITIONS, cached, session_settings, shuffle_tasks
 from streamtables.sources.broker import Topic, as_record_log, is_topic
 from streamtables.sources.files import Location
 from streamtables.sources.outputs import BatchLog
@@ -193,6 +193,7 @@ class StreamRun:
             writer = writer.trigger(processingTime=self._pace.trigger_every)
         writer = writer.option("checkpointLocation", (self._checkpoints / name).path)
         chosen = {key: self._spark.conf.get(key, usual) for key, usual in _STATE_DEFAULTS.items()}
+        chosen[SHUFFLE_PARTITIONS] = str(shuffle_tasks(self._spark))
         with session_settings(self._spark, chosen):
             self._queries.append(writer.start())
 

@@ -10,7 +10,7 @@ from tests.support import crash_on_commit, deliver, folders, log, rows_of, run_s
 
 
 def test_every_occurrence_gives_the_next_count(spark, tiny_slices):
-    lines = [(1, None, "reading Long logs"), (2, "ignored", "reading again"), (3, None, "LONG Long")]
+    lines = [(1, None, "reading Long logs"), (2, "unused", "reading again"), (3, None, "LONG Long")]
     assert [row[2:] for row in rows_of(counts.count_changelog(log(spark, lines)))] == [
         ("reading", 1),
         ("long", 1),
