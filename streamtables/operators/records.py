@@ -6,14 +6,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamtables.functions.instants import DAY_SECONDS
+from streamtables.functions.wire_bytes import encode_long
 
 
 def drop_resent(log: DataFrame, identity: Sequence[str] = ("seq",)) -> DataFrame:
     """Keep one copy of each record. Equal content under another identity is another record.
 
-    A stream remembers every identity, so it recognises a copy however late that comes.
+    A stream remembers every identity, so it recognises a copy however late that comes. It stores
+    numbers as big-endian bytes: the state store sorts by bytes, so rising numbers then append to
+    its files instead of landing all over them.
     """
-    return log.dropDuplicates(list(identity))
+    if not log.isStreaming:
+        return log.dropDuplicates(list(identity))
+    types = dict(log.dtypes)
+    stored = {
+        f"_{name}": encode_long(F.col(name)) if types[name] == "bigint" else F.col(name)
+        for name in identity
+    }
+    return log.withColumns(stored).dropDuplicates(list(stored)).drop(*stored)
 
 
 def keyed(log: DataFrame) -> DataFrame:

@@ -15,9 +15,9 @@ from streamtables.functions.json_objects import as_text, as_whole_number, strict
 from streamtables.operators.quarantine import REASON, accepted, fail_on, rejected
 from streamtables.operators.records import drop_resent
 from streamtables.operators.slices import MIN_SLICE_ROWS, KeySlices, plan_slices
-from streamtables.session import cached, spread
+from streamtables.session import cached
 from streamtables.sources.outputs import Snapshot
-from streamtables.sources.readers import read_log
+from streamtables.sources.readers import read_log, spread
 
 # The layout that the publisher writes, when no text in it needs an escape.
 _PLAIN_TEXT = r'"[^"\\\x00-\x1f]*+"'
@@ -55,12 +55,8 @@ def typed_records(log: DataFrame, *columns: str, strict: bool = False) -> DataFr
 def valid_transactions(log: DataFrame, *columns: str, strict: bool = False) -> DataFrame:
     """Each of the `typed_records` once, over a batch or a stream.
 
-    A stored log is parsed first, so that only typed columns cross the shuffle that drops re-sent
-    records. A micro-batch is often just a few files, so a stream lets that shuffle spread its
-    records over the cluster before they are parsed.
+    Parsing comes first, so that only typed columns cross the shuffle that drops re-sent records.
     """
-    if log.isStreaming:
-        return typed_records(drop_resent(log), *columns, strict=strict)
     return drop_resent(typed_records(log, *columns, strict=strict))
 
 

@@ -11,9 +11,8 @@ from streamtables.functions.wire_bytes import decode_long, decode_text, encode_l
 from streamtables.operators.quarantine import null_rows
 from streamtables.operators.running import running_count, with_running
 from streamtables.operators.slices import plan_slices
-from streamtables.session import spread
 from streamtables.sources.outputs import Snapshot
-from streamtables.sources.readers import data_files, read_log
+from streamtables.sources.readers import data_files, read_log, spread
 from streamtables.streaming.runs import DRAIN, Pace, StreamRun
 from streamtables.streaming.tables import UpsertTable
 

@@ -12,8 +12,9 @@ from streamtables.operators.frequent import shrink_counts
 from streamtables.operators.ranking import top_per_group
 from streamtables.operators.running import Running, with_running
 from streamtables.operators.slices import plan_slices
-from streamtables.session import materialize, spread
+from streamtables.session import materialize
 from streamtables.sources.outputs import BatchLog
+from streamtables.sources.readers import spread
 from streamtables.streaming.runs import DRAIN, Pace, StreamRun
 from streamtables.streaming.tables import UpsertTable
 

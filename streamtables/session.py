@@ -60,14 +60,6 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return cores if _is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Before costly per-row work, deal out a scan that has fewer splits than there are cores."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or len(rows.inputFiles()) >= cores:
-        return rows
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
-
-
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply `settings` inside the block, and leave the session as it was afterwards."""

@@ -23,6 +23,9 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._handle)
 
+    def size(self) -> int:
+        return self._files.getFileStatus(self._handle).getLen()
+
     def names(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         if not self.exists():

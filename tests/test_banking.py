@@ -166,6 +166,15 @@ def test_quick_changes_are_merged_into_updates_that_hold_true_totals(spark, tmp_
     ]
 
 
+def test_merged_updates_are_rows_of_the_full_changelog_and_cover_all_of_it(spark, sample_dir):
+    columns = ["seq", "account", "txn_count", "balance", "last_time"]
+    changelog = rows_of(run_sql(sample_dir, expected_sql.RUNNING_BALANCES).select(columns))
+    updates = queries.stream_coalesced_changelog(spark, sample_dir)
+
+    assert set(rows_of(updates.select(columns))) < set(changelog)
+    assert rows_of(updates.groupBy().sum("merged_count")) == [(len(changelog),)]
+
+
 def test_the_rule_of_the_ordered_fold_is_a_parameter(spark):
     records = log(spark, [(n, "ADA", transaction(x)) for n, x in enumerate([100, -150, 0, -100])])
     assert rows_of(overdrafts.guarded_balances(records)) == [("ADA", 0, 3, 1, 1)]
@@ -196,11 +205,13 @@ def test_random_transactions_are_uniform_and_depend_only_on_seed_and_seq(spark,
     assert rows_of(publishing.random_transactions(spark, 50, seed=43)) != rows[:50]
 
 
-def test_estimated_quantiles_are_real_amounts_of_about_the_right_rank(spark, medium_dir):
+@pytest.mark.parametrize("tables", ["sample_dir", "medium_dir"])
+def test_estimated_quantiles_are_real_amounts_of_about_the_right_rank(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
     daily, sql = defaultdict(list), f"SELECT ts, amount FROM ({expected_sql.VALID_TRANSACTIONS})"
-    for sent, amount in rows_of(run_sql(medium_dir, sql)):
+    for sent, amount in rows_of(run_sql(data_dir, sql)):
         daily[sent.date()].append(amount)
-    result = rows_of(queries.approx_amount_quantiles(spark, medium_dir))
+    result = rows_of(queries.approx_amount_quantiles(spark, data_dir))
 
     assert [row[:2] for row in result] == [(day, p) for day in daily for p in (1, 25, 50, 75, 99)]
     for day, percent, count, estimate in result:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from streamtables.plans.banking import anomalies, expected_sql, segments
+from streamtables.plans.banking.queries import unusual_transactions
 from streamtables.plans.purchases import queries, recommendations, repeat_model
 from streamtables.plans.purchases.expected_sql import PURCHASES
 from streamtables.sources.outputs import Snapshot
@@ -134,3 +135,13 @@ def test_odd_amounts_and_bursts_are_unusual_only_for_accounts_that_never_had_the
     assert [place for seq, place, _ in rows if 5300 <= seq < 5400] == list(range(1, 9))
     unusual = {seq for seq, _, is_unusual in rows if is_unusual}
     assert {5200, 5305, 5306, 5307} <= unusual <= {5200, *range(5302, 5308)}
+
+
+def test_every_valid_transaction_of_the_last_week_gets_a_finite_score(spark, sample_dir):
+    valid = rows_of(run_sql(sample_dir, f"SELECT seq, ts FROM ({expected_sql.VALID_TRANSACTIONS})"))
+    cut = max(sent for _, sent in valid).date() - timedelta(days=6)
+    seqs, scores = zip(*rows_of(unusual_transactions(spark, sample_dir).select("seq", "score")))
+
+    assert list(seqs) == [seq for seq, sent in valid if sent.date() >= cut]
+    assert np.isfinite(scores).all()
+    assert np.mean(np.array(scores) >= 4) < 0.05

@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 from streamtables.plans.words import counts, queries, trends
+from streamtables.plans.words.expected_sql import LINE_WORD_COUNTS
 from streamtables.sources.outputs import Snapshot
 from tests.support import crash_on_commit, deliver, folders, log, rows_of, run_sql
 
@@ -91,3 +92,14 @@ def test_frequent_words_keep_their_bounds_with_bounded_state(spark, tmp_path):
         assert 0 <= truth[word] - estimate < share * total / 2
     (summary,) = (tmp_path / "state/summaries/batch_id=2").iterdir()
     assert spark.read.parquet(str(summary)).count() <= 2 / share < len(truth)
+
+
+def test_frequent_words_of_the_sample_match_exact_counts(spark, sample_dir):
+    truth = dict(rows_of(run_sql(sample_dir, LINE_WORD_COUNTS)))
+    del truth[""]
+    slack = sum(truth.values()) / 1000
+    result = queries.stream_approx_frequent_words(spark, sample_dir)
+    reported = dict(rows_of(result.drop("token_count")))
+
+    assert {word for word, count in truth.items() if count >= 2 * slack} <= set(reported)
+    assert all(truth[word] >= slack >= truth[word] - seen >= 0 for word, seen in reported.items())
