@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import signal
 import threading
 from collections.abc import Callable, Sequence
@@ -16,6 +17,8 @@ from streamtables.streaming.runs import Pace
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. SIGTERM or Ctrl-C stops a streaming job cleanly, and a later run resumes it."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("streamtables").setLevel(logging.INFO)
     spark = build_session(f"streamtables {options.job}")
     stop = threading.Event()
     if hasattr(options, "trigger_every"):

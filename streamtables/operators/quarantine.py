@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REASON = "reason"
+QUARANTINE_COLUMNS = ("seq", "ts", "rec_key", "rec_value", REASON)
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -13,9 +14,7 @@ def accepted(checked: DataFrame) -> DataFrame:
 
 def rejected(checked: DataFrame) -> DataFrame:
     """The rejected records, whole so that they can be repaired and sent again, with the reason."""
-    return checked.where(F.col(REASON).isNotNull()).select(
-        "seq", "ts", "rec_key", "rec_value", REASON
-    )
+    return checked.where(F.col(REASON).isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
 def null_rows(rows: DataFrame, column: str, reason: str) -> DataFrame:

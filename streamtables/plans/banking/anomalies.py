@@ -28,7 +28,7 @@ _WITHOUT_HISTORY = {"usual_size": 5.0, "size_variance": 9.0, "follow_chance": 0.
 _ACCOUNT_HOUR = ["account", "hour_start"]
 
 
-def learn_habits(spark: SparkSession, source: str, model: str, open_days: int = 7) -> DataFrame:
+def learn_habits(spark: SparkSession, source: str, model: str, *, open_days: int = 7) -> DataFrame:
     """Learn each account's usual size and pace of transactions from all but the last days."""
     log = read_log(spark, source)
     cut = start_of_last_days(log, open_days)
@@ -93,6 +93,7 @@ def stream_scores(
     model: str,
     output: str,
     state: str,
+    *,
     threshold: float = 4.0,
     pace: Pace = DRAIN,
 ) -> DataFrame:

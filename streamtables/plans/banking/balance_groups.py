@@ -23,7 +23,13 @@ def band_table(spark: SparkSession, location: str) -> UpsertTable:
 
 
 def stream_bands(
-    spark: SparkSession, source: str, output: str, state: str, width: int = 1000, pace: Pace = DRAIN
+    spark: SparkSession,
+    source: str,
+    output: str,
+    state: str,
+    *,
+    width: int = 1000,
+    pace: Pace = DRAIN,
 ) -> DataFrame:
     """Keep the accounts and their total per band of balances, moving accounts as they change."""
     run = StreamRun(spark, state, pace)
@@ -53,6 +59,7 @@ def stream_by_colour(
     colour_lines: str,
     output: str,
     state: str,
+    *,
     colours: Sequence[str] = COLOURS,
     pace: Pace = DRAIN,
 ) -> DataFrame:

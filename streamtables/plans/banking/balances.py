@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtables.functions.instants import utc_day
-from streamtables.operators.quarantine import accepted, rejected
+from streamtables.operators.quarantine import QUARANTINE_COLUMNS, REASON
 from streamtables.operators.running import (
     Running,
     running_count,
@@ -32,9 +32,9 @@ from streamtables.sources.readers import read_log
 _QUANTILE_ACCURACY = 1000
 
 
-def account_totals(transactions: DataFrame) -> DataFrame:
+def account_totals(transactions: DataFrame, *further_keys: Column) -> DataFrame:
     """Each account's `txn_count`, `balance` and `last_time`, over a batch or a stream."""
-    return transactions.groupBy("account").agg(
+    return transactions.groupBy("account", *further_keys).agg(
         F.count("*").alias("txn_count"),
         F.sum("amount").alias("balance"),
         F.max(_account_time()).alias("last_time"),
@@ -57,13 +57,19 @@ def changelog(log: DataFrame) -> DataFrame:
 
 
 def backfill_balances(
-    spark: SparkSession, source: str, output: str, quarantine: str, strict: bool = False
+    spark: SparkSession, source: str, output: str, quarantine: str, *, strict: bool = False
 ) -> DataFrame:
-    """Rebuild every account's count, balance and latest time from the whole stored log."""
-    with cached(distinct_checked(read_log(spark, source), strict).drop("payer")) as checked:
-        Snapshot(spark, quarantine).publish(rejected(checked))
-        transactions = accepted(checked).withColumnRenamed("rec_key", "account")
-        return Snapshot(spark, output).publish(account_totals(transactions))
+    """Rebuild every account's count, balance and latest time from the whole stored log.
+
+    Each rejected record passes through the aggregation as a group of its own, so both outputs come
+    from one reading of the log and only the totals are cached.
+    """
+    checked = distinct_checked(read_log(spark, source), strict)
+    reject = F.when(F.col(REASON).isNotNull(), F.struct(*QUARANTINE_COLUMNS)).alias("reject")
+    with cached(account_totals(checked.withColumn("account", F.col("rec_key")), reject)) as groups:
+        is_reject = F.col("reject").isNotNull()
+        Snapshot(spark, quarantine).publish(groups.where(is_reject).select("reject.*"))
+        return Snapshot(spark, output).publish(groups.where(~is_reject).drop("reject"))
 
 
 def daily_statements(log: DataFrame) -> DataFrame:

@@ -35,6 +35,7 @@ def stream_balances(
     output: str,
     quarantine: str,
     state: str,
+    *,
     strict: bool = False,
     pace: Pace = DRAIN,
 ) -> DataFrame:
@@ -59,7 +60,7 @@ def hourly_table(spark: SparkSession, location: str) -> UpsertTable:
 
 
 def stream_hourly_totals(
-    spark: SparkSession, source: str, output: str, state: str, pace: Pace = DRAIN
+    spark: SparkSession, source: str, output: str, state: str, *, pace: Pace = DRAIN
 ) -> DataFrame:
     """Keep each account's count and net amount per hour in which the transactions were made.
 
@@ -76,7 +77,9 @@ def stream_hourly_totals(
     return hours.read()
 
 
-def write_snapshot(spark: SparkSession, source: str, output: str, open_days: int = 7) -> DataFrame:
+def write_snapshot(
+    spark: SparkSession, source: str, output: str, *, open_days: int = 7
+) -> DataFrame:
     """Total the log up to its last `open_days` days in a batch, for a stream to continue from.
 
     The cut is committed with the totals. It goes by the time of sending, so leave open as many
@@ -102,7 +105,7 @@ def resumed_table(spark: SparkSession, location: str) -> UpsertTable:
 
 
 def resume_from_snapshot(
-    spark: SparkSession, source: str, snapshot: str, output: str, state: str, pace: Pace = DRAIN
+    spark: SparkSession, source: str, snapshot: str, output: str, state: str, *, pace: Pace = DRAIN
 ) -> DataFrame:
     """Continue the balances of a snapshot from a stream, without going through history again.
 
@@ -142,6 +145,7 @@ def stream_coalesced_updates(
     source: str,
     output: str,
     state: str,
+    *,
     period_seconds: int = 600,
     pace: Pace = DRAIN,
 ) -> DataFrame:

@@ -75,7 +75,7 @@ def declined_log(spark: SparkSession, location: str) -> BatchLog:
 
 
 def stream_declines(
-    spark: SparkSession, source: str, output: str, state: str, floor: int = 0, pace: Pace = DRAIN
+    spark: SparkSession, source: str, output: str, state: str, *, floor: int = 0, pace: Pace = DRAIN
 ) -> DataFrame:
     """Apply a stream of transactions in order, and log every withdrawal that would overdraw."""
     declined = declined_log(spark, output)

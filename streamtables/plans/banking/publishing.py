@@ -77,7 +77,7 @@ def random_transactions(
 
 
 def generate_table(
-    spark: SparkSession, rows: int, output: str, seed: int = 42, log: str | None = None
+    spark: SparkSession, rows: int, output: str, *, seed: int = 42, log: str | None = None
 ) -> DataFrame:
     """Write a reproducible table of random transactions, and publish it to `log` if given."""
     table = Snapshot(spark, output).publish(random_transactions(spark, rows, seed))

@@ -68,6 +68,7 @@ def segment_accounts(
     source: str,
     output: str,
     model: str,
+    *,
     segments: int = 5,
     reuse_model: bool = False,
 ) -> DataFrame:

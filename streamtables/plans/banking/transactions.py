@@ -72,7 +72,7 @@ def account_slices(log: DataFrame, min_rows: int = MIN_SLICE_ROWS) -> KeySlices:
 
 
 def write_typed_table(
-    spark: SparkSession, source: str, output: str, quarantine: str, strict: bool = False
+    spark: SparkSession, source: str, output: str, quarantine: str, *, strict: bool = False
 ) -> DataFrame:
     """Turn the raw transaction log into a typed table, and quarantine what cannot count."""
     with cached(distinct_checked(read_log(spark, source), strict)) as checked:
@@ -89,7 +89,7 @@ def write_typed_table(
 
 
 def write_quarantine(
-    spark: SparkSession, source: str, output: str, strict: bool = False
+    spark: SparkSession, source: str, output: str, *, strict: bool = False
 ) -> DataFrame:
     """Set aside each transaction record that cannot count, with the reason, for repair."""
     return Snapshot(spark, output).publish(rejected_transactions(read_log(spark, source), strict))

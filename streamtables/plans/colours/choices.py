@@ -78,6 +78,7 @@ def write_choice_log(
     source: str,
     output: str,
     quarantine: str,
+    *,
     colours: Sequence[str] = COLOURS,
     strict: bool = False,
 ) -> DataFrame:

@@ -60,6 +60,7 @@ def stream_counts(
     choices: str,
     quarantine: str,
     state: str,
+    *,
     colours: Sequence[str] = COLOURS,
     strict: bool = False,
     pace: Pace = DRAIN,
@@ -85,6 +86,7 @@ def backfill_counts(
     output: str,
     users: str,
     quarantine: str,
+    *,
     colours: Sequence[str] = COLOURS,
     strict: bool = False,
 ) -> DataFrame:

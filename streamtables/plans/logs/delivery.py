@@ -15,7 +15,7 @@ from streamtables.streaming.runs import DRAIN, Pace, StreamRun
 
 
 def stream_text_files(
-    spark: SparkSession, source: str, output: str, state: str, pace: Pace = DRAIN
+    spark: SparkSession, source: str, output: str, state: str, *, pace: Pace = DRAIN
 ) -> DataFrame:
     """Append every line of the text files that arrive in a folder as a record with a null key."""
     with StreamRun(spark, state, pace) as run:
@@ -26,7 +26,7 @@ def stream_text_files(
 
 
 def stream_first_copies(
-    spark: SparkSession, source: str, output: str, state: str, pace: Pace = DRAIN
+    spark: SparkSession, source: str, output: str, state: str, *, pace: Pace = DRAIN
 ) -> DataFrame:
     """Copy a log without its re-sent records, however long after the first copy they come."""
     with StreamRun(spark, state, pace) as run:
@@ -49,7 +49,7 @@ def assign_shards(log: DataFrame, shards: int) -> DataFrame:
     return numbered.withColumn("log_offset", F.col("place") - 1).drop("place")
 
 
-def write_shards(spark: SparkSession, source: str, output: str, shards: int = 3) -> DataFrame:
+def write_shards(spark: SparkSession, source: str, output: str, *, shards: int = 3) -> DataFrame:
     """Write a log as one folder per shard, each key's records together and in offset order."""
     records = assign_shards(read_log(spark, source), shards)
     return Snapshot(spark, output).publish_sorted(records, ["shard"], ["log_offset"])
@@ -62,6 +62,7 @@ def relay_to_topic(
     state: str,
     key_column: str,
     value_column: str,
+    *,
     long_values: bool = False,
 ) -> DataFrame:
     """Send the new batches of a streaming job's output log to a broker topic, in their order.

@@ -101,7 +101,7 @@ def as_record_logs(records: DataFrame, settings: DataFrame) -> DataFrame:
 
 
 def unpack_dump(spark: SparkSession, source: str, settings: str, output: str) -> DataFrame:
-    """Turn a dump into one record log per topic, which any of the other jobs can take as input."""
+    """Turn a dump into record logs that other jobs can read as `<output>/topic=<name>`."""
     logs = as_record_logs(*_read_dump(spark, source, settings))
     return _with_topic_restored(Snapshot(spark, output).publish(logs, ["topic"]))
 
@@ -133,7 +133,7 @@ def offset_gaps(records: DataFrame, settings: DataFrame) -> DataFrame:
 
 
 def stream_archive(
-    spark: SparkSession, source: str, output: str, state: str, pace: Pace = DRAIN
+    spark: SparkSession, source: str, output: str, state: str, *, pace: Pace = DRAIN
 ) -> DataFrame:
     """Append a stream of raw records, unchanged, to an archive with a folder per topic and day.
 

@@ -31,7 +31,7 @@ def with_usual_fields(profiles: DataFrame) -> DataFrame:
 
 
 def compact_log(
-    spark: SparkSession, source: str, output: str, purge_deletes: bool = False
+    spark: SparkSession, source: str, output: str, *, purge_deletes: bool = False
 ) -> DataFrame:
     """Write a keyed log without its superseded records; delete markers stay unless purged."""
     log = read_log(spark, source)
@@ -75,7 +75,7 @@ def profile_table(spark: SparkSession, location: str) -> UpsertTable:
 
 
 def stream_table(
-    spark: SparkSession, source: str, output: str, state: str, pace: Pace = DRAIN
+    spark: SparkSession, source: str, output: str, state: str, *, pace: Pace = DRAIN
 ) -> DataFrame:
     """Maintain a readable table of current profiles from upserts and deletes in any order.
 
@@ -94,7 +94,7 @@ def domain_table(spark: SparkSession, location: str) -> UpsertTable:
 
 
 def stream_domain_counts(
-    spark: SparkSession, source: str, output: str, state: str, pace: Pace = DRAIN
+    spark: SparkSession, source: str, output: str, state: str, *, pace: Pace = DRAIN
 ) -> DataFrame:
     """Keep the number of live users per mail domain while profiles move and get deleted."""
     counts = domain_table(spark, output)

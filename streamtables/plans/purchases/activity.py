@@ -27,6 +27,7 @@ def stream_sessions(
     source: str,
     output: str,
     state: str,
+    *,
     gap_seconds: int = 30 * MINUTE_SECONDS,
     pace: Pace = DRAIN,
 ) -> DataFrame:

@@ -25,6 +25,7 @@ from streamtables.plans.purchases.enrichment import (
     unpack_profile,
 )
 from streamtables.session import cached
+from streamtables.sources.broker import is_topic
 from streamtables.sources.outputs import BATCH_ID, BatchLog
 from streamtables.sources.schemas import RECORDS
 from streamtables.streaming.joins import (
@@ -64,6 +65,7 @@ def stream_in_step(
     inner_output: str,
     left_output: str,
     state: str,
+    *,
     pace: Pace = DRAIN,
 ) -> DataFrame:
     """Enrich each purchase with the profile that its buyer had when the purchase arrived.
@@ -89,6 +91,7 @@ def stream_after_catch_up(
     inner_output: str,
     left_output: str,
     state: str,
+    *,
     pace: Pace = DRAIN,
 ) -> DataFrame:
     """Load the whole profile table first, then enrich the waiting purchases with current profiles.
@@ -121,6 +124,7 @@ def stream_unsynchronised(
     inner_output: str,
     left_output: str,
     state: str,
+    *,
     pace: Pace = DRAIN,
 ) -> DataFrame:
     """Enrich each purchase at once with the latest profile that has been read so far.
@@ -144,6 +148,7 @@ def stream_repairs(
     profiles: str,
     output: str,
     state: str,
+    *,
     grace_seconds: int = HOUR_SECONDS,
     pace: Pace = DRAIN,
 ) -> DataFrame:
@@ -189,7 +194,13 @@ def domain_count_table(spark: SparkSession, location: str) -> UpsertTable:
 
 
 def stream_domain_counts(
-    spark: SparkSession, purchases: str, profiles: str, output: str, state: str, pace: Pace = DRAIN
+    spark: SparkSession,
+    purchases: str,
+    profiles: str,
+    output: str,
+    state: str,
+    *,
+    pace: Pace = DRAIN,
 ) -> DataFrame:
     """Count purchases per day and per mail domain that the buyer had when the purchase arrived.
 
@@ -214,4 +225,6 @@ def stream_domain_counts(
 
 def _read_in_step(run: StreamRun, purchases: str, profiles: str) -> tuple[DataFrame, DataFrame]:
     """Read both logs so that every batch takes all waiting profiles, which thus never lag."""
+    if is_topic(purchases) or is_topic(profiles):
+        raise ValueError("Reading in step needs one order over both logs, which topics lack.")
     return run.read(purchases, in_seq_order=True), run.read(profiles, paced=False)

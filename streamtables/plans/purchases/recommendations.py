@@ -43,7 +43,7 @@ def suggest(purchases: DataFrame, places: int = 5) -> DataFrame:
 
 
 def write_suggestions(
-    spark: SparkSession, source: str, output: str, places: int = 5, held_out_days: int = 0
+    spark: SparkSession, source: str, output: str, *, places: int = 5, held_out_days: int = 0
 ) -> DataFrame:
     """Write product suggestions as a lookup table keyed by user.
 

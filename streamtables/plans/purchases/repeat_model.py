@@ -79,6 +79,7 @@ def score_buyers(
     source: str,
     output: str,
     model: str,
+    *,
     horizon_days: int = 14,
     held_out_days: int = 0,
 ) -> DataFrame:

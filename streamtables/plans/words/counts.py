@@ -1,12 +1,13 @@
 """Count every token of a text log: live, in one batch, or load by load.
 
-Counted are `tokens`, so a line that is empty or opens with punctuation counts the empty word.
+Counted are `tokens`, so a line that is empty or opens with punctuation counts the empty word,
+unless a job is told to `drop_empty`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtables.functions.text import tokens
+from streamtables.functions.text import tokens, words
 from streamtables.functions.wire_bytes import decode_long, decode_text, encode_long, encode_text
 from streamtables.operators.quarantine import null_rows
 from streamtables.operators.running import running_count, with_running
@@ -22,9 +23,12 @@ def tokenize(lines: DataFrame) -> DataFrame:
     return lines.select("seq", F.posexplode(tokens("rec_value")).alias("pos", "word"))
 
 
-def count_words(lines: DataFrame, text_column: str = "rec_value") -> DataFrame:
+def count_words(
+    lines: DataFrame, text_column: str = "rec_value", drop_empty: bool = False
+) -> DataFrame:
     """`word` and `occurrences`, over a batch or a stream. Common words are summed map-side."""
-    found = spread(lines.select(text_column)).select(F.explode(tokens(text_column)).alias("word"))
+    split = words if drop_empty else tokens
+    found = spread(lines.select(text_column)).select(F.explode(split(text_column)).alias("word"))
     return found.groupBy("word").agg(F.count("*").alias("occurrences"))
 
 
@@ -40,24 +44,37 @@ def count_table(spark: SparkSession, location: str) -> UpsertTable:
 
 
 def stream_counts(
-    spark: SparkSession, source: str, output: str, quarantine: str, state: str, pace: Pace = DRAIN
+    spark: SparkSession,
+    source: str,
+    output: str,
+    quarantine: str,
+    state: str,
+    *,
+    drop_empty: bool = False,
+    pace: Pace = DRAIN,
 ) -> DataFrame:
     """Keep a running count of every word in a stream of lines, and publish the changed counts."""
     counts = count_table(spark, output)
     with StreamRun(spark, state, pace) as run:
         lines = run.read(source)
-        run.upsert("counts", count_words(lines), counts)
+        run.upsert("counts", count_words(lines, drop_empty=drop_empty), counts)
         run.append("quarantine", null_rows(lines, "rec_value", "null_line"), quarantine)
     return counts.read()
 
 
 def backfill_counts(
-    spark: SparkSession, source: str, output: str, quarantine: str, text_column: str = "rec_value"
+    spark: SparkSession,
+    source: str,
+    output: str,
+    quarantine: str,
+    *,
+    text_column: str = "rec_value",
+    drop_empty: bool = False,
 ) -> DataFrame:
     """Count every word in one column of a stored table, and replace the count table."""
     texts = spark.read.parquet(data_files(spark, source))
     Snapshot(spark, quarantine).publish(null_rows(texts, text_column, "null_text"))
-    return Snapshot(spark, output).publish(count_words(texts, text_column))
+    return Snapshot(spark, output).publish(count_words(texts, text_column, drop_empty))
 
 
 def add_load(table: Snapshot, lines: DataFrame, load_id: str) -> DataFrame:

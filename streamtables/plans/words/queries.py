@@ -22,8 +22,9 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count table of all documents."""
     work = work_folder(spark, "word-count-backfill")
+    source = table_path(data_dir, "documents")
     return counts.backfill_counts(
-        spark, table_path(data_dir, "documents"), f"{work}/counts", f"{work}/quarantine", "text"
+        spark, source, f"{work}/counts", f"{work}/quarantine", text_column="text"
     )
 
 

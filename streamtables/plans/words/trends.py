@@ -77,7 +77,7 @@ def trending_words(panes: DataFrame, min_occurrences: int = 5, growth: int = 3)
 
 
 def stream_trends(
-    spark: SparkSession, source: str, output: str, state: str, pace: Pace = DRAIN
+    spark: SparkSession, source: str, output: str, state: str, *, pace: Pace = DRAIN
 ) -> DataFrame:
     """Keep windowed word counts current, and report the words that have tripled within a day.
 
@@ -105,6 +105,7 @@ def stream_frequent_words(
     source: str,
     output: str,
     state: str,
+    *,
     min_share: float = 0.001,
     pace: Pace = DRAIN,
 ) -> DataFrame:

@@ -7,6 +7,7 @@ output has one writer at a time.
 
 import bisect
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Sequence
 from typing import Any
@@ -19,6 +20,8 @@ from streamtables.sources.files import Location
 
 BATCH_ID = "batch_id"
 
+_LOG = logging.getLogger(__name__)
+
 
 class _NumberedFolders:
     """Folders `<root>/<label>=<number>/attempt=<token>` and the markers that commit them."""
@@ -46,6 +49,7 @@ class _NumberedFolders:
         rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
         marker = {"folder": folder, "schema": rows.schema.jsonValue(), "notes": notes}
         self._markers.add_file(f"{number}.json", json.dumps(marker))
+        _LOG.info("Committed %s/%s", self.root, folder)
 
 
 class Snapshot(_NumberedFolders):

@@ -14,9 +14,17 @@ _ROW_GROUP_BYTES = 128 * 2**20
 
 
 def data_files(spark: SparkSession, location: str) -> str:
-    """Where a location's Parquet files lie, so that one job's snapshot can be another's input."""
+    """Where a location's Parquet files lie, so that one job's snapshot can be another's input.
+
+    One folder of a partitioned snapshot is named as `<snapshot>/<column>=<value>`.
+    """
     snapshot = Snapshot(spark, location)
-    return snapshot.folder(snapshot.version()) if snapshot.exists() else location
+    if snapshot.exists():
+        return snapshot.folder(snapshot.version())
+    parent, _, name = location.rstrip("/").rpartition("/")
+    if parent and "=" in name and not Location(spark, location).exists():
+        return f"{data_files(spark, parent)}/{name}"
+    return location
 
 
 def read_log(spark: SparkSession, location: str, schema: str = RECORDS) -> DataFrame:

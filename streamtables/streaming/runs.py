@@ -92,6 +92,7 @@ class StreamRun:
         A backlog is worked off in batches sized to the cluster. Stored files need not follow
         `seq`, though, so a job that needs `in_seq_order` takes its backlog as one batch and sorts
         that, unless its pace says otherwise. A source that is not `paced` never falls behind.
+        If the source is a snapshot, a restart takes a newer version of it as new input.
         """
         if is_topic(location):
             records = Topic.at(location).read_stream(self._spark)
@@ -115,7 +116,7 @@ class StreamRun:
     ) -> None:
         """Append a stream exactly once to a Parquet folder, which can feed another stream."""
         manifest = Location(self._spark, location) / "_spark_metadata"
-        self._require_own_output(name, location, _lists_batches(manifest))
+        self._require_own_output(name, location, _last_batch(manifest))
         writer = rows.writeStream.format("parquet").option("path", location)
         self._start(name, writer.partitionBy(*partition_by))
 
@@ -181,7 +182,7 @@ class StreamRun:
                 handle(batch, batch_id)
 
         for log in writes:
-            self._require_own_output(name, log.root, log.has(0))
+            self._require_own_output(name, log.root, len(log.batch_ids()) - 1)
         self._start(name, rows.writeStream.outputMode("update").foreachBatch(handle_adaptively))
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
@@ -191,7 +192,8 @@ class StreamRun:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=self._pace.trigger_every)
-        writer = writer.option("checkpointLocation", (self._checkpoints / name).path)
+        checkpoint = (self._checkpoints / name).path
+        writer = writer.queryName(checkpoint).option("checkpointLocation", checkpoint)
         chosen = {key: self._spark.conf.get(key, usual) for key, usual in _STATE_DEFAULTS.items()}
         chosen[SHUFFLE_PARTITIONS] = str(shuffle_tasks(self._spark))
         with session_settings(self._spark, chosen):
@@ -203,15 +205,15 @@ class StreamRun:
                 query for query in self._queries if not query.awaitTermination(_POLL_SECONDS)
             ]
 
-    def _require_own_output(self, name: str, location: str, has_batches: bool) -> None:
-        """Refuse an output that does not go with the query's checkpoint.
+    def _require_own_output(self, name: str, location: str, last_written: int) -> None:
+        """Refuse an output that is not at the batch where the query's checkpoint stands.
 
-        A used output would skip a new query's batches as replays, and a new output would lack what
-        a resumed query has already written.
+        One that is ahead would skip new batches as replays, and one that is behind would lack what
+        the query has already written.
         """
         checkpoint = self._checkpoints / name
-        belongs = checkpoint.exists() if has_batches else not _lists_batches(checkpoint / "commits")
-        if not belongs:
+        finished, begun = _last_batch(checkpoint / "commits"), _last_batch(checkpoint / "offsets")
+        if not finished <= last_written <= begun:
             raise ValueError(
                 f"{location} and the restart state in {self._state.path} are not from the same "
                 "run. Use the pair that belongs together, or new locations for both."
@@ -225,9 +227,10 @@ class StreamRun:
         return f"{folder}{separator}{{{name}}}"
 
 
-def _lists_batches(folder: Location) -> bool:
-    """Whether one of Spark's own logs, whose files are named by batch number, has an entry."""
-    return any(name[0].isdigit() for name in folder.names())
+def _last_batch(folder: Location) -> int:
+    """The highest number in one of Spark's logs whose files are named by batch; -1 for none."""
+    stems = (name.partition(".")[0] for name in folder.names())
+    return max((int(stem) for stem in stems if stem.isdigit()), default=-1)
 
 
 def _compute(batch: DataFrame) -> None:

@@ -74,10 +74,6 @@ class UpsertTable:
             rows = latest_per_key(rows, self.keys, self._version_by)
         return self._among(rows, among).where(~self._removed).select(*self.changes.columns)
 
-    def changed_keys(self, batch_id: int) -> DataFrame:
-        """The key columns of the rows that a batch wrote."""
-        return self.changes.batch(batch_id).select(*self.keys)
-
     def before_and_after(self, batch_id: int, among: DataFrame | None = None) -> DataFrame:
         """Rows as they were before a batch, with delta -1, and as they are after it, with +1.
 
@@ -90,8 +86,9 @@ class UpsertTable:
             F.max_by(value, F.when(F.col(BATCH_ID) < batch_id, version)).alias("_before"),
             F.max_by(value, version).alias("_after"),
         )
-        touched = self._among(states, self.changed_keys(batch_id) if among is None else among)
-        signed = retract_and_add(touched, "_before", "_after")
+        if among is None:
+            among = self.changes.batch(batch_id).select(*self.keys)
+        signed = retract_and_add(self._among(states, among), "_before", "_after")
         return signed.select("*", "_after.*").drop("_after")
 
     def versions_since(self, floor: int, as_of: int, among: DataFrame) -> DataFrame:
@@ -103,7 +100,7 @@ class UpsertTable:
         version = F.col(self._version_by)
         usable = (
             copy
-            for copy in self._copies_up_to(as_of - 1)
+            for copy in self._copies_up_to(as_of)
             if self._copies.batch(copy).where(version > floor).isEmpty()
         )
         rows = self._rows(next(usable, None), as_of).drop(BATCH_ID)

@@ -17,8 +17,10 @@ from streamtables.plans.banking import (
     transactions,
 )
 from streamtables.sources.outputs import Snapshot
+from streamtables.sources.readers import table_path
 from streamtables.sources.schemas import TELLER_ENTRIES
 from tests.support import (
+    assert_matches_sql,
     at,
     crash_on_commit,
     deliver,
@@ -78,6 +80,14 @@ def test_strict_mode_fails_on_an_unreadable_value_and_publishes_nothing(spark, t
     assert not Snapshot(spark, output).exists()
 
 
+@pytest.mark.parametrize("job", [balances.backfill_balances, transactions.write_typed_table])
+def test_batch_jobs_quarantine_every_rejected_record_once(spark, sample_dir, tmp_path, job):
+    output, quarantine = folders(tmp_path, "output", "quarantine")
+    job(spark, table_path(sample_dir, "transaction_log"), output, quarantine)
+    set_aside = Snapshot(spark, quarantine).read().drop("ts")
+    assert_matches_sql(set_aside, sample_dir, expected_sql.REJECTED_TRANSACTIONS)
+
+
 def test_a_late_transaction_counts_but_never_moves_the_time_back(spark, tiny_slices):
     records = [
         (1, "ADA", transaction(100, "2024-03-04T00:00:02Z")),

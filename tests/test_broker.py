@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import datasource
 
 from streamtables.plans.logs.delivery import relay_to_topic
+from streamtables.plans.purchases.live_enrichment import stream_in_step
 from streamtables.plans.words.counts import stream_counts
 from streamtables.sources import broker
 from tests.support import START, folders
@@ -69,3 +70,9 @@ def test_counts_of_one_topic_are_relayed_to_another_once(spark, sent_records, tm
 def test_a_topic_needs_servers_and_a_name(location):
     with pytest.raises(ValueError, match="host:port/topic"):
         broker.Topic.at(location)
+
+
+def test_two_topics_cannot_be_read_in_step(spark, tmp_path):
+    outputs = folders(tmp_path, "inner", "left", "state")
+    with pytest.raises(ValueError, match="one order over both logs"):
+        stream_in_step(spark, "kafka://one:1/purchases", "kafka://one:1/profiles", *outputs)

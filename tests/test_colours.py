@@ -42,7 +42,7 @@ def test_the_backfill_takes_other_colours_and_keeps_an_emptied_one(spark, tmp_pa
     source = deliver(tmp_path / "lines", [*LINES, (5, None, "ada,teal"), (6, None, ",")])
     output, users, quarantine = folders(tmp_path, "counts", "users", "quarantine")
     allowed = ["Teal", "red", "tan"]
-    result = tallies.backfill_counts(spark, source, output, users, quarantine, allowed)
+    result = tallies.backfill_counts(spark, source, output, users, quarantine, colours=allowed)
 
     assert rows_of(result) == [("red", 0), ("teal", 1)]
     assert rows_of(Snapshot(spark, users).read()) == [("ada", "teal", 5)]

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from streamtables.plans.banking.balances import backfill_balances
 from streamtables.plans.logs import delivery, wire
 from streamtables.sources.outputs import Snapshot
 from streamtables.sources.readers import table_path
@@ -21,7 +22,8 @@ def test_text_files_are_ingested_once_with_any_line_ending(spark, tmp_path):
 
 
 def test_shards_keep_each_key_together_and_are_stored_in_offset_order(spark, sample_dir, tmp_path):
-    written = delivery.write_shards(spark, table_path(sample_dir, "purchase_log"), str(tmp_path), 3)
+    source = table_path(sample_dir, "purchase_log")
+    written = delivery.write_shards(spark, source, str(tmp_path), shards=3)
     originals = rows_of(run_sql(sample_dir, "SELECT DISTINCT * FROM purchase_log"))
     assert rows_of(written.drop("shard", "log_offset")) == originals
 
@@ -56,3 +58,13 @@ def test_cleaning_a_dump_twice_equals_cleaning_it_once(spark, sample_dir, tmp_pa
 
     assert Path(Snapshot(spark, once).folder(0), "topic=meter-readings").is_dir()
     assert rows_of(wire.compact_dump(spark, once, settings, twice)) == rows_of(cleaned)
+
+
+def test_a_topic_of_an_unpacked_dump_is_input_for_another_job(spark, sample_dir, tmp_path):
+    sources = table_path(sample_dir, "wire_records"), table_path(sample_dir, "topic_settings")
+    logs, output, quarantine = folders(tmp_path, "logs", "balances", "quarantine")
+    unpacked = wire.unpack_dump(spark, *sources, logs).where("topic = 'ledger-moves'")
+    balances = backfill_balances(spark, f"{logs}/topic=ledger-moves", output, quarantine)
+
+    (counted,) = balances.groupBy().sum("txn_count").first()
+    assert 0 < counted == unpacked.count() - Snapshot(spark, quarantine).read().count()

@@ -54,7 +54,9 @@ def test_segments_are_tighter_than_cuts_along_any_one_feature(spark, medium_dir,
 
 
 def test_accounts_that_are_all_alike_share_one_segment(spark, tmp_path):
-    source = deliver(tmp_path / "log", [(seq, f"A{seq}", transaction(7)) for seq in range(3)])
+    alike = [(seq, account, transaction(7)) for seq, account in enumerate(["A", "a", ""])]
+    uncounted = [alike[0], (8, None, transaction(1)), (9, "A", None)]
+    source = deliver(tmp_path / "log", alike + uncounted)
     result = segments.segment_accounts(spark, source, *folders(tmp_path, "segments", "model"))
     assert rows_of(result.select("segment")) == [(0,)] * 3
 
@@ -79,6 +81,20 @@ def test_the_repeat_model_beats_counting_and_never_sees_the_held_out_days(
     assert np.allclose([row[3] for row in rows_of(blind)], chances, atol=1e-6)
 
 
+def test_steady_buyers_are_likelier_to_return_than_heavy_buyers_who_stopped(spark, tmp_path):
+    visits = [(f"steady{n}", day) for n in range(20) for day in range(n % 5, 56, 5)]
+    visits += [(f"gone{n}", n % 4) for n in range(20) for _ in range(30)] + [("", 0), ("new", 55)]
+    records = [(seq, buyer, "", at(days=day)) for seq, (buyer, day) in enumerate(visits)]
+    uncounted = [records[-2], (-1, None, "item"), (-2, "gone0", None, at(days=50))]
+    source = deliver(tmp_path / "log", records + uncounted)
+    outputs = folders(tmp_path, "scores", "model")
+    rows = rows_of(repeat_model.score_buyers(spark, source, *outputs, held_out_days=14))
+
+    assert len(rows) == 41
+    assert rows[0][:3] == ("", 1, False)
+    assert all(again == (chance > 0.5) == ("steady" in buyer) for buyer, _, again, chance in rows)
+
+
 def test_suggestions_are_new_to_the_buyer_and_beat_popularity(spark, medium_dir, purchases):
     owned, bought_later, suggested = defaultdict(set), defaultdict(set), defaultdict(list)
     for products, records in zip((owned, bought_later), purchases):
@@ -102,7 +118,8 @@ def test_suggestions_are_new_to_the_buyer_and_beat_popularity(spark, medium_dir,
 def test_a_buyer_gets_fewer_suggestions_only_if_fewer_products_are_left(spark):
     bought = {"all": "abcdefgh", "most": "abcdef", "loner": "z"}
     pairs = [(buyer, product) for buyer, products in bought.items() for product in products]
-    result = recommendations.suggest(log(spark, [(n, *pair) for n, pair in enumerate(pairs)]))
+    pairs += [("most", "a"), (None, "y"), ("nobody", None)]
+    result = recommendations.suggest(log(spark, [(n, *pair) for n, pair in enumerate(pairs)] * 2))
 
     suggested = defaultdict(str)
     for buyer, _, product in rows_of(result):

@@ -92,7 +92,7 @@ def test_a_live_job_follows_new_files_until_it_is_stopped(spark, tmp_path):
     published = counts.count_table(spark, output).changes
 
     with ThreadPoolExecutor() as pool:
-        job = pool.submit(counts.stream_counts, spark, source, output, quarantine, state, pace)
+        job = pool.submit(counts.stream_counts, spark, source, output, quarantine, state, pace=pace)
         try:
             for batch_id in (0, 1):
                 deadline = time.monotonic() + 120

@@ -34,10 +34,10 @@ def test_the_stream_publishes_only_changed_counts_and_quarantines_null_lines(spa
 
 
 def test_a_rerun_of_the_backfill_replaces_its_tables(spark, tmp_path):
-    source = deliver(tmp_path / "lines", [(1, None, "a a"), (2, None, None)])
+    source = deliver(tmp_path / "lines", [(1, None, "'a a'"), (2, None, None)])
     output, quarantine = folders(tmp_path, "counts", "quarantine")
-    for _ in range(2):
-        counts.backfill_counts(spark, source, output, quarantine)
+    assert rows_of(counts.backfill_counts(spark, source, output, quarantine)) == [("", 1), ("a", 2)]
+    counts.backfill_counts(spark, source, output, quarantine, drop_empty=True)
 
     assert rows_of(Snapshot(spark, output).read()) == [("a", 2)]
     assert rows_of(Snapshot(spark, quarantine).read().select("seq", "reason")) == [(2, "null_text")]
@@ -77,7 +77,7 @@ def test_frequent_words_keep_their_bounds_with_bounded_state(spark, tmp_path):
         found = [f"w{int(draw.paretovariate(0.3))}" for _ in range(4000)] + [favourite] * 260
         truth.update(found)
         source = deliver(tmp_path / "lines", [(1, None, " ".join(found).upper()), (2, None, None)])
-        return trends.stream_frequent_words(spark, source, output, state, share)
+        return trends.stream_frequent_words(spark, source, output, state, min_share=share)
 
     run_on_more_lines("early")
     with crash_on_commit("summaries", after=True):
