@@ -97,7 +97,10 @@ def stream_scores(
     threshold: float = 4.0,
     pace: Pace = DRAIN,
 ) -> DataFrame:
-    """Score every transaction sent after the learned history by how unusual it is."""
+    """Score every transaction sent after the learned history by how unusual it is.
+
+    A restart takes up the newest model but keeps the first one's cut, so no transaction is skipped.
+    """
     stored = Snapshot(spark, model)
     version = stored.version()
     habits, notes = stored.read(version), stored.notes(version)
@@ -116,7 +119,8 @@ def stream_scores(
         hours.add(batch_id, batch.withColumn("seen", F.lit(1)))
 
     with run:
-        recent = run.read(source, in_seq_order=True).where(~sent_before(notes["cut"]))
+        cut = run.remember("cut", notes["cut"])
+        recent = run.read(source, in_seq_order=True).where(~sent_before(cut))
         hour_start = period_start("ts", HOUR_SECONDS)
         arriving = valid_transactions(recent, "ts").withColumn("hour_start", hour_start)
         run.each_batch("scores", arriving, score, [scores, hours.changes])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from streamtables.functions.instants import utc_day
 from streamtables.operators.quarantine import QUARANTINE_COLUMNS, REASON
+from streamtables.operators.records import drop_resent
 from streamtables.operators.running import (
     Running,
     running_count,
@@ -20,19 +21,19 @@ from streamtables.operators.running import (
 )
 from streamtables.plans.banking.transactions import (
     account_slices,
-    distinct_checked,
+    check_transactions,
     typed_records,
     valid_transactions,
 )
 from streamtables.session import cached
 from streamtables.sources.outputs import Snapshot
-from streamtables.sources.readers import read_log
+from streamtables.sources.readers import read_log, spread
 
 # The rank of an estimated quantile is off by at most one part in this many.
 _QUANTILE_ACCURACY = 1000
 
 
-def account_totals(transactions: DataFrame, *further_keys: Column) -> DataFrame:
+def account_totals(transactions: DataFrame, *further_keys: str) -> DataFrame:
     """Each account's `txn_count`, `balance` and `last_time`, over a batch or a stream."""
     return transactions.groupBy("account", *further_keys).agg(
         F.count("*").alias("txn_count"),
@@ -64,9 +65,10 @@ def backfill_balances(
     Each rejected record passes through the aggregation as a group of its own, so both outputs come
     from one reading of the log and only the totals are cached.
     """
-    checked = distinct_checked(read_log(spark, source), strict)
+    checked = check_transactions(spread(read_log(spark, source)), strict)
     reject = F.when(F.col(REASON).isNotNull(), F.struct(*QUARANTINE_COLUMNS)).alias("reject")
-    with cached(account_totals(checked.withColumn("account", F.col("rec_key")), reject)) as groups:
+    records = checked.select("seq", F.col("rec_key").alias("account"), "amount", "made_at", reject)
+    with cached(account_totals(drop_resent(records), "reject")) as groups:
         is_reject = F.col("reject").isNotNull()
         Snapshot(spark, quarantine).publish(groups.where(is_reject).select("reject.*"))
         return Snapshot(spark, output).publish(groups.where(~is_reject).drop("reject"))

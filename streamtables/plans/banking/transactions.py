@@ -15,7 +15,6 @@ from streamtables.functions.json_objects import as_text, as_whole_number, strict
 from streamtables.operators.quarantine import REASON, accepted, fail_on, rejected
 from streamtables.operators.records import drop_resent
 from streamtables.operators.slices import MIN_SLICE_ROWS, KeySlices, plan_slices
-from streamtables.session import cached
 from streamtables.sources.outputs import Snapshot
 from streamtables.sources.readers import read_log, spread
 
@@ -75,17 +74,16 @@ def write_typed_table(
     spark: SparkSession, source: str, output: str, quarantine: str, *, strict: bool = False
 ) -> DataFrame:
     """Turn the raw transaction log into a typed table, and quarantine what cannot count."""
-    with cached(distinct_checked(read_log(spark, source), strict)) as checked:
-        Snapshot(spark, quarantine).publish(rejected(checked))
-        typed = accepted(checked).select(
-            "seq",
-            F.col("rec_key").alias("account"),
-            "payer",
-            "amount",
-            F.unix_millis("made_at").alias("epoch_ms"),
-            format_instant("made_at").alias("time_text"),
-        )
-        return Snapshot(spark, output).publish(typed)
+    write_quarantine(spark, source, quarantine, strict=strict)
+    typed = valid_transactions(read_log(spark, source), "payer", "made_at").select(
+        "seq",
+        "account",
+        "payer",
+        "amount",
+        F.unix_millis("made_at").alias("epoch_ms"),
+        format_instant("made_at").alias("time_text"),
+    )
+    return Snapshot(spark, output).publish(typed)
 
 
 def write_quarantine(
@@ -95,13 +93,6 @@ def write_quarantine(
     return Snapshot(spark, output).publish(rejected_transactions(read_log(spark, source), strict))
 
 
-def distinct_checked(log: DataFrame, strict: bool) -> DataFrame:
-    """Each checked record once, for jobs that write both kinds. Only rejects keep their JSON."""
-    checked = check_transactions(spread(log), strict)
-    raw_if_rejected = F.when(F.col(REASON).isNotNull(), F.col("rec_value"))
-    return drop_resent(checked.withColumn("rec_value", raw_if_rejected))
-
-
 @functools.cache
 def _transaction_fields() -> Column:
     value = F.col("rec_value")

@@ -19,7 +19,7 @@ from streamtables.operators.running import (
     with_running,
 )
 from streamtables.operators.slices import plan_slices
-from streamtables.session import cached, materialize
+from streamtables.session import materialize
 from streamtables.sources.outputs import Snapshot
 from streamtables.sources.readers import read_log
 from streamtables.sources.schemas import TOPIC_SETTINGS, WIRE_RECORDS
@@ -30,23 +30,44 @@ IDENTITY = [*SHARD, "log_offset"]
 
 
 def decode(records: DataFrame, settings: DataFrame) -> DataFrame:
-    """Each record once, with `rec_key`, `text_value` or `long_value`, and a `status`.
+    """Add `rec_key`, `text_value`, `long_value` and a `status` to each record.
 
     The status is the first that applies of unknown_format, bad_key, tombstone, bad_value and ok.
     Only an ok record has a decoded value.
     """
-    return _decode_each(drop_resent(records, IDENTITY), settings)
+    value_format, value = F.col("value_format"), F.col("value_bytes")
+    text = decode_text(value)
+    is_text = (value_format == "string") | (
+        (value_format == "json") & strict_object(text).isNotNull()
+    )
+    contents = F.struct(
+        decode_text(F.col("key_bytes")).alias("rec_key"),
+        F.when(is_text, text).alias("text_value"),
+        F.when(value_format == "long", decode_long(value)).alias("long_value"),
+    )
+    decoded = with_fields_of(_with_settings(records, settings), contents)
+    bad_key = F.col("key_bytes").isNotNull() & F.col("rec_key").isNull()
+    known_format = value_format.isin("string", "long", "json").eqNullSafe(True)
+    status = (
+        F.when(~known_format, "unknown_format")
+        .when(bad_key, "bad_key")
+        .when(value.isNull(), "tombstone")
+        .when(F.col("text_value").isNull() & F.col("long_value").isNull(), "bad_value")
+        .otherwise("ok")
+    )
+    values = {name: F.when(~bad_key, F.col(name)) for name in ("text_value", "long_value")}
+    return decoded.withColumns({"status": status, **values}).drop("value_format", "cleanup_policy")
 
 
 def decode_dump(
     spark: SparkSession, source: str, settings: str, output: str, quarantine: str
 ) -> DataFrame:
     """Convert a dump to a typed log, quarantine what cannot be read, and report on each record."""
-    with cached(decode(*_read_dump(spark, source, settings))) as decoded:
-        typed = decoded.where(_readable()).drop("key_bytes", "value_bytes")
-        unreadable = decoded.where(~_readable()).drop("text_value", "long_value")
-        set_aside = Snapshot(spark, quarantine).publish(unreadable)
-        written = Snapshot(spark, output).publish(typed)
+    decoded = decode(*_read_dump(spark, source, settings))
+    typed = decoded.where(_readable()).drop("key_bytes", "value_bytes")
+    unreadable = decoded.where(~_readable()).drop("text_value", "long_value")
+    set_aside = Snapshot(spark, quarantine).publish(drop_resent(unreadable, IDENTITY))
+    written = Snapshot(spark, output).publish(drop_resent(typed, IDENTITY))
     report = written.unionByName(set_aside, allowMissingColumns=True)
     return report.select(*IDENTITY, "status", "rec_key", "text_value", "long_value")
 
@@ -95,7 +116,7 @@ def as_record_logs(records: DataFrame, settings: DataFrame) -> DataFrame:
 
     A topic of numbers gets their decimal text as its values.
     """
-    decoded = _decode_each(in_common_order(records), settings).where(_readable())
+    decoded = decode(in_common_order(records), settings).where(_readable())
     value = F.coalesce("text_value", F.col("long_value").cast("string"))
     return decoded.select("topic", "seq", "ts", "rec_key", value.alias("rec_value"))
 
@@ -159,31 +180,6 @@ def archive_contents(archive: DataFrame) -> DataFrame:
     )
 
 
-def _decode_each(records: DataFrame, settings: DataFrame) -> DataFrame:
-    value_format, value = F.col("value_format"), F.col("value_bytes")
-    text = decode_text(value)
-    is_text = (value_format == "string") | (
-        (value_format == "json") & strict_object(text).isNotNull()
-    )
-    contents = F.struct(
-        decode_text(F.col("key_bytes")).alias("rec_key"),
-        F.when(is_text, text).alias("text_value"),
-        F.when(value_format == "long", decode_long(value)).alias("long_value"),
-    )
-    decoded = with_fields_of(_with_settings(records, settings), contents)
-    bad_key = F.col("key_bytes").isNotNull() & F.col("rec_key").isNull()
-    known_format = value_format.isin("string", "long", "json").eqNullSafe(True)
-    status = (
-        F.when(~known_format, "unknown_format")
-        .when(bad_key, "bad_key")
-        .when(value.isNull(), "tombstone")
-        .when(F.col("text_value").isNull() & F.col("long_value").isNull(), "bad_value")
-        .otherwise("ok")
-    )
-    values = {name: F.when(~bad_key, F.col(name)) for name in ("text_value", "long_value")}
-    return decoded.withColumns({"status": status, **values}).drop("value_format", "cleanup_policy")
-
-
 def _readable() -> Column:
     return F.col("status").isin("ok", "tombstone")
 

@@ -20,6 +20,7 @@ from streamtables.sources.files import Location
 
 BATCH_ID = "batch_id"
 
+_MARKERS_READ_SINGLY = 100
 _LOG = logging.getLogger(__name__)
 
 
@@ -138,10 +139,16 @@ class BatchLog(_NumberedFolders):
 
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with the column `BATCH_ID`."""
-        chosen = self.batch_ids() if batch_ids is None else batch_ids
-        folders = [self.folder(batch_id) for batch_id in chosen]
+        folders = self._all_folders() if batch_ids is None else list(map(self.folder, batch_ids))
         schema = f"{self.schema}, {BATCH_ID} bigint"
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(f"{schema}, attempt string").option("basePath", self.root)
         return reader.parquet(*folders).drop("attempt")
+
+    def _all_folders(self) -> list[str]:
+        """A long log's markers are read by a Spark job, which gives one short row per batch."""
+        if not self.has(_MARKERS_READ_SINGLY):
+            return list(map(self.folder, self.batch_ids()))
+        markers = self.spark.read.schema("folder string").json(f"{self._markers.path}/*.json")
+        return [f"{self.root}/{marker.folder}" for marker in markers.collect()]

@@ -111,6 +111,12 @@ class StreamRun:
         """An `UpsertTable` that is part of the job's restart state rather than of its output."""
         return UpsertTable(self._spark, (self._state / name).path, schema, keys, **options)
 
+    def remember(self, name: str, value: int) -> int:
+        """Return the value that the job's first run gave, whatever a later run gives."""
+        if not (self._state / name).exists():
+            self._state.add_file(name, str(value))
+        return int((self._state / name).read_text())
+
     def append(
         self, name: str, rows: DataFrame, location: str, partition_by: Sequence[str] = ()
     ) -> None:

@@ -1,6 +1,6 @@
 """A stored table that a stream keeps current by appending the rows that changed."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,10 +17,10 @@ COMPACT_EVERY_SETTING = "spark.streamtables.compactEvery"
 class UpsertTable:
     """A log of changed rows, read as the latest row of each key.
 
-    A micro-batch writes only what it changes. Every 16 batches (`COMPACT_EVERY_SETTING`) the whole
-    table is written as well, so a read never covers more than one full copy and that many batches.
-    The table can be read as of any batch, which lets a replayed batch start from the same rows as
-    its first attempt.
+    A micro-batch writes only what it changes. Every 16th batch (`COMPACT_EVERY_SETTING`) also
+    compacts the last 16 into one folder, every 32nd the last 32, and so on. A read thus opens few
+    folders, and a row is rewritten only a logarithmic number of times. The table can be read as of
+    any batch, which lets a replayed batch start from the same rows as its first attempt.
 
     By default the latest batch wins, and a batch holds one row per key. With `version_by` the
     highest value of that column wins whenever it arrived, and a batch may hold several versions
@@ -39,25 +39,27 @@ class UpsertTable:
     ):
         self.keys = list(keys)
         self.changes = BatchLog(spark, f"{root}/changes", schema)
-        self._copies = BatchLog(spark, f"{root}/compacted", schema)
+        self._compacted = BatchLog(spark, f"{root}/compacted", schema)
         self._version_by = version_by
         self._removed = F.lit(False) if removed is None else removed
         self._compact_every = int(spark.conf.get(COMPACT_EVERY_SETTING, "16"))
 
     def seed(self, rows: DataFrame, **notes: Any) -> dict[str, Any]:
         """Set the contents as of `SEED_BATCH`. Only the first call counts; return its notes."""
-        self._copies.append(SEED_BATCH, rows, **notes)
-        return self._copies.notes(SEED_BATCH)
+        self._compacted.append(SEED_BATCH, rows, **notes)
+        return self._compacted.notes(SEED_BATCH)
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Apply a micro-batch's changed rows. A replayed batch changes nothing."""
         self.changes.append(batch_id, rows)
-        if (batch_id + 1) % self._compact_every == 0:
-            self._copies.append(batch_id, self.read(batch_id))
+        span = _span_ending_at(batch_id)
+        if span >= self._compact_every:
+            recent = self._rows(batch_id, first=batch_id - span + 1)
+            self._compacted.append(batch_id, self._latest(recent))
 
     def add(self, batch_id: int, amounts: DataFrame) -> None:
         """Add `amounts` to a table whose other columns are all sums, and upsert the new totals."""
-        measures = [name for name in self.changes.columns if name not in self.keys]
+        measures = self._value_columns()
         added = amounts.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in measures))
         stored = self.read(batch_id - 1).select(*self.keys, F.struct(*measures).alias("_stored"))
         totals = {name: F.col(name) + F.zeroifnull(f"_stored.{name}") for name in measures}
@@ -67,11 +69,10 @@ class UpsertTable:
         """The table now, or after batch `as_of`; only the keys found in `among`, if given."""
         if as_of is None:
             as_of = len(self.changes.batch_ids()) - 1
-        copy = next(self._copies_up_to(as_of), None)
-        rows = self._rows(copy, as_of)
-        single_write = as_of == copy or (copy is None and as_of == 0)
-        if not (single_write and self._version_by == BATCH_ID):
-            rows = latest_per_key(rows, self.keys, self._version_by)
+        rows = self._rows(as_of)
+        first_write = SEED_BATCH if self._compacted.has(SEED_BATCH) else 0
+        if as_of > first_write or self._version_by != BATCH_ID:
+            rows = self._latest(rows)
         return self._among(rows, among).where(~self._removed).select(*self.changes.columns)
 
     def before_and_after(self, batch_id: int, among: DataFrame | None = None) -> DataFrame:
@@ -79,41 +80,52 @@ class UpsertTable:
 
         This covers the keys that the batch changed, or those found in `among`.
         """
-        rows = self._rows(next(self._copies_up_to(batch_id - 1), None), batch_id)
-        values = [name for name in self.changes.columns if name not in self.keys]
-        value, version = F.when(~self._removed, F.struct(*values)), F.col(self._version_by)
-        states = rows.groupBy(*self.keys).agg(
+        value = F.when(~self._removed, F.struct(*self._value_columns()))
+        version = F.col(self._version_by)
+        changed = self.changes.read([batch_id])
+        by_key = self._rows(batch_id - 1).unionByName(changed).groupBy(*self.keys)
+        states = by_key.agg(
             F.max_by(value, F.when(F.col(BATCH_ID) < batch_id, version)).alias("_before"),
             F.max_by(value, version).alias("_after"),
         )
         if among is None:
-            among = self.changes.batch(batch_id).select(*self.keys)
+            among = changed.select(*self.keys)
         signed = retract_and_add(self._among(states, among), "_before", "_after")
         return signed.select("*", "_after.*").drop("_after")
 
     def versions_since(self, floor: int, as_of: int, among: DataFrame) -> DataFrame:
         """The version of each key in `among` that held at version `floor`, and all later ones.
 
-        A compacted copy that already reaches past `floor` has lost some of these, so the read
-        starts from the newest copy that does not.
+        A compacted folder that reaches past `floor` has lost some of these, so the batches behind
+        it are read instead.
         """
         version = F.col(self._version_by)
-        usable = (
-            copy
-            for copy in self._copies_up_to(as_of)
-            if self._copies.batch(copy).where(version > floor).isEmpty()
-        )
-        rows = self._rows(next(usable, None), as_of).drop(BATCH_ID)
-        held = latest_per_key(rows.where(version <= floor), self.keys, self._version_by)
-        return self._among(held, among).unionByName(rows.where(version > floor))
-
-    def _copies_up_to(self, as_of: int) -> Iterator[int]:
-        return (batch for batch in range(as_of, SEED_BATCH - 1, -1) if self._copies.has(batch))
-
-    def _rows(self, copy: int | None, as_of: int) -> DataFrame:
-        if copy is None:
-            return self.changes.read(range(as_of + 1))
-        return self._copies.read([copy]).unionByName(self.changes.read(range(copy + 1, as_of + 1)))
+        stored = self._rows(as_of, usable=lambda rows: rows.where(version > floor).isEmpty())
+        held = self._among(self._latest(stored.where(version <= floor)), among)
+        return held.unionByName(stored.where(version > floor)).drop(BATCH_ID)
+
+    def _rows(
+        self, last: int, first: int = SEED_BATCH, usable: Callable[[DataFrame], bool] | None = None
+    ) -> DataFrame:
+        """What the batches `first` to `last` wrote, from `usable` compacted folders if possible."""
+        compacted, single = [], []
+        while last >= max(first, 0):
+            if self._compacted.has(last) and (not usable or usable(self._compacted.batch(last))):
+                compacted.append(last)
+                last -= _span_ending_at(last)
+            else:
+                single.append(last)
+                last -= 1
+        if first == SEED_BATCH and self._compacted.has(SEED_BATCH):
+            compacted.append(SEED_BATCH)
+        rows = self.changes.read(single)
+        return rows.unionByName(self._compacted.read(compacted)) if compacted else rows
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.keys, self._version_by)
+
+    def _value_columns(self) -> list[str]:
+        return [name for name in self.changes.columns if name not in self.keys]
 
     def _among(self, rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
         """Keep the rows whose key, or part of a key, is wanted.
@@ -128,3 +140,9 @@ class UpsertTable:
             # Part of a key can be hot. Spark splits a skewed join only between fresh shuffles.
             distinct = distinct.hint("rebalance")
         return rows.join(distinct, wanted.columns, "left_semi")
+
+
+def _span_ending_at(batch_id: int) -> int:
+    """The largest power of two that divides the number of batches up to this one."""
+    batches = batch_id + 1
+    return batches & -batches

@@ -145,6 +145,8 @@ def test_odd_amounts_and_bursts_are_unusual_only_for_accounts_that_never_had_the
     anomalies.learn_habits(spark, source, model)
     anomalies.stream_scores(spark, source, model, output, state)
     deliver(tmp_path / "log", burst + newcomer)
+    later_history = deliver(tmp_path / "later", history + records(9000, "SMALL", [20], 60, 1))
+    anomalies.learn_habits(spark, later_history, model)
     scores = anomalies.stream_scores(spark, source, model, output, state)
 
     rows = rows_of(scores.select("seq", "place_in_hour", "unusual"))

@@ -47,7 +47,10 @@ def test_a_second_writer_cannot_replace_a_marker(spark, tmp_path):
     assert (folder / "0.json").read_text() == "first"
 
 
-def test_a_log_holds_each_batch_once(spark, tmp_path):
+@pytest.mark.parametrize("long_log", [False, True])
+def test_a_log_holds_each_batch_once(spark, tmp_path, monkeypatch, long_log):
+    if long_log:
+        monkeypatch.setattr("streamtables.sources.outputs._MARKERS_READ_SINGLY", 1)
     output = BatchLog(spark, str(tmp_path), PAIRS)
     with crash_on_commit(after=False):
         output.append(0, frame(spark, [("half-written", 0)], PAIRS))
@@ -73,6 +76,20 @@ def test_totals_can_be_read_as_of_any_batch_across_compactions(spark, tmp_path):
     assert all("compacted" in name for name in table.read().inputFiles())
 
 
+def test_a_long_history_is_read_from_few_folders_without_rewriting_idle_rows(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), PAIRS, ["key"], removed=F.col("value") == 0)
+    table.upsert(0, frame(spark, [("idle", 1), ("gone", 1)], PAIRS))
+    for batch_id in range(1, 7):
+        removal = [("gone", 0)] if batch_id == 4 else []
+        table.upsert(batch_id, frame(spark, [("busy", batch_id), *removal], PAIRS))
+
+    assert rows_of(table.read()) == [("busy", 6), ("idle", 1)]
+    opened = {"/".join(name.split("/")[-4:-2]) for name in table.read().inputFiles()}
+    assert opened == {"compacted/batch_id=3", "compacted/batch_id=5", "changes/batch_id=6"}
+    recent = BatchLog(spark, f"{tmp_path}/compacted", PAIRS).batch(5)
+    assert rows_of(recent) == [("busy", 5), ("gone", 0)]
+
+
 def test_a_versioned_table_ignores_stale_rows_and_keeps_superseded_ones(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), PAIRS, ["key"], version_by="value")
     for batch_id, versions in enumerate([[1, 3], [5], [2], [7, 9]]):
