@@ -3,9 +3,9 @@
 Such a step cannot be pre-aggregated, yet a hot key must not become one long task. Its slices are
 therefore folded side by side from guessed entry states, and folded again from better guesses
 until each slice starts from the very state in which the one before it ended. The result is then
-that of a sequential fold. Every pass settles at least one more slice per key. A step that adds
-to its state, or that forgets where it started, settles in a few passes however many slices
-there are.
+that of a sequential fold. A step that adds to its state, or that forgets within a slice where it
+started, settles in a few passes however many slices there are. Any other step still settles one
+more slice per pass, so at worst it takes as long as folding the slices in turn.
 """
 
 from collections.abc import Callable, Hashable, Iterator, Mapping
@@ -23,8 +23,8 @@ from streamtables.session import cached
 STATE_BEFORE = "state_before"
 STATE_AFTER = "state_after"
 
-# Below this many rows one task folds a key sooner than the extra passes would.
-MIN_FOLD_SLICE_ROWS = 50_000
+# Shorter slices save less time than a pass costs, and give a step little room to forget its start.
+MIN_FOLD_SLICE_ROWS = 250_000
 
 _OPENING = "_opening"
 

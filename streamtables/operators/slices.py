@@ -6,6 +6,7 @@ Any cut points give exact results; the sample only decides how even the slices a
 few rows is a single slice.
 """
 
+import bisect
 import contextlib
 import json
 import math
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, StructType
 
 from streamtables.session import cached, shuffle_tasks
 
@@ -37,7 +38,7 @@ class KeySlices:
     keys: Sequence[str]
     order: Sequence[str]
     cuts: Sequence[str]
-    cut_type: DataType
+    cut_type: StructType
 
     def window(self) -> WindowSpec:
         """Each slice's rows in order. Steps that use this window share one shuffle and one sort."""
@@ -45,22 +46,24 @@ class KeySlices:
 
     def is_split(self) -> Column:
         """Whether a row's key has several slices. As a filter this is applied right at the scan."""
-        hashes = {json.loads(cut)["key_hash"] for cut in self.cuts}
-        return _key_hash(self.keys).isin(sorted(hashes))
+        return _key_hash(self.keys).isin(sorted(set(self._cut_hashes())))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the column `SLICE`, which never falls along the order of one key's rows."""
-        position = _position(self.keys, self.order)
-        return self._count_cuts(rows, SLICE, lambda cut: cut <= position)
+        placed = rows.withColumn("_place", _position(self.keys, self.order).cast(self.cut_type))
+        return self._count_cuts(placed, SLICE, lambda cut: cut <= F.col("_place")).drop("_place")
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every slice of its key, which adds one row per cut point."""
         if not self.cuts:
-            return self.assign(rows)
-        key_hash = _key_hash(self.keys)
-        spans = self._count_cuts(rows, "_first", lambda cut: cut["key_hash"] < key_hash)
-        spans = self._count_cuts(spans, "_last", lambda cut: cut["key_hash"] <= key_hash)
-        return spans.select(*rows.columns, F.explode(F.sequence("_first", "_last")).alias(SLICE))
+            return rows.withColumn(SLICE, F.lit(0))
+        spans, key_hash = rows.withColumn("_hash", _key_hash(self.keys)), F.col("_hash")
+        spans = self._count_cuts(spans, "_first", lambda cut: cut["key_hash"] < key_hash)
+        hashes = self._cut_hashes()
+        key_ends = [[cut_hash, bisect.bisect_right(hashes, cut_hash)] for cut_hash in hashes]
+        next_cut = F.get(F.from_json(F.lit(json.dumps(key_ends)), "array<array<bigint>>"), "_first")
+        last = F.when(next_cut[0] == key_hash, next_cut[1].cast("int")).otherwise(F.col("_first"))
+        return spans.select(*rows.columns, F.explode(F.sequence("_first", last)).alias(SLICE))
 
     def assign_distinct(self, rows: DataFrame) -> DataFrame:
         """Like `assign`, but keep only one of the rows that are equal in keys and order."""
@@ -78,6 +81,9 @@ class KeySlices:
             return rows
         return rows.dropDuplicates([*self.order, *self.keys])
 
+    def _cut_hashes(self) -> list[int]:
+        return [json.loads(cut)["key_hash"] for cut in self.cuts]
+
     def _count_cuts(
         self, rows: DataFrame, name: str, passed: Callable[[Column], Column]
     ) -> DataFrame:
@@ -118,7 +124,7 @@ def plan_slices(
         sampled = positions.count() if derive else total * fraction
         stride = math.ceil(max(sampled / wanted, min_rows * fraction))
         cuts = _every_nth_of_key(positions, stride) if sampled > stride else ()
-    return KeySlices(keys, order, cuts, positions.schema["at"].dataType)
+    return KeySlices(keys, order, cuts, positions.schema["at"].dataType.toNullable())
 
 
 def _every_nth_of_key(positions: DataFrame, stride: int) -> tuple[str, ...]:
