@@ -16,6 +16,8 @@ _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# Without this a small cached aggregate keeps one partition per shuffle task.
+_COALESCE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -79,7 +81,8 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the actions inside the block; lost blocks are recomputed from lineage."""
-    rows.persist()
+    with session_settings(rows.sparkSession, _COALESCE_CACHE):
+        rows.persist()
     try:
         yield rows
     finally:
