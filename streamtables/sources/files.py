@@ -23,8 +23,9 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._handle)
 
-    def size(self) -> int:
-        return self._files.getFileStatus(self._handle).getLen()
+    def uri(self) -> str:
+        """The absolute address with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._handle).toUri().toASCIIString()
 
     def names(self) -> list[str]:
         """The names in this folder; none if it does not exist."""

@@ -1,7 +1,5 @@
 """Read stored logs and tables with a declared schema."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -9,9 +7,6 @@ from streamtables.sources.files import Location
 from streamtables.sources.outputs import Snapshot
 from streamtables.sources.schemas import RECORDS
 
-_FEW_FILES = 3
-_ROW_GROUP_BYTES = 128 * 2**20
-
 
 def data_files(spark: SparkSession, location: str) -> str:
     """Where a location's Parquet files lie, so that one job's snapshot can be another's input.
@@ -44,14 +39,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: str = RECO
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Before costly work per row, deal out a scan of a few small files to all cores.
-
-    Such files cannot be split, and are cheap to shuffle. Any larger input is left as it is.
-    """
-    spark = rows.sparkSession
-    files = [] if rows.isStreaming else rows.inputFiles()
-    if not 0 < len(files) <= _FEW_FILES:
-        return rows
-    if any(Location(spark, unquote(file)).size() > _ROW_GROUP_BYTES for file in files):
+    """Before costly work per row, deal out a scan that would leave half of the cores idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or not rows.inputFiles() or 2 * rows.rdd.getNumPartitions() > cores:
         return rows
-    return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows.repartition(cores)
