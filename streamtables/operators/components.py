@@ -1,51 +1,51 @@
 """Connected components by randomised contraction.
 
-In each pass every node joins the neighbour, or itself, with the lowest hash, and the edges move
-to those leaders. That removes a constant share of the nodes on average whatever the graph's shape,
-so even a long chain needs only a logarithmic number of ever smaller passes (Bögeholz, Brand and
-Todor, "In-database connected component analysis", ICDE 2020).
+In each pass every node joins the neighbour, or itself, with the lowest rank, and the edges move
+to those leaders. Random ranks remove a constant share of the nodes on average whatever the graph's
+shape, so even a long chain needs only a logarithmic number of ever smaller passes (Bögeholz, Brand
+and Todor, "In-database connected component analysis", ICDE 2020).
 """
 
 import itertools
-from collections.abc import Iterator
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamtables.operators.joins import lookup_join
-from streamtables.operators.slices import plan_slices
 from streamtables.session import materialize
 
-# Once a count shows no more edges than this, one task finishes sooner than further passes would.
-MAX_FINISHING_EDGES = 200_000
+# Two passes with the same ranks collapse any star, which fresh ranks would only halve.
+_PASSES_PER_RANKING = 3
 
 
-def connected_components(
-    edges: DataFrame, max_finishing_edges: int = MAX_FINISHING_EDGES
-) -> DataFrame:
-    """Each `node` of the edges `(a, b)`, with a `component` that only connected nodes share."""
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each `node` of the edges `(a, b)`, with its `component`: the least node that it can reach.
+
+    Every join is between stored tables, so Spark splits the edges of a hot node over many tasks.
+    """
     edges = materialize(edges.select("a", "b"), "edges")
     passes = []
-    for seed in itertools.count():
-        leaders = materialize(_leaders(edges, seed), "leaders")
-        passes.append(leaders)
-        edges = materialize(_contract(edges, leaders), "edges")
-        if edges.count() <= max_finishing_edges:
+    for number in itertools.count():
+        passes.append(materialize(_leaders(edges, number // _PASSES_PER_RANKING), "leaders"))
+        edges = materialize(_contract(edges, passes[-1]), "edges")
+        if edges.isEmpty():
             break
 
-    labels = _finish(edges)
-    for leaders in reversed(passes):
-        slices = plan_slices(leaders, ["leader"], ["node"])
-        joined = lookup_join(leaders, labels.withColumnRenamed("node", "leader"), slices, "left")
-        component = F.coalesce("component", "leader").alias("component")
-        labels = materialize(joined.select("node", component), "components")
-    return labels
+    labels = passes[-1].toDF("node", "component")
+    for leaders in reversed(passes[:-1]):
+        joined = leaders.join(labels.toDF("leader", "component"), "leader", "left")
+        labels = joined.select("node", F.coalesce("component", "leader").alias("component"))
+    labels = materialize(labels, "components")
+    least = labels.groupBy("component").agg(F.min("node").alias("least")).hint("rebalance")
+    named = labels.join(least, "component").select("node", F.col("least").alias("component"))
+    return materialize(named, "components")
+
 
+def _leaders(edges: DataFrame, ranking: int) -> DataFrame:
+    """Ranking 0 is by the nodes themselves, as most graphs here link groups to their first node."""
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str):
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("leader"))
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(F.lit(ranking), end) if ranking else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("leader"))
 
     ends = edges.select(
         F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("best")
@@ -54,32 +54,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    moved = edges
-    for end, other in (("a", "b"), ("b", "a")):
-        table = leaders.toDF(end, f"leader_{end}")
-        moved = lookup_join(moved, table, plan_slices(edges, [end], [other]), "inner")
+    moved = edges.join(leaders.toDF("a", "leader_a"), "a").join(leaders.toDF("b", "leader_b"), "b")
     ends = "leader_a", "leader_b"
     joining = moved.where(F.col("leader_a") != F.col("leader_b"))
     return joining.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Label the small remainder of the graph by union-find."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
-
-        def root(node):
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = node = parents[parent]
-            return node
-
-        for batch in batches:
-            node_type = batch["a"].type
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parents[root(a)] = root(b)
-        if nodes := list(parents):
-            columns = {"node": nodes, "component": [root(node) for node in nodes]}
-            yield pa.record_batch({name: pa.array(v, node_type) for name, v in columns.items()})
-
-    return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "component").schema)

@@ -21,14 +21,12 @@ def user_groups(log: DataFrame, fields: Sequence[str] = ("Email", "Handle")) ->
     """
     profiles = complete(log)
     members = connected_components(_links(profiles, fields))
-    groups = members.groupBy("component").agg(
-        F.min("node").alias("group_key"), F.count("*").alias("group_size")
-    )
-    linked = lookup_join(members, groups, plan_slices(members, ["component"], ["node"]), "inner")
+    sizes = members.groupBy("component").agg(F.count("*").alias("group_size"))
+    linked = lookup_join(members, sizes, plan_slices(members, ["component"], ["node"]), "inner")
     users = profiles.select("rec_key").distinct()
     return users.join(linked, F.col("rec_key") == F.col("node"), "left").select(
         "rec_key",
-        F.coalesce("group_key", "rec_key").alias("group_key"),
+        F.coalesce("component", "rec_key").alias("group_key"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
 

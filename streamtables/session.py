@@ -45,7 +45,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into the shared scratch space, where losing an executor costs nothing."""
     spark = rows.sparkSession
     folder = work_folder(spark, purpose)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -4,16 +4,13 @@ import itertools
 import random
 from collections import Counter, defaultdict
 
-import pytest
-
 from streamtables.operators.components import connected_components
 from streamtables.operators.frequent import shrink_counts
 from streamtables.operators.sessions import merge_spans
 from tests.support import at, frame, rows_of
 
 
-@pytest.mark.parametrize("finishing_edges", [8, 10_000], ids=["contracted", "finished_early"])
-def test_components_of_chains_stars_and_cycles(spark, finishing_edges):
+def test_components_of_chains_stars_and_cycles(spark):
     chain = random.Random(5).sample([f"chain{n}" for n in range(120)], 120)
     edges = [
         *itertools.pairwise(chain),
@@ -21,13 +18,13 @@ def test_components_of_chains_stars_and_cycles(spark, finishing_edges):
         *[("cycle0", "cycle1"), ("cycle1", "cycle2"), ("cycle2", "cycle0"), ("cycle1", "cycle0")],
         ("loop", "loop"),
     ]
-    labels = connected_components(frame(spark, edges, "a string, b string"), finishing_edges)
+    labels = connected_components(frame(spark, edges, "a string, b string"))
 
     members = defaultdict(list)
     for node, component in rows_of(labels):
         members[component].append(node.rstrip("0123456789"))
     expected = [["chain"] * 120, ["cycle"] * 3, ["loop"], ["star"] * 61]
-    assert sorted(members.values()) == expected
+    assert members == dict(zip(["chain0", "cycle0", "loop", "star"], expected))
 
 
 def test_spans_merge_across_a_gap_of_exactly_the_limit_and_inside_long_spans(spark):
