@@ -99,9 +99,9 @@ def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, content])
 
 
-def strings(values: pa.Array) -> list[str]:
-    """Python strings. Null is empty, and bytes that are not UTF-8 become U+FFFD."""
-    return [(raw or b"").decode(errors="replace") for raw in values.cast(pa.binary()).to_pylist()]
+def strings(values: pa.Array, errors: str = "replace") -> list[str]:
+    """Python strings. Null is empty, and by default bytes that are not UTF-8 become U+FFFD."""
+    return [(raw or b"").decode(errors=errors) for raw in values.cast(pa.binary()).to_pylist()]
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 from streamtables.llm.arrays import sized_batches
 
 MAX_BROADCAST_BYTES = 32 * 2**20
-ROW_KEY = "_row_key"
 
 _BYTES_PER_HASHED_ROW = 64
 
@@ -75,3 +74,12 @@ def broadcast_if_small(stored: DataFrame, payload_bytes: Column | None = None) -
     width = F.lit(0) if payload_bytes is None else F.zeroifnull(payload_bytes)
     size = stored.agg(F.sum(width + _BYTES_PER_HASHED_ROW)).first()[0] or 0
     return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+
+
+def join_by_row(
+    documents: DataFrame, stored: DataFrame, how: str, payload_bytes: Column | None = None
+) -> DataFrame:
+    """Join documents to a stored table that has their `row_key` in its column `document`."""
+    return documents.join(
+        broadcast_if_small(stored, payload_bytes), row_key() == stored["document"], how
+    )

@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from streamtables.llm.arrays import binaries, flat_bytes
+from streamtables.llm.arrays import binaries, flat_bytes, owners, ranges
 
 
 def byte_class(members: Iterable[int]) -> bytes:
@@ -40,6 +40,13 @@ class Words(NamedTuple):
         encoded = binaries(self.data, self.bounds).dictionary_encode()
         return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
 
+    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, first word and length of every run of `size` words. A shorter text is one."""
+        counts = np.diff(self.offsets)
+        windows = np.where(counts > 0, np.maximum(counts - size + 1, 1), 0)
+        text = owners(windows)
+        return text, ranges(self.offsets[:-1], windows), np.minimum(counts, size)[text]
+
 
 def split_words(texts: pa.Array, word_bytes: bytes, *, lower: bool = False) -> Words:
     """The maximal runs of `word_bytes` in each text. `lower` folds A-Z. Null has no words."""
