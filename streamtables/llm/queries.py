@@ -3,16 +3,114 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtables.llm import tables
+from streamtables.llm.contamination import contamination_report
+from streamtables.llm.frames import id_and_text
+from streamtables.llm.main_text import extract_main_text
+from streamtables.llm.near_duplicates import Similarity, group_near_duplicates
+from streamtables.llm.packing import pack_documents
+from streamtables.llm.postings import build_index
+from streamtables.llm.pseudonyms import pseudonymize, session_key
+from streamtables.llm.quality import fit_quality_model, with_signals
 from streamtables.llm.repeats import remove_repeats
-from streamtables.llm.tables import read_documents
+from streamtables.llm.token_files import TokenStore
+from streamtables.llm.tokens import Vocabulary, tokenizer_file
+from streamtables.llm.toxicity import fit_toxicity_model
+from streamtables.llm.warc import WarcArchive
+from streamtables.session import materialize, work_folder
+from streamtables.sources.readers import spread
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how much is left once 50-byte strings of earlier documents are cut out."""
-    return remove_repeats(read_documents(spark, data_dir), min_bytes=50).select(
+    return remove_repeats(tables.read_documents(spark, data_dir), min_bytes=50).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its basic counts and whether the weighted rules keep it."""
+    signals = materialize(with_signals(_texts(spark, data_dir)).drop("text"), "signals")
+    judged = fit_quality_model(signals).judge(signals)
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return judged.select("doc_id", *counts, "base_failed", "kept", "quality_probability")
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the words that lie in ten-word passages of benchmark items."""
+    index = build_index(_texts(spark, data_dir), work_folder(spark, "postings"))
+    return contamination_report(index, tables.read_benchmark(spark, data_dir), window=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page."""
+    articles = extract_main_text(spread(tables.read_pages(spark, data_dir)))
+    size = F.length("text").cast("bigint")
+    return articles.select("page_id", "url", "text", size.alias("n_chars"))
+
+
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of documents linked by sharing 80% of their word pairs."""
+    return group_near_duplicates(_texts(spark, data_dir), Similarity(shingle_words=2, percent=80))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, a toxicity score from a model that never saw a quarter of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = tables.read_labels(spark, data_dir).where(~held_out)
+    model = fit_toxicity_model(tables.read_documents(spark, data_dir), labels)
+    predicted = (F.col("score") >= 0.3).cast("int")
+    return model.score(_texts(spark, data_dir)).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, and describe each record as it is read back through the index."""
+    archive = WarcArchive(spark, work_folder(spark, "warc"))
+    index = archive.write(spread(tables.read_pages(spark, data_dir)), min_revisit_bytes=0)
+    return archive.read(index).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with stand-ins for its personal data, and what was replaced."""
+    rewritten = pseudonymize(_texts(spark, data_dir), session_key(spark), "replacements")
+    return rewritten.withColumn("n_replaced", F.size("replacements").cast("bigint"))
+
+
+def huffman_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all documents as coded token ids, and describe each as it is read back."""
+    store = TokenStore(spark, work_folder(spark, "token-files"))
+    store.write(_texts(spark, data_dir), Vocabulary(tokenizer_file("word_bpe_49k.json"), end_id=2))
+    return store.read().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def mixture_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of sequences of 1024 tokens that each mirror the corpus's mixture of sources."""
+    vocabulary = Vocabulary(tokenizer_file("byte_bpe_50k.json"), end_id=0)
+    pieces = pack_documents(spread(tables.read_documents(spark, data_dir)), vocabulary)
+    return piece_checksums(pieces).drop("ids")
+
+
+def piece_checksums(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with a checksum of their ids, by which a loader can verify them."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    place = "sequence_id", "offset"
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place, "source", "ids")
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(id_and_text(tables.read_documents(spark, data_dir)))
