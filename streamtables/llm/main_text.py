@@ -7,7 +7,7 @@ score to related paths, which saves the article's headings and lists, and a thre
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -39,6 +39,8 @@ _NUMBER = re.compile(r"[-_]\d+\b")
 _STORY_WEIGHT = 8.0
 _MIN_STORY_SHARE = 0.15
 _MIN_WRAPPER_SHARE = 0.4
+_POST_WEIGHT = 0.1
+_MAX_SIGNATURE_CHARACTERS = 40
 _ACROSS_CONTAINERS, _WITHIN_ARTICLE = 0.25, 0.85
 
 
@@ -58,12 +60,13 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
 
 def main_text(source: str, threshold: float = THRESHOLD) -> str:
-    """The blocks on paths whose smoothed score is at least `threshold` times the best one."""
+    """The blocks on paths whose smoothed score is at least `threshold` times the best path's."""
     elements, blocks = read_page(source)
     blocks = _without_furniture(elements, blocks)
     paths, path_of_block = _tag_paths(elements, blocks, _story(elements, blocks))
+    _mark_posts(paths)
     _smooth(paths)
-    least = threshold * max((path.smoothed for path in path_of_block), default=0)
+    least = threshold * max(paths, key=_Path.score).smoothed
     return "\n".join(
         block.text for block, path in zip(blocks, path_of_block) if 0 < least <= path.smoothed
     )
@@ -75,8 +78,10 @@ class _Path:
 
     parent: "_Path | None"
     tag: str
+    is_named: bool = False
     in_story: bool = False
     in_article: bool = False
+    in_post: bool = False
     is_container: bool = False
     elements: int = 0
     blocks: int = 0
@@ -95,11 +100,11 @@ class _Path:
             return 0.0
         length, marks = self.characters / len(self.holders), self.punctuation / len(self.holders)
         fused = length**0.5 * (self.characters / self.blocks) ** 0.25 * (1 + marks) ** 0.25
-        return fused * (_STORY_WEIGHT if self.in_story else 1)
+        return fused * (_STORY_WEIGHT if self.in_story else 1) * (_POST_WEIGHT if self.in_post else 1)
 
     def closeness(self) -> tuple[float, float]:
         """The share of a score that passes up to the parent path, and down from it."""
-        if self.tag == "a":
+        if self.tag == "a" or (self.in_post and not self.parent.in_post):
             return 0.0, 0.0
         lays_out_page = self.tag == "td" and self.is_container and not self.parent.in_story
         divides_story = self.tag in ("section", "header") and self.parent.in_story
@@ -113,22 +118,32 @@ class _Path:
 def _tag_paths(
     elements: list[Element], blocks: list[Block], story: Element | None
 ) -> tuple[list[_Path], list[_Path]]:
-    """All paths, parents first, and the path of each block. A step is a tag with its names."""
+    """All paths, parents first, and the path of each block.
+
+    A step is a tag with its names. Containers without names are told apart by their children's tags.
+    """
+    children = defaultdict(list)
+    for element in elements[1:]:
+        children[element.parent].append(element.tag)
     root = _Path(None, "body")
-    paths = {(None, "body", "", False): root}
+    paths = {(): root}
 
-    def extend(parent: _Path, tag: str, names: str = "", is_story: bool = False) -> _Path:
-        step = parent, tag, names, is_story
+    def extend(
+        parent: _Path, tag: str, names: str = "", shape: tuple = (), is_story: bool = False
+    ) -> _Path:
+        step = parent, tag, names, shape, is_story
         if step not in paths:
             in_article = parent.in_article or (is_story and tag == "article")
-            paths[step] = _Path(parent, tag, parent.in_story or is_story, in_article)
+            paths[step] = _Path(parent, tag, bool(names), parent.in_story or is_story, in_article)
         return paths[step]
 
     path_of = {elements[0]: root}
     for element in elements[1:]:
         parent, names = path_of[element.parent], _NUMBER.sub("", element.names)
         tag = "header" if "header" in _name_words(element) else element.tag
-        path_of[element] = extend(parent, tag, names, element is story)
+        inside = [] if names or tag not in ("div", "td") else children[element]
+        shape = frozenset(inside), len(inside) > 1
+        path_of[element] = extend(parent, tag, names, shape, element is story)
         path_of[element].elements += 1
         parent.is_container = True
 
@@ -146,6 +161,19 @@ def _tag_paths(
     return list(paths.values()), path_of_block
 
 
+def _mark_posts(paths: list[_Path]) -> None:
+    """Find comments and teasers: repeated containers that each hold a short line, as of an author."""
+    signatures = Counter()
+    for path in reversed(paths):
+        may_sign = path.tag not in TEXT_STRUCTURE or (path.tag == "p" and path.is_named)
+        if may_sign and path.characters <= _MAX_SIGNATURE_CHARACTERS * path.blocks:
+            signatures[path] = max(signatures[path], path.blocks)
+        signatures[path.parent] = max(signatures[path.parent], signatures[path])
+    for path in paths[1:]:
+        is_post = path.is_container and 2 <= path.elements <= signatures[path]
+        path.in_post = path.parent.in_post or (is_post and path.tag != "section")
+
+
 def _smooth(paths: list[_Path]) -> None:
     """Give each path the sum of all scores, each damped by the steps between the two paths."""
     for path in reversed(paths):
