@@ -17,7 +17,7 @@ from streamtables.llm.arrays import strings
 from streamtables.llm.frames import with_computed
 from streamtables.llm.markup import HEADINGS, TEXT_STRUCTURE, Block, Element, read_page
 
-THRESHOLD = 0.5
+THRESHOLD = 0.6
 
 # Tags, and words in a class, id or role, by which a page declares what surrounds its article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
@@ -41,7 +41,7 @@ _MIN_STORY_SHARE = 0.15
 _MIN_WRAPPER_SHARE = 0.4
 _POST_WEIGHT = 0.1
 _MAX_SIGNATURE_CHARACTERS = 40
-_ACROSS_CONTAINERS, _WITHIN_ARTICLE = 0.25, 0.85
+_ACROSS_CONTAINERS, _WITHIN_ARTICLE = 0.2, 0.9
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
