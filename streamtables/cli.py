@@ -7,7 +7,8 @@ import signal
 import threading
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamtables.plans.catalogue import JOBS
 from streamtables.session import build_session
@@ -48,7 +49,11 @@ def run_job(
     job, show = JOBS[settings.pop("job")], settings.pop("show")
     if "trigger_every" in settings:
         interval, files = settings.pop("trigger_every"), settings.pop("files_per_batch")
-        settings["pace"] = Pace(interval, files, stop)
+        rows, late = settings.pop("rows_per_range"), settings.pop("accept_late")
+        settings["pace"] = Pace(interval, files, stop, rows, late)
+    for name, parameter in inspect.signature(job).parameters.items():
+        if parameter.annotation == Column | None and settings[name]:
+            settings[name] = F.expr(settings[name])
     result = job(spark, **settings)
     if show:
         result.show(show, truncate=100)
@@ -67,6 +72,11 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
                 help="keep running, with a batch every '30 seconds' say (default: drain and end)",
             )
             command.add_argument("--files-per-batch", type=int, metavar="N", help="limit a batch")
+            ordered = command.add_argument_group("if the job needs its records in order")
+            ordered.add_argument("--rows-per-range", type=int, metavar="N", help="size of a step")
+            ordered.add_argument("--accept-late", action="store_true", help="apply, do not fail")
+        elif kind == Column | None:
+            command.add_argument(flag, metavar="SQL")
         elif kind is bool:
             command.add_argument(flag, action="store_true")
         elif parameter.default is parameter.empty:

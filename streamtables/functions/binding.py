@@ -1,4 +1,4 @@
-"""Evaluate a costly expression once although it is used several times."""
+"""Give names to expressions, so that a costly one is evaluated once however often it is used."""
 
 from collections.abc import Callable
 
@@ -11,12 +11,17 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def with_fields_of(rows: DataFrame, record: Column) -> DataFrame:
-    """Add the fields of the struct `record` as columns that are computed once per row.
+def with_fields_of(rows: DataFrame, fields: Column) -> DataFrame:
+    """Add the `fields` of a struct as columns that are computed once per row.
 
     Catalyst copies a projected expression into every filter that it pushes past the projection.
     It cannot push a filter on a generator's output, while filters on other columns still reach
     the scan.
     """
-    packed = rows.withColumn("_record", record)
+    packed = rows.withColumn("_record", fields)
     return packed.select(*rows.columns, F.inline(F.array("_record")))
+
+
+def record(**fields: Column) -> Column:
+    """A struct with the fields in the order given."""
+    return F.struct(*(value.alias(name) for name, value in fields.items()))

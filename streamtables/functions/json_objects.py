@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from streamtables.functions.binding import bind
+from streamtables.functions.binding import bind, record
 
 _ERROR = "_error"
 _STRICT = {
@@ -44,6 +44,15 @@ def as_text(field: Column) -> Column:
     return F.when(_is_string(field), field.cast("string"))
 
 
+def as_integer(text: Column, parsed: Column, name: str) -> Column:
+    """A field of the `strict_object` of `text` if it is a JSON integer of 64 bits, otherwise null.
+
+    A variant does not tell 5.0 from 5, so the field's digits are taken from the text.
+    """
+    written = F.from_json(text, f"`{name}` string")[name]
+    return F.when(~_is_string(parsed[name]), written.try_cast("bigint"))
+
+
 def as_whole_number(field: Column) -> Column:
     """A variant as a 64-bit integer.
 
@@ -57,8 +66,13 @@ def as_whole_number(field: Column) -> Column:
 
 def json_object(**fields: Column) -> Column:
     """A compact JSON object with the fields in the order given, nulls included."""
-    record = F.struct(*(value.alias(name) for name, value in fields.items()))
-    return F.to_json(record, {"ignoreNullFields": "false"})
+    return F.to_json(record(**fields), {"ignoreNullFields": "false"})
+
+
+def with_text_field(text: Column, name: str, value: Column) -> Column:
+    """A JSON object with its top-level field `name` set to a string, and its others kept."""
+    fields, new = F.from_json(text, "map<string, variant>"), value.cast("variant")
+    return F.to_json(F.transform_values(fields, lambda key, old: F.when(key == name, new).otherwise(old)))
 
 
 def _is_string(field: Column) -> Column:

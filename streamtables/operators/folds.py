@@ -1,151 +1,139 @@
 """Fold each key's rows in order with a step that depends on the state so far.
 
-Such a step cannot be pre-aggregated, yet a hot key must not become one long task. Its slices are
-therefore folded side by side from guessed entry states, and folded again from better guesses
-until each slice starts from the very state in which the one before it ended. The result is then
-that of a sequential fold. A step that adds to its state, or that forgets within a slice where it
-started, settles in a few passes however many slices there are. Any other step still settles one
-more slice per pass, so at worst it takes as long as folding the slices in turn.
+A key's rows are gathered into sorted chunks of bounded size, which Spark folds as arrays. Most keys
+have one chunk. Those of a hot key are folded side by side from guessed entry states, and again from
+better guesses, until each starts from the very state in which the one before it ended. The result
+is then that of a sequential fold. Good guesses settle in a few passes however many chunks there
+are, and the worst still settle one more chunk per pass.
 """
 
-from collections.abc import Callable, Hashable, Iterator, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Any
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, StructField, StructType
 
+from streamtables.functions.binding import bind
 from streamtables.operators.slices import SLICE, KeySlices
-from streamtables.session import cached
+from streamtables.session import materialize
 
 STATE_BEFORE = "state_before"
 STATE_AFTER = "state_after"
 
 # Shorter slices save less time than a pass costs, and give a step little room to forget its start.
 MIN_FOLD_SLICE_ROWS = 250_000
+MAX_CHUNK_ROWS = 500_000
 
-_OPENING = "_opening"
-
-# A slice's number, followed by the values of its key.
-_SliceId = tuple[Any, ...]
+_SCAN_BLOCK = 64
+_CHUNK = ["key", "chunk"]
 
 
 @dataclass(frozen=True)
 class Fold:
-    """An initial state and a deterministic `step(state, value) -> state`.
+    """An `initial` state and a deterministic `step(state, row) -> state`, all of them Columns.
 
-    States are non-null scalars of `state_type`.
+    The row is a struct of the input's columns; the state is any non-null value, such as a struct.
+    `predict(entry, tried_entry, tried_exit)` guesses the state after some rows from the outcome of
+    another entry state. It affects only the speed, and by default expects the same outcome again.
     """
 
-    initial: Hashable
-    step: Callable[[Any, Any], Hashable]
-    state_type: DataType = LongType()
+    initial: Column
+    step: Callable[[Column, Column], Column]
+    predict: Callable[[Column, Column, Column], Column] | None = None
+
 
+@dataclass(frozen=True)
+class Folded:
+    """Stored chunks of `rows` with their true `entry` states."""
 
-def scan_in_order(
-    rows: DataFrame, slices: KeySlices, value: str, fold: Fold, resume: DataFrame | None = None
-) -> DataFrame:
-    """Add `STATE_BEFORE` and `STATE_AFTER`: the key's state on either side of each row.
+    chunks: DataFrame
+    fold: Fold
 
-    `slices` names the keys, which are text or integer columns, and one order column. Rows that are
-    equal in both count once. A key that is listed in `resume`, a table of the keys and
-    `STATE_AFTER`, starts from there. Rows pass through the step in Arrow batches, so memory does
-    not depend on the size of a slice.
-    """
+    def final_states(self) -> DataFrame:
+        """Each key with its `STATE_AFTER` its last row."""
+        exits = self.chunks.select(*_CHUNK, _exit(self.fold))
+        last = exits.groupBy("key").agg(F.max_by("exit", "chunk").alias(STATE_AFTER))
+        return last.select("key.*", STATE_AFTER)
 
-    def in_order(part: DataFrame) -> DataFrame:
-        sliced = slices.assign_distinct(part)
-        opening = F.lit(fold.initial).cast(fold.state_type)
-        if resume is not None:
-            sliced = sliced.join(slices.replicate(resume), [*slices.keys, SLICE], "left")
-            opening = F.coalesce(STATE_AFTER, opening)
-        opens_slice = F.row_number().over(slices.window()) == 1
-        opened = sliced.select(*part.columns, SLICE, F.when(opens_slice, opening).alias(_OPENING))
-        return opened.sortWithinPartitions(*slices.keys, SLICE, *slices.order)
-
-    entries: Mapping[_SliceId, Hashable] = {}
-    if slices.cuts:
-        hot_rows = rows.where(slices.is_split()).select(*slices.keys, *slices.order, value)
-        with cached(in_order(hot_rows)) as ordered:
-            entries = _settle_entries(ordered, slices, value, fold)
-    return _scan_slices(in_order(rows), slices, value, fold, entries).drop(SLICE, _OPENING)
-
-
-def final_states(steps: DataFrame, slices: KeySlices) -> DataFrame:
-    """Each key with its `STATE_AFTER` the last of the rows that `scan_in_order` gave."""
-    return steps.groupBy(*slices.keys).agg(F.max_by(STATE_AFTER, *slices.order).alias(STATE_AFTER))
-
-
-def _scan_slices(
-    ordered: DataFrame,
-    slices: KeySlices,
-    value: str,
-    fold: Fold,
-    entries: Mapping[_SliceId, Hashable],
-) -> DataFrame:
-    """Fold every slice from its entry state, which is its key's opening state unless listed."""
-    step, id_columns = fold.step, [SLICE, *slices.keys]
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state = None
-        for batch in batches:
-            opens, state_type = batch[_OPENING].is_valid(), batch[_OPENING].type
-            firsts = batch.filter(opens)
-            slice_ids = zip(*(firsts[name].to_pylist() for name in id_columns))
-            entry_states = map(entries.get, slice_ids, firsts[_OPENING].to_pylist())
-            before, after = [], []
-            for is_first, item in zip(opens.to_numpy(False).tolist(), batch[value].to_pylist()):
-                state = next(entry_states) if is_first else state
-                before.append(state)
-                state = step(state, item)
-                after.append(state)
-            batch = batch.append_column(STATE_BEFORE, pa.array(before, state_type))
-            yield batch.append_column(STATE_AFTER, pa.array(after, state_type))
-
-    states = [StructField(name, fold.state_type) for name in (STATE_BEFORE, STATE_AFTER)]
-    return ordered.mapInArrow(scan, StructType([*ordered.schema.fields, *states]))
-
-
-def _settle_entries(
-    ordered: DataFrame, slices: KeySlices, value: str, fold: Fold
-) -> dict[_SliceId, Hashable]:
-    """Find each hot slice's true entry state. A pass collects at most two rows per cut point."""
-    trials: dict[_SliceId, dict[Hashable, Hashable]] = {}
-    entries: dict[_SliceId, Hashable] = {}
-    pending = ordered
-    (order,) = slices.order
+    def steps(self) -> DataFrame:
+        """Each row with its key's `STATE_BEFORE` and `STATE_AFTER` it."""
+        states = _states_before(F.col("rows"), F.col("entry"), self.fold.step)
+        scanned = self.chunks.select("key", "rows", states.alias(STATE_BEFORE))
+        rows = scanned.select("key", F.inline(F.arrays_zip("rows", STATE_BEFORE)))
+        after = self.fold.step(F.col(STATE_BEFORE), F.col("rows"))
+        return rows.select("key.*", "rows.*", STATE_BEFORE, after.alias(STATE_AFTER))
+
+
+def fold_by_key(
+    rows: DataFrame, slices: KeySlices, fold: Fold, resume: DataFrame | None = None
+) -> Folded:
+    """Fold along the keys and the order of `slices`. Rows that are equal in both count once.
+
+    A key that is listed in `resume`, a table of the keys and `STATE_AFTER`, starts from there.
+    """
+    others = [name for name in rows.columns if name not in (*slices.keys, *slices.order)]
+    part = F.floor((F.row_number().over(slices.window()) - 1) / MAX_CHUNK_ROWS)
+    gathered = (
+        slices.assign_distinct(rows)
+        .withColumn("_part", part)
+        .groupBy(*slices.keys, SLICE, "_part")
+        .agg(F.sort_array(F.collect_list(F.struct(*slices.order, *others))).alias("_rows"))
+    )
+    opening = fold.initial
+    if resume is not None:
+        gathered = gathered.join(slices.replicate(resume), [*slices.keys, SLICE], "left")
+        opening = F.coalesce(STATE_AFTER, opening)
+    described = gathered.select(F.struct(*slices.keys), F.struct(SLICE, "_part"), "_rows", opening)
+    chunks = materialize(described.toDF(*_CHUNK, "rows", "entry"), "chunks")
+
+    long_keys = chunks.groupBy("key").count().where(F.col("count") > 1).select("key")
+    if long_keys.isEmpty():
+        return Folded(chunks, fold)
+    entries = _settle(chunks.join(long_keys.hint("rebalance"), "key", "left_semi"), fold)
+    joined = chunks.join(entries, _CHUNK, "left")
+    return Folded(joined.withColumn("entry", F.coalesce("guess", "entry")).drop("guess"), fold)
+
+
+def _settle(chunks: DataFrame, fold: Fold) -> DataFrame:
+    """Each chunk's `guess` of its entry state, once all guesses have proved true."""
+
+    def pass_on(state: Column, trial: Column) -> Column:
+        if fold.predict is None:
+            return trial["exit"]
+        predicted = fold.predict(state, trial["entry"], trial["exit"])
+        return F.when(state == trial["entry"], trial["exit"]).otherwise(predicted)
+
+    trials = chunks.select(*_CHUNK, "entry", _exit(fold))
+    in_order = F.sort_array(F.collect_list(F.struct("chunk", "entry", "exit"))).alias("trials")
+    guesses = _states_before(F.col("trials"), F.col("trials")[0]["entry"], pass_on)
+    was_right = F.col("guess") == F.col("entry")
     while True:
-        scanned = _scan_slices(pending, slices, value, fold, entries).groupBy(SLICE, *slices.keys)
-        ends = scanned.agg(F.min_by(STATE_BEFORE, order), F.max_by(STATE_AFTER, order))
-        for *slice_id, entry, exit_state in ends.collect():
-            trials.setdefault(tuple(slice_id), {})[entry] = exit_state
-        entries = _chain_slices(trials)
-        untried = {part[0] for part, entry in entries.items() if entry not in trials[part]}
-        if not untried:
-            return entries
-        pending = ordered.where(F.col(SLICE).isin(sorted(untried)))
-
-
-def _chain_slices(
-    trials: Mapping[_SliceId, Mapping[Hashable, Hashable]],
-) -> dict[_SliceId, Hashable]:
-    """Hand each key's state from slice to slice, as far as the trials tell or suggest it."""
-    entries, reached = {}, {}
-    for slice_id in sorted(trials, key=lambda part: part[0]):
-        key, exit_by_entry = slice_id[1:], trials[slice_id]
-        opening = next(iter(exit_by_entry))
-        entries[slice_id] = reached.get(key, opening)
-        reached[key] = _likely_exit(exit_by_entry, entries[slice_id])
-    return entries
-
-
-def _likely_exit(exit_by_entry: Mapping[Hashable, Hashable], entry: Hashable) -> Hashable:
-    """The exit state of a slice for `entry`: exact if it has been tried, otherwise a guess."""
-    if entry in exit_by_entry:
-        return exit_by_entry[entry]
-    *earlier, (last_entry, last_exit) = exit_by_entry.items()
-    forgets_entry = any(exit_state == last_exit for _, exit_state in earlier)
-    numeric = all(type(state) is int for state in (entry, last_entry, last_exit))
-    return last_exit + entry - last_entry if numeric and not forgets_entry else last_exit
+        chained = trials.groupBy("key").agg(in_order).withColumn("guess", guesses)
+        unpacked = chained.select("key", F.inline(F.arrays_zip("trials", "guess")))
+        guessed = materialize(unpacked.select("key", "trials.*", "guess"), "guesses")
+        untried = guessed.where(~was_right).select(*_CHUNK, F.col("guess").alias("entry"))
+        if untried.isEmpty():
+            return guessed.select(*_CHUNK, "guess")
+        again = chunks.drop("entry").join(untried, _CHUNK).select(*_CHUNK, "entry", _exit(fold))
+        trials = guessed.where(was_right).drop("guess").unionByName(again)
+
+
+def _exit(fold: Fold) -> Column:
+    return F.aggregate("rows", "entry", fold.step).alias("exit")
+
+
+def _states_before(items: Column, entry: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The state before each item. Appending to an array copies it, so this goes block by block."""
+
+    def scan(block: Column, start: Column, advance: Callable[[Column, Column], Column]) -> Column:
+        def extend(states: Column, item: Column) -> Column:
+            return F.concat(states, F.array(bind(F.element_at(states, -1), lambda s: advance(s, item))))
+
+        return F.aggregate(F.slice(block, 1, F.size(block) - 1), F.array(start), extend)
+
+    def scan_blocks(blocks: Column) -> Column:
+        starts = scan(blocks, entry, lambda state, block: F.aggregate(block, state, step))
+        return F.flatten(F.zip_with(blocks, starts, lambda block, start: scan(block, start, step)))
+
+    firsts = F.sequence(F.lit(1), F.size(items), F.lit(_SCAN_BLOCK))
+    return bind(F.transform(firsts, lambda first: F.slice(items, first, _SCAN_BLOCK)), scan_blocks)

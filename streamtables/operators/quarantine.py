@@ -3,10 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamtables.session import materialize
+
 REASON = "reason"
 QUARANTINE_COLUMNS = ("seq", "ts", "rec_key", "rec_value", REASON)
 
 
+def checked_once(checked: DataFrame) -> DataFrame:
+    """Store the outcome of a costly check for several outputs. Only rejects keep their raw value."""
+    raw_value = F.when(F.col(REASON).isNotNull(), F.col("rec_value"))
+    return materialize(checked.withColumn("rec_value", raw_value), "checked")
+
+
 def accepted(checked: DataFrame) -> DataFrame:
     """The rows without a reason for rejection."""
     return checked.where(F.col(REASON).isNull()).drop(REASON)

@@ -36,7 +36,7 @@ def complete(log: DataFrame) -> DataFrame:
     return keyed(log).where(F.col("rec_value").isNotNull())
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str = "seq") -> DataFrame:
     """Each key's row with the highest `order`. Hot keys are reduced before the shuffle."""
     others = [name for name in rows.columns if name not in keys]
     winners = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), order).alias("_winner"))

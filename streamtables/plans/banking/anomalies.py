@@ -18,6 +18,7 @@ from streamtables.plans.banking.transactions import valid_transactions
 from streamtables.session import cached
 from streamtables.sources.outputs import BATCH_ID, BatchLog, Snapshot
 from streamtables.sources.readers import read_log
+from streamtables.streaming.ordered import Order, each_range
 from streamtables.streaming.runs import DRAIN, Pace, StreamRun
 
 _PRIOR_WEIGHT = 3.0
@@ -25,7 +26,8 @@ _MIN_SIZE_SPREAD = 0.1
 _MIN_FOLLOW_CHANCE = 0.001
 # Habits so loose that little stands out, for a log that has no history at all.
 _WITHOUT_HISTORY = {"usual_size": 5.0, "size_variance": 9.0, "follow_chance": 0.5}
-_ACCOUNT_HOUR = ["account", "hour_start"]
+# The hour comes first, so that the stored counts of past hours are not opened again.
+_ACCOUNT_HOUR = ["hour_start", "account"]
 
 
 def learn_habits(spark: SparkSession, source: str, model: str, *, open_days: int = 7) -> DataFrame:
@@ -118,12 +120,13 @@ def stream_scores(
         scores.append(batch_id, with_scores(known.fillna(notes["newcomer"]), threshold))
         hours.add(batch_id, batch.withColumn("seen", F.lit(1)))
 
+    def read(intake: StreamRun) -> DataFrame:
+        recent = valid_transactions(intake.read(source).where(~sent_before(cut)), "ts")
+        return recent.withColumn("hour_start", period_start("ts", HOUR_SECONDS))
+
     with run:
         cut = run.remember("cut", notes["cut"])
-        recent = run.read(source, in_seq_order=True).where(~sent_before(cut))
-        hour_start = period_start("ts", HOUR_SECONDS)
-        arriving = valid_transactions(recent, "ts").withColumn("hour_start", hour_start)
-        run.each_batch("scores", arriving, score, [scores, hours.changes])
+        each_range(run, read, Order("account"), score, [scores, hours.changes])
     return scores.read().drop(BATCH_ID)
 
 

@@ -57,21 +57,31 @@ def changelog(log: DataFrame) -> DataFrame:
     return with_running(records, account_slices(log), running_totals(), resent=True).drop("made_at")
 
 
-def backfill_balances(
-    spark: SparkSession, source: str, output: str, quarantine: str, *, strict: bool = False
-) -> DataFrame:
-    """Rebuild every account's count, balance and latest time from the whole stored log.
+def totals_and_rejects(log: DataFrame, strict: bool = False) -> DataFrame:
+    """The `account_totals` of a batch or a stream, with each rejected record as a further group.
 
-    Each rejected record passes through the aggregation as a group of its own, so both outputs come
-    from one reading of the log and only the totals are cached.
+    Both thus come from one parsing of the log, in a result that is small enough to cache.
     """
-    checked = check_transactions(spread(read_log(spark, source)), strict)
+    checked = check_transactions(spread(log), strict)
     reject = F.when(F.col(REASON).isNotNull(), F.struct(*QUARANTINE_COLUMNS)).alias("reject")
     records = checked.select("seq", F.col("rec_key").alias("account"), "amount", "made_at", reject)
-    with cached(account_totals(drop_resent(records), "reject")) as groups:
-        is_reject = F.col("reject").isNotNull()
-        Snapshot(spark, quarantine).publish(groups.where(is_reject).select("reject.*"))
-        return Snapshot(spark, output).publish(groups.where(~is_reject).drop("reject"))
+    return account_totals(drop_resent(records), "reject")
+
+
+def split_rejects(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two parts of `totals_and_rejects`."""
+    is_reject = F.col("reject").isNotNull()
+    return groups.where(~is_reject).drop("reject"), groups.where(is_reject).select("reject.*")
+
+
+def backfill_balances(
+    spark: SparkSession, source: str, output: str, quarantine: str, *, strict: bool = False
+) -> DataFrame:
+    """Rebuild every account's count, balance and latest time from the whole stored log."""
+    with cached(totals_and_rejects(read_log(spark, source), strict)) as groups:
+        totals, rejects = split_rejects(groups)
+        Snapshot(spark, quarantine).publish(rejects)
+        return Snapshot(spark, output).publish(totals)
 
 
 def daily_statements(log: DataFrame) -> DataFrame:

@@ -189,3 +189,94 @@ FROM ({_GUARDED_STEPS}) GROUP BY account
 DECLINED_WITHDRAWALS = f"""
 SELECT seq, account, amount, balance FROM ({_GUARDED_STEPS}) WHERE declined
 """
+
+_RECOUNT = """
+SELECT account, count(*) AS txn_count, sum(amount)::BIGINT AS balance,
+       greatest(max(made_at), TIMESTAMP '1970-01-01') AS last_time
+FROM valid GROUP BY account
+"""
+
+OVERDRAWN_ACCOUNTS = f"WITH {_CHECKED} {_RECOUNT} HAVING sum(amount) < 0"
+
+DRAWDOWNS = f"""
+WITH {_CHECKED},
+balances AS (SELECT *, sum(amount) OVER (PARTITION BY account ORDER BY seq) AS held FROM valid),
+falls AS (
+    SELECT *, greatest(max(held) OVER (PARTITION BY account ORDER BY seq), 0) - held AS fall
+    FROM balances
+),
+extremes AS (
+    SELECT account, greatest(max(held), 0)::BIGINT AS peak_balance, max(fall)::BIGINT AS max_drawdown,
+           first(seq ORDER BY fall DESC, seq) FILTER (fall > 0) AS drawdown_seq
+    FROM falls GROUP BY account
+)
+SELECT * FROM ({_RECOUNT}) JOIN extremes USING (account)
+"""
+
+PAYER_PROFILES = f"""
+WITH {_CHECKED},
+versions AS (
+    SELECT * FROM profile_log WHERE rec_key IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY rec_key, ts ORDER BY seq DESC) = 1
+)
+SELECT t.seq, t.rec_key, t.rec_value, lower(t.payer) AS lookup_key, v.rec_value AS profile,
+       if(v.rec_value IS NULL, NULL, v.seq) AS profile_seq
+FROM fields t ASOF LEFT JOIN versions v ON lower(t.payer) = v.rec_key AND t.ts >= v.ts
+WHERE t.rec_key IS NOT NULL AND t.rec_value IS NOT NULL
+"""
+
+_INTEGER = "CASE WHEN json_type(body, '$.{0}') LIKE '%INT' THEN try_cast(body ->> '$.{0}' AS BIGINT) END"
+_LOCAL_TIME = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,9})?"
+
+BALANCE_DIFFERENCES = f"""
+WITH {_CHECKED},
+updates AS (
+    SELECT seq, rec_key AS account, rec_value,
+           {_INTEGER.format("count")} AS published_count,
+           {_INTEGER.format("balance")} AS published_balance,
+           CASE WHEN regexp_full_match(body ->> '$.time', '{_LOCAL_TIME}Z')
+                THEN try_cast(rtrim((body ->> '$.time')[:23], 'Z') AS TIMESTAMP)
+                END AS published_time
+    FROM (
+        SELECT *, CASE WHEN json_valid(rec_value) THEN rec_value::JSON END AS body
+        FROM published_balance_log WHERE rec_key IS NOT NULL
+    )
+),
+latest AS (
+    SELECT * FROM updates WHERE rec_value IS NULL OR COLUMNS('published_') IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY account ORDER BY seq DESC) = 1
+)
+SELECT account,
+       CASE WHEN published_count IS NULL THEN 'unpublished'
+            WHEN txn_count IS NULL THEN 'unexpected'
+            WHEN published_count < txn_count THEN 'behind'
+            WHEN published_count > txn_count THEN 'ahead'
+            WHEN published_balance <> balance THEN 'balance_differs'
+            WHEN published_time <> last_time THEN 'time_differs' END AS status,
+       txn_count, balance, last_time, published_count, published_balance, published_time
+FROM ({_RECOUNT}) FULL JOIN (FROM latest WHERE rec_value IS NOT NULL) USING (account)
+WHERE status IS NOT NULL
+"""
+
+_REQUOTED = """(
+    SELECT * REPLACE (if(quotes, replace(rec_value, chr(39), '"'), rec_value) AS rec_value)
+    FROM (SELECT *, NOT contains(rec_value, '"') AS quotes FROM transaction_log)
+)"""
+
+MENDED_TRANSACTIONS = rf"""
+WITH {_CHECKED.replace("transaction_log", _REQUOTED)},
+retimed AS (
+    SELECT *, body ->> '$.time' AS time, {_INTEGER.format("time")} AS millis,
+           CASE WHEN regexp_full_match(time, '{_LOCAL_TIME}[+-]((0\d|1[0-7]):[0-5]\d|18:00)')
+                THEN try_cast(time[:-7][:23] AS TIMESTAMP) - (ltrim(time[-6:], '+') || ':00')::INTERVAL
+                END AS shifted,
+           CASE WHEN millis BETWEEN 1e12 AND 1e13 - 1 THEN epoch_ms(millis) END AS counted
+    FROM checked WHERE reason = 'bad_time' OR reason IS NULL AND quotes
+)
+SELECT seq, (SELECT max(seq) FROM transaction_log) + row_number() OVER (ORDER BY seq) AS replay_seq,
+       rec_key AS account,
+       concat_ws(',', if(quotes, 'quotes', NULL), if(shifted IS NULL, NULL, 'offset'),
+                 if(counted IS NULL, NULL, 'epoch')) AS repairs,
+       amount, coalesce(made_at, shifted, counted) AS made_at
+FROM retimed WHERE coalesce(made_at, shifted, counted) IS NOT NULL
+"""

@@ -10,13 +10,21 @@ from pyspark.sql import functions as F
 
 from streamtables.functions.instants import HOUR_SECONDS, format_instant, period_start
 from streamtables.functions.json_objects import json_object
+from streamtables.operators.quarantine import REASON
 from streamtables.operators.records import sent_before, start_of_last_days
 from streamtables.operators.running import running_max, with_running
 from streamtables.operators.slices import plan_slices
-from streamtables.plans.banking.balances import account_totals, running_totals
-from streamtables.plans.banking.transactions import rejected_transactions, valid_transactions
-from streamtables.sources.outputs import Snapshot
+from streamtables.plans.banking.balances import (
+    account_totals,
+    running_totals,
+    split_rejects,
+    totals_and_rejects,
+)
+from streamtables.plans.banking.transactions import valid_transactions
+from streamtables.sources.outputs import BatchLog, Snapshot
 from streamtables.sources.readers import read_log
+from streamtables.sources.schemas import RECORDS
+from streamtables.streaming.ordered import Order, each_range
 from streamtables.streaming.runs import DRAIN, Pace, StreamRun
 from streamtables.streaming.tables import SEED_BATCH, UpsertTable
 
@@ -41,15 +49,20 @@ def stream_balances(
 ) -> DataFrame:
     """Keep each account's count, balance and latest time, and publish the changes as JSON."""
     balances = balance_table(spark, output)
+    set_aside = BatchLog(spark, quarantine, f"{RECORDS}, {REASON} string")
     as_json = json_object(
         count=F.col("txn_count"), balance=F.col("balance"), time=F.col("last_time")
     )
-    with StreamRun(spark, state, pace) as run:
-        log = run.read(source)
-        totals = account_totals(valid_transactions(log, "made_at", strict=strict))
+
+    def publish(groups: DataFrame, batch_id: int) -> None:
+        totals, rejects = split_rejects(groups)
         updates = totals.withColumn("last_time", format_instant("last_time"))
-        run.upsert("balances", updates.withColumn("balance_json", as_json), balances)
-        run.append("quarantine", rejected_transactions(log), quarantine)
+        balances.upsert(batch_id, updates.withColumn("balance_json", as_json))
+        set_aside.append(batch_id, rejects)
+
+    with StreamRun(spark, state, pace) as run:
+        groups = totals_and_rejects(run.read(source), strict)
+        run.each_batch("balances", groups, publish, [balances.changes, set_aside])
     return balances.read()
 
 
@@ -174,7 +187,9 @@ def stream_coalesced_updates(
         earlier = stored.select("account", F.struct(*continued).alias("stored"))
         updates.upsert(batch_id, merged.join(earlier, "account", "left").withColumns(continued))
 
+    def read(intake: StreamRun) -> DataFrame:
+        return valid_transactions(intake.read(source), "ts", "made_at")
+
     with StreamRun(spark, state, pace) as run:
-        arriving = valid_transactions(run.read(source, in_seq_order=True), "ts", "made_at")
-        run.each_batch("updates", arriving, publish, [updates.changes])
+        each_range(run, read, Order("account"), publish, [updates.changes])
     return updates.changes.read()

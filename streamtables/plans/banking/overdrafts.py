@@ -3,15 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtables.functions.binding import record
+from streamtables.functions.instants import parse_instant
 from streamtables.operators.folds import (
     MIN_FOLD_SLICE_ROWS,
     STATE_AFTER,
     STATE_BEFORE,
     Fold,
-    scan_in_order,
+    fold_by_key,
 )
+from streamtables.operators.regroup import DELTA
 from streamtables.operators.running import running_max, running_sum, with_running
 from streamtables.operators.slices import plan_slices
+from streamtables.plans.banking.live_balances import balance_table
 from streamtables.plans.banking.transactions import (
     account_slices,
     typed_records,
@@ -21,6 +25,9 @@ from streamtables.session import materialize
 from streamtables.sources.outputs import BATCH_ID, BatchLog
 from streamtables.streaming.folds import fold_stream
 from streamtables.streaming.runs import DRAIN, Pace, StreamRun
+from streamtables.streaming.tables import UpsertTable
+
+_TOTALS = "account string, txn_count bigint, balance bigint, last_time timestamp"
 
 
 def episodes(log: DataFrame) -> DataFrame:
@@ -46,27 +53,49 @@ def episodes(log: DataFrame) -> DataFrame:
 
 
 def decline_below(floor: int = 0, opening_balance: int = 0) -> Fold:
-    """The rule that a withdrawal changes nothing if it would leave less than `floor`."""
+    """The rule that a withdrawal is declined if it would leave less than `floor`."""
+    zero = F.lit(0).cast("bigint")
+    initial = record(
+        balance=zero + opening_balance,
+        accepted_count=zero,
+        declined_count=zero,
+        first_declined_seq=F.lit(None).cast("bigint"),
+    )
+
+    def step(state: Column, row: Column) -> Column:
+        balance = state["balance"] + row["amount"]
+        declined = (row["amount"] < 0) & (balance < floor)
+        return record(
+            balance=F.when(declined, state["balance"]).otherwise(balance),
+            accepted_count=state["accepted_count"] + (~declined).cast("int"),
+            declined_count=state["declined_count"] + declined.cast("int"),
+            first_declined_seq=F.coalesce(state["first_declined_seq"], F.when(declined, row["seq"])),
+        )
 
-    def step(balance: int, amount: int) -> int:
-        return balance if amount < 0 and balance + amount < floor else balance + amount
+    def predict(entry: Column, tried_entry: Column, tried_exit: Column) -> Column:
+        """Rows of which none was declined just add up. Others have forgotten where they began."""
 
-    return Fold(opening_balance, step)
+        def advanced(name: str) -> Column:
+            return entry[name] + tried_exit[name] - tried_entry[name]
 
+        hit_floor = tried_exit["declined_count"] > tried_entry["declined_count"]
+        summed = F.greatest(advanced("balance"), F.lit(min(floor, opening_balance)))
+        first_declined = F.when(hit_floor, tried_exit["first_declined_seq"])
+        return record(
+            balance=F.when(hit_floor, tried_exit["balance"]).otherwise(summed),
+            accepted_count=advanced("accepted_count"),
+            declined_count=advanced("declined_count"),
+            first_declined_seq=F.coalesce(entry["first_declined_seq"], first_declined),
+        )
 
-NO_OVERDRAFT = decline_below(0)
+    return Fold(initial, step, predict)
 
 
-def guarded_balances(log: DataFrame, rule: Fold = NO_OVERDRAFT) -> DataFrame:
-    """Each account's final balance and declined transactions when `rule` is applied in order."""
+def guarded_balances(log: DataFrame, rule: Fold | None = None) -> DataFrame:
+    """Each account's final state when `rule`, by default no overdraft, is applied in order."""
     slices = account_slices(log, MIN_FOLD_SLICE_ROWS)
-    steps = scan_in_order(typed_records(log), slices, "amount", rule)
-    return steps.groupBy("account").agg(
-        F.max_by(STATE_AFTER, "seq").alias("balance"),
-        F.count_if(~_declined()).alias("accepted_count"),
-        F.count_if(_declined()).alias("declined_count"),
-        F.min(F.when(_declined(), F.col("seq"))).alias("first_declined_seq"),
-    )
+    folded = fold_by_key(typed_records(log), slices, rule or decline_below(0))
+    return folded.final_states().select("account", f"{STATE_AFTER}.*")
 
 
 def declined_log(spark: SparkSession, location: str) -> BatchLog:
@@ -81,16 +110,42 @@ def stream_declines(
     declined = declined_log(spark, output)
 
     def publish(steps: DataFrame, batch_id: int) -> None:
-        refused = steps.where(_declined())
-        declined.append(batch_id, refused.withColumnRenamed(STATE_BEFORE, "balance"))
+        before, after = F.col(STATE_BEFORE), F.col(STATE_AFTER)
+        refused = steps.where(after["declined_count"] > before["declined_count"])
+        declined.append(batch_id, refused.withColumn("balance", before["balance"]))
+
+    def read(intake: StreamRun) -> DataFrame:
+        return valid_transactions(intake.read(source))
 
     with StreamRun(spark, state, pace) as run:
-        transactions = valid_transactions(run.read(source, in_seq_order=True))
-        rule = decline_below(floor)
-        fold_stream(run, transactions, "account", "amount", rule, publish, [declined])
+        fold_stream(run, read, "account", decline_below(floor), publish, [declined])
     return declined.read().drop(BATCH_ID)
 
 
-def _declined() -> Column:
-    """A transaction was declined if its amount did not reach the balance."""
-    return (F.col(STATE_AFTER) == F.col(STATE_BEFORE)) & (F.col("amount") != 0)
+def overdrawn_table(spark: SparkSession, location: str) -> UpsertTable:
+    """The output of `stream_overdrawn`. An account that recovers is published once more, and goes."""
+    return UpsertTable(spark, location, _TOTALS, ["account"], removed=F.col("balance") >= 0)
+
+
+def stream_overdrawn(
+    spark: SparkSession, balances: str, output: str, state: str, *, pace: Pace = DRAIN
+) -> DataFrame:
+    """Follow the updates that the balance stream publishes, and keep the accounts below zero.
+
+    An update counts more transactions than those before it, so their order of arrival is no matter.
+    """
+    run = StreamRun(spark, state, pace)
+    overdrawn = overdrawn_table(spark, output)
+    known = run.table("balances", _TOTALS, ["account"], version_by="txn_count")
+
+    def publish(batch_id: int) -> None:
+        accounts = known.before_and_after(batch_id).groupBy("account")
+        now = F.max_by(F.struct("txn_count", "balance", "last_time"), DELTA).alias("now")
+        concerned = accounts.agg(now, F.min("balance").alias("lower")).where(F.col("lower") < 0)
+        overdrawn.upsert(batch_id, concerned.select("account", "now.*"))
+
+    with run:
+        published = run.read(balances, balance_table(spark, balances).changes.schema)
+        updates = published.withColumn("last_time", parse_instant(F.col("last_time")))
+        run.upsert("balances", updates, known, then=publish, writes=[overdrawn.changes])
+    return overdrawn.read()

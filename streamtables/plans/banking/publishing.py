@@ -45,7 +45,8 @@ def append_entries(entries: DataFrame, log: str) -> DataFrame:
     missing = drop_resent(entries, ["entry_id"])
     if Location(spark, log).exists():
         lowest, highest = entries.agg(F.min("entry_id"), F.max("entry_id")).first()
-        published = read_log(spark, log).where(F.col("seq").between(lowest, highest))
+        stored = spark.read.schema("seq bigint").parquet(log)
+        published = stored.where(F.col("seq").between(lowest, highest))
         missing = missing.join(published, F.col("entry_id") == F.col("seq"), "left_anti")
     as_records(missing).write.mode("append").parquet(log)
     return read_log(spark, log)

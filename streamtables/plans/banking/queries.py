@@ -1,15 +1,20 @@
-"""The banking jobs, run on the tables `transaction_log` and `teller_entries` of a data folder."""
+"""The banking jobs, run on `transaction_log` and the related tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamtables.plans.banking import (
     anomalies,
     audits,
     balance_groups,
     balances,
+    drawdowns,
     live_balances,
     overdrafts,
+    payers,
     publishing,
+    reconciliation,
+    repairs,
     segments,
     transactions,
 )
@@ -130,6 +135,50 @@ def stream_declined_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame
     return overdrafts.stream_declines(spark, source, f"{work}/declined", f"{work}/state")
 
 
+def balance_drawdown_fold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's totals, highest balance and deepest fall from a peak."""
+    states = drawdowns.drawdowns(read_table(spark, data_dir, LOG))
+    return states.drop("lowest_balance", "lowest_seq")
+
+
+def stream_overdrawn_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts below zero, as a second stream learns them from the balance stream."""
+    work = work_folder(spark, "overdrawn-accounts")
+    updates, source = f"{work}/balances", table_path(data_dir, LOG)
+    live_balances.stream_balances(spark, source, updates, f"{work}/quarantine", f"{work}/state")
+    return overdrafts.stream_overdrawn(spark, updates, f"{work}/overdrawn", f"{work}/second-state")
+
+
+def stream_payer_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction record with the profile that its named payer had when it was sent."""
+    work = work_folder(spark, "payer-profiles")
+    sources = table_path(data_dir, LOG), table_path(data_dir, "profile_log")
+    return payers.stream_with_payers(spark, *sources, f"{work}/log", f"{work}/state").drop("ts")
+
+
+def reconcile_published_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts whose published balance differs from a recount."""
+    work = work_folder(spark, "reconciliation")
+    sources = table_path(data_dir, LOG), table_path(data_dir, "published_balance_log")
+    outputs = f"{work}/differences", f"{work}/quarantine"
+    return reconciliation.reconcile_balances(spark, *sources, *outputs)
+
+
+def repair_quarantined_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined transactions that could be mended, as the replay log holds them."""
+    work = work_folder(spark, "repairs")
+    source = table_path(data_dir, LOG)
+    replayed = repairs.replay_mended(spark, source, f"{work}/replays", f"{work}/quarantine")
+    return transactions.check_transactions(replayed).select(
+        F.col("original_seq").alias("seq"),
+        F.col("seq").alias("replay_seq"),
+        F.col("rec_key").alias("account"),
+        "repairs",
+        "amount",
+        "made_at",
+    )
+
+
 def balance_resend_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how much each balance would be off if re-sent transactions counted again."""
     return audits.resend_exposure(read_table(spark, data_dir, LOG))

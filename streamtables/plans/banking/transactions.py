@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from streamtables.functions.binding import bind, with_fields_of
 from streamtables.functions.instants import format_instant, parse_instant
 from streamtables.functions.json_objects import as_text, as_whole_number, strict_object
-from streamtables.operators.quarantine import REASON, accepted, fail_on, rejected
+from streamtables.operators.quarantine import REASON, accepted, checked_once, fail_on, rejected
 from streamtables.operators.records import drop_resent
 from streamtables.operators.slices import MIN_SLICE_ROWS, KeySlices, plan_slices
 from streamtables.sources.outputs import Snapshot
@@ -74,10 +74,11 @@ def write_typed_table(
     spark: SparkSession, source: str, output: str, quarantine: str, *, strict: bool = False
 ) -> DataFrame:
     """Turn the raw transaction log into a typed table, and quarantine what cannot count."""
-    write_quarantine(spark, source, quarantine, strict=strict)
-    typed = valid_transactions(read_log(spark, source), "payer", "made_at").select(
+    checked = checked_once(check_transactions(spread(read_log(spark, source)), strict))
+    Snapshot(spark, quarantine).publish(drop_resent(rejected(checked)))
+    typed = drop_resent(accepted(checked)).select(
         "seq",
-        "account",
+        F.col("rec_key").alias("account"),
         "payer",
         "amount",
         F.unix_millis("made_at").alias("epoch_ms"),

@@ -11,7 +11,10 @@ from streamtables.plans.banking import (
     balances,
     live_balances,
     overdrafts,
+    payers,
     publishing,
+    reconciliation,
+    repairs,
     segments,
     transactions,
 )
@@ -27,6 +30,7 @@ from streamtables.plans.purchases import (
     audits,
     enrichment,
     live_enrichment,
+    payments,
     recommendations,
     repeat_model,
 )
@@ -71,6 +75,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "transactions-publish": publishing.publish_entries,
     "transactions-parse": transactions.write_typed_table,
     "transactions-quarantine": transactions.write_quarantine,
+    "transactions-repair": repairs.replay_mended,
+    "payer-enrichment-stream": payers.stream_with_payers,
+    "balance-reconcile": reconciliation.reconcile_balances,
     "balance-stream": live_balances.stream_balances,
     "balance-backfill": balances.backfill_balances,
     "balance-snapshot": live_balances.write_snapshot,
@@ -80,6 +87,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "balance-by-colour-stream": balance_groups.stream_by_colour,
     "hourly-totals-stream": live_balances.stream_hourly_totals,
     "declined-withdrawals-stream": overdrafts.stream_declines,
+    "overdrawn-accounts-stream": overdrafts.stream_overdrawn,
     "account-statements": balances.write_statements,
     "account-segments": segments.segment_accounts,
     "account-habits": anomalies.learn_habits,
@@ -96,6 +104,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "enrichment-repair-stream": live_enrichment.stream_repairs,
     "purchase-counts-stream": live_enrichment.stream_domain_counts,
     "purchase-sessions-stream": activity.stream_sessions,
+    "purchase-payments-stream": payments.stream_matches,
     "purchases-purge": audits.purge_log,
     "rolling-buyers": activity.summarize_buyers,
     "repeat-purchases": repeat_model.score_buyers,

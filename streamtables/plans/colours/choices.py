@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtables.operators.quarantine import REASON, fail_on, rejected
+from streamtables.operators.quarantine import REASON, checked_once, fail_on, rejected
 from streamtables.operators.records import live_records
 from streamtables.sources.outputs import Snapshot
 from streamtables.sources.readers import read_log
@@ -83,7 +83,7 @@ def write_choice_log(
     strict: bool = False,
 ) -> DataFrame:
     """Re-key the accepted colour lines by user, quarantine unreadable ones, and report on each."""
-    checked = check_lines(read_log(spark, source), colours, strict)
+    checked = checked_once(check_lines(read_log(spark, source), colours, strict))
     Snapshot(spark, quarantine).publish(rejected(checked))
     Snapshot(spark, output).publish(choice_log(checked))
     has_fields = F.col("status").isin(*_WITH_BOTH_FIELDS)

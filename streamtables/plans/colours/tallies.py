@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtables.operators.joins import small_table_join
 from streamtables.operators.quarantine import rejected
 from streamtables.operators.records import latest_per_key
 from streamtables.operators.regroup import DELTA, retract_and_add
@@ -17,6 +18,7 @@ from streamtables.plans.colours.choices import (
     choice_log,
     read_choices,
 )
+from streamtables.plans.logs.delivery import stream_text_files
 from streamtables.session import cached, materialize
 from streamtables.sources.outputs import Snapshot
 from streamtables.sources.readers import read_log
@@ -80,6 +82,32 @@ def stream_counts(
     return counts.read()
 
 
+def stream_from_text_files(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    state: str,
+    *,
+    colours: Sequence[str] = COLOURS,
+    pace: Pace = DRAIN,
+) -> DataFrame:
+    """Count users by colour from typed lines, where only file arrival and line order tell time.
+
+    The logs `lines`, `choices`, `quarantine` and `counts` lie below `output`. Returns each user's
+    standing choice with its `file`, its `line_no` and the published `user_count` of its colour.
+    """
+    lines, *outputs = (f"{output}/{name}" for name in ("lines", "counts", "choices", "quarantine"))
+    for run in StreamRun(spark, state, pace).rounds():
+        records = stream_text_files(spark, source, lines, f"{state}/lines", pace=run.pace)
+        if not records.isEmpty():
+            stream_counts(spark, lines, *outputs, f"{state}/counts", colours=colours, pace=run.pace)
+
+    chosen = check_lines(records, colours).where(F.col("status") == "accepted")
+    placed = chosen.select("user_name", "colour", "seq", "file", "line_no")
+    counts = count_table(spark, f"{output}/counts").read()
+    return small_table_join(latest_per_key(placed, ["user_name"]), counts, "colour", ["seq"])
+
+
 def backfill_counts(
     spark: SparkSession,
     source: str,

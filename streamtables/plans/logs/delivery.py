@@ -1,28 +1,48 @@
 """Get records into logs: from text files, without copies, in keyed shards, or on a broker."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtables.functions.wire_bytes import encode_long, encode_text
 from streamtables.operators.records import drop_resent
 from streamtables.operators.running import running_count, with_running
 from streamtables.operators.slices import plan_slices
-from streamtables.sources.broker import Topic
-from streamtables.sources.files import Location
-from streamtables.sources.outputs import BatchLog, Snapshot
+from streamtables.session import materialize
+from streamtables.sources.broker import Topic, is_topic
+from streamtables.sources.outputs import BATCH_ID, BatchLog, Snapshot
 from streamtables.sources.readers import read_log
+from streamtables.sources.schemas import RECORDS
+from streamtables.streaming.ordered import Order, each_range
 from streamtables.streaming.runs import DRAIN, Pace, StreamRun
 
 
 def stream_text_files(
     spark: SparkSession, source: str, output: str, state: str, *, pace: Pace = DRAIN
 ) -> DataFrame:
-    """Append every line of the text files that arrive in a folder as a record with a null key."""
+    """Append every line of the text files that arrive in a folder as a record with a null key.
+
+    `ts` is the time of the file, and `seq` rises by that, the file's name and its `line_no`. A byte
+    order mark that opens a file is not part of its first line.
+    """
+    log = BatchLog(spark, output, f"{RECORDS}, file string, line_no bigint")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        # A task reads each piece of a file from start to end, so these ids count along its lines.
+        lines = materialize(batch.withColumn("id", F.monotonically_increasing_id()), "lines")
+        before = log.notes(batch_id - 1)["lines"] if batch_id else 0
+        numbered = _number_lines(lines).withColumn("seq", F.col("seq") + before)
+        log.append(batch_id, numbered, lines=before + lines.count())
+
     with StreamRun(spark, state, pace) as run:
-        lines = run.read(source, "rec_value string", file_format="text")
-        records = lines.select(F.lit(None).cast("string").alias("rec_key"), "rec_value")
-        run.append("lines", records, output)
-    return read_log(spark, output, "rec_key string, rec_value string")
+        lines = run.read(source, "rec_value string", file_format="text").select(
+            F.col("_metadata.file_modification_time").alias("ts"),
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("piece"),
+            F.lit(None).cast("string").alias("rec_key"),
+            "rec_value",
+        )
+        run.each_batch("lines", lines, append, [log])
+    return log.read().drop(BATCH_ID)
 
 
 def stream_first_copies(
@@ -41,10 +61,8 @@ def assign_shards(log: DataFrame, shards: int) -> DataFrame:
     """
     if shards < 1:
         raise ValueError(f"A log needs at least one shard, not {shards}.")
-    key = F.col("rec_key")
-    route = F.when(key.isNull(), F.xxhash64("seq")).otherwise(F.xxhash64(key))
-    routed = log.withColumn("shard", F.pmod(route, shards).cast("int"))
-    slices = plan_slices(routed, ["shard"], ["seq"])
+    routed = log.withColumn("shard", F.pmod(_route(), shards).cast("int"))
+    slices = plan_slices(routed, ["shard"], ["seq", "rec_key"])
     numbered = with_running(routed, slices, {"place": running_count()}, resent=True)
     return numbered.withColumn("log_offset", F.col("place") - 1).drop("place")
 
@@ -55,32 +73,73 @@ def write_shards(spark: SparkSession, source: str, output: str, *, shards: int =
     return Snapshot(spark, output).publish_sorted(records, ["shard"], ["log_offset"])
 
 
+def topic_log(spark: SparkSession, location: str) -> BatchLog:
+    """A topic that is kept in files: byte records by `shard` and `log_offset`, with their `seq`."""
+    schema = "shard int, log_offset bigint, seq bigint, key_bytes binary, value_bytes binary"
+    return BatchLog(spark, location, schema)
+
+
 def relay_to_topic(
     spark: SparkSession,
     source: str,
     topic: str,
     state: str,
-    key_column: str,
-    value_column: str,
     *,
+    key_column: str = "rec_key",
+    value_column: str = "rec_value",
+    order_column: str = "seq",
     long_values: bool = False,
+    shards: int = 3,
+    pace: Pace = DRAIN,
 ) -> DataFrame:
-    """Send the new batches of a streaming job's output log to a broker topic, in their order.
+    """Deliver a record log, or a stream's published updates, to a topic in each key's order.
 
-    Keys go as UTF-8, and so do values unless they are `long_values`. A batch that was under way
-    during a crash is sent again; the jobs publish totals rather than differences, so that does not
-    harm a reader who keeps each key's last value.
+    The topic is on a broker, or a folder with that many `shards`, whose records are returned. A
+    key's updates are ordered by `order_column`, such as batch_id or a count that only rises. Keys
+    go as UTF-8, and so do values unless they are `long_values`. After a crash a broker gets the last
+    range again, in order, so the newest update of a key still lands last.
     """
-    schema = f"{key_column} string, {value_column} {'bigint' if long_values else 'string'}"
-    log, sent, target = BatchLog(spark, source, schema), Location(spark, state), Topic.at(topic)
-    encode_value = encode_long if long_values else encode_text
-    done = set(sent.names())
-    waiting = [batch_id for batch_id in log.batch_ids() if f"{batch_id}.sent" not in done]
-    for batch_id in waiting:
-        records = log.batch(batch_id).select(
-            encode_text(F.col(key_column)).alias("key_bytes"),
-            encode_value(F.col(value_column)).alias("value_bytes"),
-        )
-        target.send(records)
-        sent.add_file(f"{batch_id}.sent", topic)
-    return log.read(waiting)
+    run = StreamRun(spark, state, pace)
+    shards = run.remember("shards", shards)
+    stored = topic_log(spark, f"{state}/topic" if is_topic(topic) else topic)
+    value_type, encode_value = ("bigint", encode_long) if long_values else ("string", encode_text)
+    schema = f"{order_column} bigint, {key_column} string, {value_column} {value_type}"
+    as_bytes = {
+        "key_bytes": encode_text(F.col("rec_key")),
+        "value_bytes": encode_value(F.col("rec_value")),
+    }
+
+    def read(intake: StreamRun) -> DataFrame:
+        records = intake.read(source, schema).select(order_column, key_column, value_column)
+        return drop_resent(records.toDF("seq", "rec_key", "rec_value"), ["seq", "rec_key"])
+
+    def send(records: DataFrame, step: int) -> None:
+        # A broker keeps the order of one sender only, so a key's part of a range goes as one.
+        by_key = records.repartition(_route()).sortWithinPartitions("seq")
+        Topic.at(topic).send(by_key.withColumns(as_bytes))
+
+    def store(records: DataFrame, step: int) -> None:
+        before = stored.notes(step - 1)["records"] if step else 0
+        placed = assign_shards(records, shards).withColumn("log_offset", F.col("log_offset") + before)
+        stored.append(step, placed.withColumns(as_bytes), records=before + records.count())
+
+    with run:
+        deliver, writes = (send, []) if is_topic(topic) else (store, [stored])
+        each_range(run, read, Order("rec_key"), deliver, writes)
+    return stored.read().drop(BATCH_ID)
+
+
+def _route() -> Column:
+    key = F.col("rec_key")
+    return F.when(key.isNull(), F.xxhash64("seq")).otherwise(F.xxhash64(key))
+
+
+def _number_lines(lines: DataFrame) -> DataFrame:
+    """Add `line_no` and `seq`, both from 1. The windows see one row per piece of a file."""
+    pieces = lines.groupBy("ts", "file", "piece").agg(F.count("*").alias("size"), F.max("id").alias("last"))
+    ends = {
+        "line_no": F.sum("size").over(Window.partitionBy("file").orderBy("piece")),
+        "seq": F.sum("size").over(Window.orderBy("ts", "file", "piece")),
+    }
+    located = lines.join(pieces.withColumns(ends).drop("ts"), ["file", "piece"])
+    return located.withColumns({name: F.col(name) - F.col("last") + F.col("id") for name in ends})

@@ -74,6 +74,15 @@ def write_keyed_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.write_shards(spark, source, output, shards=3).drop("ts")
 
 
+def stream_relay_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of a topic of three shards after the published balances are relayed to it."""
+    work = work_folder(spark, "relay")
+    source = table_path(data_dir, "published_balance_log")
+    sent = delivery.relay_to_topic(spark, source, f"{work}/topic", f"{work}/state", shards=3)
+    in_hex = (F.hex(f"{part}_bytes").alias(f"{part}_hex") for part in ("key", "value"))
+    return sent.select("seq", *in_hex, "shard", "log_offset")
+
+
 def log_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-sent rows, nulls, oversized values and key skew of each record log."""
     return reports.health({name: read_table(spark, data_dir, name) for name in RECORD_LOGS})

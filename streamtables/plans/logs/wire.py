@@ -63,7 +63,8 @@ def decode_dump(
     spark: SparkSession, source: str, settings: str, output: str, quarantine: str
 ) -> DataFrame:
     """Convert a dump to a typed log, quarantine what cannot be read, and report on each record."""
-    decoded = decode(*_read_dump(spark, source, settings))
+    raw = {name: F.when(~_readable(), F.col(name)) for name in ("key_bytes", "value_bytes")}
+    decoded = materialize(decode(*_read_dump(spark, source, settings)).withColumns(raw), "decoded")
     typed = decoded.where(_readable()).drop("key_bytes", "value_bytes")
     unreadable = decoded.where(~_readable()).drop("text_value", "long_value")
     set_aside = Snapshot(spark, quarantine).publish(drop_resent(unreadable, IDENTITY))

@@ -1,5 +1,6 @@
 """The results of the purchase queries in DuckDB's SQL."""
 
+from streamtables.plans.banking.expected_sql import VALID_TRANSACTIONS
 from streamtables.plans.profiles.expected_sql import (
     COMPACTED_LOG,
     LIVE_PROFILES,
@@ -110,3 +111,13 @@ SELECT rec_key, timezone('UTC', min(ts)) AS first_ts, timezone('UTC', max(ts)) A
        count(*) AS purchase_count
 FROM numbered GROUP BY rec_key, session
 """
+
+NEAREST_PAYMENTS = f"""
+SELECT p.seq, p.rec_key, w.seq AS payment_seq, w.amount
+FROM ({PURCHASES}) p
+LEFT JOIN (FROM ({VALID_TRANSACTIONS}) WHERE amount < 0) w
+    ON p.rec_key = lower(w.account) AND abs(epoch_us(p.ts) - epoch_us(w.ts)) <= 3600000000
+QUALIFY row_number() OVER (
+    PARTITION BY p.seq ORDER BY abs(epoch_us(p.ts) - epoch_us(w.ts)), w.seq
+) = 1
+"""

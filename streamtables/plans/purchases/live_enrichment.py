@@ -1,12 +1,13 @@
 """Enrich a stream of purchases while the profiles keep changing.
 
 Which profile a purchase gets depends on how the two logs are read, and there are three ways:
-in step, profiles first, or each at its own speed. Output is never revised in any of them.
+in step, profiles first, or each at its own speed. Output is never revised in any of them. Each
+looks a purchase up under its own key, or under a `lookup_key` derived from its key and value.
 """
 
 import dataclasses
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtables.functions.instants import (
@@ -25,11 +26,12 @@ from streamtables.plans.purchases.enrichment import (
     unpack_profile,
 )
 from streamtables.session import cached
-from streamtables.sources.broker import is_topic
 from streamtables.sources.outputs import BATCH_ID, BatchLog
 from streamtables.sources.schemas import RECORDS
 from streamtables.streaming.joins import (
+    OWN_KEY,
     VERSION,
+    as_facts,
     follow_table,
     follow_versions,
     join_current,
@@ -47,10 +49,12 @@ class EnrichedLogs:
     def __init__(self, spark: SparkSession, inner_output: str, left_output: str):
         self.inner = BatchLog(spark, inner_output, _ENRICHED)
         self.left = BatchLog(spark, left_output, _ENRICHED)
+        self.both = [self.inner, self.left]
 
     def append(self, batch_id: int, joined: DataFrame) -> None:
         """The inner log is taken from the committed left one, so they agree even after a crash."""
-        self.left.append(batch_id, enriched_records(unpack_profile(joined, VERSION)))
+        purchases = unpack_profile(joined.withColumn("rec_key", F.col(OWN_KEY)), VERSION)
+        self.left.append(batch_id, enriched_records(purchases))
         self.inner.append(batch_id, matched(self.left.batch(batch_id)))
 
     def read(self) -> DataFrame:
@@ -66,12 +70,13 @@ def stream_in_step(
     left_output: str,
     state: str,
     *,
+    lookup_key: Column | None = None,
     pace: Pace = DRAIN,
 ) -> DataFrame:
     """Enrich each purchase with the profile that its buyer had when the purchase arrived.
 
-    The result equals that of the backfill, provided that a profile record reaches its log no later
-    than the purchases that follow it reach theirs. The profile log may be any distance ahead.
+    The result equals that of the backfill. The profile log may be any distance ahead, but a profile
+    record that reaches its log after a purchase that needed it was enriched fails the job.
     """
     logs = EnrichedLogs(spark, inner_output, left_output)
 
@@ -79,8 +84,7 @@ def stream_in_step(
         logs.append(batch_id, asof_join(facts, {VERSION: versions}))
 
     with StreamRun(spark, state, pace) as run:
-        sources = _read_in_step(run, purchases, profiles)
-        follow_versions(run, *sources, enrich, [logs.inner, logs.left])
+        follow_versions(run, purchases, profiles, enrich, logs.both, lookup_key=lookup_key)
     return logs.read()
 
 
@@ -92,6 +96,7 @@ def stream_after_catch_up(
     left_output: str,
     state: str,
     *,
+    lookup_key: Column | None = None,
     pace: Pace = DRAIN,
 ) -> DataFrame:
     """Load the whole profile table first, then enrich the waiting purchases with current profiles.
@@ -112,8 +117,8 @@ def stream_after_catch_up(
     with run:
         if pace.trigger_every:
             follow_profiles(run)
-        facts = drop_resent(complete(run.read(purchases)))
-        run.each_batch("purchases", facts, enrich, [logs.inner, logs.left])
+        facts = drop_resent(as_facts(run.read(purchases), lookup_key))
+        run.each_batch("purchases", facts, enrich, logs.both)
     return logs.read()
 
 
@@ -125,6 +130,7 @@ def stream_unsynchronised(
     left_output: str,
     state: str,
     *,
+    lookup_key: Column | None = None,
     pace: Pace = DRAIN,
 ) -> DataFrame:
     """Enrich each purchase at once with the latest profile that has been read so far.
@@ -138,7 +144,7 @@ def stream_unsynchronised(
         logs.append(batch_id, join_current(facts, table, batch_id))
 
     with StreamRun(spark, state, pace) as run:
-        follow_table(run, run.read(purchases), run.read(profiles), enrich, [logs.inner, logs.left])
+        follow_table(run, purchases, profiles, enrich, logs.both, lookup_key=lookup_key)
     return logs.read()
 
 
@@ -168,7 +174,7 @@ def stream_repairs(
 
     def repair(facts: DataFrame, versions: DataFrame, batch_id: int) -> None:
         joined = asof_join(facts.withColumn("is_new", F.lit(True)), {VERSION: versions})
-        missed = joined.where(F.col(VERSION)["rec_value"].isNull()).drop(VERSION)
+        missed = joined.where(F.col(VERSION)["rec_value"].isNull()).drop(VERSION, OWN_KEY)
         candidates = complete(versions)
         woken = waiting.read(batch_id - 1, among=candidates.select("rec_key"))
         held = woken.drop("settled").withColumn("is_new", F.lit(False))
@@ -182,8 +188,7 @@ def stream_repairs(
             waiting.upsert(batch_id, starts_or_ends_waiting.withColumn("settled", settled))
 
     with run:
-        sources = _read_in_step(run, purchases, profiles)
-        follow_versions(run, *sources, repair, [corrections, waiting.changes])
+        follow_versions(run, purchases, profiles, repair, [corrections, waiting.changes])
     return corrections.read().drop(BATCH_ID)
 
 
@@ -209,7 +214,7 @@ def stream_domain_counts(
     counts = domain_count_table(spark, output)
 
     def count(facts: DataFrame, domains: DataFrame, batch_id: int) -> None:
-        regrouped = asof_join(facts.drop("rec_value"), {VERSION: domains}).select(
+        regrouped = asof_join(facts.drop("rec_value", OWN_KEY), {VERSION: domains}).select(
             F.coalesce(F.col(VERSION)["rec_value"], F.lit(NO_DOMAIN)).alias("mail_domain"),
             utc_day("ts").alias("utc_day"),
             F.lit(1).alias("purchase_count"),
@@ -217,14 +222,6 @@ def stream_domain_counts(
         counts.add(batch_id, regrouped)
 
     with StreamRun(spark, state, pace) as run:
-        purchase_log, profile_log = _read_in_step(run, purchases, profiles)
-        domain_log = profile_log.withColumn("rec_value", mail_domain(F.col("rec_value")))
-        follow_versions(run, purchase_log, domain_log, count, [counts.changes])
+        domain = mail_domain(F.col("rec_value"))
+        follow_versions(run, purchases, profiles, count, [counts.changes], table_value=domain)
     return counts.read()
-
-
-def _read_in_step(run: StreamRun, purchases: str, profiles: str) -> tuple[DataFrame, DataFrame]:
-    """Read both logs so that every batch takes all waiting profiles, which thus never lag."""
-    if is_topic(purchases) or is_topic(profiles):
-        raise ValueError("Reading in step needs one order over both logs, which topics lack.")
-    return run.read(purchases, in_seq_order=True), run.read(profiles, paced=False)

@@ -10,6 +10,7 @@ from streamtables.plans.purchases import (
     audits,
     enrichment,
     live_enrichment,
+    payments,
     recommendations,
     repeat_model,
 )
@@ -96,6 +97,14 @@ def stream_purchase_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.stream_sessions(spark, source, f"{work}/sessions", f"{work}/state")
 
 
+def stream_match_purchase_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purchase with its buyer's nearest withdrawal within an hour, if there is one."""
+    work = work_folder(spark, "purchase-payments")
+    sources = table_path(data_dir, PURCHASES), table_path(data_dir, "transaction_log")
+    matches = payments.stream_matches(spark, *sources, f"{work}/matches", f"{work}/state")
+    return matches.select("seq", "rec_key", "payment_seq", "amount")
+
+
 def approx_rolling_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated distinct buyers of each day and of its trailing 7 and 28 days."""
     output = work_folder(spark, "daily-buyers")

@@ -1,12 +1,19 @@
-"""Suggest products from what other buyers bought around the same products.
+"""Suggest products from what buyers of similar taste have bought.
 
-This is an item-to-item nearest-neighbour model. Every product that a buyer lacks is in the running:
-first by its affinity to the buyer's products, then by its number of buyers. Products are handled
-by their `rank` in that popularity order, so their text is not carried through the shuffles. Each
-step is linear in the distinct pairs of buyer and product.
+Implicit matrix factorisation learns a taste vector per buyer from every pair of buyer and product,
+and k-means groups the vectors. Every product that a buyer lacks is in the running: first by its
+number of buyers in their group, then by its number of buyers overall. Products are handled by their
+`rank` in that overall order, so their text is not carried through the shuffles. Each step is linear
+in the distinct pairs of buyer and product.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtables.operators.joins import lookup_join
@@ -14,29 +21,30 @@ from streamtables.operators.ranking import top_per_group
 from streamtables.operators.records import complete, sent_before, start_of_last_days
 from streamtables.operators.running import running_count, with_running
 from streamtables.operators.slices import plan_slices
-from streamtables.session import cached, materialize
+from streamtables.session import cached, materialize, shuffle_tasks
 from streamtables.sources.outputs import Snapshot
 from streamtables.sources.readers import read_log
 
-# A product is related to this many products that the same buyer discovered before it.
-_CONTEXT = 6
-_NEIGHBOURS = 20
-# Added to a product's number of pairs, so that a rare product's chance pairs weigh little.
-_DAMPING = 10
-# Affinities are whole millionths, so their sums do not depend on the order of adding.
-_AFFINITY_UNIT = 1_000_000
-_WINDOW_ROWS = 10_000
-
-
-def suggest(purchases: DataFrame, places: int = 5) -> DataFrame:
-    """For each buyer in a purchase log, the best products by `place` that only others bought."""
-    pairs = complete(purchases).groupBy("rec_key", F.col("rec_value").alias("product"))
-    bought = materialize(pairs.agg(F.min("seq").alias("seq")), "bought-products")
-    catalogue = _by_popularity(bought)
-    owned = materialize(_in_discovery_order(bought, catalogue), "owned-products")
-
-    scores = _scores(owned, places).where(F.col("rank") <= catalogue.count())
-    best = top_per_group(scores, ["rec_key"], [F.desc("affinity"), F.asc("rank")], places)
+
+def suggest(
+    purchases: DataFrame, places: int = 5, factors: int = 16, max_tastes: int = 200
+) -> DataFrame:
+    """For each buyer in a purchase log, the best products by `place` that only others bought.
+
+    The number of taste groups grows with the root of the number of buyers, up to `max_tastes`.
+    """
+    pairs = complete(purchases).select("rec_key", F.col("rec_value").alias("product"))
+    bought = materialize(pairs.distinct(), "bought-products")
+    catalogue = _ranked_by_count(bought, [], "product", "rank").drop("count")
+    buyers = _ranked_by_count(bought, [], "rec_key", "buyer")
+    numbered = bought.join(catalogue, "product").join(buyers, "rec_key")
+    owned = materialize(numbered.select("buyer", "rank"), "owned-products")
+
+    groups = min(max_tastes, math.isqrt(buyers.count() // 4))
+    tasted = materialize(buyers.join(_tastes(owned, factors, groups), "buyer"), "tastes")
+    scores = _scores(owned, tasted, places).where(F.col("rank") <= catalogue.count())
+    best_first = [F.asc_nulls_last("taste_rank"), F.asc("rank")]
+    best = top_per_group(scores, ["buyer"], best_first, places).join(buyers, "buyer")
     chosen = materialize(best.select("rec_key", "place", "rank"), "suggested-products")
     named = lookup_join(chosen, catalogue, plan_slices(chosen, ["rank"], ["rec_key"]), "inner")
     return named.select("rec_key", "place", "product")
@@ -54,65 +62,45 @@ def write_suggestions(
     return Snapshot(spark, output).publish_sorted(suggest(known, places), [], ["rec_key", "place"])
 
 
-def _by_popularity(bought: DataFrame) -> DataFrame:
-    """Rank the products from 1 by their number of buyers, equal ones in code point order."""
-    products = bought.groupBy("product").agg((-F.count("*")).alias("fewer_buyers"))
-    with cached(products):
-        slices = plan_slices(products, [], ["fewer_buyers", "product"])
-        ranked = with_running(products, slices, {"rank": running_count()})
-        return materialize(ranked.select("product", "rank"), "catalogue")
-
-
-def _in_discovery_order(bought: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Each buyer's product ranks, numbered from 1 in `nth` by their first purchase."""
-    by_buyer = plan_slices(bought, ["rec_key"], ["seq"])
-    numbered = with_running(bought, by_buyer, {"nth": running_count()})
-    ranked = lookup_join(numbered, catalogue, plan_slices(bought, ["product"], ["seq"]), "inner")
-    return ranked.select("rec_key", "nth", "rank")
-
-
-def _neighbours(owned: DataFrame) -> DataFrame:
-    """Each product's list of related products, with the share of its pairs that each makes up."""
-    nth = F.col("nth")
-    # A long history is cut into stretches that overlap by the context, so no pair is lost.
-    own_stretch, next_stretch = (F.floor(n / _WINDOW_ROWS) for n in (nth, nth + _CONTEXT))
-    stretches = owned.withColumn("stretch", F.explode(F.sequence(own_stretch, next_stretch)))
-    in_order = Window.partitionBy("rec_key", "stretch").orderBy(nth)
-    context = F.array(*(F.lag("rank", back).over(in_order) for back in range(1, _CONTEXT + 1)))
-    pairs = (
-        stretches.withColumn("context", context)
-        .where(F.col("stretch") == own_stretch)
-        .select("rank", F.explode("context").alias("other"))
-        .dropna()
-    )
-    mirrored = F.struct(F.col("other").alias("rank"), F.col("rank").alias("other"))
-    both_ways = pairs.select(F.inline(F.array(F.struct("rank", "other"), mirrored)))
-    together = both_ways.groupBy("rank", "other").count()
-
-    closest = top_per_group(together, ["rank"], [F.desc("count"), F.asc("other")], _NEIGHBOURS)
-    lists = closest.groupBy("rank").agg(F.collect_list(F.struct("other", "count")).alias("related"))
-    return lists.join(together.groupBy("rank").agg(F.sum("count").alias("pairs")), "rank")
-
-
-def _scores(owned: DataFrame, places: int) -> DataFrame:
-    """The `affinity` of each buyer to every product that could take one of their places.
-
-    Products without affinity go by rank. A buyer with n products lacks at least `places` of the
-    first n + `places` ranks, so listing those covers the whole rest of the catalogue exactly.
+def _ranked_by_count(rows: DataFrame, within: list[str], item: str, name: str) -> DataFrame:
+    """Number items from 1 by their falling `count` of rows, equal ones in their own order."""
+    counted = rows.groupBy(*within, item).count().withColumn("fewer", -F.col("count"))
+    with cached(counted):
+        slices = plan_slices(counted, within, ["fewer", item])
+        ranked = with_running(counted, slices, {name: running_count()})
+        return materialize(ranked.drop("fewer"), "ranked")
+
+
+def _tastes(owned: DataFrame, factors: int, groups: int) -> DataFrame:
+    """Each `buyer` with the number of their `taste` group."""
+    if groups < 2:
+        return owned.select("buyer", F.lit(0).alias("taste")).distinct()
+    blocks = shuffle_tasks(owned.sparkSession)
+    factorisation = ALS(
+        rank=factors, maxIter=6, implicitPrefs=True, alpha=5.0, userCol="buyer", itemCol="rank", seed=0
+    ).setNumBlocks(blocks)
+    learnt = factorisation.fit(owned.withColumn("rating", F.lit(1.0))).userFactors
+    vectors = learnt.select(F.col("id").alias("buyer"), array_to_vector("features").alias("raw"))
+    directions = Normalizer(inputCol="raw", outputCol="features").transform(vectors)
+    grouping = KMeans(k=groups, maxIter=8, predictionCol="taste", seed=0).fit(directions)
+    return grouping.transform(directions).select("buyer", "taste")
+
+
+def _scores(owned: DataFrame, buyers: DataFrame, places: int) -> DataFrame:
+    """Every product that could take one of a buyer's places, with its `taste_rank`, if any.
+
+    A buyer with n products lacks at least `places` of the first n + `places` of any ranking, so
+    listing those covers the whole rest of the catalogue exactly.
     """
-    slices = plan_slices(owned, ["rank"], ["rec_key"])
-    share = F.floor(F.col("count") * _AFFINITY_UNIT / (F.col("pairs") + _DAMPING))
-    related = (
-        lookup_join(owned, _neighbours(owned), slices, "inner")
-        .select("rec_key", "pairs", F.inline("related"))
-        .select("rec_key", F.col("other").alias("rank"), share.alias("affinity"))
-    )
-    last_rank = F.col("nth") + places
-    popular_ranks = F.sequence(F.when(F.col("nth") == 1, 1).otherwise(last_rank), last_rank)
-    popular = owned.select(
-        "rec_key", F.explode(popular_ranks).alias("rank"), F.lit(0).alias("affinity")
-    )
-    ruled_out = owned.select("rec_key", "rank", F.lit(None).alias("affinity"))
-    totals = related.unionByName(popular).unionByName(ruled_out).groupBy("rec_key", "rank")
-    is_new = F.bool_and(F.col("affinity").isNotNull()).alias("is_new")
-    return totals.agg(F.sum("affinity").alias("affinity"), is_new).where("is_new")
+    by_taste = owned.join(buyers.select("buyer", "taste"), "buyer")
+    favourites = _ranked_by_count(by_taste, ["taste"], "rank", "taste_rank").drop("count")
+    counted = with_running(by_taste, plan_slices(owned, ["buyer"], ["rank"]), {"nth": running_count()})
+    last = F.col("nth") + places
+    leading = F.explode(F.sequence(F.when(F.col("nth") == 1, 1).otherwise(last), last))
+    wanted = materialize(counted.select("buyer", "taste", leading.alias("taste_rank")), "wanted")
+
+    liked = wanted.join(favourites, ["taste", "taste_rank"]).drop("taste")
+    popular = wanted.select("buyer", F.col("taste_rank").alias("rank"))
+    listed = liked.unionByName(popular, allowMissingColumns=True).groupBy("buyer", "rank")
+    candidates = listed.agg(F.min("taste_rank").alias("taste_rank"))
+    return candidates.join(owned, ["buyer", "rank"], "left_anti")

@@ -4,6 +4,8 @@ What follows a cut is unknown at that cut, so the model is trained one horizon e
 outcomes are known, and then applied to the same features as they stand at the cut.
 """
 
+import math
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,22 +51,27 @@ def buyers_at(days: DataFrame, cut_day: int) -> DataFrame:
 def train(days: DataFrame, cut_day: int, horizon_days: int, model: Snapshot) -> None:
     """Fit a logistic regression on purchases before `cut_day` only, and store its coefficients.
 
-    History that is too short to show both outcomes gives a model that says one half for everyone.
+    The outcomes come from the last horizon of the history, or from its second half if that is
+    shorter; the odds are then scaled up to the full horizon. If they are all alike there is nothing
+    to learn. The odds are then `prior_count` to one, and the model notes that it is not `learned`.
     """
     history = days.where(F.col("day") < cut_day)
-    examples = buyers_at(history, cut_day - horizon_days).select(
+    first_day = history.agg(F.coalesce(F.min("day"), F.lit(cut_day))).first()[0]
+    outcome_days = max(1, min(horizon_days, (cut_day - first_day) // 2))
+    examples = buyers_at(history, cut_day - outcome_days).select(
         array_to_vector("features").alias("features"),
         F.col("bought_again").cast("double").alias("label"),
     )
-    intercept, weights = 0.0, []
+    intercept, weights = 0.0, [1.0]
     with cached(examples):
-        if examples.select("label").distinct().count() == 2:
+        if learned := examples.select("label").distinct().count() == 2:
             fitted = LogisticRegression(regParam=0.02, maxIter=25, tol=1e-4).fit(examples)
-            intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
+            intercept = fitted.intercept + math.log(horizon_days / outcome_days)
+            weights = fitted.coefficients.toArray().tolist()
     coefficients = days.sparkSession.range(0, 1, 1, 1).select(
         F.lit(intercept).alias("intercept"), F.lit(weights).cast("array<double>").alias("weights")
     )
-    model.publish(coefficients)
+    model.publish(coefficients, learned=learned, outcome_days=outcome_days)
 
 
 def probability(features: Column, model: Snapshot) -> Column:

@@ -12,6 +12,7 @@ from streamtables.functions.wire_bytes import decode_long, decode_text, encode_l
 from streamtables.operators.quarantine import null_rows
 from streamtables.operators.running import running_count, with_running
 from streamtables.operators.slices import plan_slices
+from streamtables.session import materialize
 from streamtables.sources.outputs import Snapshot
 from streamtables.sources.readers import data_files, read_log, spread
 from streamtables.streaming.runs import DRAIN, Pace, StreamRun
@@ -34,8 +35,9 @@ def count_words(
 
 def count_changelog(lines: DataFrame) -> DataFrame:
     """Every token with `running_count`: how often its word has come so far, itself included."""
-    slices = plan_slices(lines, ["word"], ["seq", "pos"], derive=tokenize)
-    return with_running(tokenize(spread(lines)), slices, {"running_count": running_count()})
+    found = materialize(tokenize(spread(lines)), "tokens")
+    slices = plan_slices(found, ["word"], ["seq", "pos"])
+    return with_running(found, slices, {"running_count": running_count()})
 
 
 def count_table(spark: SparkSession, location: str) -> UpsertTable:

@@ -68,7 +68,7 @@ def stream_trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words whose count in a sliding day is three times that of the day before."""
     work = work_folder(spark, "trending-words")
     source = table_path(data_dir, LINES)
-    return trends.stream_trends(spark, source, f"{work}/panes", f"{work}/state")
+    return trends.stream_trends(spark, source, f"{work}/windows", f"{work}/state")
 
 
 def stream_approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,48 +51,54 @@ def vocabulary_by_day(lines: DataFrame) -> DataFrame:
 
 
 def window_count_table(spark: SparkSession, location: str) -> UpsertTable:
-    """Word counts per six-hour pane. Four successive panes make a sliding 24-hour window."""
-    schema = "pane_start timestamp, word string, occurrences bigint"
-    return UpsertTable(spark, location, schema, ["pane_start", "word"])
+    """The output of `stream_trends`: each word's count in each window and in the day before it."""
+    schema = "window_start timestamp, word string, occurrences bigint, previous_occurrences bigint"
+    return UpsertTable(spark, location, schema, ["window_start", "word"])
 
 
-def trending_words(panes: DataFrame, min_occurrences: int = 5, growth: int = 3) -> DataFrame:
-    """The words that a 24-hour window has at least `growth` times as often as the day before it."""
+def window_counts(lines: DataFrame) -> DataFrame:
+    """What lines add to the four 24-hour windows that hold them, and to the four after those.
+
+    Words are counted per six-hour pane first, so the eightfold fan-out is of counts, not of words.
+    """
+    found = lines.select(
+        period_start("ts", _PANE_SECONDS).alias("pane_start"),
+        F.explode(words("rec_value")).alias("word"),
+    )
     panes_back = F.explode(F.sequence(F.lit(-_PANES_PER_WINDOW), F.lit(_PANES_PER_WINDOW - 1)))
     window_start = F.timestamp_seconds(F.unix_seconds("pane_start") - F.col("back") * _PANE_SECONDS)
-    inside, count = F.col("back") >= 0, F.col("occurrences")
-    # A word has one row per pane at most, so shuffling by word before the fan-out is even.
-    windows = (
-        panes.repartition("word")
-        .withColumn("back", panes_back)
-        .groupBy(window_start.alias("window_start"), "word")
-        .agg(
-            F.sum(F.when(inside, count).otherwise(0)).alias("occurrences"),
-            F.sum(F.when(inside, 0).otherwise(count)).alias("previous_occurrences"),
-        )
-    )
-    return windows.where(
-        (count >= min_occurrences) & (count >= growth * F.col("previous_occurrences"))
+    inside, count = F.col("back") >= 0, F.col("count")
+    panes = found.groupBy("pane_start", "word").count()
+    return panes.withColumn("back", panes_back).select(
+        window_start.alias("window_start"),
+        "word",
+        F.when(inside, count).otherwise(0).alias("occurrences"),
+        F.when(inside, 0).otherwise(count).alias("previous_occurrences"),
     )
 
 
+def trending_words(windows: DataFrame, min_occurrences: int = 5, growth: int = 3) -> DataFrame:
+    """The words that a 24-hour window has at least `growth` times as often as the day before it."""
+    count, before = F.col("occurrences"), F.col("previous_occurrences")
+    return windows.where((count >= min_occurrences) & (count >= growth * before))
+
+
 def stream_trends(
     spark: SparkSession, source: str, output: str, state: str, *, pace: Pace = DRAIN
 ) -> DataFrame:
-    """Keep windowed word counts current, and report the words that have tripled within a day.
+    """Keep and publish word counts in sliding windows, and report the words that have tripled.
 
-    A line updates one pane rather than four overlapping windows. There is no watermark, so a late
-    line revises its pane however old that is.
+    There is no watermark, so a late line revises its windows however old they are. That can start
+    a trend, and end one in the windows that follow.
     """
-    panes = window_count_table(spark, output)
+    windows = window_count_table(spark, output)
+
+    def count(lines: DataFrame, batch_id: int) -> None:
+        windows.add(batch_id, window_counts(lines))
+
     with StreamRun(spark, state, pace) as run:
-        found = run.read(source).select(
-            period_start("ts", _PANE_SECONDS).alias("pane_start"),
-            F.explode(words("rec_value")).alias("word"),
-        )
-        counts = found.groupBy("pane_start", "word").agg(F.count("*").alias("occurrences"))
-        run.upsert("panes", counts, panes)
-    return trending_words(panes.read())
+        run.each_batch("windows", run.read(source).select("ts", "rec_value"), count, [windows.changes])
+    return trending_words(windows.read())
 
 
 def frequent_word_lists(spark: SparkSession, location: str) -> BatchLog:

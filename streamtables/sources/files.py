@@ -23,6 +23,10 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._handle)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._handle).getLength()
+
     def uri(self) -> str:
         """The absolute address with its scheme, which means the same on every machine."""
         return self._files.makeQualified(self._handle).toUri().toASCIIString()
@@ -42,11 +46,19 @@ class Location:
 
     def add_file(self, name: str, text: str) -> None:
         """Create a file in this folder so that it appears whole or not at all, and only once."""
-        draft, target = self / f"_draft-{uuid.uuid4().hex}", self / name
+        draft = self.draft()
         stream = self._files.create(draft._handle, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if target.exists() or not self._files.rename(draft._handle, target._handle):
+        draft.publish_as(self / name)
+
+    def draft(self) -> "Location":
+        """A new name in this folder that readers pass over."""
+        return self / f"_draft-{uuid.uuid4().hex}"
+
+    def publish_as(self, target: "Location") -> None:
+        """Give a draft its final name, which must be free."""
+        if target.exists() or not self._files.rename(self._handle, target._handle):
             raise FileExistsError(f"Another writer has created {target.path}.")

@@ -12,13 +12,16 @@ import uuid
 from collections.abc import Iterable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streamtables.session import shuffle_tasks
 from streamtables.sources.files import Location
 
 BATCH_ID = "batch_id"
+# By default a stream skips a new file that is dated a week before the newest one it has seen.
+ANY_AGE = "36500d"
 
 _MARKERS_READ_SINGLY = 100
 _LOG = logging.getLogger(__name__)
@@ -113,11 +116,52 @@ class BatchLog(_NumberedFolders):
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
 
+    @classmethod
+    def found_at(cls, spark: SparkSession, location: str, schema: str) -> "BatchLog | None":
+        """The log at `location`, or the changes of the table there. `schema` may name `BATCH_ID`."""
+        for root in (location, f"{location}/changes"):
+            if Location(spark, f"{root}/{BATCH_ID}=0").exists():
+                stored = [field for field in StructType.fromDDL(schema) if field.name != BATCH_ID]
+                return cls(spark, root, StructType(stored).toDDL())
+        return None
+
+    def commits(self) -> DataFrame:
+        """A stream with the `BATCH_ID` of each batch, as it is committed."""
+        reader = self.spark.readStream.options(maxFileAge=ANY_AGE, maxFilesPerTrigger=100)
+        name = F.col("_metadata.file_name")
+        number = F.substring_index(name, ".", 1).cast("bigint")
+        return reader.text(f"{self._markers.path}/*.json").select(number.alias(BATCH_ID))
+
     def append(self, batch_id: int, rows: DataFrame, **notes: Any) -> None:
         """Commit `rows` and `notes` as this batch, unless the batch is there already."""
         if not self.has(batch_id):
             self._commit(batch_id, rows.to(StructType.fromDDL(self.schema)), **notes)
 
+    def append_partitioned(
+        self,
+        batch_id: int,
+        rows: DataFrame,
+        name: str,
+        number: Column,
+        sort_by: Sequence[str],
+        **notes: Any,
+    ) -> None:
+        """Like `append`, with a sorted folder `<name>=<number>` per number. See `partitions`."""
+        if not self.has(batch_id):
+            numbered = rows.to(StructType.fromDDL(self.schema)).withColumn(name, number)
+            dealt = numbered.hint("rebalance", name).sortWithinPartitions(name, *sort_by)
+            self._commit(batch_id, dealt, [name], **notes)
+
+    def partitions(self, batch_id: int, name: str, numbers: Sequence[int] | None) -> DataFrame:
+        """Some or all folders of a batch from `append_partitioned`; the others are not opened."""
+        rows = self.spark.read.schema(f"{self.schema}, {name} int").parquet(self.folder(batch_id))
+        chosen = rows if numbers is None else rows.where(F.col(name).isin(*numbers))
+        return chosen.drop(name).withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
+
+    def note(self, batch_id: int, **notes: Any) -> None:
+        """Commit a batch that consists of `notes` alone."""
+        self._markers.add_file(f"{batch_id}.json", json.dumps({"notes": notes}))
+
     def notes(self, batch_id: int) -> dict[str, Any]:
         """What was noted when a batch was appended."""
         return self._marker(batch_id)["notes"]
@@ -144,7 +188,7 @@ class BatchLog(_NumberedFolders):
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(f"{schema}, attempt string").option("basePath", self.root)
-        return reader.parquet(*folders).drop("attempt")
+        return reader.parquet(*folders).select(*self.columns, BATCH_ID)
 
     def _all_folders(self) -> list[str]:
         """A long log's markers are read by a Spark job, which gives one short row per batch."""

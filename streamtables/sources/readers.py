@@ -1,10 +1,11 @@
 """Read stored logs and tables with a declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streamtables.sources.files import Location
-from streamtables.sources.outputs import Snapshot
+from streamtables.sources.outputs import BatchLog, Snapshot
 from streamtables.sources.schemas import RECORDS
 
 
@@ -23,9 +24,20 @@ def data_files(spark: SparkSession, location: str) -> str:
 
 
 def read_log(spark: SparkSession, location: str, schema: str = RECORDS) -> DataFrame:
-    """Read a Parquet file, a folder of them or a published snapshot."""
+    """Read a Parquet file, a folder of them, a snapshot, or all that a stream has published."""
     declared = StructType.fromDDL(schema)
-    return spark.read.schema(declared).parquet(data_files(spark, location)).select(*declared.names)
+    if log := BatchLog.found_at(spark, location, schema):
+        return require_seq(log.read().select(*declared.names), location)
+    rows = spark.read.schema(declared).parquet(data_files(spark, location))
+    return require_seq(rows.select(*declared.names), location)
+
+
+def require_seq(rows: DataFrame, location: str) -> DataFrame:
+    """Make any job that uses `seq` fail where it is null, rather than guess an order."""
+    if "seq" not in rows.columns:
+        return rows
+    missing = F.raise_error(F.lit(f"A record in {location} has no seq."))
+    return rows.withColumn("seq", F.coalesce("seq", missing))
 
 
 def table_path(data_dir: str, name: str) -> str:

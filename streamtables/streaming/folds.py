@@ -1,45 +1,32 @@
-"""Run an order-dependent fold on a stream, carrying each key's state from batch to batch."""
+"""Run an order-dependent fold on a stream, carrying each key's state from step to step."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from streamtables.operators.folds import (
-    MIN_FOLD_SLICE_ROWS,
-    STATE_AFTER,
-    Fold,
-    final_states,
-    scan_in_order,
-)
+from streamtables.operators.folds import MIN_FOLD_SLICE_ROWS, STATE_AFTER, Fold, fold_by_key
 from streamtables.operators.slices import plan_slices
-from streamtables.session import cached
 from streamtables.sources.outputs import BatchLog
+from streamtables.streaming.ordered import Order, each_range
 from streamtables.streaming.runs import BatchHandler, StreamRun
 
 
 def fold_stream(
     run: StreamRun,
-    rows: DataFrame,
+    read: Callable[[StreamRun], DataFrame],
     key: str,
-    value: str,
     fold: Fold,
     publish: BatchHandler,
     writes: Sequence[BatchLog],
 ) -> None:
-    """Fold `value` per key, and call `publish(steps, batch_id)` with each batch's scanned rows.
+    """Fold a stream in `seq` order per text `key`, and `publish` the steps of each of its ranges."""
+    state_column = run.spark.range(0).select(fold.initial.alias(STATE_AFTER)).schema.toNullable()
+    states = run.table("fold_states", f"{key} string, {state_column.toDDL()}", [key])
 
-    A batch is folded in `seq` order from the states that the batch before it left. Batches must
-    follow one another in that order too; a record that comes too late is applied when it comes.
-    """
-    key_type, state_type = rows.schema[key].dataType, fold.state_type
-    schema = f"{key} {key_type.simpleString()}, {STATE_AFTER} {state_type.simpleString()}"
-    states = run.table("fold_states", schema, [key])
+    def advance(rows: DataFrame, step: int) -> None:
+        slices = plan_slices(rows, [key], ["seq"], min_rows=MIN_FOLD_SLICE_ROWS)
+        folded = fold_by_key(rows, slices, fold, states.read(step - 1, among=rows.select(key)))
+        publish(folded.steps(), step)
+        states.upsert(step, folded.final_states())
 
-    def advance(batch: DataFrame, batch_id: int) -> None:
-        carried = states.read(batch_id - 1, among=batch.select(key))
-        slices = plan_slices(batch, [key], ["seq"], min_rows=MIN_FOLD_SLICE_ROWS)
-        with cached(scan_in_order(batch, slices, value, fold, resume=carried)) as steps:
-            publish(steps, batch_id)
-            states.upsert(batch_id, final_states(steps, slices))
-
-    run.each_batch("fold", rows, advance, [states.changes, *writes])
+    each_range(run, read, Order(key), advance, [states.changes, *writes])

@@ -1,75 +1,108 @@
-"""Join a stream of facts to a table that another stream keeps changing."""
+"""Join a stream of facts to a table that another stream keeps changing.
+
+A fact is looked up under its own key, or under a `lookup_key` derived from it. Handlers find that
+in `rec_key`, beside the fact's `OWN_KEY`.
+"""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamtables.operators.joins import lookup_join
 from streamtables.operators.records import complete, drop_resent, keyed
 from streamtables.operators.slices import plan_slices
 from streamtables.session import cached
+from streamtables.sources.broker import is_topic
 from streamtables.sources.outputs import BatchLog
 from streamtables.sources.schemas import RECORDS
+from streamtables.streaming.ordered import Order, each_range
 from streamtables.streaming.runs import StreamRun
 from streamtables.streaming.tables import UpsertTable
 
 VERSION = "version"
+OWN_KEY = "own_key"
+
+_IS_FACT = "_is_fact"
 
 
-def version_table(run: StreamRun) -> UpsertTable:
+def version_table(run: StreamRun, at: str = "seq") -> UpsertTable:
     """The job's own copy of a record log that is read as a table."""
-    return run.table("versions", RECORDS, ["rec_key"], version_by="seq")
+    return run.table("versions", RECORDS, ["rec_key"], version_by=at, ties_by="seq")
+
+
+def as_facts(log: DataFrame, lookup_key: Column | None = None) -> DataFrame:
+    """The records with a key and a value, filed under their lookup key."""
+    key = F.col("rec_key")
+    filed = {OWN_KEY: key, "rec_key": key if lookup_key is None else lookup_key}
+    return complete(log).withColumns(filed)
 
 
 def follow_table(
     run: StreamRun,
-    fact_log: DataFrame,
-    table_log: DataFrame,
+    fact_log: str,
+    table_log: str,
     handle: Callable[[DataFrame, UpsertTable, int], None],
     writes: Sequence[BatchLog],
+    *,
+    lookup_key: Column | None = None,
 ) -> None:
     """Read two record logs in one query, and call `handle(facts, table, batch_id)` on each batch.
 
-    By then the table has taken in the batch's own upserts and deletes. The facts are the records
-    with a key and a value that have not come before.
+    By then the table has taken in the batch's own upserts and deletes. The facts are those that
+    have not come before.
     """
-    table = version_table(run)
-    is_fact = F.col("_is_fact")
+    table, is_fact = version_table(run), F.col(_IS_FACT)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch_id, batch.where(~is_fact))
         handle(batch.where(is_fact).drop(is_fact), table, batch_id)
 
-    facts = drop_resent(complete(fact_log)).withColumn("_is_fact", F.lit(True))
-    both = facts.unionByName(keyed(table_log).withColumn("_is_fact", F.lit(False)))
+    facts = drop_resent(as_facts(run.read(fact_log), lookup_key))
+    both = _merged(facts, keyed(run.read(table_log)))
     run.each_batch("join", both, advance, [table.changes, *writes])
 
 
 def follow_versions(
     run: StreamRun,
-    fact_log: DataFrame,
-    table_log: DataFrame,
+    fact_log: str,
+    table_log: str,
     handle: Callable[[DataFrame, DataFrame, int], None],
     writes: Sequence[BatchLog],
+    *,
+    at: str = "seq",
+    lookup_key: Column | None = None,
+    table_value: Column | None = None,
 ) -> None:
-    """Like `follow_table`, but call `handle(facts, versions, batch_id)` for an as-of join.
+    """Advance two logs together by `at`, and call `handle(facts, versions, step)` to join them.
 
-    The versions are the batch's own table records, and those earlier ones that were not yet
-    superseded at the batch's first fact. So the table may run any distance ahead of the facts.
+    The versions are the step's own table records, and those earlier ones that were not yet
+    superseded at its first fact. So the table may run any distance ahead of the facts, but a
+    table record must not come after a fact that should have seen it. `table_value` can cut the
+    table's values down before they are stored.
     """
-
-    def with_versions(facts: DataFrame, table: UpsertTable, batch_id: int) -> None:
-        arrived = table.changes.batch(batch_id)
-        earliest = facts.agg(F.min("seq")).first()[0] if batch_id > 0 else None
+    if at == "seq" and (is_topic(fact_log) or is_topic(table_log)):
+        raise ValueError("Reading in step needs one order over both logs, which topics lack.")
+    table, is_fact = version_table(run, at), F.col(_IS_FACT)
+
+    def read(intake: StreamRun) -> DataFrame:
+        facts = as_facts(intake.read(fact_log), lookup_key)
+        records = keyed(intake.read(table_log))
+        if table_value is not None:
+            records = records.withColumn("rec_value", table_value)
+        return drop_resent(_merged(facts, records), [_IS_FACT, "seq"])
+
+    def advance(rows: DataFrame, step: int) -> None:
+        facts, arrived = rows.where(is_fact).drop(is_fact), rows.where(~is_fact)
+        table.upsert(step, arrived := arrived.drop(_IS_FACT, OWN_KEY))
+        earliest = facts.agg(F.min(at)).toArrow()[0][0].as_py() if step > 0 else None
         if earliest is None:
-            handle(facts, arrived, batch_id)
+            handle(facts, arrived, step)
             return
-        keys = facts.select("rec_key")
-        with cached(table.versions_since(earliest, batch_id - 1, among=keys)) as earlier:
-            handle(facts, arrived.unionByName(earlier), batch_id)
+        with cached(table.versions_since(earliest, step - 1, facts.select("rec_key"))) as earlier:
+            handle(facts, arrived.unionByName(earlier), step)
 
-    follow_table(run, fact_log, table_log, with_versions, writes)
+    each_range(run, read, Order("rec_key", at, is_fact), advance, [table.changes, *writes])
 
 
 def join_current(facts: DataFrame, table: UpsertTable, batch_id: int | None = None) -> DataFrame:
@@ -77,3 +110,9 @@ def join_current(facts: DataFrame, table: UpsertTable, batch_id: int | None = No
     latest = table.read(batch_id, among=facts.select("rec_key"))
     packed = latest.select("rec_key", F.struct("seq", "ts", "rec_value").alias(VERSION))
     return lookup_join(facts, packed, plan_slices(facts, ["rec_key"], ["seq"]), "left")
+
+
+def _merged(facts: DataFrame, records: DataFrame) -> DataFrame:
+    return facts.withColumn(_IS_FACT, F.lit(True)).unionByName(
+        records.withColumn(_IS_FACT, F.lit(False)), allowMissingColumns=True
+    )

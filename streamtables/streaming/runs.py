@@ -1,18 +1,21 @@
 """Start the streaming queries of one job, wait for them, and stop them together."""
 
+import dataclasses
+import itertools
+import json
 import threading
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from streamtables.session import SHUFFLE_PARTITIONS, cached, session_settings, shuffle_tasks
 from streamtables.sources.broker import Topic, as_record_log, is_topic
 from streamtables.sources.files import Location
-from streamtables.sources.outputs import BatchLog
-from streamtables.sources.readers import data_files
+from streamtables.sources.outputs import ANY_AGE, BatchLog
+from streamtables.sources.readers import data_files, require_seq
 from streamtables.sources.schemas import RECORDS, WIRE_RECORDS
 from streamtables.streaming.tables import UpsertTable
 
@@ -33,18 +36,23 @@ _BATCH_BYTES_PER_CORE = 256 * 2**20
 _POLL_SECONDS = 0.2
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Pace:
     """How a job consumes its input.
 
     Without `trigger_every` it works through what has arrived and then ends; with an interval
     such as "30 seconds" it runs on. `files_per_batch` limits each micro-batch. Setting the event
     `stop` ends the job early, and a later run resumes it.
+
+    A job that needs its records in order takes about `rows_per_range` of them at a time. It fails
+    on a record that comes after its successors, or with `accept_late` applies it when it comes.
     """
 
     trigger_every: str | None = None
     files_per_batch: int | None = None
     stop: threading.Event | None = None
+    rows_per_range: int | None = None
+    accept_late: bool = False
 
     def is_stopped(self) -> bool:
         return self.stop is not None and self.stop.is_set()
@@ -61,11 +69,12 @@ class StreamRun:
     """
 
     def __init__(self, spark: SparkSession, state: str, pace: Pace = DRAIN):
-        self._spark = spark
+        self.spark = spark
         self._state = Location(spark, state)
         self._checkpoints = self._state / "checkpoints"
-        self._pace = pace
+        self.pace = pace
         self._queries: list[StreamingQuery] = []
+        self._source_numbers = itertools.count()
 
     def __enter__(self) -> "StreamRun":
         return self
@@ -79,53 +88,73 @@ class StreamRun:
                 query.stop()
 
     def read(
-        self,
-        location: str,
-        schema: str = RECORDS,
-        *,
-        file_format: str = "parquet",
-        in_seq_order: bool = False,
-        paced: bool = True,
+        self, location: str, schema: str = RECORDS, *, file_format: str = "parquet"
     ) -> DataFrame:
-        """Stream the files or the broker topic at `location`, beginning with the earliest record.
+        """Stream files, a broker topic or another stream's output, from the earliest record on.
 
-        A backlog is worked off in batches sized to the cluster. Stored files need not follow
-        `seq`, though, so a job that needs `in_seq_order` takes its backlog as one batch and sorts
-        that, unless its pace says otherwise. A source that is not `paced` never falls behind.
-        If the source is a snapshot, a restart takes a newer version of it as new input.
+        A backlog is worked off in batches sized to the cluster. A snapshot is read in the version
+        that the first run found; a newer one is refused, as it would repeat what was counted.
         """
         if is_topic(location):
-            records = Topic.at(location).read_stream(self._spark)
+            records = Topic.at(location).read_stream(self.spark)
             return records if schema == WIRE_RECORDS else as_record_log(records)
-        reader = self._spark.readStream.format(file_format).schema(schema)
-        if paced and self._pace.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self._pace.files_per_batch)
-        elif paced and not in_seq_order:
-            cores = self._spark.sparkContext.defaultParallelism
+        reader = self.spark.readStream.format(file_format).schema(schema)
+        if self.pace.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
+        else:
+            cores = self.spark.sparkContext.defaultParallelism
             reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
-        # By default Spark skips a new file that is dated a week before the newest one it has seen.
-        reader = reader.option("maxFileAge", "36500d")
-        return reader.load(self._as_source_path(data_files(self._spark, location)))
+
+        name = f"source-{next(self._source_numbers)}"
+        if log := BatchLog.found_at(self.spark, location, schema):
+            path = self._copy_commits(name, log)
+        else:
+            path = self._as_source_path(self._pinned_files(name, location))
+        return require_seq(reader.option("maxFileAge", ANY_AGE).load(path), location)
+
+    def rounds(self) -> Iterator["StreamRun"]:
+        """Runs that each work through what has arrived: one, or one per interval until stopped."""
+        every, stop = self.pace.trigger_every, self.pace.stop or threading.Event()
+        draining = dataclasses.replace(self.pace, trigger_every=None)
+        while True:
+            with StreamRun(self.spark, self._state.path, draining) as run:
+                yield run
+            if every is None or stop.wait(self._seconds(every)):
+                return
+
+    def log(self, name: str, schema: str) -> BatchLog:
+        """A `BatchLog` that is part of the job's restart state rather than of its output."""
+        return BatchLog(self.spark, (self._state / name).path, schema)
 
     def table(self, name: str, schema: str, keys: Sequence[str], **options: Any) -> UpsertTable:
         """An `UpsertTable` that is part of the job's restart state rather than of its output."""
-        return UpsertTable(self._spark, (self._state / name).path, schema, keys, **options)
+        return UpsertTable(self.spark, (self._state / name).path, schema, keys, **options)
 
-    def remember(self, name: str, value: int) -> int:
+    def remember(self, name: str, value: Any) -> Any:
         """Return the value that the job's first run gave, whatever a later run gives."""
         if not (self._state / name).exists():
-            self._state.add_file(name, str(value))
-        return int((self._state / name).read_text())
+            self._state.add_file(name, json.dumps(value))
+        return json.loads((self._state / name).read_text())
 
     def append(
         self, name: str, rows: DataFrame, location: str, partition_by: Sequence[str] = ()
     ) -> None:
         """Append a stream exactly once to a Parquet folder, which can feed another stream."""
-        manifest = Location(self._spark, location) / "_spark_metadata"
+        manifest = Location(self.spark, location) / "_spark_metadata"
         self._require_own_output(name, location, _last_batch(manifest))
         writer = rows.writeStream.format("parquet").option("path", location)
         self._start(name, writer.partitionBy(*partition_by))
 
+    def store(self, name: str, rows: DataFrame, log: BatchLog) -> None:
+        """Append each micro-batch to `log` exactly once."""
+
+        def append(batch: DataFrame, batch_id: int) -> None:
+            if log.has(batch_id):
+                _compute(batch)
+            log.append(batch_id, batch)
+
+        self._start_batches(name, rows, append, [log])
+
     def upsert(
         self,
         name: str,
@@ -177,9 +206,14 @@ class StreamRun:
 
         In a job that runs on, the stages simply run side by side.
         """
-        if self._pace.trigger_every is None:
+        if self.pace.trigger_every is None:
             self._await_all()
 
+    def require_output_at(self, log: BatchLog, steps_done: int) -> None:
+        """Refuse an output that does not hold the steps done, and at most the one under way."""
+        if len(log.batch_ids()) - steps_done not in (0, 1):
+            raise self._foreign_output(log.root)
+
     def _start_batches(
         self, name: str, rows: DataFrame, handle: BatchHandler, writes: Sequence[BatchLog]
     ) -> None:
@@ -192,21 +226,21 @@ class StreamRun:
         self._start(name, rows.writeStream.outputMode("update").foreachBatch(handle_adaptively))
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
-        if self._pace.is_stopped():
+        if self.pace.is_stopped():
             return
-        if self._pace.trigger_every is None:
+        if self.pace.trigger_every is None:
             writer = writer.trigger(availableNow=True)
         else:
-            writer = writer.trigger(processingTime=self._pace.trigger_every)
+            writer = writer.trigger(processingTime=self.pace.trigger_every)
         checkpoint = (self._checkpoints / name).path
         writer = writer.queryName(checkpoint).option("checkpointLocation", checkpoint)
-        chosen = {key: self._spark.conf.get(key, usual) for key, usual in _STATE_DEFAULTS.items()}
-        chosen[SHUFFLE_PARTITIONS] = str(shuffle_tasks(self._spark))
-        with session_settings(self._spark, chosen):
+        chosen = {key: self.spark.conf.get(key, usual) for key, usual in _STATE_DEFAULTS.items()}
+        chosen[SHUFFLE_PARTITIONS] = str(shuffle_tasks(self.spark))
+        with session_settings(self.spark, chosen):
             self._queries.append(writer.start())
 
     def _await_all(self) -> None:
-        while self._queries and not self._pace.is_stopped():
+        while self._queries and not self.pace.is_stopped():
             self._queries = [
                 query for query in self._queries if not query.awaitTermination(_POLL_SECONDS)
             ]
@@ -220,14 +254,47 @@ class StreamRun:
         checkpoint = self._checkpoints / name
         finished, begun = _last_batch(checkpoint / "commits"), _last_batch(checkpoint / "offsets")
         if not finished <= last_written <= begun:
+            raise self._foreign_output(location)
+
+    def _foreign_output(self, location: str) -> ValueError:
+        return ValueError(
+            f"{location} and the restart state in {self._state.path} are not from the same "
+            "run. Use the pair that belongs together, or new locations for both."
+        )
+
+    def _pinned_files(self, name: str, location: str) -> str:
+        files = data_files(self.spark, location)
+        if files != location and (first := self.remember(name, files)) != files:
             raise ValueError(
-                f"{location} and the restart state in {self._state.path} are not from the same "
-                "run. Use the pair that belongs together, or new locations for both."
+                f"{location} has been published anew since this stream began. Name {first} as the "
+                "source to go on with that version, or take new locations for state and output."
             )
+        return files
+
+    def _copy_commits(self, name: str, log: BatchLog) -> str:
+        """Follow a log's commits into folders that a file source can take as they appear.
+
+        The log's own folders will not do, since they include those of failed attempts.
+        """
+        inbox = self._state / name
+
+        def copy(commits: DataFrame, number: int) -> None:
+            draft, target = inbox.draft(), inbox / f"copy-{number}"
+            if not target.exists():
+                log.read(batch_id for (batch_id,) in commits.collect()).write.parquet(draft.path)
+                draft.publish_as(target)
+
+        self._start_batches(name, log.commits(), copy, [])
+        self.finish_stage()
+        return f"{inbox.path}/copy-*"
+
+    def _seconds(self, interval: str) -> float:
+        end = F.timestamp_seconds(F.lit(0)) + F.lit(interval).cast("interval")
+        return self.spark.range(1).select(end.cast("double")).first()[0]
 
     def _as_source_path(self, path: str) -> str:
         """The file source takes folders and patterns, so name a single file by a pattern."""
-        if not Location(self._spark, path).is_file():
+        if not Location(self.spark, path).is_file():
             return path
         folder, separator, name = path.rpartition("/")
         return f"{folder}{separator}{{{name}}}"

@@ -1,17 +1,26 @@
 """A stored table that a stream keeps current by appending the rows that changed."""
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampType
 
 from streamtables.operators.records import latest_per_key
 from streamtables.operators.regroup import retract_and_add
+from streamtables.session import cached
+from streamtables.sources.files import Location
 from streamtables.sources.outputs import BATCH_ID, BatchLog
 
 SEED_BATCH = -1
 COMPACT_EVERY_SETTING = "spark.streamtables.compactEvery"
+BUCKET_BYTES_SETTING = "spark.streamtables.bucketBytes"
+MAX_BUCKETS = 2**14
+
+_BUCKET = "bucket"
+_MAX_LOOSE_BUCKETS = 4
 
 
 class UpsertTable:
@@ -22,9 +31,13 @@ class UpsertTable:
     folders, and a row is rewritten only a logarithmic number of times. The table can be read as of
     any batch, which lets a replayed batch start from the same rows as its first attempt.
 
+    Compacted folders are split by a hash of the first key column into buckets of about a megabyte
+    (`BUCKET_BYTES_SETTING`), and a batch that would fill several is compacted at once. A lookup
+    opens only the buckets of its keys, so its cost follows the batch rather than the table.
+
     By default the latest batch wins, and a batch holds one row per key. With `version_by` the
-    highest value of that column wins whenever it arrived, and a batch may hold several versions
-    of a key. A winning row for which `removed` holds takes its key out of the table.
+    highest value of that column, then of `ties_by`, wins whenever it arrived, and a batch may hold
+    several versions of a key. A winning row for which `removed` holds takes its key out.
     """
 
     def __init__(
@@ -35,43 +48,58 @@ class UpsertTable:
         keys: Sequence[str],
         *,
         version_by: str = BATCH_ID,
+        ties_by: str | None = None,
         removed: Column | None = None,
     ):
         self.keys = list(keys)
         self.changes = BatchLog(spark, f"{root}/changes", schema)
         self._compacted = BatchLog(spark, f"{root}/compacted", schema)
         self._version_by = version_by
+        has_ties = ties_by not in (None, version_by)
+        self._version = F.struct(version_by, ties_by) if has_ties else F.col(version_by)
+        self._first_key_is_time = StructType.fromDDL(schema)[keys[0]].dataType == TimestampType()
         self._removed = F.lit(False) if removed is None else removed
         self._compact_every = int(spark.conf.get(COMPACT_EVERY_SETTING, "16"))
+        self._bucket_bytes = int(spark.conf.get(BUCKET_BYTES_SETTING, str(2**20)))
 
     def seed(self, rows: DataFrame, **notes: Any) -> dict[str, Any]:
         """Set the contents as of `SEED_BATCH`. Only the first call counts; return its notes."""
-        self._compacted.append(SEED_BATCH, rows, **notes)
-        return self._compacted.notes(SEED_BATCH)
+        self.changes.append(SEED_BATCH, rows, **notes)
+        self._compact(SEED_BATCH, self.changes.batch(SEED_BATCH), self._bytes([SEED_BATCH], []))
+        return self.changes.notes(SEED_BATCH)
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Apply a micro-batch's changed rows. A replayed batch changes nothing."""
         self.changes.append(batch_id, rows)
         span = _span_ending_at(batch_id)
-        if span >= self._compact_every:
-            recent = self._rows(batch_id, first=batch_id - span + 1)
-            self._compacted.append(batch_id, self._latest(recent))
+        is_large = self._bytes([batch_id], []) > _MAX_LOOSE_BUCKETS * self._bucket_bytes
+        if span >= self._compact_every or is_large:
+            folders = self._folders(batch_id, first=batch_id - span + 1)
+            self._compact(batch_id, self._latest(self._rows(*folders)), self._bytes(*folders))
 
     def add(self, batch_id: int, amounts: DataFrame) -> None:
         """Add `amounts` to a table whose other columns are all sums, and upsert the new totals."""
         measures = self._value_columns()
         added = amounts.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in measures))
-        stored = self.read(batch_id - 1).select(*self.keys, F.struct(*measures).alias("_stored"))
+        if not any(self._folders(batch_id - 1)):
+            self.upsert(batch_id, added)
+            return
         totals = {name: F.col(name) + F.zeroifnull(f"_stored.{name}") for name in measures}
-        self.upsert(batch_id, added.join(stored, self.keys, "left").withColumns(totals))
+        with cached(added):
+            stored = self.read(batch_id - 1, among=added.select(*self.keys))
+            packed = stored.select(*self.keys, F.struct(*measures).alias("_stored"))
+            self.upsert(batch_id, added.join(packed, self.keys, "left").withColumns(totals))
 
     def read(self, as_of: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The table now, or after batch `as_of`; only the keys found in `among`, if given."""
+        """The table now, or after batch `as_of`; only the keys found in `among`, if given.
+
+        `among` has the first key column and any of the others.
+        """
         if as_of is None:
             as_of = len(self.changes.batch_ids()) - 1
-        rows = self._rows(as_of)
-        first_write = SEED_BATCH if self._compacted.has(SEED_BATCH) else 0
-        if as_of > first_write or self._version_by != BATCH_ID:
+        single, compacted = self._folders(as_of)
+        rows = self._rows(single, compacted, among)
+        if len(single + compacted) > 1 or self._version_by != BATCH_ID:
             rows = self._latest(rows)
         return self._among(rows, among).where(~self._removed).select(*self.changes.columns)
 
@@ -81,36 +109,38 @@ class UpsertTable:
         This covers the keys that the batch changed, or those found in `among`.
         """
         value = F.when(~self._removed, F.struct(*self._value_columns()))
-        version = F.col(self._version_by)
         changed = self.changes.read([batch_id])
-        by_key = self._rows(batch_id - 1).unionByName(changed).groupBy(*self.keys)
-        states = by_key.agg(
-            F.max_by(value, F.when(F.col(BATCH_ID) < batch_id, version)).alias("_before"),
-            F.max_by(value, version).alias("_after"),
-        )
         if among is None:
             among = changed.select(*self.keys)
-        signed = retract_and_add(self._among(states, among), "_before", "_after")
-        return signed.select("*", "_after.*").drop("_after")
+        else:
+            changed = self._among(changed, among)
+        earlier = self._among(self._rows(*self._folders(batch_id - 1), among), among)
+        by_key = earlier.unionByName(changed).groupBy(*self.keys)
+        states = by_key.agg(
+            F.max_by(value, F.when(F.col(BATCH_ID) < batch_id, self._version)).alias("_before"),
+            F.max_by(value, self._version).alias("_after"),
+        )
+        return retract_and_add(states, "_before", "_after").select("*", "_after.*").drop("_after")
 
-    def versions_since(self, floor: int, as_of: int, among: DataFrame) -> DataFrame:
+    def versions_since(self, floor: int | datetime, as_of: int, among: DataFrame) -> DataFrame:
         """The version of each key in `among` that held at version `floor`, and all later ones.
 
         A compacted folder that reaches past `floor` has lost some of these, so the batches behind
         it are read instead.
         """
-        version = F.col(self._version_by)
-        stored = self._rows(as_of, usable=lambda rows: rows.where(version > floor).isEmpty())
-        held = self._among(self._latest(stored.where(version <= floor)), among)
-        return held.unionByName(stored.where(version > floor)).drop(BATCH_ID)
+        is_later = F.col(self._version_by) > floor
+        folders = self._folders(as_of, usable=lambda rows: rows.where(is_later).isEmpty())
+        stored = self._rows(*folders, among)
+        held = self._among(self._latest(stored.where(~is_later)), among)
+        return held.unionByName(stored.where(is_later)).drop(BATCH_ID)
 
-    def _rows(
+    def _folders(
         self, last: int, first: int = SEED_BATCH, usable: Callable[[DataFrame], bool] | None = None
-    ) -> DataFrame:
-        """What the batches `first` to `last` wrote, from `usable` compacted folders if possible."""
-        compacted, single = [], []
+    ) -> tuple[list[int], list[int]]:
+        """The single and the `usable` compacted batches that cover those `first` to `last`."""
+        single, compacted = [], []
         while last >= max(first, 0):
-            if self._compacted.has(last) and (not usable or usable(self._compacted.batch(last))):
+            if self._compacted.has(last) and (not usable or usable(self._rows([], [last]))):
                 compacted.append(last)
                 last -= _span_ending_at(last)
             else:
@@ -118,11 +148,40 @@ class UpsertTable:
                 last -= 1
         if first == SEED_BATCH and self._compacted.has(SEED_BATCH):
             compacted.append(SEED_BATCH)
+        return single, compacted
+
+    def _rows(
+        self, single: list[int], compacted: list[int], among: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of these folders, without the buckets that hold none of the keys `among`."""
+        counts = {batch_id: self._compacted.notes(batch_id)["buckets"] for batch_id in compacted}
+        finest, needed = max(counts.values(), default=1), None
+        if among is not None and finest > 1:
+            needed = [bucket for (bucket,) in among.select(self._bucket(finest)).distinct().collect()]
         rows = self.changes.read(single)
-        return rows.unionByName(self._compacted.read(compacted)) if compacted else rows
+        for batch_id, count in counts.items():
+            buckets = None if needed is None else sorted({bucket % count for bucket in needed})
+            rows = rows.unionByName(self._compacted.partitions(batch_id, _BUCKET, buckets))
+        return rows
+
+    def _compact(self, batch_id: int, rows: DataFrame, size: int) -> None:
+        count = min(2 ** (size // self._bucket_bytes).bit_length(), MAX_BUCKETS)
+        self._compacted.append_partitioned(
+            batch_id, rows, _BUCKET, self._bucket(count), self.keys, buckets=count
+        )
+
+    def _bucket(self, count: int) -> Column:
+        """The key is hashed as text, so that a lookup may give a number in another width."""
+        name = self.keys[0]
+        key = F.unix_micros(name) if self._first_key_is_time else F.col(name)
+        return F.pmod(F.xxhash64(key.cast("string")), count).cast("int")
+
+    def _bytes(self, single: list[int], compacted: list[int]) -> int:
+        folders = [*map(self.changes.folder, single), *map(self._compacted.folder, compacted)]
+        return sum(Location(self.changes.spark, folder).size() for folder in folders)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.keys, self._version_by)
+        return latest_per_key(rows, self.keys, self._version)
 
     def _value_columns(self) -> list[str]:
         return [name for name in self.changes.columns if name not in self.keys]

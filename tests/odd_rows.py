@@ -31,6 +31,14 @@ _TRANSACTIONS = [
     (None, None),
 ]
 
+_PUBLISHED = [
+    ("odd", '{"count":8,"balance":0,"time":"2024-03-04T10:00:00.001Z"}'),
+    ("odd", '{"count":8.0,"balance":0,"time":"2024-03-04T10:00:00Z"}'),
+    ("", '{"count":1,"balance":0,"time":"1970-01-01T00:00:00Z"}'),
+    ("ADA", None),
+    (None, None),
+]
+
 _PROFILES = [
     (101, "ada", "First=A,First=B,Email=Shared@One.example,Handle=", at(hours=2)),
     (103, "ada", "First=A,First=B,Email=Shared@One.example,Handle=", at(hours=2)),
@@ -92,6 +100,7 @@ def add_odd_rows(source: Path, target: Path) -> None:
         "text_lines": [(seq, None, line, at(days=-seq)) for seq, line in enumerate(_LINES)],
         "colour_lines": [(n, None, line, at(days=-n)) for n, line in enumerate(_COLOUR_LINES)],
         "transaction_log": [(seq, *record) for seq, record in enumerate(_TRANSACTIONS, -3)],
+        "published_balance_log": [(seq, *record) for seq, record in enumerate(_PUBLISHED)],
         "profile_log": _PROFILES,
         "purchase_log": _PURCHASES,
     }

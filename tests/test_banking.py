@@ -17,7 +17,7 @@ from streamtables.plans.banking import (
     transactions,
 )
 from streamtables.sources.outputs import Snapshot
-from streamtables.sources.readers import table_path
+from streamtables.sources.readers import read_log, table_path
 from streamtables.sources.schemas import TELLER_ENTRIES
 from tests.support import (
     assert_matches_sql,
@@ -126,7 +126,7 @@ def test_each_update_is_published_once_whichever_side_of_the_commit_crashes(spar
         (0, '{"count":1,"balance":5,"time":"2024-03-04T10:00:00Z"}'),
         (1, '{"count":2,"balance":10,"time":"2024-03-04T10:00:00Z"}'),
     ]
-    assert rows_of(spark.read.parquet(quarantine).select("seq")) == [(2,)]
+    assert rows_of(read_log(spark, quarantine).select("seq")) == [(2,)]
 
 
 def test_an_emptied_band_is_published_with_zeros(spark, tmp_path):

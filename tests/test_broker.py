@@ -10,7 +10,7 @@ from streamtables.plans.logs.delivery import relay_to_topic
 from streamtables.plans.purchases.live_enrichment import stream_in_step
 from streamtables.plans.words.counts import stream_counts
 from streamtables.sources import broker
-from tests.support import START, folders
+from tests.support import START, deliver, folders
 
 
 @pytest.fixture
@@ -53,17 +53,24 @@ def sent_records(spark, monkeypatch, tmp_path):
 
     spark.dataSource.register(StandIn)
     monkeypatch.setattr(broker, "CONNECTOR", "StandIn")
-    return lambda: sorted(p for f in tmp_path.glob("sent-*") for p in json.loads(f.read_text()))
+    return lambda: [p for f in tmp_path.glob("sent-*") for p in json.loads(f.read_text())]
 
 
 def test_counts_of_one_topic_are_relayed_to_another_once(spark, sent_records, tmp_path):
     output, quarantine, state, relayed = folders(tmp_path, "counts", "quarantine", "state", "relay")
     stream_counts(spark, "kafka://one:1,two:2/lines", output, quarantine, state)
+    columns = {"key_column": "word", "value_column": "occurrences", "order_column": "batch_id"}
     for _ in range(2):
-        changes, topic = f"{output}/changes", "kafka://one:1/counts"
-        relay_to_topic(spark, changes, topic, relayed, "word", "occurrences", long_values=True)
+        relay_to_topic(spark, output, "kafka://one:1/counts", relayed, long_values=True, **columns)
 
-    assert sent_records() == [["61", "0000000000000001"], ["62", "0000000000000002"]]
+    assert sorted(sent_records()) == [["61", "0000000000000001"], ["62", "0000000000000002"]]
+
+
+def test_the_updates_of_a_key_are_sent_in_order(spark, sent_records, tmp_path):
+    for seqs in ((5, 1, 3), (4, 2, 1)):
+        source = deliver(tmp_path / "updates", [(seq, "a", str(seq)) for seq in seqs])
+    relay_to_topic(spark, source, "kafka://one:1/counts", str(tmp_path / "state"))
+    assert sent_records() == [["61", f"3{seq}"] for seq in range(1, 6)]
 
 
 @pytest.mark.parametrize("location", ["/data/counts", "kafka://host:1", "kafka:///counts"])

@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 
 from streamtables.plans.banking.balances import backfill_balances
 from streamtables.plans.logs import delivery, wire
+from streamtables.session import session_settings
 from streamtables.sources.outputs import Snapshot
 from streamtables.sources.readers import table_path
-from tests.support import folders, rows_of, run_sql
+from tests.support import crash_on_commit, folders, rows_of, run_sql
 
 
 def test_text_files_are_ingested_once_with_any_line_ending(spark, tmp_path):
@@ -18,7 +19,20 @@ def test_text_files_are_ingested_once_with_any_line_ending(spark, tmp_path):
     for name, content in (("first.txt", "a\r\n\n É \rb\n"), ("second.txt", "a")):
         (inbox / name).write_bytes(content.encode())
         records = delivery.stream_text_files(spark, str(inbox), output, state)
-    assert rows_of(records) == [(None, line) for line in ("", " É ", "a", "a", "b")]
+    lines = [(seq, None, line) for seq, line in enumerate(["a", "", " É ", "b", "a"], 1)]
+    assert rows_of(records.select("seq", "rec_key", "rec_value")) == lines
+
+
+def test_lines_of_a_split_file_keep_their_order_through_a_retry(spark, tmp_path):
+    inbox, (output, state) = tmp_path / "inbox", folders(tmp_path, "log", "state")
+    inbox.mkdir()
+    (inbox / "long.txt").write_text("".join(f"{n}\n" for n in range(1, 5001)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3k"}):
+        with crash_on_commit(after=False):
+            delivery.stream_text_files(spark, str(inbox), output, state)
+        records = delivery.stream_text_files(spark, str(inbox), output, state)
+    numbered = records.select("seq", "line_no", "rec_value")
+    assert rows_of(numbered) == [(n, n, str(n)) for n in range(1, 5001)]
 
 
 def test_shards_keep_each_key_together_and_are_stored_in_offset_order(spark, sample_dir, tmp_path):

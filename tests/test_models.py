@@ -81,6 +81,22 @@ def test_the_repeat_model_beats_counting_and_never_sees_the_held_out_days(
     assert np.allclose([row[3] for row in rows_of(blind)], chances, atol=1e-6)
 
 
+@pytest.mark.parametrize(("days", "learned"), [(26, True), (15, False)])
+def test_the_repeat_model_keeps_up_with_counting_on_a_short_log(
+    spark, purchases, tmp_path, days, learned
+):
+    known, held_out = purchases
+    start = min(record[3] for record in held_out).date() - timedelta(days=days - 14)
+    source = deliver(tmp_path / "log", [r for r in known if r[3].date() >= start] + held_out)
+    output, model = folders(tmp_path, "scores", "model")
+    scored = repeat_model.score_buyers(spark, source, output, model, held_out_days=14)
+
+    _, prior_counts, outcomes, chances = map(np.array, zip(*rows_of(scored)))
+    assert Snapshot(spark, model).notes()["learned"] == learned
+    assert area_under_curve(chances, outcomes) >= area_under_curve(prior_counts, outcomes)
+    assert abs(chances.mean() - outcomes.mean()) <= 0.25
+
+
 def test_steady_buyers_are_likelier_to_return_than_heavy_buyers_who_stopped(spark, tmp_path):
     visits = [(f"steady{n}", day) for n in range(20) for day in range(n % 5, 56, 5)]
     visits += [(f"gone{n}", n % 4) for n in range(20) for _ in range(30)] + [("", 0), ("new", 55)]

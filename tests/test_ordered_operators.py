@@ -3,13 +3,10 @@
 import operator
 import random
 from collections import defaultdict
-from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from streamtables.operators import folds
 from streamtables.operators.joins import asof_join, lookup_join, small_table_join
 from streamtables.operators.running import (
     last_known,
@@ -20,7 +17,6 @@ from streamtables.operators.running import (
     with_running,
 )
 from streamtables.operators.slices import MAX_CUTS, SLICE, plan_slices
-from streamtables.plans.banking.overdrafts import NO_OVERDRAFT
 from streamtables.session import session_settings
 from tests.support import at, frame, log, rows_of
 
@@ -143,41 +139,3 @@ def test_asof_join_matches_a_search(spark, by, forward):
     tables = {"version": log(spark, shuffled_with_copies(versions))}
     joined = asof_join(log(spark, shuffled_with_copies(facts)), tables, at=by, forward=forward)
     assert rows_of(joined.select("seq", "version.seq")) == [(f[0], match(f)) for f in facts]
-
-
-def scanned_by_loop(rows, fold, states=()):
-    states, steps = dict(states), []
-    for key, seq, value in rows:
-        before = states.get(key, fold.initial)
-        states[key] = fold.step(before, value)
-        steps.append((seq, before, states[key]))
-    return steps
-
-
-def scanned_by_spark(spark, rows, fold, resume=None):
-    source = frame(spark, shuffled_with_copies(rows), ROWS)
-    slices = plan_slices(source, ["key"], ["seq"])
-    steps = folds.scan_in_order(source, slices, "value", fold, resume)
-    return rows_of(steps.select("seq", folds.STATE_BEFORE, folds.STATE_AFTER))
-
-
-@pytest.mark.parametrize("amounts", [range(-5, 12), range(-12, 5)], ids=["rising", "draining"])
-def test_a_hot_balance_settles_in_far_fewer_passes_than_it_has_slices(spark, monkeypatch, amounts):
-    after_pass = mock.Mock(wraps=folds._chain_slices)
-    monkeypatch.setattr(folds, "_chain_slices", after_pass)
-    rows = skewed_rows(20_000, amounts, keys=["hot"] * 5)
-
-    assert scanned_by_spark(spark, rows, NO_OVERDRAFT) == scanned_by_loop(rows, NO_OVERDRAFT)
-    (hot_slices,) = after_pass.call_args.args
-    assert len(hot_slices) > 20
-    assert after_pass.call_count <= 6
-
-
-def test_a_fold_is_exact_even_if_no_state_can_be_guessed(spark):
-    scramble = folds.Fold("1", lambda state, n: str((int(state) * 31 + n) % 9973), StringType())
-    rows = skewed_rows(120, range(10), keys=["hot", None, *"abcdef"])
-    stored = [("hot", "77"), ("a", "5"), ("absent", "9")]
-    resume = frame(spark, stored, f"key string, {folds.STATE_AFTER} string")
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
-        scanned = scanned_by_spark(spark, rows, scramble, resume)
-    assert scanned == scanned_by_loop(rows, scramble, stored)

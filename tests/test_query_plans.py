@@ -2,16 +2,18 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from streamtables.operators.records import sent_before
 from streamtables.plans.banking.transactions import valid_transactions
 from streamtables.plans.catalogue import QUERIES
-from streamtables.session import session_settings
+from streamtables.session import materialize, session_settings
 from streamtables.sources.readers import read_table
-from streamtables.streaming.tables import UpsertTable
-from tests.support import frame
+from streamtables.streaming.tables import BUCKET_BYTES_SETTING, COMPACT_EVERY_SETTING, UpsertTable
+from tests.support import frame, rows_of
 
 
 @pytest.fixture
@@ -33,6 +35,29 @@ def test_ordered_work_is_shuffled_by_slice_and_stays_in_the_jvm(spark, sample_di
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|Arrow", plan)
 
 
+@pytest.mark.parametrize(
+    ("name", "costly_step"),
+    [
+        ("parse_transactions", "from_json(StructField(items"),
+        ("decode_wire_records", "from_json(StructField(items"),
+        ("validate_colour_lines", "substring_index"),
+        ("word_count_changelog", "regexp_extract_all"),
+        ("ordered_balance_fold", "from_json(StructField(items"),
+    ],
+)
+def test_a_job_parses_in_one_pass_and_in_the_jvm(spark, sample_dir, monkeypatch, name, costly_step):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_plan(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_plan)
+    materialize(QUERIES[name](spark, sample_dir), "result")
+    assert sum(costly_step in plan for plan in plans) == 1
+    assert not any(re.search("Python|Arrow", plan) for plan in plans)
+
+
 def test_top_words_are_limited_before_the_shuffle_by_day(spark, sample_dir, plan_of):
     plan = plan_of(QUERIES["daily_top_words"](spark, sample_dir))
     assert re.search("WindowGroupLimit.*Partial", plan)
@@ -71,3 +96,19 @@ def test_a_large_batch_splits_a_hot_part_of_the_key(spark, skewed_table, plan_of
         wanted = skewed_table.read(among=spark.range(200).toDF("owner"))
         assert len(wanted.collect()) == 30_000
         assert "skew=true" in plan_of(wanted)
+
+
+def test_a_small_batch_opens_only_its_buckets_of_a_large_table(spark, tmp_path):
+    with session_settings(spark, {BUCKET_BYTES_SETTING: "4000", COMPACT_EVERY_SETTING: "16"}):
+        table = UpsertTable(spark, str(tmp_path), "id bigint, n bigint", ["id"])
+    table.upsert(0, spark.range(50_000).withColumn("n", F.lit(1)))
+
+    # Every file without a wanted key is spoilt for the test, so opening it would fail.
+    buckets = list(tmp_path.glob("compacted/**/*.parquet"))
+    others = [file for file in buckets if {7, 99}.isdisjoint(pq.read_table(file)["id"].to_pylist())]
+    for file in [*others, *tmp_path.glob("changes/**/*.parquet")]:
+        file.write_bytes(b"spoilt")
+    table.add(1, frame(spark, [(7, 5), (99, -1)], "id int, n bigint"))
+
+    assert len(others) > 0.95 * len(buckets)
+    assert rows_of(table.before_and_after(1)) == [(7, -1, 1), (7, 1, 6), (99, -1, 1), (99, 1, 0)]

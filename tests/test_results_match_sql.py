@@ -40,6 +40,9 @@ EXPECTED = {
     "ordered_balance_fold": banking.GUARDED_BALANCES,
     "balance_resend_exposure": banking.OVERCOUNTS_FROM_COPIES,
     "balance_wraparounds": banking.OVERFLOWED_BALANCES,
+    "balance_drawdown_fold": banking.DRAWDOWNS,
+    "reconcile_published_balances": banking.BALANCE_DIFFERENCES,
+    "repair_quarantined_transactions": banking.MENDED_TRANSACTIONS,
     "current_profiles": profiles.LIVE_PROFILES_WITH_FIELDS,
     "compact_profile_log": profiles.COMPACTED_LOG,
     "merge_profile_load": profiles.MERGE_OUTCOMES,

@@ -5,6 +5,7 @@ second it dies after writing output and before recording its progress.
 """
 
 import inspect
+from datetime import UTC
 from pathlib import Path
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ from streamtables.plans.logs import expected_sql as logs
 from streamtables.plans.profiles import expected_sql as profiles
 from streamtables.plans.purchases import expected_sql as purchases
 from streamtables.plans.words import expected_sql as words
-from tests.support import assert_matches_sql, crash_on_commit, deliver
+from tests.support import assert_matches_sql, at, crash_on_commit, deliver
 
 EXPECTED = {
     "word_count_stream": words.LINE_WORD_COUNTS,
@@ -30,35 +31,42 @@ EXPECTED = {
     "stream_balance_bands": banking.BALANCE_BANDS,
     "stream_balance_by_colour": banking.BALANCES_BY_COLOUR,
     "stream_declined_withdrawals": banking.DECLINED_WITHDRAWALS,
+    "stream_overdrawn_accounts": banking.OVERDRAWN_ACCOUNTS,
+    "stream_payer_enrichment": banking.PAYER_PROFILES,
     "stream_profile_table": profiles.LIVE_PROFILES,
     "stream_mail_domain_counts": profiles.USERS_PER_DOMAIN,
     "purchase_enrichment_stream": purchases.TEXTS_AS_OF_ARRIVAL,
     "stream_late_profile_repair": purchases.REPAIRED_PURCHASES,
     "stream_enriched_purchase_counts": purchases.PURCHASES_PER_DOMAIN_AND_DAY,
     "stream_purchase_sessions": purchases.PURCHASE_SESSIONS,
+    "stream_match_purchase_payments": purchases.NEAREST_PAYMENTS,
     "stream_archive_records": logs.ARCHIVE_CONTENTS,
     "stream_dedup_retries": logs.FIRST_COPIES,
 }
-NEED_SEQ_ORDER = {
-    "stream_declined_withdrawals",
-    "purchase_enrichment_stream",
-    "stream_late_profile_repair",
-    "stream_enriched_purchase_counts",
+NEEDED_ORDER = {
+    "stream_declined_withdrawals": "seq",
+    "purchase_enrichment_stream": "seq",
+    "stream_late_profile_repair": "seq",
+    "stream_enriched_purchase_counts": "seq",
+    "stream_payer_enrichment": "ts",
 }
 USE_FILE_SINK = {"stream_archive_records", "stream_dedup_retries"}
 
 LOGS_WITH_COPIES = ("transaction_log", "profile_log", "purchase_log")
 # The first bound falls among the odd rows, between a purchase and the profile that repairs it.
-SEQ_BOUNDS = (-(2**63), 109, 250_000_000_000, 2**63 - 1)
+BOUNDS = {
+    "seq": (-(2**63), 109, 250_000_000_000, 2**63 - 1),
+    "ts": [at(days=days).replace(tzinfo=UTC) for days in (-999, 10, 30, 999)],
+}
 
 
-def instalment(name: str, table: pa.Table, number: int, in_order: bool) -> pa.Table:
-    if not in_order or "seq" not in table.column_names:
+def instalment(name: str, table: pa.Table, number: int, order: str | None) -> pa.Table:
+    if not order or "seq" not in table.column_names:
         part, delivered = table.take(list(range(number, len(table), 3))), table.take([0, 3, 6])
     else:
-        low, high = SEQ_BOUNDS[number : number + 2]
-        part = table.filter((pc.field("seq") >= low) & (pc.field("seq") < high))
-        delivered = table.filter(pc.field("seq") < low).slice(0, 20)
+        low, high = BOUNDS[order][number : number + 2]
+        part = table.filter((pc.field(order) >= low) & (pc.field(order) < high))
+        delivered = table.filter(pc.field(order) < low).slice(0, 20)
     return pa.concat_tables([part, delivered]) if name in LOGS_WITH_COPIES else part
 
 
@@ -70,7 +78,7 @@ def test_stream_survives_restarts_and_a_crash(spark, sample_dir, tmp_path, monke
     def run_after_instalment(number: int):
         for table in ("text_lines", "colour_lines", "wire_records", *LOGS_WITH_COPIES):
             whole = pq.read_table(Path(sample_dir, f"{table}.parquet"))
-            part = instalment(table, whole, number, name in NEED_SEQ_ORDER)
+            part = instalment(table, whole, number, NEEDED_ORDER.get(name))
             deliver(inbox / f"{table}.parquet", part)
         return query(spark, str(inbox))
 
