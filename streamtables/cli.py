@@ -5,7 +5,7 @@ import inspect
 import logging
 import signal
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +14,12 @@ from streamtables.plans.catalogue import JOBS
 from streamtables.session import build_session
 from streamtables.streaming.runs import Pace
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def main(arguments: Sequence[str] | None = None) -> None:
+
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job. SIGTERM or Ctrl-C stops a streaming job cleanly, and a later run resumes it."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("streamtables").setLevel(logging.INFO)
     spark = build_session(f"streamtables {options.job}")
@@ -31,13 +33,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
         spark.stop()
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="streamtables", description="Jobs on keyed record logs.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
-        _add_options(commands.add_parser(name, help=about.splitlines()[0], description=about), job)
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command.set_defaults(function=job)
+        _add_options(command, job)
     return parser
 
 
@@ -46,7 +50,7 @@ def run_job(
 ) -> DataFrame:
     """Run the job that parsed `options` describe, and return its result."""
     settings = dict(vars(options))
-    job, show = JOBS[settings.pop("job")], settings.pop("show")
+    _, job, show = map(settings.pop, ("job", "function", "show"))
     if "trigger_every" in settings:
         interval, files = settings.pop("trigger_every"), settings.pop("files_per_batch")
         rows, late = settings.pop("rows_per_range"), settings.pop("accept_late")

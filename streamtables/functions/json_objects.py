@@ -72,7 +72,8 @@ def json_object(**fields: Column) -> Column:
 def with_text_field(text: Column, name: str, value: Column) -> Column:
     """A JSON object with its top-level field `name` set to a string, and its others kept."""
     fields, new = F.from_json(text, "map<string, variant>"), value.cast("variant")
-    return F.to_json(F.transform_values(fields, lambda key, old: F.when(key == name, new).otherwise(old)))
+    changed = F.transform_values(fields, lambda key, old: F.when(key == name, new).otherwise(old))
+    return F.to_json(changed)
 
 
 def _is_string(field: Column) -> Column:

@@ -24,6 +24,8 @@ STATE_AFTER = "state_after"
 MIN_FOLD_SLICE_ROWS = 250_000
 MAX_CHUNK_ROWS = 500_000
 
+Step = Callable[[Column, Column], Column]
+
 _SCAN_BLOCK = 64
 _CHUNK = ["key", "chunk"]
 
@@ -38,7 +40,7 @@ class Fold:
     """
 
     initial: Column
-    step: Callable[[Column, Column], Column]
+    step: Step
     predict: Callable[[Column, Column, Column], Column] | None = None
 
 
@@ -122,12 +124,13 @@ def _exit(fold: Fold) -> Column:
     return F.aggregate("rows", "entry", fold.step).alias("exit")
 
 
-def _states_before(items: Column, entry: Column, step: Callable[[Column, Column], Column]) -> Column:
+def _states_before(items: Column, entry: Column, step: Step) -> Column:
     """The state before each item. Appending to an array copies it, so this goes block by block."""
 
-    def scan(block: Column, start: Column, advance: Callable[[Column, Column], Column]) -> Column:
+    def scan(block: Column, start: Column, advance: Step) -> Column:
         def extend(states: Column, item: Column) -> Column:
-            return F.concat(states, F.array(bind(F.element_at(states, -1), lambda s: advance(s, item))))
+            following = bind(F.element_at(states, -1), lambda state: advance(state, item))
+            return F.concat(states, F.array(following))
 
         return F.aggregate(F.slice(block, 1, F.size(block) - 1), F.array(start), extend)
 

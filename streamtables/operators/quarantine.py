@@ -10,7 +10,7 @@ QUARANTINE_COLUMNS = ("seq", "ts", "rec_key", "rec_value", REASON)
 
 
 def checked_once(checked: DataFrame) -> DataFrame:
-    """Store the outcome of a costly check for several outputs. Only rejects keep their raw value."""
+    """Store the outcome of a costly check for several outputs. Only rejects keep `rec_value`."""
     raw_value = F.when(F.col(REASON).isNotNull(), F.col("rec_value"))
     return materialize(checked.withColumn("rec_value", raw_value), "checked")
 

@@ -58,7 +58,8 @@ def _followed_by(state: Column, stretch: Column | dict[str, Column]) -> Column:
         record(change=lowest - state["peak_balance"], seq=stretch["lowest_seq"]),
         record(change=-stretch["max_drawdown"], seq=stretch["drawdown_seq"]),
     )
-    is_deeper, is_lower = -deepest["change"] > state["max_drawdown"], lowest < state["lowest_balance"]
+    is_deeper = -deepest["change"] > state["max_drawdown"]
+    is_lower = lowest < state["lowest_balance"]
     return record(
         txn_count=state["txn_count"] + stretch["txn_count"],
         balance=state["balance"] + stretch["balance"],

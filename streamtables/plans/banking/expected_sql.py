@@ -206,7 +206,8 @@ falls AS (
     FROM balances
 ),
 extremes AS (
-    SELECT account, greatest(max(held), 0)::BIGINT AS peak_balance, max(fall)::BIGINT AS max_drawdown,
+    SELECT account, greatest(max(held), 0)::BIGINT AS peak_balance,
+           max(fall)::BIGINT AS max_drawdown,
            first(seq ORDER BY fall DESC, seq) FILTER (fall > 0) AS drawdown_seq
     FROM falls GROUP BY account
 )
@@ -225,7 +226,9 @@ FROM fields t ASOF LEFT JOIN versions v ON lower(t.payer) = v.rec_key AND t.ts >
 WHERE t.rec_key IS NOT NULL AND t.rec_value IS NOT NULL
 """
 
-_INTEGER = "CASE WHEN json_type(body, '$.{0}') LIKE '%INT' THEN try_cast(body ->> '$.{0}' AS BIGINT) END"
+_INTEGER = """
+CASE WHEN json_type(body, '$.{0}') LIKE '%INT' THEN try_cast(body ->> '$.{0}' AS BIGINT) END
+"""
 _LOCAL_TIME = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,9})?"
 
 BALANCE_DIFFERENCES = f"""
@@ -268,7 +271,8 @@ WITH {_CHECKED.replace("transaction_log", _REQUOTED)},
 retimed AS (
     SELECT *, body ->> '$.time' AS time, {_INTEGER.format("time")} AS millis,
            CASE WHEN regexp_full_match(time, '{_LOCAL_TIME}[+-]((0\d|1[0-7]):[0-5]\d|18:00)')
-                THEN try_cast(time[:-7][:23] AS TIMESTAMP) - (ltrim(time[-6:], '+') || ':00')::INTERVAL
+                THEN try_cast(time[:-7][:23] AS TIMESTAMP)
+                     - (ltrim(time[-6:], '+') || ':00')::INTERVAL
                 END AS shifted,
            CASE WHEN millis BETWEEN 1e12 AND 1e13 - 1 THEN epoch_ms(millis) END AS counted
     FROM checked WHERE reason = 'bad_time' OR reason IS NULL AND quotes

@@ -65,11 +65,12 @@ def decline_below(floor: int = 0, opening_balance: int = 0) -> Fold:
     def step(state: Column, row: Column) -> Column:
         balance = state["balance"] + row["amount"]
         declined = (row["amount"] < 0) & (balance < floor)
+        declined_seq = F.when(declined, row["seq"])
         return record(
             balance=F.when(declined, state["balance"]).otherwise(balance),
             accepted_count=state["accepted_count"] + (~declined).cast("int"),
             declined_count=state["declined_count"] + declined.cast("int"),
-            first_declined_seq=F.coalesce(state["first_declined_seq"], F.when(declined, row["seq"])),
+            first_declined_seq=F.coalesce(state["first_declined_seq"], declined_seq),
         )
 
     def predict(entry: Column, tried_entry: Column, tried_exit: Column) -> Column:
@@ -123,7 +124,7 @@ def stream_declines(
 
 
 def overdrawn_table(spark: SparkSession, location: str) -> UpsertTable:
-    """The output of `stream_overdrawn`. An account that recovers is published once more, and goes."""
+    """The output of `stream_overdrawn`. A recovery is published, and removes the account."""
     return UpsertTable(spark, location, _TOTALS, ["account"], removed=F.col("balance") >= 0)
 
 

@@ -37,11 +37,11 @@ def stream_with_payers(
     schema = f"{RECORDS}, lookup_key string, profile string, profile_seq bigint"
     enriched = BatchLog(spark, output, schema)
     key = payer_key() if lookup_key is None else lookup_key
-    restored = {"lookup_key": "rec_key", "rec_key": OWN_KEY, "rec_value": "purchase"}
+    restored = {"rec_key": "lookup_key", OWN_KEY: "rec_key", "purchase": "rec_value"}
 
     def enrich(facts: DataFrame, versions: DataFrame, step: int) -> None:
         joined = unpack_profile(asof_join(facts, {VERSION: versions}, at="ts"), VERSION)
-        enriched.append(step, joined.withColumns({new: F.col(old) for new, old in restored.items()}))
+        enriched.append(step, joined.withColumnsRenamed(restored))
 
     with StreamRun(spark, state, pace) as run:
         follow_versions(run, transactions, profiles, enrich, [enriched], at="ts", lookup_key=key)

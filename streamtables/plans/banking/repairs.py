@@ -35,9 +35,10 @@ def mend(records: DataFrame) -> DataFrame:
 
     def read_time(parsed: Column) -> Column:
         text, millis = as_text(parsed["time"]), as_integer(value, parsed, "time")
-        well_formed = parse_instant(F.regexp_replace(text, _ZONE_OFFSET, "Z")).isNotNull()
+        as_if_utc = parse_instant(F.regexp_replace(text, _ZONE_OFFSET, "Z"))
+        has_offset = text.rlike(_ZONE_OFFSET) & as_if_utc.isNotNull()
         return F.struct(
-            F.when(text.rlike(_ZONE_OFFSET) & well_formed, text.try_cast("timestamp")).alias("offset"),
+            F.when(has_offset, text.try_cast("timestamp")).alias("offset"),
             F.when(millis.between(10**12, 10**13 - 1), F.timestamp_millis(millis)).alias("epoch"),
         )
 
@@ -69,7 +70,8 @@ def replay_mended(spark: SparkSession, source: str, output: str, quarantine: str
     set_aside = write_quarantine(spark, source, quarantine)
 
     def not_replayed() -> DataFrame:
-        return set_aside.join(replayed.read().select("original_seq").toDF("seq"), "seq", "left_anti")
+        done = replayed.read().select(F.col("original_seq").alias("seq"))
+        return set_aside.join(done, "seq", "left_anti")
 
     mended = materialize(mend(not_replayed().drop(REASON)), "mended")
     used = read_log(spark, source).select("seq").union(replayed.read().select("seq"))

@@ -70,6 +70,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "frequent-words-stream": trends.stream_frequent_words,
     "colour-lines-validate": choices.write_choice_log,
     "colour-count-stream": tallies.stream_counts,
+    "colour-text-stream": tallies.stream_from_text_files,
     "colour-count-backfill": tallies.backfill_counts,
     "transactions-generate": publishing.generate_table,
     "transactions-publish": publishing.publish_entries,

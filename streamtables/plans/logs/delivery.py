@@ -96,8 +96,8 @@ def relay_to_topic(
 
     The topic is on a broker, or a folder with that many `shards`, whose records are returned. A
     key's updates are ordered by `order_column`, such as batch_id or a count that only rises. Keys
-    go as UTF-8, and so do values unless they are `long_values`. After a crash a broker gets the last
-    range again, in order, so the newest update of a key still lands last.
+    go as UTF-8, and so do values unless they are `long_values`. After a crash a broker gets the
+    last range again, in order, so the newest update of a key still lands last.
     """
     run = StreamRun(spark, state, pace)
     shards = run.remember("shards", shards)
@@ -120,8 +120,9 @@ def relay_to_topic(
 
     def store(records: DataFrame, step: int) -> None:
         before = stored.notes(step - 1)["records"] if step else 0
-        placed = assign_shards(records, shards).withColumn("log_offset", F.col("log_offset") + before)
-        stored.append(step, placed.withColumns(as_bytes), records=before + records.count())
+        columns = {**as_bytes, "log_offset": F.col("log_offset") + before}
+        placed = assign_shards(records, shards).withColumns(columns)
+        stored.append(step, placed, records=before + records.count())
 
     with run:
         deliver, writes = (send, []) if is_topic(topic) else (store, [stored])
@@ -136,7 +137,8 @@ def _route() -> Column:
 
 def _number_lines(lines: DataFrame) -> DataFrame:
     """Add `line_no` and `seq`, both from 1. The windows see one row per piece of a file."""
-    pieces = lines.groupBy("ts", "file", "piece").agg(F.count("*").alias("size"), F.max("id").alias("last"))
+    by_piece = lines.groupBy("ts", "file", "piece")
+    pieces = by_piece.agg(F.count("*").alias("size"), F.max("id").alias("last"))
     ends = {
         "line_no": F.sum("size").over(Window.partitionBy("file").orderBy("piece")),
         "seq": F.sum("size").over(Window.orderBy("ts", "file", "piece")),

@@ -75,10 +75,9 @@ def _tastes(owned: DataFrame, factors: int, groups: int) -> DataFrame:
     """Each `buyer` with the number of their `taste` group."""
     if groups < 2:
         return owned.select("buyer", F.lit(0).alias("taste")).distinct()
-    blocks = shuffle_tasks(owned.sparkSession)
-    factorisation = ALS(
-        rank=factors, maxIter=6, implicitPrefs=True, alpha=5.0, userCol="buyer", itemCol="rank", seed=0
-    ).setNumBlocks(blocks)
+    factorisation = ALS(rank=factors, maxIter=6, implicitPrefs=True, alpha=5.0, seed=0)
+    factorisation.setUserCol("buyer").setItemCol("rank")
+    factorisation.setNumBlocks(shuffle_tasks(owned.sparkSession))
     learnt = factorisation.fit(owned.withColumn("rating", F.lit(1.0))).userFactors
     vectors = learnt.select(F.col("id").alias("buyer"), array_to_vector("features").alias("raw"))
     directions = Normalizer(inputCol="raw", outputCol="features").transform(vectors)
@@ -94,7 +93,8 @@ def _scores(owned: DataFrame, buyers: DataFrame, places: int) -> DataFrame:
     """
     by_taste = owned.join(buyers.select("buyer", "taste"), "buyer")
     favourites = _ranked_by_count(by_taste, ["taste"], "rank", "taste_rank").drop("count")
-    counted = with_running(by_taste, plan_slices(owned, ["buyer"], ["rank"]), {"nth": running_count()})
+    slices = plan_slices(owned, ["buyer"], ["rank"])
+    counted = with_running(by_taste, slices, {"nth": running_count()})
     last = F.col("nth") + places
     leading = F.explode(F.sequence(F.when(F.col("nth") == 1, 1).otherwise(last), last))
     wanted = materialize(counted.select("buyer", "taste", leading.alias("taste_rank")), "wanted")

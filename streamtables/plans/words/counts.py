@@ -14,7 +14,8 @@ from streamtables.operators.running import running_count, with_running
 from streamtables.operators.slices import plan_slices
 from streamtables.session import materialize
 from streamtables.sources.outputs import Snapshot
-from streamtables.sources.readers import data_files, read_log, spread
+from streamtables.sources.readers import read_log, spread
+from streamtables.sources.schemas import RECORDS
 from streamtables.streaming.runs import DRAIN, Pace, StreamRun
 from streamtables.streaming.tables import UpsertTable
 
@@ -70,11 +71,12 @@ def backfill_counts(
     output: str,
     quarantine: str,
     *,
+    schema: str = RECORDS,
     text_column: str = "rec_value",
     drop_empty: bool = False,
 ) -> DataFrame:
     """Count every word in one column of a stored table, and replace the count table."""
-    texts = spark.read.parquet(data_files(spark, source))
+    texts = read_log(spark, source, schema)
     Snapshot(spark, quarantine).publish(null_rows(texts, text_column, "null_text"))
     return Snapshot(spark, output).publish(count_words(texts, text_column, drop_empty))
 

@@ -23,9 +23,8 @@ def word_count_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count table of all documents."""
     work = work_folder(spark, "word-count-backfill")
     source = table_path(data_dir, "documents")
-    return counts.backfill_counts(
-        spark, source, f"{work}/counts", f"{work}/quarantine", text_column="text"
-    )
+    outputs, schema = (f"{work}/counts", f"{work}/quarantine"), "doc_id bigint, text string"
+    return counts.backfill_counts(spark, source, *outputs, schema=schema, text_column="text")
 
 
 def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:

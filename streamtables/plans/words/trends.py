@@ -97,7 +97,8 @@ def stream_trends(
         windows.add(batch_id, window_counts(lines))
 
     with StreamRun(spark, state, pace) as run:
-        run.each_batch("windows", run.read(source).select("ts", "rec_value"), count, [windows.changes])
+        arriving = run.read(source).select("ts", "rec_value")
+        run.each_batch("windows", arriving, count, [windows.changes])
     return trending_words(windows.read())
 
 

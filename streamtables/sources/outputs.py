@@ -118,7 +118,7 @@ class BatchLog(_NumberedFolders):
 
     @classmethod
     def found_at(cls, spark: SparkSession, location: str, schema: str) -> "BatchLog | None":
-        """The log at `location`, or the changes of the table there. `schema` may name `BATCH_ID`."""
+        """The log at `location`, or the changes of the table there. `BATCH_ID` is implied."""
         for root in (location, f"{location}/changes"):
             if Location(spark, f"{root}/{BATCH_ID}=0").exists():
                 stored = [field for field in StructType.fromDDL(schema) if field.name != BATCH_ID]

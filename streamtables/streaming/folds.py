@@ -19,7 +19,7 @@ def fold_stream(
     publish: BatchHandler,
     writes: Sequence[BatchLog],
 ) -> None:
-    """Fold a stream in `seq` order per text `key`, and `publish` the steps of each of its ranges."""
+    """Fold a stream in `seq` order per text `key`, and `publish` the steps of each range."""
     state_column = run.spark.range(0).select(fold.initial.alias(STATE_AFTER)).schema.toNullable()
     states = run.table("fold_states", f"{key} string, {state_column.toDDL()}", [key])
 

@@ -2,7 +2,7 @@
 
 Stored files need not follow the order of their records. So a stream first takes in whatever has
 arrived, batch by batch and in any order. That backlog is then cut into ranges of the order and
-handed to the job range by range. Both parts commit as they go, and a crash repeats one step at most.
+handed over range by range. Both parts commit as they go, so a crash repeats one step at most.
 """
 
 import math

@@ -157,7 +157,7 @@ class UpsertTable:
         counts = {batch_id: self._compacted.notes(batch_id)["buckets"] for batch_id in compacted}
         finest, needed = max(counts.values(), default=1), None
         if among is not None and finest > 1:
-            needed = [bucket for (bucket,) in among.select(self._bucket(finest)).distinct().collect()]
+            needed = [row[0] for row in among.select(self._bucket(finest)).distinct().collect()]
         rows = self.changes.read(single)
         for batch_id, count in counts.items():
             buckets = None if needed is None else sorted({bucket % count for bucket in needed})

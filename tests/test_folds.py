@@ -57,14 +57,15 @@ def test_a_hot_balance_settles_in_far_fewer_passes_than_it_has_chunks(
 def test_a_fold_is_exact_even_if_no_state_can_be_guessed(spark, monkeypatch):
     monkeypatch.setattr(folds, "MAX_CHUNK_ROWS", 5)
     scramble = folds.Fold(
-        F.lit("1"), lambda state, row: ((state.cast("int") * 31 + row["amount"]) % 9973).cast("string")
+        F.lit("1"),
+        lambda state, row: ((state.cast("int") * 31 + row["amount"]) % 9973).cast("string"),
     )
     rows = skewed_rows(120, range(10), keys=["hot", None, *"abcdef"])
     stored = [("hot", "77"), ("a", "5"), ("absent", "9")]
     resume = frame(spark, stored, f"key string, {folds.STATE_AFTER} string")
     steps = folded_by_spark(spark, rows, scramble, resume).steps()
 
-    expected = scanned_by_loop(rows, "1", lambda state, n: str((int(state) * 31 + n) % 9973), stored)
+    expected = scanned_by_loop(rows, "1", lambda held, n: str((int(held) * 31 + n) % 9973), stored)
     assert rows_of(steps.select("seq", folds.STATE_BEFORE, folds.STATE_AFTER)) == expected
 
 
@@ -78,7 +79,8 @@ def test_a_record_state_with_an_exact_prediction_takes_two_passes(spark, passes)
             deepest, deepest_seq = peak - balance, seq
         states[key] = balance, peak, deepest, deepest_seq
 
-    final = folded_by_spark(spark, rows, track_drawdown()).final_states().select("key", "state_after.*")
+    folded = folded_by_spark(spark, rows, track_drawdown())
+    final = folded.final_states().select("key", "state_after.*")
     chosen = final.select("key", "balance", "peak_balance", "max_drawdown", "drawdown_seq")
     assert {key: tuple(state) for key, *state in rows_of(chosen)} == states
     assert passes() == 2

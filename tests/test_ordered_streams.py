@@ -23,7 +23,7 @@ def scatter(folder, records):
 
 
 @pytest.mark.parametrize("ranges", [1, 3, 6])
-def test_a_fold_gives_the_same_in_any_number_of_ranges_and_resumes_at_the_last(spark, tmp_path, ranges):
+def test_a_fold_is_the_same_in_any_number_of_ranges_and_repeats_none(spark, tmp_path, ranges):
     draw, held, records, expected = random.Random(1), {"A": 0, "B": 0}, [], []
     for seq in range(60):
         account, amount = draw.choice("AB"), draw.randint(-9, 7)
@@ -65,10 +65,11 @@ def test_both_logs_advance_range_by_range_and_a_missed_profile_is_noticed(spark,
         run(job, spark, tmp_path, [], [PROFILES[0], (3, "bo", "First=Bo")])
 
 
-@pytest.mark.parametrize("name", ["stream_in_step", "stream_after_catch_up", "stream_unsynchronised"])
-def test_a_purchase_is_looked_up_under_a_derived_key_and_keeps_its_own(spark, tmp_path, name):
-    purchases, key = [(2, "bo", "for:ada"), (3, "ada", "plain")], F.get(F.split("rec_value", ":"), 1)
-    logs = run(getattr(live_enrichment, name), spark, tmp_path, purchases, PROFILES[:1], lookup_key=key)
+@pytest.mark.parametrize("way", ["in_step", "after_catch_up", "unsynchronised"])
+def test_a_purchase_is_looked_up_under_a_derived_key_and_keeps_its_own(spark, tmp_path, way):
+    job, key = getattr(live_enrichment, f"stream_{way}"), F.get(F.split("rec_value", ":"), 1)
+    purchases = [(2, "bo", "for:ada"), (3, "ada", "plain")]
+    logs = run(job, spark, tmp_path, purchases, PROFILES[:1], lookup_key=key)
     assert rows_of(logs.drop("enriched")) == [
         ("inner", 2, "bo", 1),
         ("left", 2, "bo", 1),

@@ -1,5 +1,6 @@
 """Committed outputs and stored tables: what readers see after retries, crashes and compaction."""
 
+import re
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -84,7 +85,7 @@ def test_a_long_history_is_read_from_few_folders_without_rewriting_idle_rows(spa
         table.upsert(batch_id, frame(spark, [("busy", batch_id), *removal], PAIRS))
 
     assert rows_of(table.read()) == [("busy", 6), ("idle", 1)]
-    opened = {"/".join(name.split("/attempt=")[0].split("/")[-2:]) for name in table.read().inputFiles()}
+    opened = {re.search(r"\w+/batch_id=\d+", name)[0] for name in table.read().inputFiles()}
     assert opened == {"compacted/batch_id=3", "compacted/batch_id=5", "changes/batch_id=6"}
     recent = BatchLog(spark, f"{tmp_path}/compacted", PAIRS).batch(5)
     assert rows_of(recent) == [("busy", 5), ("gone", 0)]

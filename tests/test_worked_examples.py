@@ -18,7 +18,14 @@ from tests.support import at, crash_on_commit, deliver, folders, frame, log, row
 
 pytestmark = pytest.mark.usefixtures("tiny_slices")
 
-PROFILES = [(2, "a", "x"), (3, "a", "x"), (5, "a", "y"), (7, "a", None), (9, "a", "x"), (1, "b", None)]
+PROFILES = [
+    (1, "b", None),
+    (2, "a", "x"),
+    (3, "a", "x"),
+    (5, "a", "y"),
+    (7, "a", None),
+    (9, "a", "x"),
+]
 PURCHASES = [(1, "a", "p"), (2, "a", "q"), (6, "a", "r"), (8, "a", "s"), (10, "b", "t")]
 DUMP = [
     (4, "t", 0, at(seconds=5), b"k", b""),
@@ -36,7 +43,8 @@ def bookings(*amounts):
 
 @pytest.fixture
 def dump(spark):
-    return frame(spark, DUMP * 2, WIRE_RECORDS), frame(spark, [("t", "string", "compact")], TOPIC_SETTINGS)
+    settings = frame(spark, [("t", "string", "compact")], TOPIC_SETTINGS)
+    return frame(spark, DUMP * 2, WIRE_RECORDS), settings
 
 
 def test_overdraft_episodes(spark):
@@ -152,7 +160,8 @@ def test_each_kind_of_difference_from_a_recount(spark, tmp_path):
         "unpublished": None,
     }
     right = [("ok", update(1, 5)), ("ok", update(1, 6.0)), ("ok", update("2", 5))]
-    published = deliver(tmp_path / "p", [(n, *row) for n, row in enumerate([*updates.items(), *right])])
+    records = [(seq, *row) for seq, row in enumerate([*updates.items(), *right])]
+    published = deliver(tmp_path / "p", records)
     accounts = {*updates, "ok"} - {"unexpected"}
     source = deliver(tmp_path / "t", [(n, name, transaction(5)) for n, name in enumerate(accounts)])
     output, quarantine = folders(tmp_path, "differences", "quarantine")
