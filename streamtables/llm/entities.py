@@ -79,7 +79,8 @@ def _compact(found: str) -> str:
 def _card(found: str) -> str | None:
     """Sixteen digits are taken for a card even if mistyped; other lengths need the check digit."""
     digits = _compact(found)
-    return digits if len(digits) == 16 or (digits[0] in "3456" and not luhn_remainder(digits)) else None
+    is_valid = digits[0] in "3456" and luhn_remainder(digits) == 0
+    return digits if is_valid or len(digits) == 16 else None
 
 
 def _iban(found: str) -> str | None:
@@ -137,7 +138,10 @@ _DETECTORS = (
         _card,
     ),
     _Detector(
-        "ipv4", r"[0-9]\.[0-9]+\.[0-9]", rf"(?<!\w|\d\.)((?:{_OCTET}\.){{3}}{_OCTET})(?!\w|\.\d)", str
+        "ipv4",
+        r"[0-9]\.[0-9]+\.[0-9]",
+        rf"(?<!\w|\d\.)((?:{_OCTET}\.){{3}}{_OCTET})(?!\w|\.\d)",
+        str,
     ),
     _Detector(
         "ipv6",
@@ -146,7 +150,10 @@ _DETECTORS = (
         _ipv6,
     ),
     _Detector(
-        "national_id", "[0-9]-[0-9]{2}-", r"(?<![\w-])([0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])", _compact
+        "national_id",
+        "[0-9]-[0-9]{2}-",
+        r"(?<![\w-])([0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])",
+        _compact,
     ),
     # The country code, and a trunk prefix of 0, are not personal and stay outside the group.
     _Detector(

@@ -5,7 +5,9 @@ _ALPHANUMERIC_WORDS = rf"regexp_extract_all({_FOLDED}, '[^\x00-\x2F\x3A-\x60\x7B
 
 BENCHMARK_OVERLAP = f"""
 WITH texts AS (SELECT doc_id, coalesce({_ALPHANUMERIC_WORDS}, []) AS words FROM documents),
-items AS (SELECT item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 10) AS n FROM benchmark),
+items AS (
+    SELECT item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 10) AS n FROM benchmark
+),
 windows AS (
     SELECT item_id, n, unnest([words[i:i + n - 1] FOR i IN range(1, len(words) - n + 2)]) AS phrase
     FROM items WHERE len(words) > 0

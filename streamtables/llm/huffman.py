@@ -48,7 +48,7 @@ class HuffmanCode:
         self._left_aligned[self._symbols] = first_rows << (64 - self._bits)
 
     def encode(self, symbols: np.ndarray, block_size: int) -> tuple[bytes, np.ndarray]:
-        """The codes, highest bit first, and the bit offset at which each block of symbols starts."""
+        """The codes, highest bit first, and the bit offset at which each block starts."""
         lengths = self.lengths[symbols]
         if not lengths.all():
             raise ValueError("A symbol that was never counted has no code.")

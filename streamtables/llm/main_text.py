@@ -29,16 +29,18 @@ _FURNITURE_WORDS = frozenset(
     responses search share sharing side sidebar signup social sponsor sponsored subscribe tags
     toolbar topbar trending widget""".split()
 )
-_STORY_WORDS = frozenset("article entry post story".split())
+_STORY_WORDS = frozenset("article content entry main post story".split())
 _STORY_TAGS = ("article", "main")
 _PUNCTUATION = ".,;:!?。，、；：！？।،"
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_RANDOM_NAME = re.compile(r"\b[^\W_]*?\d[^\W\d_][^\W_]*")
+# Names that do not say what an element is: generated ones, and those like "has-sidebar".
+_UNTELLING_NAME = re.compile(r"\d[a-z]\w*$|(?:^|[-_])(?:has|with|no|tag|category)[-_]")
 _NUMBER = re.compile(r"[-_]\d+\b")
 
 _STORY_WEIGHT = 8.0
 _MIN_STORY_SHARE = 0.15
 _MIN_WRAPPER_SHARE = 0.4
+_MAX_FORM_CHARACTERS = 400
 _POST_WEIGHT = 0.1
 _MAX_SIGNATURE_CHARACTERS = 40
 _ACROSS_CONTAINERS, _WITHIN_ARTICLE = 0.2, 0.9
@@ -100,7 +102,8 @@ class _Path:
             return 0.0
         length, marks = self.characters / len(self.holders), self.punctuation / len(self.holders)
         fused = length**0.5 * (self.characters / self.blocks) ** 0.25 * (1 + marks) ** 0.25
-        return fused * (_STORY_WEIGHT if self.in_story else 1) * (_POST_WEIGHT if self.in_post else 1)
+        weight = (_STORY_WEIGHT if self.in_story else 1) * (_POST_WEIGHT if self.in_post else 1)
+        return weight * fused
 
     def closeness(self) -> tuple[float, float]:
         """The share of a score that passes up to the parent path, and down from it."""
@@ -120,7 +123,7 @@ def _tag_paths(
 ) -> tuple[list[_Path], list[_Path]]:
     """All paths, parents first, and the path of each block.
 
-    A step is a tag with its names. Containers without names are told apart by their children's tags.
+    A step is a tag with its names. Unnamed containers are told apart by their children's tags.
     """
     children = defaultdict(list)
     for element in elements[1:]:
@@ -162,7 +165,7 @@ def _tag_paths(
 
 
 def _mark_posts(paths: list[_Path]) -> None:
-    """Find comments and teasers: repeated containers that each hold a short line, as of an author."""
+    """Find comments and teasers: repeated containers that each hold a short line, like a name."""
     signatures = Counter()
     for path in reversed(paths):
         may_sign = path.tag not in TEXT_STRUCTURE or (path.tag == "p" and path.is_named)
@@ -188,7 +191,8 @@ def _smooth(paths: list[_Path]) -> None:
 def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
     """Drop what the page itself marks as furniture, but not the headings of an article's header.
 
-    The mark is ignored on a wrapper that holds the headline and much of the page's prose.
+    The mark is ignored on a wrapper that holds the headline and much of the page's prose, and on a
+    form around the whole page.
     """
     prose = _prose_below(elements, blocks)
     holds_headline = {element for element in elements if element.tag in ("h1", "main")}
@@ -202,6 +206,8 @@ def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
         marks = (words & _FURNITURE_WORDS) | ({element.tag} & _FURNITURE_TAGS)
         if element in holds_headline and prose[element] > _MIN_WRAPPER_SHARE * prose[elements[0]]:
             marks &= {"header"} & {element.tag}
+        if prose[element] == prose[elements[0]] > _MAX_FORM_CHARACTERS:
+            marks.discard("form")
         if element.tag in _STORY_TAGS or words & _STORY_WORDS or element.parent in in_story:
             in_story.add(element)
         heads_story = marks == {"header"} and element in in_story
@@ -243,6 +249,5 @@ def _prose_below(elements: list[Element], blocks: list[Block]) -> Counter[Elemen
 
 
 def _name_words(element: Element) -> set[str]:
-    if not element.names:
-        return set()
-    return {word.lower() for word in _NAME_WORD.findall(_RANDOM_NAME.sub("", element.names))}
+    telling = (name for name in element.names.split() if not _UNTELLING_NAME.search(name[-80:]))
+    return {word.lower() for name in telling for word in _NAME_WORD.findall(name)}

@@ -110,8 +110,8 @@ class _PageBuilder:
         if tag == "br" or tag in _BLOCKS:
             self.end_block()
         if tag in _BLOCKS:
-            ended = _ENDED_BY.get(tag, ())
-            while (inner := self._stack[-1].element.tag) == "p" or inner in HEADINGS or inner in ended:
+            ended = {"p", *HEADINGS, *_ENDED_BY.get(tag, ())}
+            while (inner := self._stack[-1].element.tag) in ended:
                 self.close(inner)
         if tag in _VOID or (tag not in _BLOCKS and tag != "a" and attributes.endswith("/")):
             return

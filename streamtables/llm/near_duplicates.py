@@ -7,7 +7,7 @@
 4. Where a bucket's other members are still in different groups, an exact search by their rarest
    shingles finds every link that is left among them. No bucket is capped or expanded into pairs.
 
-With the default bands, a pair of similarity 0.8 shares no bucket with a chance below 1 in 2 million.
+With the default bands, a pair of similarity 0.8 is missed with a chance below 1 in 2 million.
 """
 
 from dataclasses import dataclass
@@ -60,7 +60,8 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
 
     undecided = materialize(_undecided(followers, groups), "undecided")
     if not undecided.isEmpty():
-        candidates = _rare_shingle_pairs(sets.join(broadcast_if_small(undecided), "doc_id"), similarity)
+        open_sets = sets.join(broadcast_if_small(undecided), "doc_id")
+        candidates = _rare_shingle_pairs(open_sets, similarity)
         involved = sets.join(broadcast_if_small(_ends(candidates)), "doc_id", "left_semi")
         links = materialize(_confirmed(candidates, involved, similarity), "links")
         if not links.isEmpty():
@@ -96,12 +97,13 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     def sketch(batch: pa.Array) -> dict[str, np.ndarray | pa.Array]:
         sets, rows = shingle_sets(batch, size), np.arange(len(batch) + 1)
-        halves = [sums(half.view(np.int64), sets.offsets) for half in (sets.values, mix(sets.values))]
-        values = mix(similarity_sketches(sets, bands * width)).view(np.int64)
+        hashings = sets.values, mix(sets.values)
+        halves = [sums(hashes.view(np.int64), sets.offsets) for hashes in hashings]
+        values = mix(similarity_sketches(sets, bands * width)).view(np.int64).reshape(-1, width)
         return {
             "n_shingles": np.diff(sets.offsets),
             "digest": binaries(np.stack(halves, axis=1).ravel(), 2 * rows),
-            "buckets": pa.ListArray.from_arrays(bands * rows, values.reshape(-1, width).sum(axis=1)),
+            "buckets": pa.ListArray.from_arrays(bands * rows, values.sum(axis=1)),
         }
 
     schema = "n_shingles bigint, digest binary, buckets array<bigint>"
@@ -133,7 +135,8 @@ def _pairs(followers: DataFrame) -> DataFrame:
 
 
 def _ends(pairs: DataFrame) -> DataFrame:
-    return materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "ends")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    return materialize(ends.distinct(), "ends")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -146,7 +149,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
 
 def _undecided(followers: DataFrame, groups: DataFrame) -> DataFrame:
     """Documents, with their `component`, that follow in one bucket with another component's."""
-    placed = followers.join(broadcast_if_small(groups.toDF("doc_id", "component")), "doc_id", "left")
+    components = broadcast_if_small(groups.toDF("doc_id", "component"))
+    placed = followers.join(components, "doc_id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
     mixed = placed.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"))
     in_mixed = placed.join(mixed.where("mixed").hint("rebalance"), "bucket")

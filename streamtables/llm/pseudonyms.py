@@ -18,6 +18,7 @@ from streamtables.session import materialize
 KEY_SETTING = "spark.streamtables.surrogateSecret"
 
 _PUBLIC_KEY = "streamtables"
+_PLACE = ["document", "start", "end", "kind"]
 _LOG = logging.getLogger(__name__)
 _MENTIONS = (
     "mentions array<struct<start: int, end: int, kind: string, value: string, role: string, "
@@ -114,10 +115,10 @@ def _edits(mentions: DataFrame, surrogates: DataFrame) -> DataFrame:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             inputs = (batch[name].to_pylist() for name in ("kind", "written", "surrogate"))
-            edits = batch.select(["document", "start", "end", "kind"])
+            edits = batch.select(_PLACE)
             yield edits.append_column("text", pa.array(map(render, *inputs), pa.string()))
 
-    schema = mentions.select("document", "start", "end", "kind", F.col("written").alias("text")).schema
+    schema = mentions.select(*_PLACE, F.col("written").alias("text")).schema
     rendered = mentions.join(surrogates, ["kind", "value"]).mapInArrow(write, schema)
     edit = F.struct("start", "end", "kind", "text")
     return rendered.groupBy("document").agg(F.sort_array(F.collect_set(edit)).alias("edits"))

@@ -95,7 +95,8 @@ class QualityModel:
         Texts that are too short (null and empty ones too) or mostly repetition fail whatever the
         rules say. A probability of exactly `min_probability` is kept.
         """
-        weighted = (rule * float(_logit(self.accuracies[name])) for name, rule in self.rules.items())
+        weights = {name: float(_logit(accuracy)) for name, accuracy in self.accuracies.items()}
+        weighted = (rule * weights[name] for name, rule in self.rules.items())
         probability = 1 / (1 + F.exp(-sum(weighted, F.lit(float(_logit(self.good_share))))))
         words, repeated = F.col("n_words"), F.col("n_repeat_words")
         failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words)
@@ -108,7 +109,9 @@ class QualityModel:
         )
 
 
-def fit_quality_model(signals: DataFrame, rules: Mapping[str, Column] | None = None) -> QualityModel:
+def fit_quality_model(
+    signals: DataFrame, rules: Mapping[str, Column] | None = None
+) -> QualityModel:
     """Estimate the rules' accuracies from all rows. An empty table gives the prior belief."""
     rules = default_rules() if rules is None else rules
     if not 0 < len(rules) <= MAX_RULES:
@@ -122,7 +125,8 @@ def fit_quality_model(signals: DataFrame, rules: Mapping[str, Column] | None = N
 def keep_good_documents(documents: DataFrame) -> DataFrame:
     """The rows, unchanged, that a model fitted on them keeps. Reads twice and shuffles no text."""
     model = fit_quality_model(with_signals(documents.select("text")))
-    others = F.struct(*(documents[f"`{name}`"] for name in documents.drop("text").columns), F.lit(0))
+    # The other columns travel in a struct, where their names cannot clash with the signals.
+    others = F.struct("*").withField("text", F.lit(""))
     judged = model.judge(with_signals(documents.select("text", others.alias("others"))))
     return judged.where("kept").select(
         *((F.col(n) if n == "text" else F.col("others")[n]).alias(n) for n in documents.columns)

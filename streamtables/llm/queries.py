@@ -108,8 +108,8 @@ def mixture_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_checksums(pieces: DataFrame) -> DataFrame:
     """Packed pieces with a checksum of their ids, by which a loader can verify them."""
     checksum = F.crc32("ids").alias("ids_crc32")
-    place = "sequence_id", "offset"
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place, "source", "ids")
+    in_document = "doc_id", "start", "length", checksum, "doc_tokens"
+    return pieces.select(*in_document, "sequence_id", "offset", "source", "ids")
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ def shingle_sets(texts: pa.Array, size: int) -> ShingleSets:
         of_one_text.sort()
     is_new = np.ones(len(shingles), bool)
     is_new[1:] = (shingles[1:] != shingles[:-1]) | (text[1:] != text[:-1])
-    return ShingleSets(shingles[is_new], offsets_of(np.bincount(text[is_new], minlength=len(texts))))
+    sizes = np.bincount(text[is_new], minlength=len(texts))
+    return ShingleSets(shingles[is_new], offsets_of(sizes))
 
 
 def similarity_sketches(sets: ShingleSets, bins: int) -> np.ndarray:

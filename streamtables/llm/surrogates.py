@@ -9,12 +9,11 @@ import unicodedata
 
 from streamtables.llm.entities import GIVEN_NAMES, iban_remainder, luhn_remainder
 
+_NAME_POOLS = [names.lower().split() for names in GIVEN_NAMES.values()]
 # Each listed given name, in lower case, with all names of its script and gender.
-LISTED_NAMES = {
-    name: pool for names in GIVEN_NAMES.values() for pool in [names.lower().split()] for name in pool
-}
+LISTED_NAMES = {name: pool for pool in _NAME_POOLS for name in pool}
 # Letters that may stand in for one another: the vowels and the consonants of three alphabets.
-_LETTER_CLASSES = ("aeiou", "bcdfghjklmnprstvwz", "аеиоуя", "бвгдзклмнпрстфх", "αεηιου", "βγδκλμνπρτφχ")
+_LETTER_CLASSES = "aeiou bcdfghjklmnprstvwz аеиоуя бвгдзклмнпрстфх αεηιου βγδκλμνπρτφχ".split()
 # Endings of family names that show gender, and endings that make a given name female or male.
 _FAMILY_ENDINGS = """ova ov eva ev ska ski dóttir sson
     ова ов ева ев ина ин ская ский ος ου ης ας""".split()
@@ -109,9 +108,12 @@ def _alike(symbol: str) -> str:
     for letters in _LETTER_CLASSES:
         if base in letters or (base in "qxy" and "z" in letters):
             return letters.upper() if symbol.isupper() else letters
-    traits = _script(symbol), unicodedata.category(symbol)
     nearby = map(chr, range(ord(symbol) & ~0x7F, (ord(symbol) | 0x7F) + 1))
-    return "".join(other for other in nearby if (_script(other), unicodedata.category(other)) == traits)
+    return "".join(other for other in nearby if _traits(other) == _traits(symbol))
+
+
+def _traits(symbol: str) -> tuple[str, str]:
+    return _script(symbol), unicodedata.category(symbol)
 
 
 def _script(symbol: str) -> str:

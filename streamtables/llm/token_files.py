@@ -95,7 +95,7 @@ class TokenStore:
         return self._manifest.publish(files.withColumn("start", start))
 
     def manifest(self) -> DataFrame:
-        """One row per file, with its range of documents and the `start` of its ids in the corpus."""
+        """One row per file, with its range of documents and the `start` of its ids overall."""
         return self._manifest.read()
 
     def read(self, files: DataFrame | None = None) -> DataFrame:

@@ -24,7 +24,8 @@ def scan(text, items, window, slop):
     for item_id, item in items:
         wanted = words_of(item)
         size = min(window, len(wanted))
-        for phrase in {tuple(wanted[at : at + size]) for at in range(len(wanted) - size + 1)} - {()}:
+        phrases = {tuple(wanted[at : at + size]) for at in range(len(wanted) - size + 1)}
+        for phrase in phrases - {()}:
             for start in (at for at, word in enumerate(words) if word == phrase[0]):
                 matched = 0
                 for end, word in enumerate(words[start : start + size + slop], start + 1):
@@ -74,7 +75,8 @@ def test_only_the_rows_with_a_passage_are_dropped(spark):
     texts = documents(spark, [*clean, (0, item.replace(" ", "\n")), (None, item)], ("document",))
     items = frame(spark, [(1, item)], ITEMS)
 
-    assert Counter(rows_of(drop_contaminated(texts, items))) == Counter((*r, "extra") for r in clean)
+    kept = drop_contaminated(texts, items)
+    assert Counter(rows_of(kept)) == Counter((*row, "extra") for row in clean)
     assert drop_contaminated(texts, items.limit(0)).count() == texts.count()
     assert drop_contaminated(texts.limit(0), items).count() == 0
 

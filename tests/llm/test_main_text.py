@@ -19,11 +19,10 @@ def line(seed, words):
 
 
 BLOCKS = ["Headline", line(1, 60), "Short.", "A heading", "one", "two", line(2, 25), line(3, 80)]
+BODY = "<p>{1}<p>{2}<h2>{3}</h2><ul><li>{4}<li>{5}</ul><blockquote>{6}</blockquote><p>{7}</p>"
 PARTS = {
     "title": "<h1>Headline</h1>",
-    "body": "<p>{1}<p>{2}<h2>{3}</h2><ul><li>{4}<li>{5}</ul><blockquote>{6}</blockquote><p>{7}</p>".format(
-        *BLOCKS
-    ),
+    "body": BODY.format(*BLOCKS),
     "links": "<ul>" + "".join(f'<li><a href="/{n}">{line(n, 6)}</a>' for n in range(12)) + "</ul>",
     "blurb": line(20, 40),
     "comments": "".join(f"<div><b>Reader {n}</b><p>{line(n, 70)}</p></div>" for n in range(30, 38)),
@@ -41,7 +40,8 @@ LAYOUTS = {
     "<div class=m3m>{blurb}</div></div></div><div class=z2z>{comments}</div>",
     "table": "<form><table><tr><td>{links}<td>{title}{body}<td><p>{blurb}</table></form>",
     "sections": "<article>{title}<section>{body}</section></article><div>{comments}</div>",
-    "shared_wrapper": "<div>{title}<div>{body}</div><div>{comments}</div><div><p>{blurb}</div></div>",
+    "one_wrapper": "<div>{title}<div>{body}</div><div>{comments}</div><div><p>{blurb}</div></div>",
+    "modifiers": '<div id=content><header>{title}</header><div class="text has-ads">{body}</div>',
 }
 
 

@@ -4,7 +4,6 @@ import itertools
 import random
 from collections import Counter
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -29,7 +28,8 @@ def test_every_bin_fills_whatever_else_is_in_the_batch():
 @pytest.mark.parametrize("union", [10, 100, 2000])
 def test_agreement_is_concentrated_around_the_similarity(union):
     words = [[f"{pair}-{n}" for n in range(union)] for pair in range(200)]
-    sides = ([" ".join(own[cut]) for own in words] for cut in (np.s_[union // 10 :], np.s_[: -union // 10]))
+    cuts = slice(union // 10, None), slice(-union // 10)
+    sides = ([" ".join(own[cut]) for own in words] for cut in cuts)
     left, right = (similarity_sketches(shingle_sets(pa.array(side), 1), 288) for side in sides)
     estimates = (left == right).mean(axis=1)
 
@@ -63,7 +63,8 @@ def test_groups_match_a_comparison_of_all_pairs(spark, size):
     rows = [*with_odd_rows([*texts, *["Two  words", "two WORDS"] * 20, None]), (None, texts[0])]
 
     frame = documents(spark, rows, clashing=("component", "kept", "bucket"))
-    assert Counter(rows_of(group_near_duplicates(frame, Similarity(size)))) == brute_force(rows, size)
+    groups = group_near_duplicates(frame, Similarity(size))
+    assert Counter(rows_of(groups)) == brute_force(rows, size)
 
 
 def test_a_link_is_found_when_a_stranger_comes_first_in_every_shared_bucket(spark):

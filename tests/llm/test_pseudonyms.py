@@ -33,6 +33,7 @@ EXAMPLES = [
     ("secret", "key AKIA{}", "EXAMPLE0EXAMPLE0"),
     ("address", "at {} Street", "12 Nowhere"),
 ]
+FRAGMENTS = [*(entity for _, _, entity in EXAMPLES), "Dr. Ab", "pwd="]
 
 
 def found_in(text):
@@ -89,7 +90,7 @@ def test_names_keep_their_gender_and_script():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text(max_size=4) | st.sampled_from([e[2] for e in EXAMPLES] + ["Dr. Ab", "pwd="])))
+@given(st.lists(st.text(max_size=4) | st.sampled_from(FRAGMENTS)))
 def test_mentions_never_overlap_and_all_have_stand_ins(pieces):
     text = "".join(pieces)
     (mentions,) = find_mentions(pa.array([text]))
@@ -111,7 +112,8 @@ def test_all_spellings_of_an_entity_agree_across_documents(spark):
 
 
 def test_entities_stay_distinct_where_their_format_is_crowded(spark):
-    originals = [f"{letter}@example.com" for letter in "aeiou"] + [f"1.1.{n // 10}.{n % 10}" for n in range(100)]
+    originals = [f"{letter}@example.com" for letter in "aeiou"]
+    originals += [f"1.1.{n // 10}.{n % 10}" for n in range(100)]
     result = pseudonymize(documents(spark, list(enumerate(originals * 2))), KEY)
     texts = [text for _, text in rows_of(result)]
     assert texts[:105] == texts[105:]
@@ -125,7 +127,8 @@ def test_odd_rows_are_kept_and_only_their_entities_change(spark):
     frame = documents(spark, clean + private, clashing=("document", "edits", "mentions"))
 
     expected = clean + [(doc_id, text.replace("a@example.com", new)) for doc_id, text in private]
-    assert Counter(rows_of(pseudonymize(frame, KEY))) == Counter((*r, *["extra"] * 3) for r in expected)
+    rewritten = rows_of(pseudonymize(frame, KEY))
+    assert Counter(rewritten) == Counter((*row, *["extra"] * 3) for row in expected)
     assert pseudonymize(frame.limit(0), KEY, "spans").count() == 0
 
 

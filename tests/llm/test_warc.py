@@ -83,7 +83,8 @@ def test_an_empty_table_gives_an_empty_archive(spark, pages, tmp_path):
 
 
 def test_the_query_describes_every_page(spark, corpus_dir):
-    stored = [(n, (html or "").encode()) for n, _, html in rows_of(tables.read_pages(spark, corpus_dir))]
+    pages = rows_of(tables.read_pages(spark, corpus_dir))
+    stored = [(page_id, (html or "").encode()) for page_id, _, html in pages]
     holder = {payload: page_id for page_id, payload in stored}
     assert rows_of(queries.warc_round_trip(spark, corpus_dir)) == [
         (
