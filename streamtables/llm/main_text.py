@@ -66,7 +66,10 @@ def main_text(source: str, threshold: float = THRESHOLD) -> str:
     elements, blocks = read_page(source)
     blocks = _without_furniture(elements, blocks)
     paths, path_of_block = _tag_paths(elements, blocks, _story(elements, blocks))
-    _mark_posts(paths)
+    # A long discussion makes a short article look too small, so look for it again without that.
+    unposted = [block for block, path in zip(blocks, path_of_block) if not path.in_post]
+    if len(unposted) < len(blocks) and (story := _story(elements, unposted)):
+        paths, path_of_block = _tag_paths(elements, blocks, story)
     _smooth(paths)
     least = threshold * max(paths, key=_Path.score).smoothed
     return "\n".join(
@@ -161,7 +164,9 @@ def _tag_paths(
             path.punctuation += sum(map(text.count, _PUNCTUATION))
             path.holders.add(element.parent)
         path_of_block.append(path)
-    return list(paths.values()), path_of_block
+    ordered = list(paths.values())
+    _mark_posts(ordered)
+    return ordered, path_of_block
 
 
 def _mark_posts(paths: list[_Path]) -> None:

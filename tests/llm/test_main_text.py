@@ -55,6 +55,11 @@ def test_ratios_alone_decide_where_a_page_gives_no_hints():
     assert main_text(page.format(**PARTS)).split("\n") == BLOCKS[1:]
 
 
+def test_a_short_article_wins_over_a_long_discussion_and_a_longer_sidebar():
+    page = "<div><div>{title}<p>{0}</div><div><p>{blurb}</div><div>{comments}</div></div>"
+    assert main_text(page.format(line(5, 15), **PARTS)) == f"Headline\n{line(5, 15)}"
+
+
 @pytest.mark.parametrize("wrapper", ["<div>{}</div>", "<div class=row><p>{}</p></div>", "{}<br>"])
 def test_paragraphs_may_each_have_a_wrapper(wrapper):
     article = "".join(map(wrapper.format, BLOCKS[1:]))
