@@ -51,7 +51,7 @@ def each_range(
         rows = rows.withColumn(_POSITION, F.unix_micros(order.by) if is_time else F.col(order.by))
         backlogs = _Backlogs(run, rows.schema.toNullable().toDDL(), order)
         for log in writes:
-            run.require_output_at(log, backlogs.steps_done())
+            run.require_output_at(log.root, len(log.batch_ids()), *backlogs.progress())
         intake.store("intake", rows, backlogs.arrived)
         intake.finish_stage()
         backlogs.work_off(handle)
@@ -68,8 +68,11 @@ class _Backlogs:
         self._steps = run.log("steps", schema)
         self._pace, self._order = run.pace, order
 
-    def steps_done(self) -> int:
-        return len(self._steps.batch_ids())
+    def progress(self) -> tuple[int, int]:
+        """How many steps are done, and how many may have been begun."""
+        done = len(self._steps.batch_ids())
+        _, planned = self._plan(len(self._ranges.batch_ids()) - 1)["steps"]
+        return done, min(done + 1, planned)
 
     def cut_next(self) -> bool:
         """Make a backlog of what has arrived since the last one; say whether there was any."""
@@ -103,7 +106,7 @@ class _Backlogs:
         number = len(self._ranges.batch_ids()) - 1
         plan = self._plan(number)
         steps = range(*plan["steps"])
-        for step in range(self.steps_done(), steps.stop):
+        for step in range(len(self._steps.batch_ids()), steps.stop):
             if self._pace.is_stopped():
                 return
             if len(steps) == 1:

@@ -209,10 +209,17 @@ class StreamRun:
         if self.pace.trigger_every is None:
             self._await_all()
 
-    def require_output_at(self, log: BatchLog, steps_done: int) -> None:
-        """Refuse an output that does not hold the steps done, and at most the one under way."""
-        if len(log.batch_ids()) - steps_done not in (0, 1):
-            raise self._foreign_output(log.root)
+    def require_output_at(self, location: str, written: int, finished: int, begun: int) -> None:
+        """Refuse an output that is not between the last batch that was finished and the last begun.
+
+        One that is ahead would skip new batches as replays, and one that is behind would lack what
+        the job has already written.
+        """
+        if not finished <= written <= begun:
+            raise ValueError(
+                f"{location} and the restart state in {self._state.path} are not from the same "
+                "run. Use the pair that belongs together, or new locations for both."
+            )
 
     def _start_batches(
         self, name: str, rows: DataFrame, handle: BatchHandler, writes: Sequence[BatchLog]
@@ -246,21 +253,9 @@ class StreamRun:
             ]
 
     def _require_own_output(self, name: str, location: str, last_written: int) -> None:
-        """Refuse an output that is not at the batch where the query's checkpoint stands.
-
-        One that is ahead would skip new batches as replays, and one that is behind would lack what
-        the query has already written.
-        """
         checkpoint = self._checkpoints / name
         finished, begun = _last_batch(checkpoint / "commits"), _last_batch(checkpoint / "offsets")
-        if not finished <= last_written <= begun:
-            raise self._foreign_output(location)
-
-    def _foreign_output(self, location: str) -> ValueError:
-        return ValueError(
-            f"{location} and the restart state in {self._state.path} are not from the same "
-            "run. Use the pair that belongs together, or new locations for both."
-        )
+        self.require_output_at(location, last_written, finished, begun)
 
     def _pinned_files(self, name: str, location: str) -> str:
         files = data_files(self.spark, location)

@@ -54,6 +54,15 @@ def test_a_record_behind_its_successors_fails_the_job_unless_it_is_accepted(spar
     assert rows_of(arrive(5, "A", 10, accept_late=True)) == [(3, "A", -20, 10)]
 
 
+def test_an_output_is_refused_with_the_state_of_another_run(spark, tmp_path):
+    source = deliver(tmp_path / "log", [(1, "A", transaction(-1))])
+    output, state, new = folders(tmp_path, "declined", "state", "new")
+    stream_declines(spark, source, output, state)
+    for mixed in ((output, new), (new, state)):
+        with pytest.raises(ValueError, match="not from the same run"):
+            stream_declines(spark, source, *mixed)
+
+
 def test_both_logs_advance_range_by_range_and_a_missed_profile_is_noticed(spark, tmp_path):
     scatter(tmp_path / "purchases", PURCHASES)
     scatter(tmp_path / "profiles", PROFILES)
