@@ -45,14 +45,14 @@ from streamtables.llm.suffix_sorting import suffix_arrays
 BLOCK_BYTES = 4 * 2**20
 
 _CELL_BYTES = 256
-_CROWDED_WINDOWS = 512
+_CROWD = 128
 _MAX_PASSAGE_WINDOWS = 2 * _CELL_BYTES
 _HASHED_AT_ONCE = 2**16
 _SORTED_AT_ONCE = 2**20
 _BLOCKS_PER_BUCKET = 3
 _UNSHARED, _CROWDED = -1, -2
 
-_REPORT = np.dtype([("key", "<u4"), ("cell", "<u4"), ("windows", "<u2"), ("shared", "?")])
+_REPORT = np.dtype([("key", "<u4"), ("cell", "<u4"), ("weight", "u1"), ("shared", "?")])
 _ANSWER = np.dtype([("key", "<i8"), ("home", "<i8")])
 _PARCELS = "block bigint, bucket bigint, records binary"
 _SPANS = "array<struct<start: bigint, end: bigint>>"
@@ -88,13 +88,14 @@ def remove_repeats(
         own = blocks.toDF(*blocks.columns).groupBy("block")
         return own.cogroup(rows.groupBy("block")).applyInArrow(lambda a, b: step(a, b), schema)
 
-    def answers_to(reports: DataFrame) -> DataFrame:
-        return reports.groupBy("bucket").applyInArrow(_assign_homes, _PARCELS)
+    def answers_to(reports: DataFrame, only_crowded: bool = False) -> DataFrame:
+        by_bucket = reports.groupBy("bucket")
+        return by_bucket.applyInArrow(lambda rows: _assign_homes(rows, only_crowded), _PARCELS)
 
     reports = blocks.groupBy("block").applyInArrow(lambda rows: search.report(rows), _PARCELS)
-    answers = answers_to(reports)
-    refined = answers_to(with_blocks(answers, search.report_crowded, _PARCELS))
-    passages = with_blocks(answers.unionByName(refined), search.cut_passages, _PASSAGES)
+    refined = with_blocks(answers_to(reports, only_crowded=True), search.report_crowded, _PARCELS)
+    answers = answers_to(reports).unionByName(answers_to(refined))
+    passages = with_blocks(answers, search.cut_passages, _PASSAGES)
     return with_blocks(_repeated_spans(passages, search, block_count), _remove_spans, _RESULT)
 
 
@@ -114,7 +115,8 @@ def _repeated_spans(passages: DataFrame, search: "_Search", shards: int) -> Data
     places = passages.select("block", "serial", "rank", "at", whole.alias("whole"))
     judged = places.join(verdicts, ["block", "serial", "rank"], "left")
     spans = judged.select("block", "at", F.inline(F.coalesce("spans", "whole")))
-    return spans.select("block", *((F.col("at") + F.col(end)).alias(end) for end in ("start", "end")))
+    in_block = ((F.col("at") + F.col(name)).alias(name) for name in ("start", "end"))
+    return spans.select("block", *in_block)
 
 
 class _Block:
@@ -146,16 +148,18 @@ class _Search:
     buckets: int
 
     def report(self, rows: pa.Table) -> pa.Table:
-        """Tell each bucket which of its keys a block holds."""
+        """Tell each bucket which of its keys a block holds, and how often."""
         block = _Block(rows)
-        return _report(block, self._stretches(block))
+        stretches = self._stretches(block)
+        # Only periodic text has stretches longer than a window, and they count as several.
+        return _report(block, stretches, 1 + stretches.windows // self.width)
 
     def report_crowded(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
         """Report windows with crowded keys singly. They weigh nothing, so all get a home."""
         block = _Block(rows)
         stretches = self._stretches(block)
         singles = self._singles(block, stretches, _homes(answers, stretches.keys) == _CROWDED)
-        return _report(block, singles._replace(windows=np.zeros_like(singles.windows)))
+        return _report(block, singles, np.zeros_like(singles.windows))
 
     def cut_passages(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
         """The text under a block's shared windows. Equal passages get the same `serial`."""
@@ -251,22 +255,22 @@ def _least_hashes(data: np.ndarray, width: int) -> np.ndarray:
     return least
 
 
-def _report(block: _Block, stretches: _Stretches) -> pa.Table:
+def _report(block: _Block, stretches: _Stretches, weights: np.ndarray) -> pa.Table:
     order = np.argsort(stretches.keys)
-    starts, windows, keys = (column[order] for column in stretches)
+    starts, keys = stretches.starts[order], stretches.keys[order]
     first, _ = runs(keys)
     rows = block.row_at(stretches.starts)[order]
     records = np.empty(len(first), _REPORT)
     records["key"] = keys[first] & 0xFFFFFFFF
     records["cell"] = np.minimum.reduceat(starts, first) // _CELL_BYTES
-    records["windows"] = np.minimum(np.add.reduceat(windows, first), _CROWDED_WINDOWS)
+    records["weight"] = np.minimum(np.add.reduceat(weights[order], first), _CROWD)
     records["shared"] = np.minimum.reduceat(rows, first) < np.maximum.reduceat(rows, first)
     buckets, parcels = _pack(records, keys[first] >> 32)
     blocks = np.full(len(buckets), block.number)
     return pa.table({"block": blocks, "bucket": buckets, "records": parcels})
 
 
-def _assign_homes(reports: pa.Table) -> pa.Table:
+def _assign_homes(reports: pa.Table, only_crowded: bool) -> pa.Table:
     """Answer a bucket's reports: each block learns the homes of its shared keys."""
     bucket = reports["bucket"][0].as_py()
     records, counts = _unpack(reports["records"], _REPORT)
@@ -274,13 +278,15 @@ def _assign_homes(reports: pa.Table) -> pa.Table:
     records, blocks = records.take(order), np.repeat(reports["block"].to_numpy(), counts)[order]
     first, holders = runs(records["key"])
     homes = np.minimum.reduceat(blocks << 32 | records["cell"], first)
-    homes[np.add.reduceat(records["windows"], first, dtype=np.int64) >= _CROWDED_WINDOWS] = _CROWDED
+    homes[np.add.reduceat(records["weight"], first, dtype=np.int64) >= _CROWD] = _CROWDED
+    homes[(holders == 1) & ~records["shared"][first]] = _UNSHARED
+    homes = np.repeat(homes, holders)
 
-    shared = np.flatnonzero(np.repeat(holders > 1, holders) | records["shared"])
+    shared = np.flatnonzero(homes == _CROWDED if only_crowded else homes != _UNSHARED)
     shared = shared[np.argsort(blocks[shared], kind="stable")]
     answers = np.empty(len(shared), _ANSWER)
     answers["key"] = records["key"][shared].astype(np.int64) | bucket << 32
-    answers["home"] = np.repeat(homes, holders)[shared]
+    answers["home"] = homes[shared]
     blocks, parcels = _pack(answers, blocks[shared])
     return pa.table({"block": blocks, "bucket": np.full(len(blocks), bucket), "records": parcels})
 
