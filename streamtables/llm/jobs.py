@@ -38,9 +38,8 @@ def extract_articles(spark: SparkSession, source: str, output: str) -> DataFrame
         F.col("page_id").alias("doc_id"),
         "text",
         F.try_parse_url("url", F.lit("HOST")).alias("source"),
-        F.length("text").cast("bigint").alias("n_chars"),
     )
-    return Snapshot(spark, output).publish(documents)
+    return Snapshot(spark, output).publish(_with_size(documents))
 
 
 def filter_quality(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -73,9 +72,11 @@ def drop_near_duplicates(
 
 def cut_repeats(spark: SparkSession, source: str, output: str, *, min_bytes: int = 50) -> DataFrame:
     """Cut out passages that an earlier document holds. A character cut in half becomes U+FFFD."""
-    cut = remove_repeats(read_log(spark, source, DOCUMENTS), min_bytes)
-    text = F.make_valid_utf8(F.col("kept").cast("string"))
-    return Snapshot(spark, output).publish(cut.select("doc_id", text.alias("text"), "removed"))
+    documents = read_log(spark, source, DOCUMENTS)
+    origins = documents.select("doc_id", "lang", "source").dropDuplicates(["doc_id"])
+    text = F.make_valid_utf8(F.col("kept").cast("string")).alias("text")
+    cut = remove_repeats(documents, min_bytes).select("doc_id", text, "removed")
+    return Snapshot(spark, output).publish(_with_size(cut.join(origins, "doc_id", "left")))
 
 
 def index_words(spark: SparkSession, source: str, index: str) -> DataFrame:
@@ -105,8 +106,7 @@ def decontaminate(
 def pseudonymize(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Replace personal data by stand-ins, keyed by spark.streamtables.surrogateSecret."""
     rewritten = pseudonyms.pseudonymize(_read(spark, source), pseudonyms.session_key(spark))
-    size = F.length("text").cast("bigint")
-    return Snapshot(spark, output).publish(rewritten.withColumn("n_chars", size))
+    return Snapshot(spark, output).publish(_with_size(rewritten))
 
 
 def write_tokens(
@@ -137,6 +137,10 @@ def _read(spark: SparkSession, location: str, schema: str = DOCUMENTS) -> DataFr
     return spread(read_log(spark, location, schema))
 
 
+def _with_size(documents: DataFrame) -> DataFrame:
+    return documents.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 JOBS = {
     "archive-pages": archive_pages,
     "fetch-pages": fetch_pages,

@@ -51,8 +51,8 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
     Character references are decoded and white space within a block becomes one space. A null or
     empty page, or one of only links and furniture, gives "". Broken markup is read as far as it
-    goes, in time linear in its length. Each row stands alone, so repeated rows stay. Other columns
-    pass through, null or not, except that an existing `text` is replaced.
+    goes, in time linear in its length. Each row stands alone, so repeated rows stay and an empty
+    table stays empty. Other columns pass through, except that an existing `text` is replaced.
     """
 
     def extract(sources: pa.Array) -> dict[str, list[str]]:

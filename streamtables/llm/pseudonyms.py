@@ -42,8 +42,8 @@ def pseudonymize(documents: DataFrame, key: bytes, spans_column: str | None = No
     that lists each replacement's `start` and `end` in the input's UTF-8 bytes, `kind` and `text`.
 
     Texts without personal data, null and empty ones included, stay as they are. Every row is kept,
-    also with a null or repeated id, and other columns pass through. The scratch tables hold the
-    original values, so `spark.checkpoint.dir` needs the same protection as the corpus.
+    also with a null or repeated id, other columns pass through, and an empty table stays empty.
+    The scratch tables hold the original values, so protect `spark.checkpoint.dir` like the corpus.
     """
     if not key:
         raise ValueError("Stand-ins need a secret key.")

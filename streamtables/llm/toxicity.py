@@ -52,7 +52,8 @@ class ToxicityModel:
         """Replace `text` by `score`, the probability that the whole text is toxic.
 
         Null and empty texts get the score of the zero vector. Each row stands alone and nothing but
-        its text counts. Other columns pass through, except that an existing `score` is replaced.
+        its text counts, so repeated rows stay and an empty table stays empty. Other columns pass
+        through, except that an existing `score` is replaced.
         """
         return with_computed(
             documents.withColumn("text", _valid_text()),

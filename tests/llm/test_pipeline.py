@@ -8,15 +8,15 @@ import corpus_pipeline
 from streamtables.llm import frames, tables
 from streamtables.llm.tokens import ID_TYPE, tokenizer_file
 from streamtables.session import session_settings
-from tests.llm.corpora import ODD_TEXTS, prose
+from tests.llm.corpora import ODD_TEXTS, documents, prose, with_odd_rows
 from tests.support import frame
 
 ITEM = prose(99, 25)
 
 
 def run(spark, folder, rows):
-    documents = frame(spark, [(*row, None, None, None) for row in rows], tables.DOCUMENTS)
-    documents.write.parquet(str(folder / "documents.parquet"))
+    corpus = frame(spark, [(*row, None, None, None) for row in rows], tables.DOCUMENTS)
+    corpus.write.parquet(str(folder / "documents.parquet"))
     frame(spark, [(1, ITEM)], tables.BENCHMARK).write.parquet(str(folder / "benchmark.parquet"))
     return corpus_pipeline.run(spark, str(folder)).orderBy("doc_id", "start").collect()
 
@@ -42,5 +42,16 @@ def test_each_stage_takes_effect(spark, tmp_path, monkeypatch, broadcast_bytes):
     assert texts == clean
 
 
+@pytest.mark.parametrize(
+    ("name", "rows_left"),
+    [("quality_rules", 5), ("near_dedup", 10), ("decontamination", 11), ("pii", 12)],
+)
+def test_a_stage_takes_odd_rows_and_returns_the_columns_it_got(spark, corpus_dir, name, rows_left):
+    clashing = ("kept", "count", "document", "edits", "n_words", "component_id")
+    docs = documents(spark, with_odd_rows([prose(1, 60), prose(2, 60)]), clashing)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, corpus_dir)
+    assert (result.dtypes, result.count()) == (docs.dtypes, rows_left)
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert run(spark, tmp_path, []) == []
