@@ -4,6 +4,7 @@ import hashlib
 import hmac
 import ipaddress
 import random
+import re
 import string
 import unicodedata
 
@@ -25,6 +26,7 @@ _GIVEN_ENDINGS = {
     ("GREEK", "female"): "ία",
     ("GREEK", "male"): "ος",
 }
+_WORD_OR_NUMBER = re.compile(r"[^\W\d_]+|\d+")
 _NUMBER_KINDS = ("card", "iban", "national_id", "phone")
 # After this many collisions a format counts as used up, and stand-ins grow by a character a try.
 _ATTEMPTS_IN_FORMAT = 6
@@ -39,10 +41,7 @@ def propose(key: bytes, kind: str, value: str, role: str, attempt: int) -> str:
         case "name":
             return _name(key, value, role, draw, growth)
         case "email":
-            local, domain = value.rsplit("@", 1)
-            host, suffix = domain.rsplit(".", 1)
-            host = _reshape(host, _keyed_draws(key, "domain", domain))
-            return f"{_reshape(local + '0' * growth, draw)}@{host}.{suffix}"
+            return _email(key, value.replace("@", "0" * growth + "@"), draw, by_name=not attempt)
         case "card":
             body = value[0] + _reshape(value[1:-1] + "0" * growth, draw)
             return body + str(-luhn_remainder(f"{body}0") % 10)
@@ -80,6 +79,20 @@ def render(kind: str, original: str, surrogate: str) -> str:
     return "".join(new.upper() if old.isupper() else new for old, new in zip(models, surrogate))
 
 
+def _email(key: bytes, address: str, draw: random.Random, by_name: bool) -> str:
+    """A domain always has the same stand-in. `by_name`, words get those that they have as names."""
+
+    def stand_in(part: re.Match) -> str:
+        if by_name and part[0].isalpha():
+            return propose(key, "name", part[0], "family", attempt=0)
+        return _reshape(part[0], draw)
+
+    local, domain = address.split("@")
+    host, suffix = domain.rsplit(".", 1)
+    host = _reshape(host, _keyed_draws(key, "domain", domain))
+    return f"{_WORD_OR_NUMBER.sub(stand_in, local)}@{host}.{suffix}"
+
+
 def _name(key: bytes, value: str, role: str, draw: random.Random, growth: int) -> str:
     """A listed name moves on by one in a keyed order of its list. Any other is made up."""
     if pool := LISTED_NAMES.get(value):

@@ -89,6 +89,12 @@ def test_names_keep_their_gender_and_script():
     assert kwame.endswith("us")
 
 
+def test_a_mail_address_follows_its_owner_and_its_domain():
+    text = "Anna Quill <anna.quill@example.com>, cc john@example.com"
+    given, family, own, other = stand_ins(text)
+    assert own == f"{given}.{family}@{other.partition('@')[2]}".lower()
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.text(max_size=4) | st.sampled_from(FRAGMENTS)))
 def test_mentions_never_overlap_and_all_have_stand_ins(pieces):
