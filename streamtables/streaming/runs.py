@@ -70,9 +70,9 @@ class StreamRun:
 
     def __init__(self, spark: SparkSession, state: str, pace: Pace = DRAIN):
         self.spark = spark
+        self.pace = pace
         self._state = Location(spark, state)
         self._checkpoints = self._state / "checkpoints"
-        self.pace = pace
         self._queries: list[StreamingQuery] = []
         self._source_numbers = itertools.count()
 
