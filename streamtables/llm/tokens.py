@@ -1,8 +1,9 @@
 """Turn texts into token ids with a stored tokenizer of the `tokenizers` library."""
 
+import bisect
 import itertools
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +21,7 @@ ID_TYPE = np.dtype("<u4")
 
 _MAX_REMEMBERED_WORDS = 600_000
 _MAX_REMEMBERED_BYTES = 48
-_ENCODED_AT_ONCE = 2000
+_ENCODED_AT_ONCE = 48
 _ASCII_LETTERS = byte_class(value for value in range(128) if bytes([value]).isalpha())
 _PROBE = "It's a  test,of the\ncuts. 12 345 , e.g. naïve  ΟΔΟΣ 漢字 \t New York...\n\n end.\n "
 
@@ -47,19 +48,20 @@ class Vocabulary:
         """
         definition = rows.sparkSession.sparkContext.broadcast(self._definition)
         end_id, id_type = self._end_id, self.compact_type
-        carried = rows.drop("text", "n_tokens", "ids").schema
-        names = carried.names
+        carried = rows.drop("text", "n_tokens", "ids").schema.fields
+        schema = StructType(carried + StructType.fromDDL("n_tokens bigint, ids binary").fields)
+        names = schema.names
 
         def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encoder = None
             for batch in sized_batches(batches, "text"):
                 encoder = encoder or WordwiseEncoder(Tokenizer.from_str(definition.value), id_type)
                 ids, offsets = encoder.encode(batch["text"])
-                ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+                ids = np.insert(ids, offsets[1:], end_id)
+                offsets = offsets + np.arange(len(offsets))
                 added = [pa.array(np.diff(offsets)), binaries(ids, offsets)]
-                yield pa.record_batch(batch.select(names).columns + added, [*names, "n_tokens", "ids"])
+                yield pa.record_batch(batch.select(names[:-2]).columns + added, names)
 
-        schema = StructType(carried.fields + StructType.fromDDL("n_tokens bigint, ids binary").fields)
         return rows.withColumn("text", F.col("text").cast("string")).mapInArrow(tokenize, schema)
 
 
@@ -71,8 +73,6 @@ class WordwiseEncoder:
     """
 
     def __init__(self, tokenizer: Tokenizer, id_type: np.dtype):
-        # A task has one core, so the library's own threads would only compete with other tasks.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer, self._id_type = tokenizer, id_type
@@ -81,7 +81,9 @@ class WordwiseEncoder:
         probe = " a ".join([_PROBE, *added, ""])
         self._cuts_words = True
         by_words, _ = self.encode(pa.array([probe]))
-        self._cuts_words = by_words.tolist() == tokenizer.encode(probe, add_special_tokens=False).ids
+        whole = tokenizer.encode(probe, add_special_tokens=False)
+        self._cuts_words = by_words.tolist() == whole.ids
+        self._known.clear()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts among them."""
@@ -96,19 +98,32 @@ class WordwiseEncoder:
         return ids.view(self._id_type), text_offsets // self._id_type.itemsize
 
     def _look_up(self, words: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
+        encoded, inner = list(map(self._known.get, words)), []
         unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(unknown), _ENCODED_AT_ONCE):
-            places = unknown[start : start + _ENCODED_AT_ONCE]
-            texts = [words[place].decode(errors="replace") for place in places]
-            results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, result in zip(places, results):
-                encoded[place] = np.array(result.ids, self._id_type).tobytes()
-        short = (place for place in unknown if len(words[place]) <= _MAX_REMEMBERED_BYTES)
-        for place in itertools.islice(short, _MAX_REMEMBERED_WORDS - len(self._known)):
+        for place in unknown:
+            word = words[place].decode(errors="replace")
+            if self._cuts_words and word[0] == " " and not word[-1].isspace():
+                inner.append((place, word))
+            else:
+                (encoded[place],) = self._encode_together([word])
+        # A call costs more than a word does, so words that can follow one another share a call.
+        for start in range(0, len(inner), _ENCODED_AT_ONCE):
+            places, group = zip(*inner[start : start + _ENCODED_AT_ONCE])
+            for place, ids in zip(places, self._encode_together(group)):
+                encoded[place] = ids
+
+        short = [place for place in unknown if len(words[place]) <= _MAX_REMEMBERED_BYTES]
+        for place in short[: _MAX_REMEMBERED_WORDS - len(self._known)]:
             self._known[words[place]] = encoded[place]
         return encoded
 
+    def _encode_together(self, words: Sequence[str]) -> list[bytes]:
+        encoding = self._tokenizer.encode("".join(words), add_special_tokens=False)
+        ids, spans = np.array(encoding.ids, self._id_type).tobytes(), encoding.offsets
+        starts = itertools.accumulate(map(len, words[:-1]), initial=0)
+        cuts = [bisect.bisect_left(spans, (start,)) * self._id_type.itemsize for start in starts]
+        return [ids[start:end] for start, end in itertools.pairwise([*cuts, len(ids)])]
+
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Mark each space that follows no white space, and each comma or full stop after a letter."""
