@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,8 +20,8 @@ from streamtables.llm.words import byte_class, in_class
 # How ids are handed to users: a binary column of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_MAX_REMEMBERED_WORDS = 600_000
-_MAX_REMEMBERED_BYTES = 48
+_BATCH_BYTES = 6 * 2**20
+_MAX_REMEMBERED_BYTES = 16 * 2**20
 _ENCODED_AT_ONCE = 48
 _ASCII_LETTERS = byte_class(value for value in range(128) if bytes([value]).isalpha())
 _PROBE = "It's a  test,of the\ncuts. 12 345 , e.g. naïve  ΟΔΟΣ 漢字 \t New York...\n\n end.\n "
@@ -46,17 +47,20 @@ class Vocabulary:
         No other ids are added, though a special token spelled out in a text is read as that token.
         A null text is empty, so it has the end id alone.
         """
-        definition = rows.sparkSession.sparkContext.broadcast(self._definition)
+        # A worker keeps its copy of a broadcast from one task of a job to the next. The encoder
+        # is stored in that copy, so later tasks start with the words that earlier ones have met.
+        shared = rows.sparkSession.sparkContext.broadcast({"definition": self._definition})
         end_id, id_type = self._end_id, self.compact_type
         carried = rows.drop("text", "n_tokens", "ids").schema.fields
         schema = StructType(carried + StructType.fromDDL("n_tokens bigint, ids binary").fields)
         names = schema.names
 
         def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encoder = None
-            for batch in sized_batches(batches, "text"):
-                encoder = encoder or WordwiseEncoder(Tokenizer.from_str(definition.value), id_type)
-                ids, offsets = encoder.encode(batch["text"])
+            own = shared.value
+            if "encoder" not in own:
+                own["encoder"] = WordwiseEncoder(Tokenizer.from_str(own["definition"]), id_type)
+            for batch in sized_batches(batches, "text", _BATCH_BYTES):
+                ids, offsets = own["encoder"].encode(batch["text"])
                 ids = np.insert(ids, offsets[1:], end_id)
                 offsets = offsets + np.arange(len(offsets))
                 added = [pa.array(np.diff(offsets)), binaries(ids, offsets)]
@@ -76,14 +80,14 @@ class WordwiseEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer, self._id_type = tokenizer, id_type
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
         added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
         probe = " a ".join([_PROBE, *added, ""])
         self._cuts_words = True
         by_words, _ = self.encode(pa.array([probe]))
         whole = tokenizer.encode(probe, add_special_tokens=False)
         self._cuts_words = by_words.tolist() == whole.ids
-        self._known.clear()
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts among them."""
@@ -92,29 +96,40 @@ class WordwiseEncoder:
         cuts[offsets] = True
         bounds = np.flatnonzero(cuts)
         words = binaries(data, bounds).dictionary_encode()
-        encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+        ids, id_offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices))
         text_offsets = id_offsets[np.searchsorted(bounds, offsets)]
         return ids.view(self._id_type), text_offsets // self._id_type.itemsize
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        encoded, inner = list(map(self._known.get, words)), []
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for place in unknown:
-            word = words[place].decode(errors="replace")
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. New ones are remembered while there is room."""
+        places = pc.index_in(self._known_words, words)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), known)
+        new_words = words.take(unknown)
+        new_ids = pa.array(self._encode_each(new_words), pa.large_binary())
+        ids = pa.concat_arrays([self._known_ids.filter(places.is_valid()), new_ids])
+        if self._known_words.nbytes + new_words.nbytes <= _MAX_REMEMBERED_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return ids.take(np.argsort(np.append(known, unknown)))
+
+    def _forget(self) -> None:
+        self._known_words = pa.array([], pa.binary())
+        self._known_ids = pa.array([], pa.large_binary())
+
+    def _encode_each(self, words: pa.Array) -> list[bytes]:
+        encoded, inner = [b""] * len(words), []
+        texts = [raw.decode(errors="replace") for raw in words.to_numpy(zero_copy_only=False)]
+        for place, word in enumerate(texts):
             if self._cuts_words and word[0] == " " and not word[-1].isspace():
-                inner.append((place, word))
+                inner.append(place)
             else:
                 (encoded[place],) = self._encode_together([word])
         # A call costs more than a word does, so words that can follow one another share a call.
         for start in range(0, len(inner), _ENCODED_AT_ONCE):
-            places, group = zip(*inner[start : start + _ENCODED_AT_ONCE])
-            for place, ids in zip(places, self._encode_together(group)):
+            places = inner[start : start + _ENCODED_AT_ONCE]
+            for place, ids in zip(places, self._encode_together([texts[at] for at in places])):
                 encoded[place] = ids
-
-        short = [place for place in unknown if len(words[place]) <= _MAX_REMEMBERED_BYTES]
-        for place in short[: _MAX_REMEMBERED_WORDS - len(self._known)]:
-            self._known[words[place]] = encoded[place]
         return encoded
 
     def _encode_together(self, words: Sequence[str]) -> list[bytes]:
