@@ -13,7 +13,12 @@ from streamtables.llm.arrays import sized_batches
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 _BYTES_PER_HASHED_ROW = 64
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A batch ends after passing this, so it stays just under the 4 MiB at which Arrow doubles a buffer.
+_SENT_BATCH_BYTES = 4_000_000
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
@@ -39,6 +44,18 @@ def text_bytes(documents: DataFrame) -> int:
     return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def map_texts(rows: DataFrame, function: BatchFunction, schema: StructType | str) -> DataFrame:
+    """`mapInArrow` over rows that hold whole texts.
+
+    The JVM and Python each keep several copies of a batch outside the heap. So unless the session
+    has chosen a batch size, this gives it a small one, which stays because the result is lazy.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, _SENT_BATCH_BYTES)
+    return rows.mapInArrow(function, schema)
+
+
 def with_computed(
     rows: DataFrame,
     column: str,
@@ -62,7 +79,7 @@ def with_computed(
             computed = pa.RecordBatch.from_pydict(compute(batch[column]), new)
             yield pa.record_batch(batch.select(names).columns + computed.columns, names + new.names)
 
-    return rows.mapInArrow(extend, StructType(carried.fields + StructType.fromDDL(added).fields))
+    return map_texts(rows, extend, StructType(carried.fields + StructType.fromDDL(added).fields))
 
 
 def broadcast_if_small(stored: DataFrame, payload_bytes: Column | None = None) -> DataFrame:

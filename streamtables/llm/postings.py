@@ -24,7 +24,7 @@ from streamtables.llm.arrays import (
     ranges,
     sized_batches,
 )
-from streamtables.llm.frames import arrow_schema, id_and_text, row_key
+from streamtables.llm.frames import arrow_schema, id_and_text, map_texts, row_key
 from streamtables.llm.words import ALPHANUMERIC, split_words
 from streamtables.sources.outputs import Snapshot
 
@@ -55,7 +55,7 @@ def build_index(
             yield _invert(batch).cast(schema)
 
     texts = id_and_text(documents).select(row_key().alias("document"), "text")
-    return Snapshot(documents.sparkSession, location).publish(texts.mapInArrow(index, _SEGMENTS))
+    return Snapshot(documents.sparkSession, location).publish(map_texts(texts, index, _SEGMENTS))
 
 
 def indexed_documents(index: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def find_matches(
                 for row in range(len(batch)):
                     yield _Segment(batch, row).match(_Windows(*shared.value), slop)
 
-        return index.mapInArrow(match, schema)
+        return map_texts(index, match, schema)
 
     return functools.reduce(lambda a, b: a.union(b), map(search, range(block_count)))
 

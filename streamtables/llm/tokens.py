@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from streamtables.llm.arrays import binaries, flat_bytes, sized_batches
+from streamtables.llm.frames import map_texts
 from streamtables.llm.words import byte_class, in_class
 
 # How ids are handed to users: a binary column of little-endian unsigned 32-bit integers.
@@ -66,7 +67,7 @@ class Vocabulary:
                 added = [pa.array(np.diff(offsets)), binaries(ids, offsets)]
                 yield pa.record_batch(batch.select(names[:-2]).columns + added, names)
 
-        return rows.withColumn("text", F.col("text").cast("string")).mapInArrow(tokenize, schema)
+        return map_texts(rows.withColumn("text", F.col("text").cast("string")), tokenize, schema)
 
 
 class WordwiseEncoder:
