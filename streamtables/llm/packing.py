@@ -13,15 +13,13 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtables.llm.arrays import binaries, flat_bytes, owners, ranges, runs_from, sized_batches
 from streamtables.llm.frames import id_and_text
 from streamtables.llm.tokens import ID_TYPE, Vocabulary
-from streamtables.operators.running import running_sum, with_running
-from streamtables.operators.slices import plan_slices
-from streamtables.session import materialize
+from streamtables.session import materialize, shuffle_tasks
 
 SEQUENCE_TOKENS = 1024
 MAX_QUEUES = 64
@@ -50,13 +48,15 @@ def pack_documents(
     queue with the share that is left. When a queue runs dry, the others grow in proportion. Without
     a mixture, the `max_queues` largest sources and the rest get their share of the corpus.
 
-    A queue is served in `doc_id` order, null first. Rows that share an id are all packed, and a null
-    text is the end id alone. Other columns are ignored, and an empty table gives no pieces.
+    A queue's documents are shuffled by a hash of their id and text. Rows with null or repeated ids
+    are all packed, and a null text is the end id alone. Other columns are ignored, and an empty
+    table gives no pieces.
     """
     if mixture and (min(mixture.values()) < 0 or sum(mixture.values()) > 1 + 1e-9):
         raise ValueError("Shares must not be negative, and may add up to at most 1.")
-    texts = id_and_text(documents, F.col("source").cast("string"))
-    tokens = materialize(vocabulary.encode(texts).withColumn("tie", F.xxhash64("ids")), "tokens")
+    draw = F.xxhash64("doc_id", "text").alias("draw")
+    texts = id_and_text(documents, F.col("source").cast("string"), draw)
+    tokens = materialize(vocabulary.encode(texts), "tokens")
 
     sources = sorted(_largest_sources(tokens, max_queues) if mixture is None else mixture)
     queued = tokens.withColumn("queue", _queue_number(sources))
@@ -71,9 +71,7 @@ def pack_documents(
         for batch in sized_batches(batches, "ids"):
             yield _cut_pieces(batch, schedule, sequence_tokens, id_type)
 
-    slices = plan_slices(queued, ["queue"], ["doc_id", "tie"], min_rows=100)
-    in_line = with_running(queued, slices, {"queue_end": running_sum(F.col("n_tokens"))})
-    return in_line.mapInArrow(cut, _PIECES)
+    return _in_line(queued).mapInArrow(cut, _PIECES)
 
 
 def assemble_sequences(
@@ -153,6 +151,22 @@ def _queue_number(sources: Sequence[str]) -> Column:
     return F.zeroifnull(F.array_position(listed, F.col("source")))
 
 
+def _in_line(queued: DataFrame) -> DataFrame:
+    """Add `queue_end`: the tokens of a queue up to the end of each document.
+
+    The leading bits of the draw cut every queue, however large, into even lots. Only the lots'
+    totals are summed along a whole queue.
+    """
+    bits = shuffle_tasks(queued.sparkSession).bit_length() + 1
+    lots = queued.withColumn("lot", F.shiftright("draw", 64 - bits))
+    size = F.sum("n_tokens")
+    before = F.sum(size).over(Window.partitionBy("queue").orderBy("lot")) - size
+    starts = lots.groupBy("queue", "lot").agg(before.alias("before"))
+    along_lot = Window.partitionBy("queue", "lot").orderBy("draw", "doc_id")
+    within = size.over(along_lot.rowsBetween(Window.unboundedPreceding, 0))
+    return lots.join(starts, ["queue", "lot"]).withColumn("queue_end", F.col("before") + within)
+
+
 def _cut_pieces(
     batch: pa.RecordBatch, schedule: RoundRobin, sequence_tokens: int, id_type: np.dtype
 ) -> pa.RecordBatch:

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict, deque
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from streamtables.llm import queries, tables
@@ -44,12 +45,12 @@ def round_robin(queues, shares, window):
 )
 def test_sequences_equal_one_sequential_pass(spark, vocabulary, ids_of, shares):
     rows = [(n, prose(n, n % 40), ["a", "a", "a", "b", "c", None][n % 6]) for n in range(150)]
-    queues = defaultdict(deque)
-    for _, text, source in rows:
+    texts, queues = frame(spark, rows, SOURCED).repartition(5), defaultdict(deque)
+    for _, text, source in texts.orderBy(F.xxhash64("doc_id", "text")).collect():
         queues[source if source in shares else None] += ids_of(text)
 
     mixture = {name: share for name, share in shares.items() if name}
-    pieces = pack_documents(frame(spark, rows, SOURCED).repartition(5), vocabulary, mixture, 48)
+    pieces = pack_documents(texts, vocabulary, mixture, 48)
     *full, last = assemble_sequences(pieces, 7, 48).orderBy("sequence_id").collect()
     padding = [7] * (48 - last.n_tokens) * (last.n_tokens.bit_count() > 1)
 
