@@ -86,9 +86,10 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text with stand-ins for its personal data, and what was replaced."""
+    """Every document's text with stand-ins for its personal data, and how many it got."""
     rewritten = pseudonymize(_texts(spark, data_dir), session_key(spark), "replacements")
-    return rewritten.withColumn("n_replaced", F.size("replacements").cast("bigint"))
+    count = F.size("replacements").cast("bigint")
+    return rewritten.select("doc_id", "text", count.alias("n_replaced"))
 
 
 def huffman_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
