@@ -39,11 +39,6 @@ def row_key() -> Column:
     )
 
 
-def text_bytes(documents: DataFrame) -> int:
-    """The size of all texts together."""
-    return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-
-
 def map_texts(rows: DataFrame, function: BatchFunction, schema: StructType | str) -> DataFrame:
     """`mapInArrow` over rows that hold whole texts.
 

@@ -39,8 +39,9 @@ from streamtables.llm.arrays import (
     runs,
     runs_from,
 )
-from streamtables.llm.frames import id_and_text, text_bytes
+from streamtables.llm.frames import broadcast_if_small, id_and_text
 from streamtables.llm.suffix_sorting import suffix_arrays
+from streamtables.session import materialize
 
 BLOCK_BYTES = 4 * 2**20
 
@@ -50,6 +51,7 @@ _MAX_PASSAGE_WINDOWS = 2 * _CELL_BYTES
 _HASHED_AT_ONCE = 2**16
 _SORTED_AT_ONCE = 2**20
 _BLOCKS_PER_BUCKET = 3
+_BYTES_PER_ROW = 16
 _UNSHARED, _CROWDED = -1, -2
 
 _REPORT = np.dtype([("key", "<u4"), ("cell", "<u4"), ("weight", "u1"), ("shared", "?")])
@@ -68,7 +70,8 @@ def remove_repeats(
 
     Returns per row `doc_id`, `n_bytes`, the maximal `removed` spans of UTF-8 bytes, and the `kept`
     bytes, which may stop inside a character. Strings are judged on the input and never cross
-    documents. A task holds about `block_bytes` of text, or one longer document.
+    documents. A task holds about `block_bytes` of text, or one longer document, however many rows
+    share an id or have none.
 
     A null text is empty. Rows that share a `doc_id` each get a result and remove nothing from one
     another, nor does a text from itself. A null `doc_id` comes last. Other columns are ignored,
@@ -78,11 +81,12 @@ def remove_repeats(
         raise ValueError("min_bytes must be at least 2.")
     texts = id_and_text(documents)
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    buckets = max(cores, math.ceil(text_bytes(texts) / block_bytes / _BLOCKS_PER_BUCKET))
+    total_bytes, heavy_ids = _weigh(texts, block_bytes)
+    buckets = max(cores, math.ceil(total_bytes / block_bytes / _BLOCKS_PER_BUCKET))
     block_count = buckets * _BLOCKS_PER_BUCKET
     search = _Search(min_bytes, buckets)
     # Every use of the blocks below reads the same shuffle, so the texts move only once.
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), block_count))
+    blocks = _deal(texts, heavy_ids, block_count)
 
     def with_blocks(rows: DataFrame, step: Callable[..., pa.Table], schema: str) -> DataFrame:
         own = blocks.toDF(*blocks.columns).groupBy("block")
@@ -99,14 +103,42 @@ def remove_repeats(
     return with_blocks(_repeated_spans(passages, search, block_count), _remove_spans, _RESULT)
 
 
-def _repeated_spans(passages: DataFrame, search: "_Search", shards: int) -> DataFrame:
+def _weigh(texts: DataFrame, block_bytes: int) -> tuple[int, DataFrame]:
+    """The size of all rows, and as a struct `heavy` each id whose many rows overfill a block."""
+    size = F.sum(F.zeroifnull(F.octet_length("text")) + _BYTES_PER_ROW)
+    heavy = F.when((F.count("*") > 1) & (size > block_bytes), F.struct("doc_id"))
+    by_id = texts.groupBy("doc_id").agg(size.alias("size"), heavy.alias("heavy"))
+    sizes = materialize(by_id.groupBy("heavy").agg(F.sum("size").alias("size")), "sizes")
+    return sizes.agg(F.sum("size")).first()[0] or 0, sizes.select("heavy").dropna()
+
+
+def _deal(texts: DataFrame, heavy_ids: DataFrame, block_count: int) -> DataFrame:
+    """Add `block`. The rows of an id stay together in one of the first `block_count` blocks.
+
+    Those of heavy ids are scattered over as many further blocks. They may be equal in every column,
+    so they go by a random draw, which is stored for all passes and retries to agree on.
+    """
+    by_id = F.pmod(F.xxhash64("doc_id"), block_count)
+    if heavy_ids.isEmpty():
+        return texts.withColumn("block", by_id)
+    heavy_ids, is_heavy = broadcast_if_small(heavy_ids), F.struct("doc_id") == F.col("heavy")
+    drawn = block_count + F.floor(F.rand(0) * block_count)
+    scattered = texts.join(heavy_ids, is_heavy, "left_semi").withColumn("block", drawn)
+    together = texts.join(heavy_ids, is_heavy, "left_anti").withColumn("block", by_id)
+    return together.union(materialize(scattered, "scattered"))
+
+
+def _repeated_spans(passages: DataFrame, search: "_Search", block_count: int) -> DataFrame:
     """The spans to remove, as `block`, `start` and `end`."""
-    earliest = passages.groupBy("home", "passage").agg(
+    # A scattered id can be the earliest in many blocks at once, so each of those gets a verdict.
+    scattered_in = F.when(F.col("block") >= block_count, F.col("block")).alias("scattered_in")
+    earliest = passages.groupBy("home", "passage", scattered_in).agg(
         F.min("rank").alias("rank"),
         F.min_by("block", "rank").alias("block"),
         F.min_by("serial", "rank").alias("serial"),
     )
-    sharded = earliest.withColumn("shard", F.pmod(F.xxhash64("home"), shards)).groupBy("shard")
+    shard = F.pmod(F.xxhash64("home"), block_count)
+    sharded = earliest.drop("scattered_in").withColumn("shard", shard).groupBy("shard")
     verdicts = sharded.applyInArrow(lambda rows: search.judge(rows), _VERDICTS)
 
     # A passage without a verdict is a later copy of one that has one.

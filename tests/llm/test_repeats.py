@@ -9,10 +9,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from streamtables.llm.arrays import offsets_of
 from streamtables.llm.repeats import remove_repeats
 from streamtables.llm.suffix_sorting import suffix_arrays
+from streamtables.session import SHUFFLE_PARTITIONS, materialize, session_settings
 from tests.llm.corpora import documents, prose, with_odd_rows
 
 _REPETITIVE = st.lists(st.sampled_from([b"a", b"b", b"ab", b"aab", b"\0", b"\xff"])).map(b"".join)
@@ -64,6 +66,19 @@ def test_removal_matches_brute_force(spark, width):
     assert outcomes(remove_repeats(frame, width, 20_000)) == Counter(brute_force(rows, width))
 
 
+def test_rows_of_one_very_common_id_are_spread_and_remove_nothing_from_each_other(spark):
+    early, copied, motto = prose(1, 40), prose(2, 40), prose(3, 15)
+    rows = [(1, early), (9, copied), *[(5, copied + early[:80])] * 300]
+    rows += [(None, f"{prose(seed, 25)} {motto} {copied[:60]}") for seed in range(10, 310)]
+    many_tasks = {SHUFFLE_PARTITIONS: "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, many_tasks):
+        result = remove_repeats(documents(spark, rows, clashing=("heavy",)), 50, 5000)
+        result = materialize(result.withColumn("task", F.spark_partition_id()), "result")
+
+    assert outcomes(result) == Counter(brute_force(rows, 50))
+    assert result.groupBy("task", "doc_id").count().agg(F.max("count")).first()[0] < 150
+
+
 def test_spans_name_the_removed_bytes(spark):
     frame = documents(spark, [(2, "é shared words! shared words"), (1, "(shared words)")])
     removed = {row.doc_id: row.removed for row in remove_repeats(frame, 8).collect()}
