@@ -33,18 +33,30 @@ _TITLES = {
     "male": "Mr Sir Herr Monsieur Señor Sr Господин Κύριος",
     "unknown": "Dr Prof",
 }
+# Phrases after which a person gives their name, and labels of form fields that hold one.
+_INTRODUCTION = (
+    "(?i:my name is|mein name ist|ich heiße|je m['’]appelle|me llamo|mi nombre es|меня зовут"
+    "|(?:(?:full|first|last|given|family) name|surname|vorname|nachname|prénom|apellidos?):)"
+)
+# Words that name a desk rather than a person in a mail address.
+_DESKS = frozenset(
+    "admin contact customer desk help info news office press sales service support team".split()
+)
 _GENDER_OF_TITLE = {title: gender for gender, titles in _TITLES.items() for title in titles.split()}
 _ANY_TITLE = "|".join(_GENDER_OF_TITLE)
 _ANY_GIVEN_NAME = "|".join(" ".join(GIVEN_NAMES.values()).split())
 _NAME_WORD = r"(?:\p{Lu}['’])?(?:\p{Lu}[\p{Ll}\pM]++)++(?:-\p{Lu}[\p{Ll}\pM]++)?"
 _FULL_NAME = regex.compile(
-    rf"\b(?:(?P<title>{_ANY_TITLE})\.?(?: (?:Dr|Prof)\b\.?)*+|(?P<part>{_ANY_GIVEN_NAME}))"
+    rf"\b(?:(?P<title>{_ANY_TITLE})\.?(?: (?:Dr|Prof)\b\.?)*+|(?P<part>{_ANY_GIVEN_NAME})"
+    rf"|{_INTRODUCTION}(?! (?:{_ANY_TITLE})\b)(?: (?P<part>{_NAME_WORD}))?)"
     rf"(?: \p{{Lu}}\.)*+(?: (?P<part>{_NAME_WORD})){{1,2}}\b"
 )
+_NAME_PAIR = regex.compile(rf"\b({_NAME_WORD})(?=(?: \p{{Lu}}\.)? ({_NAME_WORD})\b)")
+_LETTERS = regex.compile(r"\pL+")
 _CAPITALISED = regex.compile(rf"\b(?:{_NAME_WORD}|\p{{Lu}}{{2,}})\b")
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _SECRET_WORD = r"(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)"
-_KEY_PREFIX = r"AKIA|ASIA|gh[pousr]_|xox[abps]-|[sp]k_live_|sk-"
+_KEY_PREFIX = r"AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abps]-|[sp]k_live_|sk-"
 _STREET_TYPE = r"(?:Street|Road|Avenue|Lane|Drive|Boulevard|St|Rd|Ave|Blvd)\b"
 
 
@@ -76,6 +88,16 @@ def _compact(found: str) -> str:
     return "".join(filter(str.isalnum, found))
 
 
+def _secret(found: str) -> str | None:
+    return found if _compact(found) else None
+
+
+def _hardware_address(found: str) -> str | None:
+    """Six decimal pairs with hyphens are more likely a date and time, or lottery numbers."""
+    digits = _compact(found).lower()
+    return None if digits.isdigit() and "-" in found else digits
+
+
 def _card(found: str) -> str | None:
     """Sixteen digits are taken for a card even if mistyped; other lengths need the check digit."""
     digits = _compact(found)
@@ -110,6 +132,13 @@ class _Detector(NamedTuple):
 
 # Where matches overlap, the earlier detector wins.
 _DETECTORS = (
+    _Detector(
+        "secret",
+        "PRIVATE KEY-----",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+((?:\s*+[A-Za-z0-9+/=]++)++)",
+        _secret,
+    ),
+    _Detector("secret", "://[^ /]*:[^ /]*@", r"://[^\s/:@]{0,64}+:([^\s/@\pC]{1,256}+)@", _secret),
     _Detector(
         "email",
         "@",
@@ -122,7 +151,15 @@ _DETECTORS = (
         _SECRET_WORD,
         rf"""{_SECRET_WORD}["']?[ \t]*[:=][ \t]*"""
         r"""(?|["']([^\s"'\pC]{6,})["']|((?=[^\s"',;]{0,99}\d)[^\s"',;\pC]{5,}[\w=]))""",
-        lambda found: found if _compact(found) else None,
+        _secret,
+    ),
+    # The header of a web token names only its algorithm, and stays outside the group.
+    _Detector(
+        "secret",
+        "eyJ|Bearer ",
+        r"(?<![\w-])(?|(?:Bearer )?eyJ[\w-]++\.eyJ([\w-]++\.[\w-]++)"
+        r"|Bearer ((?=[\w.~+/-]{0,99}\d)[\w.~+/-]{15,}\w))",
+        _secret,
     ),
     _Detector(
         "iban",
@@ -143,6 +180,12 @@ _DETECTORS = (
         rf"(?<!\w|\d\.)((?:{_OCTET}\.){{3}}{_OCTET})(?!\w|\.\d)",
         str,
     ),
+    _Detector(
+        "device",
+        "[0-9a-fA-F]{2}([:-][0-9a-fA-F]{2}){5}",
+        r"(?<!\w|\w[:-])([0-9a-fA-F]{2}([:-])(?:[0-9a-fA-F]{2}\2){4}[0-9a-fA-F]{2})(?![:-]?\w)",
+        _hardware_address,
+    ),
     _Detector(
         "ipv6",
         ":[0-9a-fA-F]*:",
@@ -183,7 +226,7 @@ _DETECTORS = (
         str.lower,
     ),
 )
-_NAME_HINT = rf"(?:{_ANY_TITLE})\.? \p{{Lu}}|(?:{_ANY_GIVEN_NAME}) \p{{Lu}}"
+_NAME_HINT = rf"(?:(?:{_ANY_TITLE})\.?|{_ANY_GIVEN_NAME}|{_INTRODUCTION}) \p{{Lu}}|@"
 
 
 def find_mentions(texts: pa.Array) -> list[list[Mention]]:
@@ -196,7 +239,8 @@ def find_mentions(texts: pa.Array) -> list[list[Mention]]:
                 if value := value_of(match[1]):
                     _add_if_free(found[row], Mention(*match.span(1), kind, value))
     for row, text in _hinted(texts, _NAME_HINT):
-        for mention in _name_mentions(text):
+        addresses = [mention.value for mention in found[row] if mention.kind == "email"]
+        for mention in _name_mentions(text, addresses):
             _add_if_free(found[row], mention)
     return found
 
@@ -206,18 +250,35 @@ def _hinted(texts: pa.Array, hint: str) -> Iterator[tuple[int, str]]:
     return zip(rows.tolist(), strings(texts.take(rows), errors="surrogateescape"))
 
 
-def _name_mentions(text: str) -> Iterator[Mention]:
-    """A name opens with a title or a known given name. Its parts then count all over the text."""
+def _name_mentions(text: str, addresses: list[str]) -> Iterator[Mention]:
+    """A name follows a title or an introduction, opens with a known given name, or owns a mailbox.
+
+    Its parts then count all over the text.
+    """
     roles = {}
     for match in _FULL_NAME.finditer(text):
         *given, family = (part.lower() for part in match.captures("part"))
         roles |= dict.fromkeys(given, _GENDER_OF_TITLE.get(match["title"], "unknown"))
         roles.setdefault(family, "family")
-    for match in _CAPITALISED.finditer(text):
+    for given, family in _mailbox_owners(text, addresses):
+        roles.setdefault(given, "unknown")
+        roles.setdefault(family, "family")
+    for match in _CAPITALISED.finditer(text) if roles else ():
         if role := roles.get(match[0].lower()):
             yield Mention(*match.span(), "name", match[0].lower(), role)
 
 
+def _mailbox_owners(text: str, addresses: list[str]) -> Iterator[tuple[str, str]]:
+    """Pairs of capitalised words that an address spells, as in ann.lee@, lee_ann@ or alee7@."""
+    mailboxes = {"".join(_LETTERS.findall(address.partition("@")[0])) for address in addresses}
+    for match in _NAME_PAIR.finditer(text) if mailboxes else ():
+        names = match[1].lower(), match[2].lower()
+        given, family = map(_compact, names)
+        spellings = given + family, family + given, given[0] + family
+        if _DESKS.isdisjoint(names) and not mailboxes.isdisjoint(spellings):
+            yield names
+
+
 def _add_if_free(mentions: list[Mention], new: Mention) -> None:
     place = bisect.bisect_left(mentions, new)
     neighbours = mentions[max(place - 1, 0) : place + 1]

@@ -15,9 +15,9 @@ _NAME_POOLS = [names.lower().split() for names in GIVEN_NAMES.values()]
 LISTED_NAMES = {name: pool for pool in _NAME_POOLS for name in pool}
 # Letters that may stand in for one another: the vowels and the consonants of three alphabets.
 _LETTER_CLASSES = "aeiou bcdfghjklmnprstvwz аеиоуя бвгдзклмнпрстфх αεηιου βγδκλμνπρτφχ".split()
-# Endings of family names that show gender, and endings that make a given name female or male.
-_FAMILY_ENDINGS = """ova ov eva ev ska ski dóttir sson
-    ова ов ева ев ина ин ская ский ος ου ης ας""".split()
+# Endings of names that show gender, and endings that make a given name female or male.
+_TELLING_ENDINGS = """ova ov eva ev ska ski dóttir sson a o
+    ова ов ева ев ина ин ская ский а я ος ου ης ας α η""".split()
 _GIVEN_ENDINGS = {
     ("LATIN", "female"): "ina",
     ("LATIN", "male"): "us",
@@ -27,7 +27,7 @@ _GIVEN_ENDINGS = {
     ("GREEK", "male"): "ος",
 }
 _WORD_OR_NUMBER = re.compile(r"[^\W\d_]+|\d+")
-_NUMBER_KINDS = ("card", "iban", "national_id", "phone")
+_NUMBER_KINDS = ("card", "device", "iban", "national_id", "phone")
 # After this many collisions a format counts as used up, and stand-ins grow by a character a try.
 _ATTEMPTS_IN_FORMAT = 6
 _DOCUMENTATION_NETWORK = ipaddress.IPv6Network("2001:db8::/32")
@@ -64,7 +64,8 @@ def propose(key: bytes, kind: str, value: str, role: str, attempt: int) -> str:
 def render(kind: str, original: str, surrogate: str) -> str:
     """Write a stand-in the way that one mention was written: its separators or its capitals."""
     if kind in _NUMBER_KINDS:
-        symbols, written = list(surrogate), list(original)
+        symbols = list(surrogate.upper() if original.isupper() else surrogate)
+        written = list(original)
         for place in reversed(range(len(written))):
             if written[place].isalnum() and symbols:
                 written[place] = symbols.pop()
@@ -100,7 +101,7 @@ def _name(key: bytes, value: str, role: str, draw: random.Random, growth: int) -
         return order[order.index(value) - 1]
     stem, ending = value[:4], _GIVEN_ENDINGS.get((_script(value[0]), role))
     if not ending:
-        ending = next((end for end in _FAMILY_ENDINGS if value[2:].endswith(end)), "")
+        ending = next((end for end in _TELLING_ENDINGS if value[2:].endswith(end)), "")
         stem = value.removesuffix(ending)
     while (name := _reshape(stem + (stem * growth)[:growth], draw) + ending) in LISTED_NAMES:
         continue

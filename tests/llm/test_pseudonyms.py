@@ -31,9 +31,14 @@ EXAMPLES = [
     ("secret", 'token = "{}"', "00ff00ff00ff00ff00ff"),
     ("secret", "PASSWORD={}.", "hunter2hunter2"),
     ("secret", "key AKIA{}", "EXAMPLE0EXAMPLE0"),
+    ("secret", "db://reader:{}@db.example.com/shop", "made-up-1"),
+    ("secret", "Authorization: Bearer {}", "made0up0for0this0test"),
+    ("secret", "Bearer eyJhbGciOiJub25lIn0.eyJ{}", "tYWRlIjoidXAifQ.bWFkZSB1cA"),
+    ("secret", "-----BEGIN PRIVATE KEY-----\n{}\n-----END PRIVATE KEY-----", "bWFkZSB1\ncCBrZXk="),
+    ("device", "MAC: {}.", "00:00:5E:00:53:AF"),
     ("address", "at {} Street", "12 Nowhere"),
 ]
-FRAGMENTS = [*(entity for _, _, entity in EXAMPLES), "Dr. Ab", "pwd="]
+FRAGMENTS = [*(entity for _, _, entity in EXAMPLES), "Dr. Ab", "pwd=", "://a:", "Surname: "]
 
 
 def found_in(text):
@@ -60,6 +65,8 @@ def test_a_stand_in_depends_on_the_key_and_keeps_type_and_format(kind, context,
     assert found_in(context.format(new)) == [(kind, new)]
     if kind.startswith("ip"):
         assert ipaddress.ip_address(new).version == int(kind[-1])
+    elif kind == "device":
+        assert re.fullmatch("([0-9A-F]{2}:){5}[0-9A-F]{2}", new)
     elif kind != "secret":
         assert shape(new) == shape(entity)
     assert kind != "card" or luhn_remainder(new.replace(" ", "")) == 0
@@ -72,6 +79,7 @@ def test_a_stand_in_depends_on_the_key_and_keeps_type_and_format(kind, context,
         "Version 2.0. On 2024-03-05 at 10:30:15, pi was 3.1415926535897932 in 1.2.3.4.5.",
         "From 1999-2005, 250-1000 people paid $1,234,567 at 1709630000000 for std::vector.",
         "The secret: patience. New York Times, a @ sign and 999.1.1.1.",
+        "My name is not known. Bearer of 04-11-23-35-41-48, see http://example.com:8080/@home.",
     ],
 )
 def test_ordinary_text_is_left_alone(text):
@@ -89,6 +97,33 @@ def test_names_keep_their_gender_and_script():
     assert kwame.endswith("us")
 
 
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        ("My name is Zorvik Dulmar. Ask for DULMAR.", ["Zorvik", "Dulmar", "DULMAR"]),
+        ("Je m’appelle Ysoline, de Lyon.", ["Ysoline"]),
+        ("Mein Name ist Dr. Quendt.", ["Quendt"]),
+        ("Меня зовут Злата.", ["Злата"]),
+        ("First name: Zorvik\nSurname: Dulmar\nTown: Plento", ["Zorvik", "Dulmar"]),
+        ("Ask Zorvik K. Dulmar (zdulmar7@example.com) in New York.", ["Zorvik", "Dulmar"]),
+        ("Customer Service: customer.service@example.com", []),
+    ],
+)
+def test_unlisted_names_are_found_by_an_introduction_or_their_mailbox(text, names):
+    assert [written for kind, written in found_in(text) if kind == "name"] == names
+
+
+def test_an_unlisted_name_keeps_the_ending_that_shows_its_gender():
+    zlata, ilario = stand_ins("Меня зовут Злата. Me llamo Ilario.")
+    assert re.fullmatch("[А-Я][а-я]{3}а", zlata) and zlata != "Злата"
+    assert re.fullmatch("[A-Z][a-z]{4}o", ilario) and ilario != "Ilario"
+
+
+def test_an_unlisted_name_still_spells_its_mail_address():
+    given, family, address = stand_ins("Zorvika Dulmar <zorvika.dulmar@example.com>")
+    assert address.startswith(f"{given}.{family}@".lower())
+
+
 def test_a_mail_address_follows_its_owner_and_its_domain():
     text = "Anna Quill <anna.quill@example.com>, cc john@example.com"
     given, family, own, other = stand_ins(text)
