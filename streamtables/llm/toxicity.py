@@ -31,6 +31,9 @@ MAX_TRAINING_BYTES = 24 * 2**20
 _BUCKETS = 2**20
 _DIMENSIONS = 16
 _NGRAM_LENGTHS = range(3, 7)
+# Every mean includes this many zero vectors, as of 100 words or so. Otherwise one chance n-gram
+# would decide a very short text.
+_NEUTRAL_SUBWORDS = 2000
 _STEPS = 150
 _LEARNING_RATE = 0.2
 _WEIGHT_DECAY = 1e-8
@@ -156,7 +159,8 @@ class _Bags:
         first, uses = runs(pairs)
         text, word = pairs[first] >> 32, pairs[first] & 0xFFFFFFFF
         subword_of, bucket = _subwords(vocabulary)
-        sizes = np.bincount(text, uses * np.bincount(subword_of)[word], len(texts)).clip(1)
+        subwords = uses * np.bincount(subword_of)[word]
+        sizes = np.bincount(text, subwords, len(texts)) + _NEUTRAL_SUBWORDS
         return cls(text, word, uses, subword_of, bucket, sizes, len(vocabulary), _BUCKETS)
 
     def among(self, buckets: np.ndarray) -> "_Bags":

@@ -36,6 +36,11 @@ def test_unseen_misspellings_are_caught_by_their_subwords(model):
     assert model.predict(pa.array([prose(n, 80) for n in range(500, 540)])).max() < 0.1
 
 
+def test_a_short_text_needs_more_than_a_chance_subword(model):
+    assert model.predict(pa.array(["The path is clear.", "Unless it rains."])).max() < 0.3
+    assert model.predict(pa.array(["Pathetic and worthless!"]))[0] > 0.3
+
+
 def test_the_end_of_a_long_text_counts_as_much_as_its_start(model):
     calm, rant = prose(1, 50_000), " pathetic " * 3000
     first, last = model.predict(pa.array([rant + calm, calm + rant]))
