@@ -74,10 +74,10 @@ def fold_by_key(
     A key that is listed in `resume`, a table of the keys and `STATE_AFTER`, starts from there.
     """
     others = [name for name in rows.columns if name not in (*slices.keys, *slices.order)]
-    part = F.floor((F.row_number().over(slices.window()) - 1) / MAX_CHUNK_ROWS)
+    sliced = slices.assign_distinct(rows)
+    part = F.floor((F.row_number().over(slices.window(sliced)) - 1) / MAX_CHUNK_ROWS)
     gathered = (
-        slices.assign_distinct(rows)
-        .withColumn("_part", part)
+        sliced.withColumn("_part", part)
         .groupBy(*slices.keys, SLICE, "_part")
         .agg(F.sort_array(F.collect_list(F.struct(*slices.order, *others))).alias("_rows"))
     )

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamtables.operators.slices import IS_COPY, SLICE, KeySlices
+from streamtables.operators.slices import IS_COPY, SLICE, TASK, KeySlices
 
 _CARRIED = "_carried"
 
@@ -76,19 +76,19 @@ def with_running(
         if copies_matter:
             hot_rows = hot_rows.dropDuplicates([*slices.order, *slices.keys])
         openings = _carried_rows(hot_rows, slices, columns)
-        sliced = sliced.unionByName(openings, allowMissingColumns=True)
+        sliced = slices.deal(sliced.unionByName(openings, allowMissingColumns=True))
 
     sliced = slices.mark_copies(sliced) if resent else sliced.withColumn(IS_COPY, F.lit(False))
     if copies_matter:
         sliced = sliced.where(~F.col(IS_COPY))
     results = {
         name: column.accumulate(F.col(name)).over(
-            slices.window().rowsBetween(Window.unboundedPreceding, column.last_row)
+            slices.window(sliced).rowsBetween(Window.unboundedPreceding, column.last_row)
         )
         for name, column in columns.items()
     }
     original = ~F.col(_CARRIED) & ~F.col(IS_COPY)
-    return sliced.withColumns(results).where(original).drop(_CARRIED, IS_COPY, SLICE)
+    return sliced.withColumns(results).where(original).drop(_CARRIED, IS_COPY, SLICE, TASK)
 
 
 def _carried_rows(

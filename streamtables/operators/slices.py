@@ -20,6 +20,7 @@ from pyspark.sql.types import ArrayType, StructType
 from streamtables.session import cached, shuffle_tasks
 
 SLICE = "_slice"
+TASK = "_task"
 IS_COPY = "_is_copy"
 MIN_SLICE_ROWS = 1000
 MIN_ROWS_SETTING = "spark.streamtables.minSliceRows"
@@ -33,16 +34,30 @@ _FULL_PRECISION = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZo
 
 @dataclass(frozen=True)
 class KeySlices:
-    """At most `MAX_CUTS` ascending cut points, each a JSON record of key hash and order values."""
+    """At most `MAX_CUTS` ascending cut points, each a JSON record of key hash and order values.
+
+    The rows are too few to keep more than `max_tasks` tasks busy.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
     cuts: Sequence[str]
     cut_type: StructType
+    max_tasks: int
 
-    def window(self) -> WindowSpec:
+    def window(self, sliced: DataFrame) -> WindowSpec:
         """Each slice's rows in order. Steps that use this window share one shuffle and one sort."""
-        return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
+        dealt = [TASK] if TASK in sliced.columns else []
+        return Window.partitionBy(*self.keys, SLICE, *dealt).orderBy(*self.order)
+
+    def deal(self, sliced: DataFrame) -> DataFrame:
+        """Shuffle for `window` by the new column `TASK`, giving a key's slices to tasks in turn.
+
+        With only a few slices per task, a hash would give some tasks several times their share.
+        """
+        tasks = min(shuffle_tasks(sliced.sparkSession), self.max_tasks)
+        turn = F.pmod(_key_hash(self.keys), tasks) + F.col(SLICE)
+        return sliced.withColumn(TASK, (turn % tasks).cast("int")).repartitionById(tasks, TASK)
 
     def is_split(self) -> Column:
         """Whether a row's key has several slices. As a filter this is applied right at the scan."""
@@ -73,7 +88,8 @@ class KeySlices:
     def mark_copies(self, sliced: DataFrame) -> DataFrame:
         """Add `IS_COPY`. Copies are neighbours in a sorted slice, so it takes no new shuffle."""
         position = F.struct(*self.order)
-        return sliced.withColumn(IS_COPY, F.lag(position).over(self.window()).eqNullSafe(position))
+        before = F.lag(position).over(self.window(sliced))
+        return sliced.withColumn(IS_COPY, before.eqNullSafe(position))
 
     def thin_copies(self, rows: DataFrame) -> DataFrame:
         """Drop copies map-side first if one record has enough of them to fill slices by itself."""
@@ -124,7 +140,8 @@ def plan_slices(
         sampled = positions.count() if derive else total * fraction
         stride = math.ceil(max(sampled / wanted, min_rows * fraction))
         cuts = _every_nth_of_key(positions, stride) if sampled > stride else ()
-    return KeySlices(keys, order, cuts, positions.schema["at"].dataType.toNullable())
+    max_tasks = 1 + int(sampled / fraction) // (_SLICES_PER_TASK * min_rows)
+    return KeySlices(keys, order, cuts, positions.schema["at"].dataType.toNullable(), max_tasks)
 
 
 def _every_nth_of_key(positions: DataFrame, stride: int) -> tuple[str, ...]:

@@ -58,6 +58,19 @@ def test_cut_points_stay_bounded_and_exact_with_very_many_shuffle_partitions(spa
     assert numbered.where(F.col("place") == F.col("seq") + 1).count() == 300_000
 
 
+def test_slices_are_dealt_evenly_where_each_task_gets_only_a_few(spark, monkeypatch):
+    monkeypatch.setattr("streamtables.operators.slices._MAX_PLANNED_SLICES", 80)
+    rows = spark.range(200_000).select(F.lit("hot").alias("key"), F.col("id").alias("seq"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "40"}):
+        slices = plan_slices(rows, ["key"], ["seq"])
+        numbered = with_running(rows, slices, {"place": running_count()}, resent=True)
+    by_task = numbered.withColumn("task", F.spark_partition_id()).groupBy("task")
+    loads = [load for _, load in rows_of(by_task.agg(F.count("place")))]
+
+    assert len(loads) == 40
+    assert max(loads) < 1.6 * 200_000 / 40
+
+
 def test_mass_copies_of_one_record_are_dropped_before_they_meet_in_a_slice(spark):
     seq = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     rows = spark.range(30_000).select(F.lit("hot").alias("key"), seq.alias("seq"))

@@ -31,7 +31,9 @@ def plan_of(capsys):
 )
 def test_ordered_work_is_shuffled_by_slice_and_stays_in_the_jvm(spark, sample_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, sample_dir))
-    assert "_slice" in re.search("Exchange hashpartitioning.*", plan).group()
+    last_shuffle = re.search("Exchange .*", plan).group()
+    assert re.search("hashpartitioning.*_slice|passthrough.*_task", last_shuffle)
+    assert not re.search("hashpartitioning.*_task", plan)
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|Arrow", plan)
 
 
