@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "streamtables tests",
         {
-            "spark.master": "local[4]",
+            # A failed task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[4,2]",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "2",
             # Far from UTC, so that any reliance on the session's zone shows.
