@@ -25,7 +25,7 @@ from streamtables.plans.banking.transactions import (
     typed_records,
     valid_transactions,
 )
-from streamtables.session import cached
+from streamtables.session import cached, meanwhile
 from streamtables.sources.outputs import Snapshot
 from streamtables.sources.readers import read_log, spread
 
@@ -80,8 +80,8 @@ def backfill_balances(
     """Rebuild every account's count, balance and latest time from the whole stored log."""
     with cached(totals_and_rejects(read_log(spark, source), strict)) as groups:
         totals, rejects = split_rejects(groups)
-        Snapshot(spark, quarantine).publish(rejects)
-        return Snapshot(spark, output).publish(totals)
+        with meanwhile(spark, lambda: Snapshot(spark, quarantine).publish(rejects)):
+            return Snapshot(spark, output).publish(totals)
 
 
 def daily_statements(log: DataFrame) -> DataFrame:

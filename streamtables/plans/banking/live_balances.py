@@ -21,6 +21,7 @@ from streamtables.plans.banking.balances import (
     totals_and_rejects,
 )
 from streamtables.plans.banking.transactions import valid_transactions
+from streamtables.session import meanwhile
 from streamtables.sources.outputs import BatchLog, Snapshot
 from streamtables.sources.readers import read_log
 from streamtables.sources.schemas import RECORDS
@@ -57,8 +58,8 @@ def stream_balances(
     def publish(groups: DataFrame, batch_id: int) -> None:
         totals, rejects = split_rejects(groups)
         updates = totals.withColumn("last_time", format_instant("last_time"))
-        balances.upsert(batch_id, updates.withColumn("balance_json", as_json))
-        set_aside.append(batch_id, rejects)
+        with meanwhile(spark, lambda: set_aside.append(batch_id, rejects)):
+            balances.upsert(batch_id, updates.withColumn("balance_json", as_json))
 
     with StreamRun(spark, state, pace) as run:
         groups = totals_and_rejects(run.read(source), strict)

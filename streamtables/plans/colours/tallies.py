@@ -19,7 +19,7 @@ from streamtables.plans.colours.choices import (
     read_choices,
 )
 from streamtables.plans.logs.delivery import stream_text_files
-from streamtables.session import cached, materialize
+from streamtables.session import cached, materialize, meanwhile
 from streamtables.sources.outputs import Snapshot
 from streamtables.sources.readers import read_log
 from streamtables.streaming.regroup import count_by_current_group
@@ -123,9 +123,11 @@ def backfill_counts(
     A colour that was chosen once but has lost all its users is listed with 0.
     """
     checked = check_lines(read_log(spark, source), colours, strict)
-    Snapshot(spark, quarantine).publish(rejected(checked))
     by_choice = as_choices(choice_log(checked)).groupBy("user_name", "colour")
-    with cached(by_choice.agg(F.max("seq").alias("seq"))) as chosen:
+    with (
+        cached(by_choice.agg(F.max("seq").alias("seq"))) as chosen,
+        meanwhile(spark, lambda: Snapshot(spark, quarantine).publish(rejected(checked))),
+    ):
         current = Snapshot(spark, users).publish(latest_per_key(chosen, ["user_name"]))
         holders = current.unionByName(chosen.select("colour"), allowMissingColumns=True)
         counts = holders.groupBy("colour").agg(F.count("user_name").alias("user_count"))

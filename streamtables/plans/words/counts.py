@@ -12,7 +12,7 @@ from streamtables.functions.wire_bytes import decode_long, decode_text, encode_l
 from streamtables.operators.quarantine import null_rows
 from streamtables.operators.running import running_count, with_running
 from streamtables.operators.slices import plan_slices
-from streamtables.session import materialize
+from streamtables.session import materialize, meanwhile
 from streamtables.sources.outputs import Snapshot
 from streamtables.sources.readers import read_log, spread
 from streamtables.sources.schemas import RECORDS
@@ -77,8 +77,9 @@ def backfill_counts(
 ) -> DataFrame:
     """Count every word in one column of a stored table, and replace the count table."""
     texts = read_log(spark, source, schema)
-    Snapshot(spark, quarantine).publish(null_rows(texts, text_column, "null_text"))
-    return Snapshot(spark, output).publish(count_words(texts, text_column, drop_empty))
+    rejects = null_rows(texts, text_column, "null_text")
+    with meanwhile(spark, lambda: Snapshot(spark, quarantine).publish(rejects)):
+        return Snapshot(spark, output).publish(count_words(texts, text_column, drop_empty))
 
 
 def add_load(table: Snapshot, lines: DataFrame, load_id: str) -> DataFrame:
