@@ -21,14 +21,22 @@ THRESHOLD = 0.6
 
 # Tags, and words in a class, id or role, by which a page declares what surrounds its article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer
-    discussion foot footer header login masthead menu modal nav navbar navigation newsletter notice
-    overlay pager pagination popular popup promo rail recommended related replies reply respond
-    responses search share sharing side sidebar signup social sponsor sponsored subscribe tags
-    toolbar topbar trending widget""".split()
+_ADVERT_WORDS = frozenset(
+    "ad ads adsbygoogle advert adverts advertisement advertising promo sponsor sponsored".split()
 )
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    """alert aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
+    cookie cookies copyright dialog disclaimer discussion foot footer header login masthead menu
+    modal nav navbar navigation newsletter notice overlay pager pagination popular popup rail
+    recommended related replies reply respond responses search share sharing side sidebar signup
+    social subscribe tags toolbar topbar trending widget""".split()
+)
+# Words that mean furniture even in a custom tag or a heading, and words for lists of other pages.
+_PLAIN_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    """comment comments consent cookie discussion footer navbar newsletter notice replies reply
+    responses sidebar subscribe""".split()
+)
+_TEASER_WORDS = frozenset("articles content links news pages posts reading stories this".split())
 _STORY_WORDS = frozenset("article content entry main post story".split())
 _STORY_TAGS = ("article", "main")
 _PUNCTUATION = ".,;:!?。，、；：！？।،"
@@ -63,7 +71,7 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
 def main_text(source: str, threshold: float = THRESHOLD) -> str:
     """The blocks on paths whose smoothed score is at least `threshold` times the best path's."""
-    elements, blocks = read_page(source)
+    elements, blocks = read_page(source, _is_insert)
     blocks = _without_furniture(elements, blocks)
     paths, path_of_block = _tag_paths(elements, blocks, _story(elements, blocks))
     # A long discussion makes a short article look too small, so look for it again without that.
@@ -146,7 +154,7 @@ def _tag_paths(
     path_of = {elements[0]: root}
     for element in elements[1:]:
         parent, names = path_of[element.parent], _NUMBER.sub("", element.names)
-        tag = "header" if "header" in _name_words(element) else element.tag
+        tag = "header" if "header" in _name_words(element.names) else element.tag
         inside = [] if names or tag not in ("div", "td") else children[element]
         shape = frozenset(inside), len(inside) > 1
         path_of[element] = extend(parent, tag, names, shape, element is story)
@@ -196,10 +204,10 @@ def _smooth(paths: list[_Path]) -> None:
 def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
     """Drop what the page itself marks as furniture, but not the headings of an article's header.
 
-    The mark is ignored on a wrapper that holds the headline and much of the page's prose, and on a
-    form around the whole page.
+    The mark is ignored on a wrapper that holds the headline and much of the page's prose, on a form
+    around the whole page, and where it only comes from the title of a section.
     """
-    prose = _prose_below(elements, blocks)
+    prose, anchors = _prose_below(elements, blocks), _anchors(blocks)
     holds_headline = {element for element in elements if element.tag in ("h1", "main")}
     for element in reversed(elements):
         if element in holds_headline:
@@ -207,7 +215,7 @@ def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
 
     furniture, headings_only, in_story = set(), set(), set()
     for element in elements[1:]:
-        words = _name_words(element)
+        words = set() if element in anchors else _name_words(element.names)
         marks = (words & _FURNITURE_WORDS) | ({element.tag} & _FURNITURE_TAGS)
         if element in holds_headline and prose[element] > _MIN_WRAPPER_SHARE * prose[elements[0]]:
             marks &= {"header"} & {element.tag}
@@ -224,6 +232,24 @@ def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
     return [block for block in blocks if block.element not in furniture]
 
 
+def _is_insert(tag: str, names: str) -> bool:
+    """Whether an inline or custom element is furniture. In code, a class "comment" is not."""
+    by_tag = _PLAIN_FURNITURE_WORDS.intersection(tag.split("-"))
+    return bool(by_tag or _ADVERT_WORDS & _name_words(names))
+
+
+def _anchors(blocks: list[Block]) -> set[Element]:
+    """Headings and their sections whose names just spell a title, such as "side-effects"."""
+    anchors = set()
+    for heading, text, _ in blocks:
+        title = _name_words(text) if heading.tag in HEADINGS else set()
+        if len(title) > 1 and not (title & _PLAIN_FURNITURE_WORDS or title & _TEASER_WORDS):
+            named = [heading, heading.parent] if heading.parent.tag == "section" else [heading]
+            short = (element for element in named if len(element.names) <= 2 * len(text))
+            anchors.update(element for element in short if _name_words(element.names) == title)
+    return anchors
+
+
 def _story(elements: list[Element], blocks: list[Block]) -> Element | None:
     """The element that seems to hold the article: it joins a headline to prose, or says so."""
     prose, root = _prose_below(elements, blocks), elements[0]
@@ -253,6 +279,6 @@ def _prose_below(elements: list[Element], blocks: list[Block]) -> Counter[Elemen
     return prose
 
 
-def _name_words(element: Element) -> set[str]:
-    telling = (name for name in element.names.split() if not _UNTELLING_NAME.search(name[-80:]))
+def _name_words(names: str) -> set[str]:
+    telling = (name for name in names.split() if not _UNTELLING_NAME.search(name[-80:]))
     return {word.lower() for name in telling for word in _NAME_WORD.findall(name)}

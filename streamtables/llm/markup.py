@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -39,11 +40,13 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+_MAX_LABEL_WORDS = 2
 
 
 @dataclass(eq=False)
 class Element:
-    """A block element. `names` holds its class, id and role."""
+    """A block element. `names` holds its class, id, role, item property and short label."""
 
     tag: str
     names: str
@@ -65,9 +68,14 @@ class _Open(NamedTuple):
     unseen: bool
 
 
-def read_page(source: str) -> tuple[list[Element], list[Block]]:
-    """The block elements, parents first, and the blocks of text in page order."""
-    page, position = _PageBuilder(), 0
+def read_page(
+    source: str, is_insert: Callable[[str, str], bool]
+) -> tuple[list[Element], list[Block]]:
+    """The block elements, parents first, and the blocks of text in page order.
+
+    An inline or custom element is left out with all that it holds if `is_insert(tag, names)`.
+    """
+    page, position = _PageBuilder(is_insert), 0
     while found := _MARKUP.search(source, position):
         page.add_text(source[position : found.start()])
         closing, tag, attributes = found.groups("")
@@ -86,8 +94,16 @@ def read_page(source: str) -> tuple[list[Element], list[Block]]:
     return page.elements, page.blocks
 
 
+def _names(attributes: dict[str, str]) -> str:
+    """A longer label tells what an element is about rather than what it is."""
+    names = [attributes[name] for name in _NAMING_ATTRIBUTES if name in attributes]
+    label = attributes.get("aria-label", "").split()
+    return " ".join(names + label if len(label) <= _MAX_LABEL_WORDS else names)
+
+
 class _PageBuilder:
-    def __init__(self) -> None:
+    def __init__(self, is_insert: Callable[[str, str], bool]):
+        self._is_insert = is_insert
         self.elements = [Element("body", "", None)]
         self.blocks: list[Block] = []
         self._stack = [_Open("body", self.elements[0], False, False)]
@@ -119,9 +135,10 @@ class _PageBuilder:
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         _, element, in_link, unseen = self._stack[-1]
         if tag in _BLOCKS:
-            names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
-            element = Element(tag, names, element)
+            element = Element(tag, _names(values), element)
             self.elements.append(element)
+        elif values or "-" in tag:
+            unseen = unseen or self._is_insert(tag, _names(values))
         hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
         in_link = "href" in values if tag == "a" else in_link
         self._stack.append(_Open(tag, element, in_link, unseen or hidden or tag in _UNSEEN))

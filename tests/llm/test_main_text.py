@@ -67,6 +67,39 @@ def test_paragraphs_may_each_have_a_wrapper(wrapper):
     assert main_text(page).split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize(
+    "insert",
+    [
+        "<ins class=adsbygoogle>{blurb}</ins>",
+        "<span class=inline-advert>{blurb}</span>",
+        "</p><a class=sponsored href=x><p>{blurb}</p></a>",
+        "</p><cookie-banner><p>{blurb}</p></cookie-banner>",
+        "<div aria-label=Advertisement><p>{blurb}</p></div>",
+        "<div itemprop=comment><p>{blurb}</p></div>",
+        "<section id=reader-comments><h2>Reader comments</h2><p>{blurb}</p></section>",
+        "<section id=related-posts><h2>Related posts</h2><p>{blurb}</p></section>",
+    ],
+)
+def test_furniture_within_the_article_is_dropped(insert):
+    page = "<article>{title}<p>{0}" + insert + "<p>{1}</article>"
+    kept = main_text(page.format(BLOCKS[1], BLOCKS[7], **PARTS))
+    assert kept.split("\n") == ["Headline", BLOCKS[1], BLOCKS[7]]
+
+
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<h2 id=side-effects>Side effects</h2><p>{blurb}</p>",
+        "<section id=side-effects><h2>Side effects</h2><p>{blurb}</p></section>",
+        '<section aria-label="All about side effects"><h2>Side effects</h2><p>{blurb}</section>',
+        "<h2>Side effects</h2><pre><span class=comment>{blurb}</span></pre>",
+    ],
+)
+def test_parts_that_only_sound_like_furniture_stay(part):
+    page = ("<article>{title}{body}" + part + "</article>").format(**PARTS)
+    assert main_text(page).split("\n") == [*BLOCKS, "Side effects", PARTS["blurb"]]
+
+
 @pytest.mark.parametrize(
     ("source", "text"),
     [
