@@ -1,6 +1,7 @@
-"""Find personal data in texts: contact details, account numbers, secrets and people's names."""
+"""Find personal data in texts: contacts, account numbers, birth dates, secrets and names."""
 
 import bisect
+import datetime
 import ipaddress
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -46,10 +47,13 @@ _GENDER_OF_TITLE = {title: gender for gender, titles in _TITLES.items() for titl
 _ANY_TITLE = "|".join(_GENDER_OF_TITLE)
 _ANY_GIVEN_NAME = "|".join(" ".join(GIVEN_NAMES.values()).split())
 _NAME_WORD = r"(?:\p{Lu}['’])?(?:\p{Lu}[\p{Ll}\pM]++)++(?:-\p{Lu}[\p{Ll}\pM]++)?"
+# Small words that join a family name to what comes before it. They are left in place.
+_PARTICLE = "(?:van(?: de[nr]?)?|von(?: der)?|de(?: la| l[ao]s)?|del|d[aiu]|dos)"
 _FULL_NAME = regex.compile(
-    rf"\b(?:(?P<title>{_ANY_TITLE})\.?(?: (?:Dr|Prof)\b\.?)*+|(?P<part>{_ANY_GIVEN_NAME})"
+    rf"\b(?:(?P<title>{_ANY_TITLE})\.?(?: (?:Dr|Prof)\b\.?)*+"
+    rf"(?: (?P<part>{_ANY_GIVEN_NAME})(?= {_PARTICLE} ))?|(?P<part>{_ANY_GIVEN_NAME})"
     rf"|{_INTRODUCTION}(?! (?:{_ANY_TITLE})\b)(?: (?P<part>{_NAME_WORD}))?)"
-    rf"(?: \p{{Lu}}\.)*+(?: (?P<part>{_NAME_WORD})){{1,2}}\b"
+    rf"(?: \p{{Lu}}\.)*+(?: {_PARTICLE})?(?: (?P<part>{_NAME_WORD})){{1,2}}\b"
 )
 _NAME_PAIR = regex.compile(rf"\b({_NAME_WORD})(?=(?: \p{{Lu}}\.)? ({_NAME_WORD})\b)")
 _LETTERS = regex.compile(r"\pL+")
@@ -57,7 +61,20 @@ _CAPITALISED = regex.compile(rf"\b(?:{_NAME_WORD}|\p{{Lu}}{{2,}})\b")
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _SECRET_WORD = r"(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)"
 _KEY_PREFIX = r"AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abps]-|[sp]k_live_|sk-"
+# Kinds of street: after the name (English), joined to it (German) or before it (French, Spanish).
 _STREET_TYPE = r"(?:Street|Road|Avenue|Lane|Drive|Boulevard|St|Rd|Ave|Blvd)\b"
+_STREET_ENDING = r"(?i:straße|strasse|str\.|gasse|allee)"
+_STREET_OPENING = (
+    r"\b(?i:rue|avenue|boulevard|impasse|allée|quai|calle|avenida|paseo|plaza) "
+    r"(?:(?:de|del|des|du|la|las|los) |[dl]['’]){0,2}"
+)
+_HOUSE_NUMBER = "[1-9][0-9]{0,2}[a-z]?"
+STREET_WORDS = rf"(?:er )?{_STREET_ENDING} |{_STREET_OPENING}"
+# Phrases that announce a date of birth.
+_BIRTH = (
+    r"\b(?i:born(?: on)?|date of birth|birth ?date|dob|geboren am|geburtsdatum|née? le"
+    r"|date de naissance|nacid[oa] el|fecha de nacimiento):? "
+)
 
 
 class Mention(NamedTuple):
@@ -121,6 +138,15 @@ def _ipv6(found: str) -> str | None:
         return None
 
 
+def _birth_date(found: str) -> str | None:
+    """A text does not say whether day or month comes first, so the lesser counts as the month."""
+    month, day, year = sorted(map(int, regex.findall("[0-9]+", found)))
+    try:
+        return datetime.date(year, month, day).isoformat()
+    except ValueError:
+        return None
+
+
 class _Detector(NamedTuple):
     """`hint` is a cheap test for Arrow to skip texts. `pattern` finds the entity as group 1."""
 
@@ -198,6 +224,12 @@ _DETECTORS = (
         r"(?<![\w-])([0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])",
         _compact,
     ),
+    _Detector(
+        "birth_date",
+        "[0-9][./-][0-9]{1,2}[./-][0-9]{2}",
+        rf"{_BIRTH}([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}|(?:[0-9]{{1,2}}[./-]){{2}}[0-9]{{4}})\b",
+        _birth_date,
+    ),
     # The country code, and a trunk prefix of 0, are not personal and stay outside the group.
     _Detector(
         "phone",
@@ -219,14 +251,36 @@ _DETECTORS = (
         r"|([2-9][0-9]{2}-[0-9]{4})(?<!0-..00))(?!\w|[.-]\d)",
         _phone,
     ),
+    _Detector(
+        "phone",
+        "0[1-9]([ .][0-9]{2}){4}",
+        r"(?<![\w.-]|\d )0([1-9]([ .])(?:[0-9]{2}\2){3}[0-9]{2})(?!\w|[ .-]\d)",
+        _phone,
+    ),
     _Detector(
         "address",
         rf"[0-9] \p{{Lu}}.* {_STREET_TYPE}",
         rf"\b([0-9]{{1,5}}(?: {_NAME_WORD}){{1,2}}) {_STREET_TYPE}",
         str.lower,
     ),
+    _Detector(
+        "address",
+        rf"{_STREET_ENDING} [0-9]",
+        rf"\b((?:(?:\p{{Lu}}\p{{Ll}}{{1,30}}+-){{1,4}}|\p{{Lu}}\p{{Ll}}{{4,30}}er (?=\p{{Lu}})"
+        rf"(?<!Dieser )|\p{{Lu}}\p{{Ll}}{{2,30}}?){_STREET_ENDING} {_HOUSE_NUMBER})\b",
+        str.lower,
+    ),
+    _Detector(
+        "address",
+        rf"{_STREET_OPENING}\p{{Lu}}",
+        rf"\b({_HOUSE_NUMBER},? {_STREET_OPENING}{_NAME_WORD}(?: {_NAME_WORD})?"
+        rf"|{_STREET_OPENING}{_NAME_WORD}(?: {_NAME_WORD})?,? {_HOUSE_NUMBER})\b",
+        str.lower,
+    ),
+)
+_NAME_HINT = (
+    rf"(?:(?:{_ANY_TITLE})\.?|{_ANY_GIVEN_NAME}|{_INTRODUCTION})(?: {_PARTICLE})? \p{{Lu}}|@"
 )
-_NAME_HINT = rf"(?:(?:{_ANY_TITLE})\.?|{_ANY_GIVEN_NAME}|{_INTRODUCTION}) \p{{Lu}}|@"
 
 
 def find_mentions(texts: pa.Array) -> list[list[Mention]]:

@@ -64,20 +64,21 @@ def pseudonymize(documents: DataFrame, key: bytes, spans_column: str | None = No
 def assign_surrogates(mentions: DataFrame, key: bytes) -> DataFrame:
     """One `surrogate` per `kind` and `value`, which no other entity has or really goes by.
 
-    Entities whose proposal collides try again. Listed given names are only swapped among
-    themselves, so they may be what someone else in the corpus is called.
+    Entities whose proposal collides try again. Listed given names and birth dates are so few that
+    they are only swapped among themselves, so they may be those of someone else in the corpus.
     """
     entities = mentions.groupBy("kind", "value").agg(F.min("role").alias("role"))
     waiting = materialize(entities, "entities")
     taken = waiting.select("kind", F.col("value").alias("surrogate"))
     is_listed = (F.col("kind") == "name") & F.col("value").isin(*LISTED_NAMES)
+    is_swapped = is_listed | (F.col("kind") == "birth_date")
     is_first = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy("value")) == 1
 
     assigned = []
     for attempt in itertools.count():
         in_use = taken.distinct().withColumn("in_use", F.lit(True))
         checked = _proposals(waiting, key, attempt).join(in_use, ["kind", "surrogate"], "left")
-        is_free = is_listed | (F.col("in_use").isNull() & is_first)
+        is_free = is_swapped | (F.col("in_use").isNull() & is_first)
         checked = materialize(checked.withColumn("is_free", is_free), "surrogates")
         assigned.append(checked.where("is_free").select("kind", "value", "surrogate"))
         taken = taken.union(assigned[-1].drop("value"))

@@ -1,5 +1,7 @@
 """Make up stand-ins for personal data that keep its type, gender, script and format."""
 
+import calendar
+import datetime
 import hashlib
 import hmac
 import ipaddress
@@ -8,7 +10,7 @@ import re
 import string
 import unicodedata
 
-from streamtables.llm.entities import GIVEN_NAMES, iban_remainder, luhn_remainder
+from streamtables.llm.entities import GIVEN_NAMES, STREET_WORDS, iban_remainder, luhn_remainder
 
 _NAME_POOLS = [names.lower().split() for names in GIVEN_NAMES.values()]
 # Each listed given name, in lower case, with all names of its script and gender.
@@ -27,6 +29,8 @@ _GIVEN_ENDINGS = {
     ("GREEK", "male"): "ος",
 }
 _WORD_OR_NUMBER = re.compile(r"[^\W\d_]+|\d+")
+_ADDRESS_PART = re.compile(rf"(?P<kind>{STREET_WORDS})|(?P<first_digit>\b[0-9])|.")
+_DAY_OR_MONTH = re.compile(r"\b[0-9]{1,2}\b")
 _NUMBER_KINDS = ("card", "device", "iban", "national_id", "phone")
 # After this many collisions a format counts as used up, and stand-ins grow by a character a try.
 _ATTEMPTS_IN_FORMAT = 6
@@ -48,7 +52,11 @@ def propose(key: bytes, kind: str, value: str, role: str, attempt: int) -> str:
         case "iban":
             account = _reshape(value[4:] + "0" * growth, draw)
             return f"{value[:2]}{98 - iban_remainder(f'{value[:2]}00{account}'):02}{account}"
-        case "phone" | "national_id" | "address":
+        case "address":
+            return _address(value + value[-1] * growth, draw)
+        case "birth_date":
+            return _birth_date(key, datetime.date.fromisoformat(value))
+        case "phone" | "national_id":
             return draw.choice("2345678") + _reshape("0" * growth + value[1:], draw)
         case "ipv4" if not growth:
             widths = [3 if attempt else len(octet) for octet in value.split(".")]
@@ -72,9 +80,13 @@ def render(kind: str, original: str, surrogate: str) -> str:
         return "".join(symbols + written)
     if kind == "secret":
         return surrogate
+    if kind == "birth_date":
+        real = sorted(map(int, _DAY_OR_MONTH.findall(original)))
+        new = dict(zip(real, map(int, _DAY_OR_MONTH.findall(surrogate))))
+        return _DAY_OR_MONTH.sub(lambda old: str(new[int(old[0])]).zfill(len(old[0])), original)
     if original.isupper():
         return surrogate.upper()
-    if kind in ("name", "address"):
+    if kind == "name":
         return surrogate.title()
     models = original.ljust(len(surrogate))
     return "".join(new.upper() if old.isupper() else new for old, new in zip(models, surrogate))
@@ -94,11 +106,42 @@ def _email(key: bytes, address: str, draw: random.Random, by_name: bool) -> str:
     return f"{_WORD_OR_NUMBER.sub(stand_in, local)}@{host}.{suffix}"
 
 
+def _address(address: str, draw: random.Random) -> str:
+    """Words like "rue de la" or "straße" stay, and the house number does not begin with 0."""
+
+    def stand_in(part: re.Match) -> str:
+        if part["first_digit"]:
+            return draw.choice("123456789")
+        return part["kind"] or _reshape(part[0], draw)
+
+    return _ADDRESS_PART.sub(stand_in, address)
+
+
+def _birth_date(key: bytes, date: datetime.date) -> str:
+    """Another date of that year, valid in every order of day and month in which this one is."""
+
+    def form(month: int, day: int) -> tuple[bool, bool]:
+        return day > 12, day == month
+
+    alike = [
+        datetime.date(date.year, month, day).isoformat()
+        for month in range(1, 13)
+        for day in range(month, calendar.monthrange(date.year, month)[1] + 1)
+        if form(month, day) == form(date.month, date.day)
+    ]
+    return _neighbour(key, date.isoformat(), alike)
+
+
+def _neighbour(key: bytes, value: str, pool: list[str]) -> str:
+    """Move on by one in a keyed order of the pool, so that no two values get the same."""
+    order = sorted(pool, key=lambda other: hmac.digest(key, other.encode(), hashlib.sha256))
+    return order[order.index(value) - 1]
+
+
 def _name(key: bytes, value: str, role: str, draw: random.Random, growth: int) -> str:
-    """A listed name moves on by one in a keyed order of its list. Any other is made up."""
+    """A listed name is swapped for another of its list. Any other is made up."""
     if pool := LISTED_NAMES.get(value):
-        order = sorted(pool, key=lambda name: hmac.digest(key, name.encode(), hashlib.sha256))
-        return order[order.index(value) - 1]
+        return _neighbour(key, value, pool)
     stem, ending = value[:4], _GIVEN_ENDINGS.get((_script(value[0]), role))
     if not ending:
         ending = next((end for end in _TELLING_ENDINGS if value[2:].endswith(end)), "")

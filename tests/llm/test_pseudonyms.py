@@ -1,5 +1,6 @@
 """Personal data is found and replaced. All names, numbers and secrets here are made up."""
 
+import datetime
 import ipaddress
 import re
 from collections import Counter
@@ -22,6 +23,7 @@ EXAMPLES = [
     ("phone", "Call +1 {}, please", "(584) 555-0153"),
     ("phone", "Tel. +44 {}.", "20 7946 0958"),
     ("phone", "Tel. 0{}", "30 12345678"),
+    ("phone", "Appelez le 0{}.", "6 39 98 12 34"),
     ("card", "{}!!", "4111 1111 1111 1111"),
     ("card", "mistyped {}.", "4111111111111112"),
     ("iban", "Pay {} today", "DE89 3704 0044 0532 0130 00"),
@@ -37,6 +39,11 @@ EXAMPLES = [
     ("secret", "-----BEGIN PRIVATE KEY-----\n{}\n-----END PRIVATE KEY-----", "bWFkZSB1\ncCBrZXk="),
     ("device", "MAC: {}.", "00:00:5E:00:53:AF"),
     ("address", "at {} Street", "12 Nowhere"),
+    ("address", "in der {}, Plento", "Nirgendstraße 12a"),
+    ("address", "Die {} liegt nah", "Zorvik-Dulmar-Allee 7"),
+    ("address", "zur {}.", "Plentoer Str. 105"),
+    ("address", "au {} à Plento", "12, rue de la Nulle"),
+    ("address", "en la {} de Plento", "Calle de los Nadies, 14"),
 ]
 FRAGMENTS = [*(entity for _, _, entity in EXAMPLES), "Dr. Ab", "pwd=", "://a:", "Surname: "]
 
@@ -80,6 +87,8 @@ def test_a_stand_in_depends_on_the_key_and_keeps_type_and_format(kind, context,
         "From 1999-2005, 250-1000 people paid $1,234,567 at 1709630000000 for std::vector.",
         "The secret: patience. New York Times, a @ sign and 999.1.1.1.",
         "My name is not known. Bearer of 04-11-23-35-41-48, see http://example.com:8080/@home.",
+        "Die Straße 66, an Dieser Straße 3 Häuser, la rue Haute, 01 02 03 04 05 06.",
+        "Released 1984-03-27 by a stubborn 1984-03-28 team, and born 31.02.1990.",
     ],
 )
 def test_ordinary_text_is_left_alone(text):
@@ -106,6 +115,9 @@ def test_names_keep_their_gender_and_script():
         ("Меня зовут Злата.", ["Злата"]),
         ("First name: Zorvik\nSurname: Dulmar\nTown: Plento", ["Zorvik", "Dulmar"]),
         ("Ask Zorvik K. Dulmar (zdulmar7@example.com) in New York.", ["Zorvik", "Dulmar"]),
+        ("Dr. Anna van der Quill spoke. Quill left.", ["Anna", "Quill", "Quill"]),
+        ("Maria de la Dulma y Frau von Quendt", ["Maria", "Dulma", "Quendt"]),
+        ("Herr Quendt von der Firma", ["Quendt"]),
         ("Customer Service: customer.service@example.com", []),
     ],
 )
@@ -130,6 +142,22 @@ def test_a_mail_address_follows_its_owner_and_its_domain():
     assert own == f"{given}.{family}@{other.partition('@')[2]}".lower()
 
 
+def test_a_birth_date_has_one_stand_in_whichever_way_it_is_written():
+    iso, german, american = stand_ins("Born on 1984-03-27, geboren am 27.03.1984, DOB: 3/27/1984")
+    new = datetime.date.fromisoformat(iso)
+    assert new.year == 1984 and iso != "1984-03-27"
+    assert (german, american) == (f"{new:%d.%m.%Y}", f"{new.month}/{new.day}/1984")
+
+
+@pytest.mark.parametrize("layout", ["born %Y-%m-%d", "née le %d/%m/%Y"])
+def test_the_birth_dates_of_a_year_are_swapped_among_themselves(spark, layout):
+    new_year = datetime.date(1988, 1, 1)
+    year = [(new_year + datetime.timedelta(days)).strftime(layout) for days in range(366)]
+    swapped = dict(rows_of(pseudonymize(documents(spark, list(enumerate(year))), KEY)))
+    assert sorted(swapped.values()) == sorted(year)
+    assert all(swapped[number] != text for number, text in enumerate(year))
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.text(max_size=4) | st.sampled_from(FRAGMENTS)))
 def test_mentions_never_overlap_and_all_have_stand_ins(pieces):
