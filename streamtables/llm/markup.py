@@ -134,11 +134,12 @@ class _PageBuilder:
 
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         _, element, in_link, unseen = self._stack[-1]
+        names = _names(values) if values else ""
         if tag in _BLOCKS:
-            element = Element(tag, _names(values), element)
+            element = Element(tag, names, element)
             self.elements.append(element)
-        elif values or "-" in tag:
-            unseen = unseen or self._is_insert(tag, _names(values))
+        elif names or "-" in tag:
+            unseen = unseen or self._is_insert(tag, names)
         hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
         in_link = "href" in values if tag == "a" else in_link
         self._stack.append(_Open(tag, element, in_link, unseen or hidden or tag in _UNSEEN))
