@@ -78,12 +78,12 @@ def fold_by_key(
     part = F.floor((F.row_number().over(slices.window(sliced)) - 1) / MAX_CHUNK_ROWS)
     gathered = (
         sliced.withColumn("_part", part)
-        .groupBy(*slices.keys, SLICE, "_part")
+        .groupBy(*slices.group(sliced), "_part")
         .agg(F.sort_array(F.collect_list(F.struct(*slices.order, *others))).alias("_rows"))
     )
     opening = fold.initial
     if resume is not None:
-        gathered = gathered.join(slices.replicate(resume), [*slices.keys, SLICE], "left")
+        gathered = slices.join(gathered, resume, "left")
         opening = F.coalesce(STATE_AFTER, opening)
     described = gathered.select(F.struct(*slices.keys), F.struct(SLICE, "_part"), "_rows", opening)
     chunks = materialize(described.toDF(*_CHUNK, "rows", "entry"), "chunks")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtables.operators.running import last_known, with_running
-from streamtables.operators.slices import SLICE, KeySlices, plan_slices
+from streamtables.operators.slices import SLICE, TASK, KeySlices, plan_slices
 
 MAX_BROADCAST_ROWS = 100_000
 
@@ -29,7 +29,7 @@ def lookup_join(
     if how not in _FACT_SIDE_JOINS:
         raise ValueError(f"A lookup join is one of {_FACT_SIDE_JOINS}, not {how!r}.")
     sliced = slices.assign_distinct(facts) if resent else slices.assign(facts)
-    return sliced.join(slices.replicate(table), [*slices.keys, SLICE], how).drop(SLICE)
+    return slices.join(sliced, table, how).drop(SLICE, TASK)
 
 
 def small_table_join(

@@ -45,10 +45,13 @@ class KeySlices:
     cut_type: StructType
     max_tasks: int
 
+    def group(self, sliced: DataFrame) -> list[str]:
+        """The columns that name a slice. Grouping by them leaves dealt slices where they are."""
+        return [*self.keys, SLICE, *([TASK] if TASK in sliced.columns else [])]
+
     def window(self, sliced: DataFrame) -> WindowSpec:
         """Each slice's rows in order. Steps that use this window share one shuffle and one sort."""
-        dealt = [TASK] if TASK in sliced.columns else []
-        return Window.partitionBy(*self.keys, SLICE, *dealt).orderBy(*self.order)
+        return Window.partitionBy(*self.group(sliced)).orderBy(*self.order)
 
     def deal(self, sliced: DataFrame) -> DataFrame:
         """Shuffle for `window` by the new column `TASK`, giving a key's slices to tasks in turn.
@@ -80,9 +83,20 @@ class KeySlices:
         last = F.when(next_cut[0] == key_hash, next_cut[1].cast("int")).otherwise(F.col("_first"))
         return spans.select(*rows.columns, F.explode(F.sequence("_first", last)).alias(SLICE))
 
+    def join(self, sliced: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        """Join each slice to its key's rows of `table`, which are dealt too if the slices are."""
+        repeated = self.replicate(table)
+        if TASK in sliced.columns:
+            repeated = self.deal(repeated)
+        return sliced.join(repeated, self.group(sliced), how)
+
     def assign_distinct(self, rows: DataFrame) -> DataFrame:
-        """Like `assign`, but keep only one of the rows that are equal in keys and order."""
-        marked = self.mark_copies(self.assign(self.thin_copies(rows)))
+        """Like `assign`, but keep only one of the rows that are equal in keys and order.
+
+        That takes a shuffle, so if any key is split, the slices are dealt on the way.
+        """
+        sliced = self.assign(self.thin_copies(rows))
+        marked = self.mark_copies(self.deal(sliced) if self.cuts else sliced)
         return marked.where(~F.col(IS_COPY)).drop(IS_COPY)
 
     def mark_copies(self, sliced: DataFrame) -> DataFrame:
@@ -140,7 +154,7 @@ def plan_slices(
         sampled = positions.count() if derive else total * fraction
         stride = math.ceil(max(sampled / wanted, min_rows * fraction))
         cuts = _every_nth_of_key(positions, stride) if sampled > stride else ()
-    max_tasks = 1 + int(sampled / fraction) // (_SLICES_PER_TASK * min_rows)
+    max_tasks = 1 + int(sampled / fraction) // (_SLICES_PER_TASK * min(min_rows, MIN_SLICE_ROWS))
     return KeySlices(keys, order, cuts, positions.schema["at"].dataType.toNullable(), max_tasks)
 
 

@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from streamtables.operators.folds import STATE_AFTER, Fold, fold_by_key
 from streamtables.operators.joins import asof_join, lookup_join, small_table_join
 from streamtables.operators.running import (
     last_known,
@@ -16,7 +17,7 @@ from streamtables.operators.running import (
     running_sum,
     with_running,
 )
-from streamtables.operators.slices import MAX_CUTS, SLICE, plan_slices
+from streamtables.operators.slices import MAX_CUTS, MIN_ROWS_SETTING, SLICE, plan_slices
 from streamtables.session import session_settings
 from tests.support import at, frame, log, rows_of
 
@@ -71,6 +72,42 @@ def test_slices_are_dealt_evenly_where_each_task_gets_only_a_few(spark, monkeypa
     assert max(loads) < 1.6 * 200_000 / 40
 
 
+@pytest.fixture
+def few_slices_per_task(spark, monkeypatch):
+    """One hot key on 40 tasks that get two slices each, with no table small enough to broadcast."""
+    monkeypatch.setattr("streamtables.operators.slices._MAX_PLANNED_SLICES", 80)
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
+        yield spark.range(200_000).selectExpr("if(id > 0, 'hot', 'cold') AS key", "id AS seq")
+
+
+def test_a_lookup_join_brings_the_table_to_evenly_dealt_facts(spark, few_slices_per_task):
+    facts, table = few_slices_per_task, frame(spark, [("hot", 1)], "key string, label int")
+    joined = lookup_join(facts, table, plan_slices(facts, ["key"], ["seq"]), "left", resent=True)
+    by_task = joined.withColumn("task", F.spark_partition_id()).groupBy("task")
+    loads = [load for _, load in rows_of(by_task.sum("label"))]
+
+    assert (len(loads), sum(loads)) == (40, 199_999)
+    assert max(loads) < 1.6 * 200_000 / 40
+
+
+def test_a_resumed_fold_gathers_its_chunks_evenly(spark, few_slices_per_task):
+    rows, counting = few_slices_per_task, Fold(F.lit(0), lambda count, _: count + 1)
+    resume = frame(spark, [("hot", 5)], f"key string, {STATE_AFTER} int")
+    folded = fold_by_key(rows, plan_slices(rows, ["key"], ["seq"]), counting, resume)
+    files = [name for name in folded.chunks.inputFiles() if "/chunks-" in name]
+    by_task = spark.read.parquet(*files).groupBy("_metadata.file_name").agg(F.sum(F.size("rows")))
+
+    assert rows_of(folded.final_states()) == [("cold", 1), ("hot", 200_004)]
+    assert max(load for _, load in rows_of(by_task)) < 1.6 * 200_000 / 40
+
+
+def test_long_slices_are_not_all_dealt_to_one_task(spark, few_slices_per_task):
+    with session_settings(spark, {MIN_ROWS_SETTING: "50000"}):
+        slices = plan_slices(few_slices_per_task, ["key"], ["seq"])
+    assert slices.max_tasks > len(slices.cuts) >= 3
+
+
 def test_mass_copies_of_one_record_are_dropped_before_they_meet_in_a_slice(spark):
     seq = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     rows = spark.range(30_000).select(F.lit("hot").alias("key"), seq.alias("seq"))
