@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from streamtables.llm import expected_sql, queries
@@ -70,6 +71,20 @@ def test_items_in_several_blocks_give_spans_that_never_cross_documents(spark, tm
     ]
 
 
+def test_the_segments_of_one_task_are_stored_and_read_one_at_a_time(spark, tmp_path):
+    rows = [(n, prose(n, 100)) for n in range(30)]
+    index = build_index(documents(spark, rows).coalesce(1), str(tmp_path), segment_bytes=900)
+
+    (stored,) = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
+    groups = [stored.row_group(n) for n in range(stored.num_row_groups)]
+    assert [group.num_rows for group in groups] == [1] * len(rows)
+    columns = [group.column(n) for group in groups for n in range(group.num_columns)]
+    assert not any(column.is_stats_set for column in columns)
+
+    report = contamination_report(index, frame(spark, rows, ITEMS)).collect()
+    assert sorted(map(tuple, report)) == [(n, 100, 100, [str(n)]) for n, _ in rows]
+
+
 def test_only_the_rows_with_a_passage_are_dropped(spark):
     item, clean = prose(1, 20), with_odd_rows([prose(2, 60), " ".join(prose(1, 20).split()[:9])])
     texts = documents(spark, [*clean, (0, item.replace(" ", "\n")), (None, item)], ("document",))
