@@ -76,8 +76,9 @@ def asof_join(
     order = [name for name in ("_at", "_side", "_tie") if name in timeline.columns]
     slices = plan_slices(timeline, [key], order)
     matches = {name: last_known(F.col(name)) for name in tables}
-    joined = with_running(timeline, slices, matches, resent=True)
-    return joined.where(F.col("_side") == len(tables)).select(key, "_fact.*", *tables)
+    is_fact = F.col("_side") == len(tables)
+    joined = with_running(timeline, slices, matches, resent=True, has_values=~is_fact)
+    return joined.where(is_fact).select(key, "_fact.*", *tables)
 
 
 def _on_timeline(

@@ -3,10 +3,10 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from streamtables.operators.slices import IS_COPY, SLICE, TASK, KeySlices
+from streamtables.operators.slices import FIRST_SLICE, IS_COPY, LAST_SLICE, SLICE, TASK, KeySlices
 
 _CARRIED = "_carried"
 
@@ -26,6 +26,11 @@ class Running:
     last_row: int = 0
     idempotent: bool = True
 
+    def over(self, name: str, window: WindowSpec, last_row: int) -> Column:
+        """Accumulate the column `name` along `window`, as far as `last_row`."""
+        frame = window.rowsBetween(Window.unboundedPreceding, last_row)
+        return self.accumulate(F.col(name)).over(frame)
+
 
 def running_sum(value: Column) -> Running:
     """The sum up to and including each row."""
@@ -57,7 +62,12 @@ def previous(value: Column) -> Running:
 
 
 def with_running(
-    rows: DataFrame, slices: KeySlices, columns: Mapping[str, Running], *, resent: bool = False
+    rows: DataFrame,
+    slices: KeySlices,
+    columns: Mapping[str, Running],
+    *,
+    resent: bool = False,
+    has_values: Column | None = None,
 ) -> DataFrame:
     """Add running aggregates along the keys and the order of `slices`, as a window would.
 
@@ -66,6 +76,9 @@ def with_running(
 
     Within a key, the order columns must identify a row and not all be null. With `resent`, rows
     that are equal in them are taken as copies and count once.
+
+    Where all aggregates skip nulls, `has_values` may tell which rows can hold anything else. Only
+    those are then read to sum up the slices.
     """
     sliced = slices.assign(slices.thin_copies(rows) if resent else rows).withColumns(
         {_CARRIED: F.lit(False), **{name: column.value for name, column in columns.items()}}
@@ -75,16 +88,17 @@ def with_running(
         hot_rows = sliced.where(slices.is_split())
         if copies_matter:
             hot_rows = hot_rows.dropDuplicates([*slices.order, *slices.keys])
-        openings = _carried_rows(hot_rows, slices, columns)
+        if has_values is None:
+            openings = _carried_rows(hot_rows, slices, columns)
+        else:
+            openings = _carried_across_gaps(hot_rows.where(has_values), slices, columns)
         sliced = slices.deal(sliced.unionByName(openings, allowMissingColumns=True))
 
     sliced = slices.mark_copies(sliced) if resent else sliced.withColumn(IS_COPY, F.lit(False))
     if copies_matter:
         sliced = sliced.where(~F.col(IS_COPY))
     results = {
-        name: column.accumulate(F.col(name)).over(
-            slices.window(sliced).rowsBetween(Window.unboundedPreceding, column.last_row)
-        )
+        name: column.over(name, slices.window(sliced), column.last_row)
         for name, column in columns.items()
     }
     original = ~F.col(_CARRIED) & ~F.col(IS_COPY)
@@ -95,13 +109,38 @@ def _carried_rows(
     hot_rows: DataFrame, slices: KeySlices, columns: Mapping[str, Running]
 ) -> DataFrame:
     """One row per slice, without order values, that sums up the earlier slices of its key."""
+    by_slice = Window.partitionBy(*slices.keys).orderBy(SLICE)
+    carried = {name: column.over(name, by_slice, -1) for name, column in columns.items()}
+    return _summaries(hot_rows, slices, columns).withColumns({**carried, _CARRIED: F.lit(True)})
+
+
+def _carried_across_gaps(
+    hot_rows: DataFrame, slices: KeySlices, columns: Mapping[str, Running]
+) -> DataFrame:
+    """Like `_carried_rows`, but also for those slices of a key that hold none of its `hot_rows`.
+
+    Such a slice is served by the next summary of its key or, where none follows, by the last.
+    """
+    by_slice = Window.partitionBy(*slices.keys).orderBy(SLICE)
+    own, served = F.col(SLICE), F.col("_served")
+    start = F.coalesce(F.lag(own).over(by_slice) + 1, FIRST_SLICE)
+    end = F.when(F.lead(own).over(by_slice).isNull(), F.col(LAST_SLICE)).otherwise(own)
+    windowed, carried = {"_served": F.sequence(start, end)}, []
+    for name, column in columns.items():
+        windowed[name] = column.over(name, by_slice, -1)
+        windowed[f"_{name}_with_own"] = column.over(name, by_slice, 0)
+        with_own = F.when(served > own, F.col(f"_{name}_with_own"))
+        carried.append(with_own.otherwise(F.col(name)).alias(name))
+    return (
+        slices.with_span(_summaries(hot_rows, slices, columns))
+        .withColumns(windowed)
+        .withColumn("_served", F.explode(served))
+        .select(*slices.keys, served.alias(SLICE), *carried, F.lit(True).alias(_CARRIED))
+    )
+
+
+def _summaries(hot_rows: DataFrame, slices: KeySlices, columns: Mapping[str, Running]) -> DataFrame:
     position = F.struct(*slices.order)
-    summaries = hot_rows.groupBy(*slices.keys, SLICE).agg(
+    return hot_rows.groupBy(*slices.keys, SLICE).agg(
         *(column.summarize(F.col(name), position).alias(name) for name, column in columns.items())
     )
-    by_slice = Window.partitionBy(*slices.keys).orderBy(SLICE)
-    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
-    carried = {
-        name: column.accumulate(F.col(name)).over(earlier) for name, column in columns.items()
-    }
-    return summaries.withColumns({**carried, _CARRIED: F.lit(True)})

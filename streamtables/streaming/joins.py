@@ -93,8 +93,9 @@ def follow_versions(
         return drop_resent(_merged(facts, records), [_IS_FACT, "seq"])
 
     def advance(rows: DataFrame, step: int) -> None:
-        facts, arrived = rows.where(is_fact).drop(is_fact), rows.where(~is_fact)
-        table.upsert(step, arrived := arrived.drop(_IS_FACT, OWN_KEY))
+        table.upsert(step, rows.where(~is_fact))
+        # Unlike `rows`, the table's copy can be scanned without going through the facts as well.
+        facts, arrived = rows.where(is_fact).drop(is_fact), table.changes.batch(step)
         earliest = facts.agg(F.min(at)).toArrow()[0][0].as_py() if step > 0 else None
         if earliest is None:
             handle(facts, arrived, step)
