@@ -55,6 +55,7 @@ def asof_join(
     at: str = "seq",
     *,
     forward: bool = False,
+    size: int | None = None,
 ) -> DataFrame:
     """Give each fact the version of its key that held at the fact's `at`, from each table.
 
@@ -65,7 +66,8 @@ def asof_join(
     reversed: a fact gets the first version at or after it.
 
     Facts and versions are merged into one timeline per key, so the work is linear in their sum
-    however many of both a key has. Rows of one input that share key and `seq` count once.
+    however many of both a key has. Rows of one input that share key and `seq` count once. Where
+    that sum is roughly known, passing it as `size` spares the scan that counts the inputs.
     """
     timeline = _on_timeline(facts, key, at, "_fact", len(tables), forward)
     for rank, (name, versions) in enumerate(tables.items()):
@@ -74,7 +76,7 @@ def asof_join(
         timeline = timeline.unionByName(side, allowMissingColumns=True)
 
     order = [name for name in ("_at", "_side", "_tie") if name in timeline.columns]
-    slices = plan_slices(timeline, [key], order)
+    slices = plan_slices(timeline, [key], order, size=size)
     matches = {name: last_known(F.col(name)) for name in tables}
     is_fact = F.col("_side") == len(tables)
     joined = with_running(timeline, slices, matches, resent=True, has_values=~is_fact)

@@ -39,8 +39,8 @@ def stream_with_payers(
     key = payer_key() if lookup_key is None else lookup_key
     restored = {"rec_key": "lookup_key", OWN_KEY: "rec_key", "purchase": "rec_value"}
 
-    def enrich(facts: DataFrame, versions: DataFrame, step: int) -> None:
-        joined = unpack_profile(asof_join(facts, {VERSION: versions}, at="ts"), VERSION)
+    def enrich(facts: DataFrame, versions: DataFrame, step: int, size: int | None) -> None:
+        joined = unpack_profile(asof_join(facts, {VERSION: versions}, at="ts", size=size), VERSION)
         enriched.append(step, joined.withColumnsRenamed(restored))
 
     with StreamRun(spark, state, pace) as run:

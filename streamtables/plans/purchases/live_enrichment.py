@@ -80,8 +80,8 @@ def stream_in_step(
     """
     logs = EnrichedLogs(spark, inner_output, left_output)
 
-    def enrich(facts: DataFrame, versions: DataFrame, batch_id: int) -> None:
-        logs.append(batch_id, asof_join(facts, {VERSION: versions}))
+    def enrich(facts: DataFrame, versions: DataFrame, batch_id: int, size: int | None) -> None:
+        logs.append(batch_id, asof_join(facts, {VERSION: versions}, size=size))
 
     with StreamRun(spark, state, pace) as run:
         follow_versions(run, purchases, profiles, enrich, logs.both, lookup_key=lookup_key)
@@ -172,8 +172,8 @@ def stream_repairs(
     settled = F.col("next").isNotNull()
     in_time = micros_between("ts", "next.ts") <= grace_seconds * MICROS_PER_SECOND
 
-    def repair(facts: DataFrame, versions: DataFrame, batch_id: int) -> None:
-        joined = asof_join(facts.withColumn("is_new", F.lit(True)), {VERSION: versions})
+    def repair(facts: DataFrame, versions: DataFrame, batch_id: int, size: int | None) -> None:
+        joined = asof_join(facts.withColumn("is_new", F.lit(True)), {VERSION: versions}, size=size)
         missed = joined.where(F.col(VERSION)["rec_value"].isNull()).drop(VERSION, OWN_KEY)
         candidates = complete(versions)
         woken = waiting.read(batch_id - 1, among=candidates.select("rec_key"))
@@ -213,8 +213,9 @@ def stream_domain_counts(
     """
     counts = domain_count_table(spark, output)
 
-    def count(facts: DataFrame, domains: DataFrame, batch_id: int) -> None:
-        regrouped = asof_join(facts.drop("rec_value", OWN_KEY), {VERSION: domains}).select(
+    def count(facts: DataFrame, domains: DataFrame, batch_id: int, size: int | None) -> None:
+        joined = asof_join(facts.drop("rec_value", OWN_KEY), {VERSION: domains}, size=size)
+        regrouped = joined.select(
             F.coalesce(F.col(VERSION)["rec_value"], F.lit(NO_DOMAIN)).alias("mail_domain"),
             utc_day("ts").alias("utc_day"),
             F.lit(1).alias("purchase_count"),

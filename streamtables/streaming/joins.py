@@ -16,7 +16,7 @@ from streamtables.session import cached
 from streamtables.sources.broker import is_topic
 from streamtables.sources.outputs import BatchLog
 from streamtables.sources.schemas import RECORDS
-from streamtables.streaming.ordered import Order, each_range
+from streamtables.streaming.ordered import Order, each_range, step_size
 from streamtables.streaming.runs import StreamRun
 from streamtables.streaming.tables import UpsertTable
 
@@ -67,19 +67,20 @@ def follow_versions(
     run: StreamRun,
     fact_log: str,
     table_log: str,
-    handle: Callable[[DataFrame, DataFrame, int], None],
+    handle: Callable[[DataFrame, DataFrame, int, int | None], None],
     writes: Sequence[BatchLog],
     *,
     at: str = "seq",
     lookup_key: Column | None = None,
     table_value: Column | None = None,
 ) -> None:
-    """Advance two logs together by `at`, and call `handle(facts, versions, step)` to join them.
+    """Advance two logs together by `at`, and join them in `handle(facts, versions, step, size)`.
 
     The versions are the step's own table records, and those earlier ones that were not yet
     superseded at its first fact. So the table may run any distance ahead of the facts, but a
     table record must not come after a fact that should have seen it. `table_value` can cut the
-    table's values down before they are stored.
+    table's values down before they are stored. `size` is for `asof_join`: about how many facts
+    and versions there are together, or None if that is not known.
     """
     if at == "seq" and (is_topic(fact_log) or is_topic(table_log)):
         raise ValueError("Reading in step needs one order over both logs, which topics lack.")
@@ -96,12 +97,14 @@ def follow_versions(
         table.upsert(step, rows.where(~is_fact))
         # Unlike `rows`, the table's copy can be scanned without going through the facts as well.
         facts, arrived = rows.where(is_fact).drop(is_fact), table.changes.batch(step)
+        size = step_size(run, step)
         earliest = facts.agg(F.min(at)).toArrow()[0][0].as_py() if step > 0 else None
         if earliest is None:
-            handle(facts, arrived, step)
+            handle(facts, arrived, step, size)
             return
         with cached(table.versions_since(earliest, step - 1, facts.select("rec_key"))) as earlier:
-            handle(facts, arrived.unionByName(earlier), step)
+            size = None if size is None else size + earlier.count()
+            handle(facts, arrived.unionByName(earlier), step, size)
 
     each_range(run, read, Order("rec_key", at, is_fact), advance, [table.changes, *writes])
 

@@ -6,10 +6,12 @@ handed over range by range. Both parts commit as they go, so a crash repeats one
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from streamtables.sources.outputs import BATCH_ID, BatchLog
@@ -60,11 +62,49 @@ def each_range(
             backlogs.work_off(handle)
 
 
+def step_size(run: StreamRun, step: int) -> int | None:
+    """About how many rows the running step of `each_range` has; None if that was not noted."""
+    ranges = run.log("ranges", f"{_POSITION} bigint")
+    plan = ranges.notes(ranges.batch_ids()[-1])
+    return plan["sizes"][step - plan["steps"][0]] if "sizes" in plan else None
+
+
+class _Arrivals(BatchLog):
+    """The batches that were taken in. Each is measured as it is written, which spares a scan."""
+
+    def __init__(self, run: StreamRun, schema: str):
+        super().__init__(run.spark, run.log("arrived", schema).root, schema)
+        self._extents = run.log("extents", schema)
+        self._measures = [
+            F.count("*").alias("count"),
+            F.min(_POSITION).alias("lowest"),
+            F.max(_POSITION).alias("highest"),
+        ]
+
+    def append(self, batch_id: int, rows: DataFrame, **notes: Any) -> None:
+        if not self.has(batch_id):
+            measured = Observation()
+            super().append(batch_id, rows.observe(measured, *self._measures), **notes)
+            self._extents.note(batch_id, **measured.get)
+
+    def extent(self, batch_ids: range) -> tuple[int, int | None, int | None]:
+        """How many rows these batches hold, and their lowest and highest position."""
+        # A crash can fall between a batch and its note.
+        if not all(map(self._extents.has, batch_ids)):
+            return tuple(self.read(batch_ids).agg(*self._measures).first())
+        filled = [noted for noted in map(self._extents.notes, batch_ids) if noted["count"]]
+        return (
+            sum(noted["count"] for noted in filled),
+            min((noted["lowest"] for noted in filled), default=None),
+            max((noted["highest"] for noted in filled), default=None),
+        )
+
+
 class _Backlogs:
     """What has arrived, how each backlog was cut, and which steps are done."""
 
     def __init__(self, run: StreamRun, schema: str, order: Order):
-        self.arrived, self._ranges = run.log("arrived", schema), run.log("ranges", schema)
+        self.arrived, self._ranges = _Arrivals(run, schema), run.log("ranges", schema)
         self._steps = run.log("steps", schema)
         self._pace, self._order = run.pace, order
 
@@ -82,16 +122,18 @@ class _Backlogs:
         if not range(*batches):
             return False
         rows = self.arrived.read(range(*batches)).drop(BATCH_ID)
-        count, lowest, highest = rows.agg(F.count("*"), F.min(_POSITION), F.max(_POSITION)).first()
+        count, lowest, highest = self.arrived.extent(range(*batches))
         if count and lowest <= before["reached"] and not self._pace.accept_late:
             self._refuse_late(rows, lowest, number)
 
         cores = rows.sparkSession.sparkContext.defaultParallelism
         wanted = math.ceil(count / (self._pace.rows_per_range or cores * _RANGE_ROWS_PER_CORE))
-        bounds, first_step = _bounds(rows, wanted), before["steps"][1]
+        shares = Counter(_bounds(rows, wanted))
+        bounds, first_step = list(shares), before["steps"][1]
         plan = {
             "batches": batches,
             "steps": [first_step, first_step + len(bounds) + 1],
+            "sizes": [count * share // max(wanted, 1) for share in (*shares.values(), 1)],
             "reached": max(before["reached"], highest) if count else before["reached"],
         }
         if bounds:
@@ -142,8 +184,8 @@ class _Backlogs:
 
 
 def _bounds(rows: DataFrame, ranges: int) -> list[int]:
-    """The last position of each range but the last."""
+    """The last position of each equal range but the last. One that fills several is repeated."""
     if ranges <= 1:
         return []
     fractions = [number / ranges for number in range(1, ranges)]
-    return sorted(set(rows.agg(F.percentile_approx(_POSITION, fractions, 20 * ranges)).first()[0]))
+    return sorted(rows.agg(F.percentile_approx(_POSITION, fractions, 20 * ranges)).first()[0])

@@ -1,5 +1,6 @@
 """Joins by time go over their inputs few times and stay exact. All records are made up."""
 
+import json
 from collections import defaultdict
 
 import pytest
@@ -7,7 +8,9 @@ from pyspark.sql import DataFrameWriter
 
 from streamtables.operators.joins import asof_join
 from streamtables.plans.banking import payers
-from tests.support import at, deliver, folders, log, rows_of, transaction
+from streamtables.streaming.joins import follow_versions
+from streamtables.streaming.runs import Pace, StreamRun
+from tests.support import at, crash_on_commit, deliver, folders, log, rows_of, transaction
 
 pytestmark = pytest.mark.usefixtures("tiny_slices")
 
@@ -56,3 +59,41 @@ def test_the_payer_join_scans_the_waiting_transactions_once(spark, tmp_path, pla
     ]
     (plan,) = plans["out"]
     assert sum("Relation" in line and "own_key" in line for line in plan.splitlines()) == 1
+
+
+def test_a_backlog_is_not_scanned_to_learn_its_size(spark, tmp_path, monkeypatch):
+    for scan in ("count", "agg"):
+        monkeypatch.setattr(type(spark.range(0)), scan, lambda *_: pytest.fail("It was scanned."))
+    paid = [(seq, "A", transaction(1)) for seq in range(20)]
+    enriched = run(payers.stream_with_payers, spark, tmp_path, paid * 2, [(7, "tester", "x")])
+    assert rows_of(enriched.select("seq", "profile_seq")) == [(seq, 7) for seq in range(20)]
+
+
+def test_a_step_knows_its_size_where_one_instant_fills_several_ranges(spark, tmp_path):
+    sent = [(seq, "a", "item", at(minutes=min(seq, 10) + max(seq - 38, 0))) for seq in range(49)]
+    sources = deliver(tmp_path / "facts", sent), deliver(tmp_path / "table", [(1, "a", "x")])
+    sizes = []
+
+    def note(facts, versions, step, size):
+        sizes.append((size, facts.count() + versions.count()))
+
+    with StreamRun(spark, str(tmp_path / "state"), Pace(rows_per_range=10)) as stream:
+        follow_versions(stream, *sources, note, [], at="ts")
+    assert sizes == [(10, 10), (31, 31), (11, 11)]
+
+
+def test_a_stream_resumes_from_a_state_without_noted_sizes(spark, tmp_path):
+    job, paid = payers.stream_with_payers, [(1, "A", transaction(1), at(minutes=5))]
+    with crash_on_commit("arrived", after=True):
+        run(job, spark, tmp_path, paid, [(7, "tester", "x")])
+    with crash_on_commit("ranges", after=True):
+        run(job, spark, tmp_path, [], [])
+    (marker,) = tmp_path.glob("state/ranges/_committed*/0.json")
+    plan = json.loads(marker.read_text())
+    assert plan["notes"].pop("sizes") == [2]
+    marker.write_text(json.dumps(plan))
+    marker.with_name(".0.json.crc").unlink(missing_ok=True)
+
+    assert rows_of(run(job, spark, tmp_path, paid, []).select("seq", "profile_seq")) == [(1, 7)]
+    with pytest.raises(ValueError, match="'tester' at ts .* came after"):
+        run(job, spark, tmp_path, [], [(8, "tester", "y", at(minutes=5))])
