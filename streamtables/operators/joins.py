stream_match_purchase_payments: look both ways in one pass

Symptom: Purchases and withdrawals were counted, sampled, shuffled and sorted twice, once for the withdrawal before each purchase and once for the one after it.
Evidence: On 2.23 M input rows the second as-of join shuffled the same 1.35 M rows again (66 of 297 MB), took 8 of 29 stages and needed a cached copy of the first join.
Fix: asof_join can now also return the version that follows a fact, from the same shuffle and sort and across the slices of a hot key. The job asks it for both neighbours at once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1581 -> 1206 s, shuffle 3.17 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 7.63 -> 4.59 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 4286 -> 3766 s, shuffle 19.13 -> 14.94 GB, spill 0.98 -> 0.98 GB, read 46.16 -> 27.79 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1472 -> 1078 s, shuffle 3.03 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 7.57 -> 4.52 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -55,6 +55,7 @@ def asof_join(
     at: str = "seq",
     *,
     forward: bool = False,
+    following: Mapping[str, str] | None = None,
     size: int | None = None,
 ) -> DataFrame:
     """Give each fact the version of its key that held at the fact's `at`, from each table.
@@ -65,6 +66,9 @@ def asof_join(
     version like any other, so it hides those before it. With `forward` the direction is
     reversed: a fact gets the first version at or after it.
 
+    `following` maps further column names to names of `tables`. Each gets the nearest version on
+    the other side of the fact, so that one pass finds both of its neighbours.
+
     Facts and versions are merged into one timeline per key, so the work is linear in their sum
     however many of both a key has. Rows of one input that share key and `seq` count once. Where
     that sum is roughly known, passing it as `size` spares the scan that counts the inputs.
@@ -79,8 +83,10 @@ def asof_join(
     slices = plan_slices(timeline, [key], order, size=size)
     matches = {name: last_known(F.col(name)) for name in tables}
     is_fact = F.col("_side") == len(tables)
-    joined = with_running(timeline, slices, matches, resent=True, has_values=~is_fact)
-    return joined.where(is_fact).select(key, "_fact.*", *tables)
+    joined = with_running(
+        timeline, slices, matches, resent=True, has_values=~is_fact, following=following
+    )
+    return joined.where(is_fact).select(key, "_fact.*", *tables, *(following or ()))
 
 
 def _on_timeline(

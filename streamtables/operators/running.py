@@ -68,6 +68,7 @@ def with_running(
     *,
     resent: bool = False,
     has_values: Column | None = None,
+    following: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add running aggregates along the keys and the order of `slices`, as a window would.
 
@@ -79,7 +80,11 @@ def with_running(
 
     Where all aggregates skip nulls, `has_values` may tell which rows can hold anything else. Only
     those are then read to sum up the slices.
+
+    `following` maps further names to entries of `columns`. Each gets that entry's first non-null
+    value after the row, from the same shuffle and sort.
     """
+    following = following or {}
     sliced = slices.assign(slices.thin_copies(rows) if resent else rows).withColumns(
         {_CARRIED: F.lit(False), **{name: column.value for name, column in columns.items()}}
     )
@@ -89,33 +94,48 @@ def with_running(
         if copies_matter:
             hot_rows = hot_rows.dropDuplicates([*slices.order, *slices.keys])
         if has_values is None:
-            openings = _carried_rows(hot_rows, slices, columns)
+            openings = _carried_rows(hot_rows, slices, columns, following)
         else:
-            openings = _carried_across_gaps(hot_rows.where(has_values), slices, columns)
+            openings = _carried_across_gaps(hot_rows.where(has_values), slices, columns, following)
         sliced = slices.deal(sliced.unionByName(openings, allowMissingColumns=True))
 
     sliced = slices.mark_copies(sliced) if resent else sliced.withColumn(IS_COPY, F.lit(False))
     if copies_matter:
         sliced = sliced.where(~F.col(IS_COPY))
-    results = {
-        name: column.over(name, slices.window(sliced), column.last_row)
-        for name, column in columns.items()
-    }
+    window = slices.window(sliced)
+    results = {name: column.over(name, window, column.last_row) for name, column in columns.items()}
+    for name, source in following.items():
+        results[name] = _next_known(source, window)
+        if slices.cuts:
+            # Only the opening row holds `name`: the first value in the slices after its own.
+            beyond = F.nth_value(name, 1).over(window.rowsBetween(Window.unboundedPreceding, 0))
+            results[name] = F.coalesce(results[name], beyond)
     original = ~F.col(_CARRIED) & ~F.col(IS_COPY)
     return sliced.withColumns(results).where(original).drop(_CARRIED, IS_COPY, SLICE, TASK)
 
 
 def _carried_rows(
-    hot_rows: DataFrame, slices: KeySlices, columns: Mapping[str, Running]
+    hot_rows: DataFrame,
+    slices: KeySlices,
+    columns: Mapping[str, Running],
+    following: Mapping[str, str],
 ) -> DataFrame:
-    """One row per slice, without order values, that sums up the earlier slices of its key."""
+    """One row per slice, without order values, that sums up the earlier slices of its key.
+
+    In the columns of `following` it sums up the later ones.
+    """
     by_slice = Window.partitionBy(*slices.keys).orderBy(SLICE)
     carried = {name: column.over(name, by_slice, -1) for name, column in columns.items()}
-    return _summaries(hot_rows, slices, columns).withColumns({**carried, _CARRIED: F.lit(True)})
+    carried |= {name: _next_known(name, by_slice) for name in following}
+    summaries = _summaries(hot_rows, slices, columns, following)
+    return summaries.withColumns({**carried, _CARRIED: F.lit(True)})
 
 
 def _carried_across_gaps(
-    hot_rows: DataFrame, slices: KeySlices, columns: Mapping[str, Running]
+    hot_rows: DataFrame,
+    slices: KeySlices,
+    columns: Mapping[str, Running],
+    following: Mapping[str, str],
 ) -> DataFrame:
     """Like `_carried_rows`, but also for those slices of a key that hold none of its `hot_rows`.
 
@@ -131,16 +151,34 @@ def _carried_across_gaps(
         windowed[f"_{name}_with_own"] = column.over(name, by_slice, 0)
         with_own = F.when(served > own, F.col(f"_{name}_with_own"))
         carried.append(with_own.otherwise(F.col(name)).alias(name))
+    for name in following:
+        windowed[f"_{name}_later"] = _next_known(name, by_slice)
+        carried.append(F.coalesce(F.when(served < own, F.col(name)), f"_{name}_later").alias(name))
     return (
-        slices.with_span(_summaries(hot_rows, slices, columns))
+        slices.with_span(_summaries(hot_rows, slices, columns, following))
         .withColumns(windowed)
         .withColumn("_served", F.explode(served))
         .select(*slices.keys, served.alias(SLICE), *carried, F.lit(True).alias(_CARRIED))
     )
 
 
-def _summaries(hot_rows: DataFrame, slices: KeySlices, columns: Mapping[str, Running]) -> DataFrame:
+def _summaries(
+    hot_rows: DataFrame,
+    slices: KeySlices,
+    columns: Mapping[str, Running],
+    following: Mapping[str, str],
+) -> DataFrame:
     position = F.struct(*slices.order)
+    firsts = (
+        F.min_by(source, F.when(F.col(source).isNotNull(), position)).alias(name)
+        for name, source in following.items()
+    )
     return hot_rows.groupBy(*slices.keys, SLICE).agg(
-        *(column.summarize(F.col(name), position).alias(name) for name, column in columns.items())
+        *(column.summarize(F.col(name), position).alias(name) for name, column in columns.items()),
+        *firsts,
     )
+
+
+def _next_known(name: str, window: WindowSpec) -> Column:
+    """`lead` takes one pass over a slice, where `first` of the following rows takes one per row."""
+    return F.expr(f"lead(`{name}`) IGNORE NULLS").over(window)

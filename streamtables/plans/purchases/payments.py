@@ -56,12 +56,10 @@ def stream_matches(
         first_per_instant = offers.groupBy("rec_key", "ts").agg(
             F.min("seq").alias("seq"), F.min_by("amount", "seq").alias("amount")
         )
-        with (
-            cached(first_per_instant) as payments,
-            cached(open_to_change),
-            cached(asof_join(open_to_change, {"before": payments}, at="ts")) as halfway,
-        ):
-            flanked = asof_join(halfway, {"after": payments}, at="ts", forward=True)
+        with cached(first_per_instant) as payments, cached(open_to_change):
+            flanked = asof_join(
+                open_to_change, {"before": payments}, at="ts", following={"after": "before"}
+            )
             matches.upsert(batch_id, _new_or_improved(flanked, reach))
 
     with run:

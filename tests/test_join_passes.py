@@ -1,16 +1,22 @@
 """Joins by time go over their inputs few times and stay exact. All records are made up."""
 
 import json
+import random
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from streamtables.operators.joins import asof_join
+from streamtables.operators.running import last_known, with_running
+from streamtables.operators.slices import MIN_ROWS_SETTING, plan_slices
 from streamtables.plans.banking import payers
+from streamtables.plans.purchases import payments
+from streamtables.session import session_settings
 from streamtables.streaming.joins import follow_versions
 from streamtables.streaming.runs import Pace, StreamRun
-from tests.support import at, crash_on_commit, deliver, folders, log, rows_of, transaction
+from tests.support import at, crash_on_commit, deliver, folders, frame, log, rows_of, transaction
 
 pytestmark = pytest.mark.usefixtures("tiny_slices")
 
@@ -29,6 +35,19 @@ def plans(monkeypatch, tmp_path):
     return written
 
 
+@pytest.fixture
+def timelines(monkeypatch):
+    """The timelines that as-of joins have sampled, shuffled and sorted."""
+    seen = []
+
+    def noting_timeline(timeline, *arguments, **options):
+        seen.append(timeline)
+        return with_running(timeline, *arguments, **options)
+
+    monkeypatch.setattr("streamtables.operators.joins.with_running", noting_timeline)
+    return seen
+
+
 def run(job, spark, folder, facts, others, **options):
     sources = deliver(folder / "facts", facts), deliver(folder / "others", others)
     return job(spark, *sources, *folders(folder, "out", "state"), **options)
@@ -97,3 +116,52 @@ def test_a_stream_resumes_from_a_state_without_noted_sizes(spark, tmp_path):
     assert rows_of(run(job, spark, tmp_path, paid, []).select("seq", "profile_seq")) == [(1, 7)]
     with pytest.raises(ValueError, match="'tester' at ts .* came after"):
         run(job, spark, tmp_path, [], [(8, "tester", "y", at(minutes=5))])
+
+
+@pytest.mark.parametrize(("slice_rows", "forward"), [(2, False), (2, True), (1000, False)])
+def test_one_sort_finds_both_neighbours_of_a_fact(spark, slice_rows, forward):
+    draw, keys = random.Random(2), ["hot"] * 5 + ["warm", "", None]
+    facts = [(seq, draw.choice([*keys, "unknown"]), "item") for seq in range(400)]
+    chosen = sorted(draw.sample(range(60, 340), 30))
+    versions = [(seq, draw.choice(keys), draw.choice(["v", "", None])) for seq in chosen]
+
+    def neighbours(seq, key):
+        own = [n for n, owner, _ in versions if key is not None and owner == key]
+        before = max((n for n in own if n < seq or (n == seq and not forward)), default=None)
+        after = min((n for n in own if n > seq or (n == seq and forward)), default=None)
+        return (seq, after, before) if forward else (seq, before, after)
+
+    spilling = {
+        "spark.sql.windowExec.buffer.in.memory.threshold": "5",
+        "spark.sql.windowExec.buffer.spill.threshold": "100",
+    }
+    with session_settings(spark, {MIN_ROWS_SETTING: str(slice_rows), **spilling}):
+        inputs = log(spark, facts + facts[::9]), {"version": log(spark, versions * 2)}
+        joined = asof_join(*inputs, forward=forward, following={"other": "version"})
+        found = rows_of(joined.select("seq", "version.seq", "other.seq"))
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert found == [neighbours(seq, key) for seq, key, _ in facts]
+    assert sum("Window [" in line and "_at#" in line for line in plan.splitlines()) == 1
+
+
+def test_the_next_known_value_is_found_in_a_later_slice(spark):
+    values = {30: 1, 31: 2, 70: 3}
+    rows = frame(spark, [(None, seq, values.get(seq)) for seq in range(90)], "k int, n int, v int")
+    slices, known = plan_slices(rows, ["k"], ["n"]), {"known": last_known(F.col("v"))}
+    result = with_running(rows, slices, known, following={"next": "known"})
+    expected = [1] * 30 + [2] + [3] * 39 + [None] * 20
+    assert rows_of(result.select("n", "next")) == list(enumerate(expected))
+
+
+def test_payments_on_both_sides_are_matched_on_one_timeline(spark, tmp_path, timelines):
+    bought = [(seq, "ann", "item", at(minutes=10 * seq)) for seq in range(40)]
+    odd = [(40, None, "item"), (41, "ann", None), (42, "", ""), (43, "ANN", "item", at(hours=2))]
+    sent = {9: 100, 5: 100, 3: 200, 4: 200}
+    paid = [(seq, "ANN", transaction(-seq), at(minutes=minute)) for seq, minute in sent.items()]
+    paid += [(1, None, transaction(-1)), (2, "ANN", None), (6, "", transaction(-6)), paid[1]]
+    matches = run(payments.stream_matches, spark, tmp_path, bought + odd + bought[::3], paid)
+
+    winners = [None] * 4 + [5] * 11 + [3] * 12 + [None] * 13
+    expected = [*enumerate(winners), (42, 6), (43, None)]
+    assert rows_of(matches.select("seq", "payment_seq")) == expected
+    assert len(timelines) == 1
