stream_late_profile_repair: join the profiles once

Symptom: The profiles were sampled, shuffled and sorted twice, once to find the purchases without a profile and once to find the profile that follows them.
Evidence: On 1.12 M input rows the second as-of join took 8 of 23 stages and 30 of 197 MB of shuffle, and needed a cached copy of the unmatched purchases.
Fix: New and held purchases get the profile before and the one after them from a single as-of join. So that its two extra columns need no more sort memory, re-sent rows are told by their order columns instead of a packed copy of them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 924 -> 845 s, shuffle 2.14 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 5.86 -> 3.23 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 4344 -> 3738 s, shuffle 21.48 -> 19.21 GB, spill 0.00 -> 0.00 GB, read 51.03 -> 32.57 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 979 -> 916 s, shuffle 2.09 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 5.78 -> 3.22 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -107,9 +107,10 @@ class KeySlices:
 
     def mark_copies(self, sliced: DataFrame) -> DataFrame:
         """Add `IS_COPY`. Copies are neighbours in a sorted slice, so it takes no new shuffle."""
-        position = F.struct(*self.order)
-        before = F.lag(position).over(self.window(sliced))
-        return sliced.withColumn(IS_COPY, before.eqNullSafe(position))
+        # A lagged struct widens the sorted rows. `SLICE` is never null, so a first row differs.
+        position, window = [SLICE, *self.order], self.window(sliced)
+        before = F.struct(*(F.lag(name).over(window).alias(name) for name in position))
+        return sliced.withColumn(IS_COPY, before.eqNullSafe(F.struct(*position)))
 
     def thin_copies(self, rows: DataFrame) -> DataFrame:
         """Drop copies map-side first if one record has enough of them to fill slices by itself."""

@@ -173,25 +173,35 @@ def stream_repairs(
     in_time = micros_between("ts", "next.ts") <= grace_seconds * MICROS_PER_SECOND
 
     def repair(facts: DataFrame, versions: DataFrame, batch_id: int, size: int | None) -> None:
-        joined = asof_join(facts.withColumn("is_new", F.lit(True)), {VERSION: versions}, size=size)
-        missed = joined.where(F.col(VERSION)["rec_value"].isNull()).drop(VERSION, OWN_KEY)
-        candidates = complete(versions)
-        woken = waiting.read(batch_id - 1, among=candidates.select("rec_key"))
-        held = woken.drop("settled").withColumn("is_new", F.lit(False))
-        with (
-            cached(missed.unionByName(held)) as unmatched,
-            cached(asof_join(unmatched, {"next": candidates}, forward=True)) as followed,
-        ):
-            repaired = unpack_profile(followed.where(in_time), "next")
-            corrections.append(batch_id, enriched_records(repaired))
-            starts_or_ends_waiting = followed.where(settled != F.col("is_new"))
-            waiting.upsert(batch_id, starts_or_ends_waiting.withColumn("settled", settled))
+        woken = waiting.read(batch_id - 1, among=complete(versions).select("rec_key"))
+        with cached(woken.drop("settled").withColumn("is_new", F.lit(False))) as held:
+            if batch_id > 0 and size is not None:
+                size += held.count()
+            arrived = facts.withColumn("is_new", F.lit(True))
+            unsettled = arrived.unionByName(held, allowMissingColumns=True)
+            with cached(_unmatched_with_next(unsettled, versions, size)) as followed:
+                repaired = unpack_profile(followed.where(in_time), "next")
+                corrections.append(batch_id, enriched_records(repaired))
+                starts_or_ends_waiting = followed.where(settled != F.col("is_new"))
+                waiting.upsert(batch_id, starts_or_ends_waiting.withColumn("settled", settled))
 
     with run:
         follow_versions(run, purchases, profiles, repair, [corrections, waiting.changes])
     return corrections.read().drop(BATCH_ID)
 
 
+def _unmatched_with_next(purchases: DataFrame, versions: DataFrame, size: int | None) -> DataFrame:
+    """The held purchases and the new ones without a profile, with their buyer's `next` profile."""
+    deletes = versions.where(F.col("rec_value").isNull()).select("rec_key", "seq")
+    tables = {"before": complete(versions), "delete": deletes}
+    flanked = asof_join(purchases, tables, following={"after": "before"}, size=size)
+    missed = F.col("before").isNull() | (F.col("delete.seq") > F.col("before.seq"))
+    # A profile that was accepted late can have the very seq of a held purchase.
+    tied = F.when(F.col("before.seq") == F.col("seq"), F.col("before"))
+    unmatched = flanked.where(missed | ~F.col("is_new"))
+    return unmatched.withColumn("next", F.coalesce(tied, "after")).drop(*tables, "after", OWN_KEY)
+
+
 def domain_count_table(spark: SparkSession, location: str) -> UpsertTable:
     """The output of `stream_domain_counts`: every published count, read as the last of each."""
     schema = "mail_domain string, utc_day date, purchase_count bigint"

@@ -12,7 +12,7 @@ from streamtables.operators.joins import asof_join
 from streamtables.operators.running import last_known, with_running
 from streamtables.operators.slices import MIN_ROWS_SETTING, plan_slices
 from streamtables.plans.banking import payers
-from streamtables.plans.purchases import payments
+from streamtables.plans.purchases import live_enrichment, payments
 from streamtables.session import session_settings
 from streamtables.streaming.joins import follow_versions
 from streamtables.streaming.runs import Pace, StreamRun
@@ -165,3 +165,30 @@ def test_payments_on_both_sides_are_matched_on_one_timeline(spark, tmp_path, tim
     expected = [*enumerate(winners), (42, 6), (43, None)]
     assert rows_of(matches.select("seq", "payment_seq")) == expected
     assert len(timelines) == 1
+
+
+def test_missing_and_next_profiles_are_found_on_one_timeline(spark, tmp_path, timelines):
+    bought = [(seq, "a", "item") for seq in range(50)]
+    odd = [(50, None, "item"), (51, "", None), (52, "", ""), (53, "unknown", "item")]
+    profiles = [(5, "a", None), (10, "a", "x"), (20, "a", None), (25, "a", None), (30, "a", "")]
+    profiles += [(40, "a", None), (60, None, "keyless"), (61, "", "y"), profiles[1]]
+    job = live_enrichment.stream_repairs
+    repaired = run(job, spark, tmp_path, bought + odd + bought[::4], profiles)
+
+    expected = [*((seq, 10) for seq in range(10)), *((seq, 30) for seq in range(20, 30)), (52, 61)]
+    assert rows_of(repaired.select("seq", "profile_seq")) == expected
+    assert len(timelines) == 1
+
+
+def test_a_late_profile_repairs_the_held_purchases_up_to_its_own_seq(spark, tmp_path):
+    job, bought = live_enrichment.stream_repairs, [(seq, "a", "item") for seq in (1, 2, 3)]
+    assert rows_of(run(job, spark, tmp_path, bought, [])) == []
+    repaired = run(job, spark, tmp_path, bought, [(2, "a", "x")], pace=Pace(accept_late=True))
+    assert rows_of(repaired.select("seq", "profile_seq")) == [(1, 2), (2, 2)]
+
+
+def test_one_copy_is_kept_of_a_row_without_key_and_order(spark):
+    rows = frame(spark, [(None, None), (None, 1)] * 2, "k int, n int")
+    with session_settings(spark, {MIN_ROWS_SETTING: "1000"}):
+        distinct = plan_slices(rows, ["k"], ["n"]).assign_distinct(rows)
+    assert rows_of(distinct.select("k", "n")) == [(None, None), (None, 1)]
